@@ -1,0 +1,10 @@
+-- Each service's stored rows before and after one undisturbed run.
+-- uses: ticket_ingest_daily, availability_ingest_daily
+SELECT table_name, servico, count(*) FILTER (stored) AS rows_before, count(*) AS rows_after
+FROM (
+    SELECT 'rota' AS table_name, servico, true AS stored FROM rota
+    UNION ALL SELECT 'rota', servico, false FROM ticket_ingest_daily
+    UNION ALL SELECT 'disponibilidade_rota', servico, true FROM disponibilidade_rota
+    UNION ALL SELECT 'disponibilidade_rota', servico, false FROM availability_ingest_daily
+)
+GROUP BY ALL
