@@ -16,9 +16,26 @@ from tripmart.plans.mart import queries as mart
 from tripmart.plans.models import queries as models
 from tripmart.plans.network import queries as network
 from tripmart.plans.sales import queries as sales
+from tripmart.plans.steps import ingest as ingest_steps
+from tripmart.plans.steps import mart as mart_steps
+from tripmart.plans.steps import tables as table_steps
 from tripmart.streaming import queries as streaming
 
-_MODULES = (ingest, mart, history, audits, disputes, fraud, sales, network, models, streaming)
+_MODULES = (
+    ingest,
+    mart,
+    history,
+    audits,
+    disputes,
+    fraud,
+    sales,
+    network,
+    models,
+    streaming,
+    table_steps,
+    ingest_steps,
+    mart_steps,
+)
 
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -13,6 +14,21 @@ from tripmart.errors import SchemaError
 from tripmart.functions.numbers import finite
 
 
+class TypeOverride(NamedTuple):
+    """Replace ``column`` by ``convert(column)`` under ``new_name``, in the same position."""
+
+    column: str
+    new_name: str
+    convert: Callable[[Column], Column]
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        converted = rows.withColumn(self.column, self.convert(F.col(self.column)))
+        return converted.withColumnRenamed(self.column, self.new_name)
+
+    def loses_value(self) -> Column:
+        return F.isnotnull(self.column) & F.isnull(self.convert(F.col(self.column)))
+
+
 def require_columns(rows: DataFrame, schema: StructType, table: str) -> DataFrame:
     """Keep the declared columns, in order. A missing or differently typed one is an error."""
     found = {column.name.lower(): column.dataType for column in rows.schema}
@@ -41,11 +57,6 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     )
 
 
-def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
-    """No rows, but all the declared columns."""
-    return conform(spark.range(0).select(), schema)
-
-
 def select_as(rows: DataFrame, sources: Mapping[str, str]) -> DataFrame:
     """One column per entry of ``sources``, which maps each new name to the column it copies."""
     return rows.selectExpr(*[f"`{source}` AS `{name}`" for name, source in sources.items()])

@@ -13,12 +13,17 @@ from pyspark.sql import functions as F
 
 from tripmart import schemas
 from tripmart.errors import ParameterError
-from tripmart.functions.dates import DayRange
+from tripmart.functions.dates import DayRange, as_day
 from tripmart.functions.json_records import json_object
 from tripmart.operators.dedup import keep_first
 from tripmart.operators.joins import skew_join
 from tripmart.plans.ingest.records import RESPONSE_ORDER
-from tripmart.plans.ingest.requests import ticket_calls
+from tripmart.plans.ingest.requests import (
+    carrier_services,
+    route_lookups,
+    ticket_calls,
+    ticket_requests,
+)
 from tripmart.sources.api import ApiClient
 from tripmart.sources.warehouse import Warehouse
 
@@ -95,22 +100,41 @@ class LiveAnswers:
         self, lookups: DataFrame, days: DayRange, run: str, asked_on: date | None = None
     ) -> DataFrame:
         """One response per lookup and host. A failed one has no body and so is never accepted."""
-        if self.lookup_path is None:
-            raise ParameterError("departures can't be looked up without the interface's path")
-        endpoints = [
-            F.struct(F.lit(operator).alias("operadora"), F.lit(host + self.lookup_path).alias("url"))
+        asked = [
+            F.struct(F.lit(operator).alias("operadora"), F.lit(host).alias("host"))
             for operator, host in self._operator_hosts
             if not self.lookup_operators or operator in self.lookup_operators
         ]
-        if not endpoints:
+        if not asked:
             raise ParameterError("none of the operators to look up departures with has a host")
-        body = json_object(origem=F.col("origem"), destino=F.col("destino"), data=F.col("dia"))
-        calls = lookups.select("*", body.alias("request_body"), F.inline(F.array(*endpoints)))
-        attempts = self._logged(LOOKUP_LOG, calls, run)
+        attempts = self._look_up(lookups.select("*", F.inline(F.array(*asked))), run)
         last = keep_first(attempts, [*schemas.LOOKUP, "operadora", "url"], [F.desc("attempt")])
         answers = last.withColumn("body", F.expr("if(status_code = 200, body, NULL)"))
         return answers.select(*schemas.LOOKUP_RESPONSES.names)
 
+    def fetch_day(self, departures: DataFrame, run_date: date | str) -> None:
+        """Only fill the two logs, for the streams and the merge jobs to load from.
+
+        Asks for yesterday's tickets of every carrier's services, and asks each operator for
+        tomorrow's departures on the routes that its carriers are known to serve.
+        """
+        run, yesterday = f"fetch {as_day(run_date)}", DayRange.day_before(run_date)
+        self.ticket_answers(ticket_requests(carrier_services(departures), yesterday), yesterday, run)
+        served = departures.selectExpr(
+            "string(grupoorigemid) AS origem",
+            "string(grupodestinoid) AS destino",
+            "empresaid AS empresa_id",
+        )
+        routes = skew_join(served.dropna().distinct(), self.hosts, ["empresa_id"]).drop("empresa_id")
+        self._look_up(route_lookups(routes.distinct(), DayRange.day_after(run_date)), run)
+
+    def _look_up(self, lookups: DataFrame, run: str) -> DataFrame:
+        if self.lookup_path is None:
+            raise ParameterError("departures can't be looked up without the interface's path")
+        body = json_object(origem=F.col("origem"), destino=F.col("destino"), data=F.col("dia"))
+        call = {"url": F.concat("host", F.lit(self.lookup_path)), "request_body": body}
+        return self._logged(LOOKUP_LOG, lookups.withColumns(call).drop("host"), run)
+
     def _logged(self, log: str, calls: DataFrame, run: str) -> DataFrame:
         operators = sorted({operator for operator, _ in self._operator_hosts})
         response_id = F.xxhash64(F.lit(run), "operadora", "url", "request_body", "attempt")

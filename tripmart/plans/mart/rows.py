@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tripmart.functions.dates import micros_between, midnight
 from tripmart.functions.numbers import parse_double
 from tripmart.functions.text import matches_pattern
-from tripmart.operators.columns import select_as
+from tripmart.operators.columns import TypeOverride, select_as
 from tripmart.operators.joins import skew_join
 
 # The table's 45 columns in order, each with the source column it copies; None if it is derived.
@@ -65,6 +65,7 @@ MART_COLUMNS = {
     "status_da_viagem": None,
     "ultima_atualizacao": "updated_at",
 }
+AMOUNT_AS_FLOAT = TypeOverride("amount_disputed", "valor_do_cbk", parse_double)
 
 
 def disputed_amount() -> Column:

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+import logging
+from collections.abc import Mapping
 from typing import NamedTuple
 
 from py4j.java_gateway import is_instance_of
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from tripmart.operators.columns import TypeOverride
 from tripmart.sources.scratch import materialize
 from tripmart.sources.tables import TableSource
 
+logger = logging.getLogger(__name__)
+
 INSERT_BATCH_ROWS = 10_000
 # SQLSTATE codes for an unknown table or schema: PostgreSQL, MySQL and H2, Derby (two), DB2.
 _NO_SUCH_TABLE = {"42P01", "42S02", "42X05", "42Y07", "42704"}
@@ -34,7 +38,7 @@ class Database(TableSource):
         connections: int = 8,
         split_columns: Mapping[str, str] | None = None,
     ):
-        self._spark = spark
+        self.spark = spark
         self._options = {
             "url": url,
             "preferTimestampNTZ": "true",
@@ -74,7 +78,7 @@ class Database(TableSource):
         self._writer(name, rows).option("truncate", keep_definition).mode("overwrite").save()
 
     def _scan(self, relation: str, split_column: str | None = None) -> DataFrame:
-        reader = self._spark.read.format("jdbc").options(**self._options, dbtable=relation)
+        reader = self.spark.read.format("jdbc").options(**self._options, dbtable=relation)
         if split_column:
             ends = f'SELECT MIN("{split_column}") AS low, MAX("{split_column}") AS high'
             low, high = self.query(f"{ends} FROM {relation}").first()
@@ -89,27 +93,12 @@ class Database(TableSource):
     def _sql_states(self, error: Py4JJavaError) -> set[str]:
         states, cause = set(), error.java_exception
         while cause is not None:
-            if is_instance_of(self._spark.sparkContext._gateway, cause, "java.sql.SQLException"):
+            if is_instance_of(self.spark.sparkContext._gateway, cause, "java.sql.SQLException"):
                 states.add(cause.getSQLState())
             cause = cause.getCause()
         return states
 
 
-class TypeOverride(NamedTuple):
-    """Replace ``column`` by ``convert(column)`` under ``new_name``, in the same position."""
-
-    column: str
-    new_name: str
-    convert: Callable[[Column], Column]
-
-    def apply(self, rows: DataFrame) -> DataFrame:
-        converted = rows.withColumn(self.column, self.convert(F.col(self.column)))
-        return converted.withColumnRenamed(self.column, self.new_name)
-
-    def loses_value(self) -> Column:
-        return F.isnotnull(self.column) & F.isnull(self.convert(F.col(self.column)))
-
-
 class CopyReport(NamedTuple):
     rows_copied: int
     values_unreadable: int
@@ -132,4 +121,6 @@ def copy_query(
     rows = rows.withColumn("_unreadable", override.loses_value() if override else F.lit(False))
     landed = materialize(override.apply(rows) if override else rows, count_if="_unreadable")
     target.replace(table, landed.rows.drop("_unreadable"))
-    return CopyReport(landed.row_count, landed.matching)
+    report = CopyReport(landed.row_count, landed.matching)
+    logger.info("table %s replaced: %s", table, report)
+    return report

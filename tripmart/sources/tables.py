@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from datetime import date
+from string import Formatter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,8 @@ _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 class TableSource(ABC):
     """A place that holds tables by name."""
 
+    spark: SparkSession
+
     @abstractmethod
     def read_if_exists(self, name: str) -> DataFrame | None:
         """The table, or None if there is none. A table that can't be read is still an error."""
@@ -38,6 +41,11 @@ class TableSource(ABC):
         """The declared columns of an input table, after checking their names and types."""
         return require_columns(self.read(name), schemas.TABLES[name], name)
 
+    def query(self, sql: str) -> DataFrame:
+        """The result of Spark SQL that names this source's tables in braces, as in ``{rota}``."""
+        tables = {name: self.read(name) for _, name, _, _ in Formatter().parse(sql) if name}
+        return self.spark.sql(sql, **tables)
+
     def read_trip_date(
         self, name: str, day: date | str | None = None, column: str = "datacorrida"
     ) -> DataFrame | None:
@@ -51,7 +59,7 @@ class ParquetTables(TableSource):
     """A folder with a Parquet file or folder ``<name>.parquet`` for each table."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._spark = spark
+        self.spark = spark
         self._folder = SharedPath(spark, folder)
 
     def __str__(self) -> str:
@@ -62,14 +70,14 @@ class ParquetTables(TableSource):
 
     def read_if_exists(self, name: str) -> DataFrame | None:
         path = self.path(name)
-        return self._spark.read.parquet(path.uri) if path.exists() else None
+        return self.spark.read.parquet(path.uri) if path.exists() else None
 
 
 class CatalogTables(TableSource):
     """The tables of one schema in the session's catalog."""
 
     def __init__(self, spark: SparkSession, schema: str):
-        self._spark = spark
+        self.spark = spark
         self._schema = schema
 
     def __str__(self) -> str:
@@ -77,7 +85,7 @@ class CatalogTables(TableSource):
 
     def read_if_exists(self, name: str) -> DataFrame | None:
         qualified = f"{self._schema}.{name}"
-        return self._spark.table(qualified) if self._spark.catalog.tableExists(qualified) else None
+        return self.spark.table(qualified) if self.spark.catalog.tableExists(qualified) else None
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add the rows, creating the table if it is absent."""

@@ -1,105 +1,80 @@
 """The streams over a folder of tables.
 
-Each function processes the files that have arrived, at most ``files_per_batch`` at a time, and
-returns its table. Called again with the same ``warehouse``, it goes on from where it stopped.
+By default each function processes the files that have arrived into a new trial warehouse and
+returns its table. Given ``streams`` on a warehouse that it has written before, it goes on from
+where it stopped.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripmart.sources.tables import read_stream, read_table
-from tripmart.sources.warehouse import Warehouse
+from tripmart.sources.tables import read_table
 from tripmart.streaming import cards, disputes, responses
 from tripmart.streaming.runner import Streams
 
 
 def stream_ticket_ingest(
-    spark: SparkSession,
-    data_dir: str,
-    warehouse: Warehouse | None = None,
-    files_per_batch: int | None = None,
+    spark: SparkSession, data_dir: str, streams: Streams | None = None
 ) -> DataFrame:
     """One record per ticket across all responses."""
-    streams = Streams(warehouse or Warehouse.for_trial(spark))
-    log = read_stream(spark, data_dir, "ticket_responses", files_per_batch)
-    responses.start_ticket_ingest(log, streams)
+    streams = streams or Streams.for_trial(spark)
+    responses.start_ticket_ingest(streams.source(data_dir, "ticket_responses"), streams)
     return streams.wait().read(responses.LIVE_TICKETS)
 
 
 def stream_availability_latest(
-    spark: SparkSession,
-    data_dir: str,
-    warehouse: Warehouse | None = None,
-    files_per_batch: int | None = None,
+    spark: SparkSession, data_dir: str, streams: Streams | None = None
 ) -> DataFrame:
     """Each departure's newest price, class and free seats."""
-    streams = Streams(warehouse or Warehouse.for_trial(spark))
-    log = read_stream(spark, data_dir, "availability_responses", files_per_batch)
-    responses.start_latest_departures(log, streams)
+    streams = streams or Streams.for_trial(spark)
+    responses.start_latest_departures(streams.source(data_dir, "availability_responses"), streams)
     return streams.wait().read(responses.LIVE_DEPARTURES)
 
 
 def stream_api_health(
-    spark: SparkSession,
-    data_dir: str,
-    warehouse: Warehouse | None = None,
-    files_per_batch: int | None = None,
+    spark: SparkSession, data_dir: str, streams: Streams | None = None
 ) -> DataFrame:
     """Each operator's calls, failures and alerts per quarter hour."""
-    streams = Streams(warehouse or Warehouse.for_trial(spark))
-    log = read_stream(spark, data_dir, "ticket_responses", files_per_batch)
-    responses.start_api_health(log, read_table(spark, data_dir, "carrier_hosts"), streams)
+    streams = streams or Streams.for_trial(spark)
+    hosts = read_table(spark, data_dir, "carrier_hosts")
+    responses.start_api_health(streams.source(data_dir, "ticket_responses"), hosts, streams)
     return streams.wait().read(responses.API_HEALTH)
 
 
 def stream_chargeback_mart(
-    spark: SparkSession,
-    data_dir: str,
-    warehouse: Warehouse | None = None,
-    files_per_batch: int | None = None,
+    spark: SparkSession, data_dir: str, streams: Streams | None = None
 ) -> DataFrame:
     """The anti-fraud table, grown notification by notification."""
-    streams = Streams(warehouse or Warehouse.for_trial(spark))
-    hooks = read_stream(spark, data_dir, "dispute_hooks", files_per_batch)
-    disputes.start_mart(hooks, read_table(spark, data_dir, "tickets_all"), streams)
+    streams = streams or Streams.for_trial(spark)
+    seats = read_table(spark, data_dir, "tickets_all")
+    disputes.start_mart(streams.source(data_dir, "dispute_hooks"), seats, streams)
     return streams.wait().read(disputes.LIVE_MART)
 
 
 def stream_dispute_state(
-    spark: SparkSession,
-    data_dir: str,
-    warehouse: Warehouse | None = None,
-    files_per_batch: int | None = None,
+    spark: SparkSession, data_dir: str, streams: Streams | None = None
 ) -> DataFrame:
     """Each dispute's current status, flagging those that were reopened."""
-    streams = Streams(warehouse or Warehouse.for_trial(spark))
-    hooks = read_stream(spark, data_dir, "dispute_hooks", files_per_batch)
-    disputes.start_dispute_state(hooks, streams)
+    streams = streams or Streams.for_trial(spark)
+    disputes.start_dispute_state(streams.source(data_dir, "dispute_hooks"), streams)
     return streams.wait().read(disputes.LIVE_DISPUTES)
 
 
 def stream_early_disputes(
-    spark: SparkSession,
-    data_dir: str,
-    warehouse: Warehouse | None = None,
-    files_per_batch: int | None = None,
+    spark: SparkSession, data_dir: str, streams: Streams | None = None
 ) -> DataFrame:
     """The disputes opened within three days of their payment."""
-    streams = Streams(warehouse or Warehouse.for_trial(spark))
-    seats = read_stream(spark, data_dir, "tickets_all", files_per_batch)
-    hooks = read_stream(spark, data_dir, "dispute_hooks", files_per_batch)
+    streams = streams or Streams.for_trial(spark)
+    seats, hooks = (streams.source(data_dir, name) for name in ("tickets_all", "dispute_hooks"))
     disputes.start_early_disputes(seats, hooks, streams)
     return streams.wait().read(disputes.EARLY_DISPUTES)
 
 
 def stream_card_bursts(
-    spark: SparkSession,
-    data_dir: str,
-    warehouse: Warehouse | None = None,
-    files_per_batch: int | None = None,
+    spark: SparkSession, data_dir: str, streams: Streams | None = None
 ) -> DataFrame:
     """The bursts of orders paid with one card."""
-    streams = Streams(warehouse or Warehouse.for_trial(spark))
-    cards.start_card_bursts(read_stream(spark, data_dir, "tickets_all", files_per_batch), streams)
+    streams = streams or Streams.for_trial(spark)
+    cards.start_card_bursts(streams.source(data_dir, "tickets_all"), streams)
     return streams.wait().read(cards.CARD_BURSTS)

@@ -9,6 +9,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tripmart.sources.tables import read_stream
 from tripmart.sources.warehouse import Warehouse
 
 # State that only grows has to live on disk, not in the executors' heaps.
@@ -33,8 +34,17 @@ class Streams:
 
     warehouse: Warehouse
     every: str | None = None
+    files_per_batch: int | None = None
     running: list[StreamingQuery] = field(default_factory=list)
 
+    @classmethod
+    def for_trial(cls, spark: SparkSession) -> Streams:
+        return cls(Warehouse.for_trial(spark))
+
+    def source(self, data_dir: str, name: str) -> DataFrame:
+        """An input table of a folder as a stream."""
+        return read_stream(self.warehouse.spark, data_dir, name, self.files_per_batch)
+
     def append(self, stream: DataFrame, table: str) -> None:
         """Add each batch's new rows to a table."""
         self.for_each_batch(stream, table, self.warehouse.table(table).append)
