@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import io
 import json
 import math
 from collections.abc import Iterable, Mapping
+from contextlib import redirect_stdout
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -14,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tripmart import schemas
+from tripmart.sources.warehouse import Warehouse
 
 
 def arrow_table(name: str, rows: Iterable[Mapping]) -> pa.Table:
@@ -28,6 +32,11 @@ def table(spark: SparkSession, name: str, *rows: Mapping) -> DataFrame:
     return spark.createDataFrame(arrow_table(name, rows), schemas.TABLES[name])
 
 
+def frame(spark: SparkSession, names: str, rows: Iterable[tuple]) -> DataFrame:
+    """Tuples as a DataFrame, with its column names separated by spaces."""
+    return spark.createDataFrame(pa.table(dict(zip(names.split(), map(list, zip(*rows))))))
+
+
 def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
     """A data folder with all input tables; those that aren't given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
@@ -42,6 +51,26 @@ def values(rows: DataFrame, *columns: str) -> list:
     return [row[0] for row in found] if len(columns) == 1 else found
 
 
+def executed_plan(rows: DataFrame) -> str:
+    """The physical plan as it stood after running."""
+    rows.collect()
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue().split("\n+- == Initial Plan ==")[0]
+
+
+def files_in(warehouse: Warehouse) -> dict[Path, int]:
+    """Everything under a warehouse's folder, with the time it was last changed."""
+    return {path: path.stat().st_mtime_ns for path in Path(warehouse.folder.uri).rglob("*")}
+
+
+def database_url(spark: SparkSession) -> str:
+    """A new embedded database that lives in the memory of the test's own process."""
+    no_log_file = "derby.stream.error.method", "java.io.OutputStream.nullOutputStream"
+    spark.sparkContext.setSystemProperty(*no_log_file)
+    return f"jdbc:derby:memory:{uuid4().hex};create=true"
+
+
 def ticket_response(response_id: int, records: list | str | None, **columns) -> dict:
     """A logged ticket response; by default carrier 1's answer for service 10 on 2024-04-01."""
     return {

@@ -239,7 +239,7 @@ def _parser() -> ArgumentParser:
     backfill.add_argument("--departures", nargs=2, metavar=("FIRST", "LAST"))
     backfill.add_argument("--name", default="backfill", help="a new name repeats a finished range")
 
-    command(_fetch, data, warehouse, live)
+    command(_fetch, data, warehouse, live).add_argument("--run-date", required=True)
 
     mart = command(_mart, data, warehouse)
     mart.add_argument("--strict", action="store_true", help="stop rather than quarantine")

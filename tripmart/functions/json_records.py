@@ -65,14 +65,17 @@ def json_object(**members: Column) -> Column:
 
 def _array_of_objects(text: Column, record_type: str) -> Column:
     # The text is parsed with a marker behind it, so anything left over after the array either
-    # breaks the syntax or displaces the marker.
-    framed = F.concat(F.lit("["), text, F.lit(",[null]]"))
-    parsed = F.from_json(framed, f"array<array<{record_type}>>", _STRICT)
+    # breaks the syntax or displaces the marker. `damaged` is set if Spark skipped over an error.
+    framed = F.concat(F.lit('{"parts":['), text, F.lit(",[null]]}"))
+    layout = f"parts array<array<{record_type}>>, damaged string"
+    parsed = F.from_json(framed, layout, {**_STRICT, "columnNameOfCorruptRecord": "damaged"})
 
-    def records_if_whole(parts: Column) -> Column:
+    def records_if_whole(frame: Column) -> Column:
+        parts = frame["parts"]
         records, marker = F.get(parts, 0), F.get(parts, 1)
-        ends_at_marker = (F.size(parts) == 2) & (F.size(marker) == 1) & F.isnull(F.get(marker, 0))
-        return F.when(ends_at_marker & F.forall(records, F.isnotnull), records)
+        ends_at_marker = (F.size(parts) == 2) & F.exists(marker, F.isnull)
+        is_whole = F.isnull(frame["damaged"]) & ends_at_marker & F.forall(records, F.isnotnull)
+        return F.when(is_whole, records)
 
     return _once(parsed, records_if_whole)
 

@@ -48,7 +48,8 @@ def frequent_cards(seats: DataFrame, share: float = 0.001) -> DataFrame:
         .groupBy("part")
         .agg(F.expr(f"approx_top_k_accumulate(card, {counters}) sketch"), F.expr("count(*) seats"))
     )
-    merged = sketches.agg(
+    # Grouping by a constant gives no row when there is no sketch, where Spark's merge would fail.
+    merged = sketches.groupBy(F.lit(True)).agg(
         F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"),
         F.expr("sum(seats) AS total_seats"),
     )

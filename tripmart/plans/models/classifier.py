@@ -13,7 +13,7 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.sources.scratch import cached
+from tripmart.sources.scratch import materialize
 
 # The model has a weight for at most this many feature values, the commonest ones.
 _MAX_WEIGHTS = 1000
@@ -49,17 +49,17 @@ def train(examples: DataFrame, features: Sequence[str], penalty: float = 0.01) -
     If either answer never occurs, all rows get the same chance.
     """
     terms = ", ".join(f"concat('{name}=', {name})" for name in features)
-    merged = examples.groupBy(*features, "label").count()
-    with cached(merged.selectExpr(f"array({terms}) terms", "double(label) label", "count")) as rows:
-        yes, total = rows.selectExpr("sum(label * count)", "sum(count)").fillna(0).first()
-        if yes in (0, total):
-            return Scorecard(math.log((yes + 1) / (total - yes + 1)))
-        usage = rows.selectExpr("explode(terms) term", "count").groupBy("term").sum("count")
-        commonest = usage.orderBy(F.desc("sum(count)"), "term").take(_MAX_WEIGHTS)
-        vocabulary = sorted(row.term for row in commonest)
-        vectors = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
-        regression = LogisticRegression(weightCol="count", regParam=penalty, maxIter=100, tol=1e-5)
-        fitted = regression.fit(vectors.transform(rows))
+    merged = materialize(examples.groupBy(*features, "label").count()).rows
+    rows = merged.selectExpr(f"array({terms}) AS terms", "double(label) AS label", "count")
+    yes, total = rows.selectExpr("sum(label * count)", "sum(count)").fillna(0).first()
+    if yes in (0, total):
+        return Scorecard(math.log((yes + 1) / (total - yes + 1)))
+    usage = rows.selectExpr("explode(terms) AS term", "count").groupBy("term").sum("count")
+    commonest = usage.orderBy(F.desc("sum(count)"), "term").take(_MAX_WEIGHTS)
+    vocabulary = sorted(row.term for row in commonest)
+    vectors = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
+    regression = LogisticRegression(weightCol="count", regParam=penalty, maxIter=100, tol=1e-5)
+    fitted = regression.fit(vectors.transform(rows))
     scorecard = Scorecard(fitted.intercept)
     for term, weight in zip(vocabulary, fitted.coefficients.toArray().tolist()):
         feature, _, value = term.partition("=")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tripmart.functions.dates import as_day
 from tripmart.plans.disputes.orders import flag_disputed
 from tripmart.session import run_together
-from tripmart.sources.scratch import cached, materialize
+from tripmart.sources.scratch import materialize
 
 _HABITS = ("orders", "destinations", "idle_days")
 # k-means ends in a local optimum, so it is started from several seeds and the best one is kept.
@@ -42,10 +42,11 @@ def customer_segments(
     if not count:
         return customers.withColumn("segment", F.lit(0))
     point = _standardized_point(customers)
-    with cached(customers.groupBy(*_HABITS).count().withColumn("features", point)) as points:
-        k_means = partial(KMeans, k=segments, weightCol="count", maxIter=100, tol=0.005)
-        fits = [partial(k_means(seed=seed).fit, points) for seed in range(_STARTS)]
-        best = min(run_together(seats.sparkSession, *fits), key=lambda m: m.summary.trainingCost)
+    points = materialize(customers.groupBy(*_HABITS).count()).rows.withColumn("features", point)
+    # The block solver fails on fewer distinct points than segments.
+    k_means = partial(KMeans, k=segments, weightCol="count", solver="row", maxIter=100, tol=0.005)
+    fits = [partial(k_means(seed=seed).fit, points) for seed in range(_STARTS)]
+    best = min(run_together(seats.sparkSession, *fits), key=lambda fit: fit.summary.trainingCost)
     assigned = best.transform(customers.withColumn("features", point))
     return assigned.selectExpr(*customers.columns, "prediction AS segment")
 

@@ -53,13 +53,16 @@ class Table:
         self._spark = spark
         self._folder = folder
         self._notes = folder / "_loads"
-        self._known: list[Load] = []
+        self._known: tuple[Load, ...] = ()
 
     def loads(self) -> list[Load]:
         """All published loads, oldest first."""
-        while (note := self._note(len(self._known) + 1)).exists():
-            self._known.append(Load(**json.loads(note.read_text())))
-        return list(self._known)
+        # Notes never change, so only new ones are read. The copy keeps threads out of each other's way.
+        loads = list(self._known)
+        while (note := self._note(len(loads) + 1)).exists():
+            loads.append(Load(**json.loads(note.read_text())))
+        self._known = tuple(loads)
+        return loads
 
     def exists(self) -> bool:
         return bool(self.loads())

@@ -92,10 +92,14 @@ class Streams:
             while self.running:
                 self.running = [query for query in self.running if not query.awaitTermination(1)]
         finally:
-            for query in self.running:
-                query.stop()
+            self.stop()
         return self.warehouse
 
+    def stop(self) -> None:
+        """Stop all streams. Their next start goes on from their saved progress."""
+        while self.running:
+            self.running.pop().stop()
+
 
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
