@@ -5,7 +5,7 @@ Column expressions are immutable and these are large, so each is built once and
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -48,21 +48,18 @@ def check_ticket_answers(answers: DataFrame) -> DataFrame:
 
 
 def raw_ticket_records(
-    answers: DataFrame, columns: Iterable[str] = schemas.TICKETS.names, *, keep: Iterable[str] = ()
+    answers: DataFrame, columns: Sequence[str] = schemas.TICKETS.names, *, keep: Sequence[str] = ()
 ) -> DataFrame:
     """One row per record of the usable answers, with ``record_pos`` and ticket columns as text.
 
     ``keep`` lists SQL expressions over the answer to carry along. Naming only the ``columns``
     that are needed lets the parser skip the other values.
     """
-    keep, columns = list(keep), tuple(columns)
     carried = answers.where(ANSWERED).selectExpr(*keep, "body")
-    names = carried.columns[:-1]
-    exploded = carried.select(*names, _ticket_array(columns))
-    return exploded.select(*names, "record_pos", "record.*").toDF(*names, "record_pos", *columns)
+    return _unpack(carried.select("*", _ticket_array(tuple(columns))).drop("body"), columns)
 
 
-def ticket_records(answers: DataFrame, *, keep: Iterable[str] = ()) -> DataFrame:
+def ticket_records(answers: DataFrame, *, keep: Sequence[str] = ()) -> DataFrame:
     """The records as the ticket table stores them: all columns, with agency and clerk ids cleaned."""
     return raw_ticket_records(answers, keep=keep).withColumns(_clean_ids())
 
@@ -89,12 +86,17 @@ def unaccepted_lookup_answers(checked: DataFrame) -> DataFrame:
     )
 
 
-def departure_records(checked: DataFrame, *, keep: Iterable[str] = ()) -> DataFrame:
+def departure_records(checked: DataFrame, *, keep: Sequence[str] = ()) -> DataFrame:
     """One row per record of the accepted answers, with ``record_pos`` and typed departure columns."""
-    keep = list(keep)
     accepted = checked.where("verdict = 'ok'")
     exploded = accepted.selectExpr(*keep, "posexplode(records) AS (record_pos, record)")
-    return exploded.select(*exploded.columns[:-1], *_departure_texts()).withColumns(_typed_values())
+    return _unpack(exploded, schemas.DEPARTURES.names).withColumns(_typed_values())
+
+
+def _unpack(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Replace the last column, the struct ``record``, by its fields under the given names."""
+    others = rows.columns[:-1]
+    return rows.select(*others, "record.*").toDF(*others, *names)
 
 
 def _evaluated_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -121,18 +123,18 @@ def _clean_ids() -> dict[str, Column]:
 
 @cache
 def _departure_array() -> Column:
-    return record_maps(F.col("body"))
+    return record_structs(F.col("body"), list(schemas.DEPARTURE_FIELDS))
 
 
 @cache
 def _missing_fields() -> Column:
-    present = F.flatten(F.transform("records", F.map_keys))
-    return F.array_except(F.lit(sorted(schemas.DEPARTURE_FIELDS)), present)
-
-
-@cache
-def _departure_texts() -> list[Column]:
-    return [F.expr(f"record['{name}'] AS {name.lower()}") for name in schemas.DEPARTURE_FIELDS]
+    # One record without nulls settles it. Only the few other bodies are parsed again, as maps, to
+    # tell an absent field from a null one.
+    all_values = ", ".join(f"record.{name}" for name in schemas.DEPARTURE_FIELDS)
+    settled = F.expr(f"exists(records, record -> concat({all_values}) IS NOT NULL)")
+    present = F.flatten(F.transform(record_maps(F.col("body")), F.map_keys))
+    absent = F.array_except(F.lit(sorted(schemas.DEPARTURE_FIELDS)), present)
+    return F.when(settled | (F.array_size("records") == 0), F.array()).otherwise(absent)
 
 
 @cache
