@@ -17,11 +17,12 @@ def run(small_data, warehouse):
     return command
 
 
-def test_daily_runs_and_a_backfill_share_one_warehouse(run, warehouse):
+def test_daily_runs_and_a_backfill_share_one_warehouse(run, warehouse, capsys):
     assert run("ingest", "--run-date", "2024-4-2", "--tickets-only") == 0
     assert run("ingest", "--run-date", "2024-04-02", "--through", "2024-04-03") == 0
     assert run("backfill", "--tickets", "2024-04-05", "2024-04-06") == 0
-    labels = [load.label for load in warehouse.table("rota").loads()]
+    assert main(["loads", "rota", "--warehouse", warehouse.folder.uri]) == 0
+    labels = [line.split("\t")[2] for line in capsys.readouterr().out.splitlines()]
     assert labels == ["daily 2024-04-02", "daily 2024-04-03", "backfill 2024-04-05..2024-04-06"]
     assert warehouse.read("ingest_runs").count() == 2
 

@@ -128,6 +128,14 @@ def test_a_hot_group_is_spread_over_the_tasks(spark, configure):
     assert max(values(tasks, "right")) < 40_000 / 3
 
 
+def test_thousands_of_cuts_still_give_a_small_plan(spark, configure):
+    rows = spark.range(20_000)
+    configure({running.MIN_SLICE_ROWS_SETTING: 1, "spark.sql.shuffle.partitions": 2048})
+    numbered = running.with_running(rows, [], ["id"], ahead=running.before(F.sum, F.lit(1)))
+    assert numbered.where("ahead = id").count() == 20_000
+    assert len(executed_plan(numbered)) < 30_000
+
+
 def test_previous_row(spark, slicing):
     rows = frame(spark, "k n v", [("k", n, None if n % 4 else -n) for n in range(60)])
     found = values(with_previous(rows, ["k"], ["n"], ["v"]), "n", "previous.v")

@@ -99,6 +99,15 @@ def _export(options: Namespace) -> None:
         raise ParameterError(f"table {options.table} has no run {options.run!r}")
 
 
+def _loads(options: Namespace) -> None:
+    """Show a warehouse table's loads, with their labels and counts."""
+    table = _warehouse(options).table(options.table)
+    live = {load.number for load in table.live_loads()}
+    for load in table.loads():
+        state = "live" if load.number in live else "superseded"
+        print(load.load_id, state, load.label or "-", load.row_count, load.report, sep="\t")
+
+
 def _copy(options: Namespace) -> None:
     """Replace a table of one database with the result of a query on another."""
     override = TypeOverride(*options.as_float, parse_double) if options.as_float else None
@@ -254,6 +263,8 @@ def _parser() -> ArgumentParser:
     export.add_argument("--run", help="append only this run, such as 'daily 2024-04-02'")
     export.add_argument("--keep-definition", action="store_true", help="keep the table's grants")
 
+    command(_loads, warehouse).add_argument("table")
+
     copy = command(_copy)
     copy.add_argument("--source", required=True, metavar="FILE.json")
     copy.add_argument("--query", required=True)

@@ -98,11 +98,14 @@ class DayRange:
 
     @classmethod
     def day_before(cls, day: date | str) -> DayRange:
-        return cls.of(as_day(day) - timedelta(days=1))
+        return cls.of(day).shifted(-1)
 
     @classmethod
     def day_after(cls, day: date | str) -> DayRange:
-        return cls.of(as_day(day) + timedelta(days=1))
+        return cls.of(day).shifted(1)
+
+    def shifted(self, days: int) -> DayRange:
+        return DayRange(self.first + timedelta(days), self.last + timedelta(days))
 
     def __iter__(self) -> Iterator[date]:
         return map(date.fromordinal, range(self.first.toordinal(), self.last.toordinal() + 1))

@@ -52,9 +52,12 @@ def record_structs(body: Column, fields: Sequence[str]) -> Column:
     return _array_of_objects(_protect_spelling(body), f"struct<{members}>")
 
 
-def record_maps(body: Column) -> Column:
-    """The records as maps from name to text, which tell an absent field from a null one."""
-    return _array_of_objects(_protect_spelling(body), "map<string, string>")
+def record_maps(body: Column, verbatim: bool = True) -> Column:
+    """The records as maps from name to text, which tell an absent field from a null one.
+
+    Where only names and nulls matter, ``verbatim=False`` saves the work of keeping spellings.
+    """
+    return _array_of_objects(_protect_spelling(body) if verbatim else body, "map<string, string>")
 
 
 def json_object(**members: Column) -> Column:

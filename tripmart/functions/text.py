@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import json
 import re
 import unicodedata
+from collections.abc import Mapping
 from functools import cache
 
 from pyspark.sql import Column
@@ -38,7 +40,18 @@ def blank_to_null(text: Column) -> Column:
 def tidy_name(name: Column) -> Column:
     """A name as words of A-Z, so that case, accents and Unicode form don't matter; null if empty."""
     unaccented = F.translate(F.regexp_replace(name, r"\p{M}+", ""), *_accented_letters())
-    return blank_to_null(F.regexp_replace(F.upper(unaccented), "[^A-Z]+", " "))
+    letters = F.when(F.octet_length(name) == F.length(name), name).otherwise(unaccented)
+    return blank_to_null(F.regexp_replace(F.upper(letters), "[^A-Z]+", " "))
+
+
+def loosely_equal(left: Column, right: Column) -> Column:
+    """Whether two names agree but for case, accents and outer spaces; cheaper than tidying both."""
+    return F.collate(F.trim(left), "UNICODE_CI_AI") == F.trim(right)
+
+
+def look_up(table: Mapping[str, float], key: Column | str) -> Column:
+    """The number that a small table holds for a text, null if it has none."""
+    return F.try_element_at(F.from_json(F.lit(json.dumps(table)), "map<string, double>"), key)
 
 
 @cache

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,6 +26,21 @@ def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | st
     return first_rows(rows, keys, order, 1, "_place").drop("_place")
 
 
+def distinct_stream(stream: DataFrame) -> DataFrame:
+    """The rows of a stream that have not been seen before, in this batch or any earlier one.
+
+    A streaming ``distinct`` shuffles every row, so all copies of one row would meet in one task.
+    They are thinned out first, within each Arrow batch of the task that read them.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return stream.mapInArrow(thin_out, stream.schema).distinct()
+
+
 def dedup_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row that says how many rows deduplication on ``keys`` reads, removes and keeps."""
     per_key = rows.groupBy(*keys).agg(F.count("*").alias("_copies"))

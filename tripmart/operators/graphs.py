@@ -60,32 +60,30 @@ def follow_pointers(nodes: DataFrame) -> DataFrame:
     points to no node, and 'cycle' if it never does. ``last`` is that final node and ``depth`` the
     pointers followed to it; both are null for a cycle.
     """
-    start = nodes.selectExpr(
+    nodes = materialize(nodes).rows
+    roots = nodes.where("pointer IS NULL").selectExpr(
+        "node", "node AS last", "0L AS depth", "'complete' AS ending"
+    )
+    # The first step settles all that the roots can tell, so the passes never read them.
+    targets = nodes.selectExpr("node AS pointer", "pointer IS NULL AS is_root")
+    first_step = skew_join(nodes.where("pointer IS NOT NULL"), targets, ["pointer"], "left")
+    advanced = first_step.selectExpr(
         "node",
-        "node AS last",
-        "pointer",
-        "0L AS depth",
-        "if(pointer IS NULL, 'complete', NULL) AS ending",
+        "if(is_root IS NULL, node, pointer) AS last",
+        "if(is_root IS NULL, 0L, 1L) AS depth",
+        "CASE WHEN is_root IS NULL THEN 'broken' WHEN is_root THEN 'complete' END AS ending",
     )
-    walks = materialize(start, count_if="ending IS NULL")
-    ended = []
+    open_before = None
     # Every finite walk that is still open passes through one that has just ended, so once a pass
     # ends no walk, only cycles are left.
-    while walks.matching and (not ended or walks.matching < walks.row_count):
-        ahead = union_all([walks.rows, *ended]).selectExpr(
-            "node AS pointer", "struct(last, pointer, depth, ending) AS ahead"
-        )
-        ended.append(walks.rows.where("ending IS NOT NULL"))
-        advanced = skew_join(walks.rows.where("ending IS NULL"), ahead, ["pointer"], "left")
-        advanced = advanced.selectExpr(
-            "node",
-            "coalesce(ahead.last, last) AS last",
-            "ahead.pointer AS pointer",
-            "depth + coalesce(ahead.depth + 1, 0) AS depth",
-            "if(ahead IS NULL, 'broken', ahead.ending) AS ending",
+    while (walks := materialize(advanced, count_if="ending IS NULL")).matching not in (0, open_before):
+        open_before = walks.matching
+        ahead = walks.rows.selectExpr("node AS last", "struct(last, depth, ending) AS ahead")
+        doubled = skew_join(walks.rows.where("ending IS NULL"), ahead, ["last"]).selectExpr(
+            "node", "ahead.last", "depth + ahead.depth AS depth", "ahead.ending"
         )
-        walks = materialize(advanced, count_if="ending IS NULL")
-    return union_all([walks.rows, *ended]).selectExpr(
+        advanced = union_all([walks.rows.where("ending IS NOT NULL"), doubled]).hint("rebalance")
+    return union_all([roots, walks.rows]).selectExpr(
         "node",
         "if(ending IS NULL, NULL, last) AS last",
         "if(ending IS NULL, NULL, depth) AS depth",

@@ -26,7 +26,7 @@ _DEFAULT_MIN_SLICE_ROWS = 100_000
 # Bounds the number of cuts, and with it both tables that are broadcast here.
 _MAX_SLICES = 8192
 _SAMPLES_PER_SLICE = 32
-_SLICE = "_slice"
+_SLICE, _IS_CUT = "_slice", "_is_cut"
 
 Aggregate = Callable[[Column], Column]
 
@@ -80,7 +80,7 @@ def with_running(
     slice_key = [*keys, _SLICE]
     carried = {f"_carried_{name}": measure for name, measure in measures.items()}
     per_slice = (
-        sliced.where(F.isnotnull(_SLICE))
+        sliced.where(_IS_CUT)
         .groupBy(*slice_key)
         .agg(*[m.aggregate(m.value).alias(name) for name, m in carried.items()])
     )
@@ -92,7 +92,7 @@ def with_running(
         for name, measure in measures.items()
     }
     joined = skew_join(sliced, F.broadcast(from_other_slices), slice_key, "left")
-    return joined.withColumns(columns).drop(_SLICE, *carried)
+    return joined.withColumns(columns).drop(_SLICE, _IS_CUT, *carried)
 
 
 def _over(measure: Measure, keys: Sequence[str], order: Sequence[Column | str]) -> Column:
@@ -145,10 +145,14 @@ def _cut_points(
 def _number_slices(
     rows: DataFrame, cuts: Stored, keys: Sequence[str], order: Sequence[Column | str]
 ) -> DataFrame:
-    """Count, by binary search, the cuts at or before each row; null in groups without cuts."""
+    """Count, by binary search, the cuts at or before each row, and flag the groups that have any.
+
+    Filter on the flag, never on the count: Spark would push that filter through every step of the
+    search and triple its size each time.
+    """
     per_group = cuts.rows.groupBy(*keys).agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"))
-    rows = skew_join(rows, F.broadcast(per_group.withColumn(_SLICE, F.lit(0))), keys, "left")
-    rows = rows.withColumn("_place", F.struct(*order))
+    start = {_IS_CUT: F.isnotnull("_cuts"), _SLICE: F.lit(0), "_place": F.struct(*order)}
+    rows = skew_join(rows, F.broadcast(per_group), keys, "left").withColumns(start)
     for bit in reversed(range(cuts.row_count.bit_length())):
         further = f"{_SLICE} + {2**bit}"
         step = f"if(get(_cuts, {further} - 1) <= _place, {further}, {_SLICE})"

@@ -37,7 +37,7 @@ def service_catalog(
 def ticket_gaps(departures: DataFrame, tickets: DataFrame, last_day: date | str) -> DataFrame:
     """Each longest stretch of a service's trips, up to ``last_day``, without any stored ticket."""
     scheduled = departures.where(F.isnotnull("servico") & (F.col("datacorrida") <= as_day(last_day)))
-    scheduled = scheduled.select("servico", "datacorrida", "saida")
+    scheduled = scheduled.select("servico", "datacorrida", "saida").distinct()
     stored = tickets.selectExpr("servico", "datahoraviagem AS saida").dropna()
     trips = (
         flag_matches(scheduled, stored, ["servico", "saida"], "covered")

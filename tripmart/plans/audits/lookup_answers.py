@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart import schemas
-from tripmart.functions.json_records import record_maps
 from tripmart.operators.dedup import first_rows
 from tripmart.plans.ingest import records
 from tripmart.sources.scratch import materialize
@@ -17,18 +16,13 @@ INVALID_LOOKUPS = "availability_invalid_responses"
 
 def validate_lookups(lookup_log: DataFrame, warehouse: Warehouse) -> DataFrame:
     """One verdict per response. Those that can't be loaded are quarantined with their bodies."""
-    required = F.lit(list(schemas.DEPARTURE_FIELDS))
-    incomplete = F.filter(
-        record_maps(F.col("body")),
-        lambda record: F.size(F.array_except(required, F.map_keys(record))) > 0,
-    )
     invalid = F.col("verdict").isin("unreadable", "missing_fields")
     verdicts = records.check_lookup_answers(lookup_log).select(
         "response_id",
         "verdict",
         F.expr("array_size(records) AS records"),
         F.expr("if(verdict = 'missing_fields', array_join(missing, ','), NULL) AS missing_fields"),
-        F.array_size(incomplete).alias("incomplete_records"),
+        records.incomplete_record_count().alias("incomplete_records"),
         # Only the bodies that go to the quarantine pass through the shuffle.
         F.when(invalid, F.struct(*schemas.LOOKUP_RESPONSES.names)).alias("response"),
     )

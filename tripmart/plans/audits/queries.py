@@ -23,7 +23,7 @@ def ticket_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ticket_id_cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What becomes of each carrier's agency and clerk ids."""
-    return ticket_answers.id_cleaning_audit(read_table(spark, data_dir, "ticket_responses"))
+    return ticket_answers.id_cleaning_audit(read_spread(spark, data_dir, "ticket_responses"))
 
 
 def late_ticket_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from tripmart.functions.dates import DayRange
 RUN_DATE = "2024-04-02"
 TODAY = "2024-04-15"
 
+SALES_DAYS = DayRange.of("2023-07-01", TODAY)
 TRIP_DAYS = DayRange.of("2024-04-01", "2024-04-14")
 LOOKUP_DAYS = DayRange.of("2024-04-03", "2024-04-22")
 COMING_DAYS = DayRange.of("2024-04-03", "2024-04-16")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripmart.functions.dates import DayRange
 from tripmart.plans import defaults
 from tripmart.plans.disputes import rates, state, trips
 from tripmart.sources.tables import read_table, read_tables
@@ -31,6 +32,13 @@ def dispute_status_history(
     return table.read()
 
 
+def dispute_daily_exposure(
+    spark: SparkSession, data_dir: str, days: DayRange = defaults.SALES_DAYS
+) -> DataFrame:
+    """How many disputes, and how much money, were undecided at the end of each day."""
+    return state.daily_exposure(read_table(spark, data_dir, "dispute_hooks"), days)
+
+
 def dispute_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Win rate, money lost and time to a decision for each kind and reason of dispute."""
     return state.outcomes(read_table(spark, data_dir, "dispute_hooks"))

@@ -7,10 +7,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.functions.dates import as_day
+from tripmart.functions.dates import DayRange, as_day, days_from_to
 from tripmart.functions.numbers import parse_money
 from tripmart.operators.dedup import keep_first
-from tripmart.operators.ordered import totals_with_median
+from tripmart.operators.ordered import totals_with_median, with_previous
 from tripmart.operators.running import after, before, with_running
 from tripmart.schemas import DISPUTE_KEY, NOTIFICATIONS
 
@@ -85,6 +85,37 @@ def status_history(hooks: DataFrame) -> DataFrame:
     )
 
 
+def daily_exposure(hooks: DataFrame, days: DayRange) -> DataFrame:
+    """The disputes undecided at the end of each day and their amount, as known on that day.
+
+    Each notification changes the totals by its difference to the one before it, so no dispute is
+    expanded to the days on which it is open.
+    """
+    order = ["updated_at", "hook_id"]
+    is_open = F.when(F.col("status").isin(*UNDECIDED), 1).otherwise(0)
+    at_stake = is_open * F.coalesce(parse_money(F.col("amount_disputed")), F.lit(0))
+    known = hooks.dropna(subset=["order_id", "status", "updated_at"]).select(
+        *DISPUTE_KEY, *order, is_open.alias("is_open"), at_stake.alias("at_stake")
+    )
+    changes = (
+        with_previous(known, DISPUTE_KEY, order, ["is_open", "at_stake"])
+        .groupBy(F.to_date("updated_at").alias("changed_on"))
+        .agg(
+            F.expr("sum(is_open - coalesce(previous.is_open, 0)) AS disputes"),
+            F.expr("sum(at_stake - coalesce(previous.at_stake, 0)) AS amount"),
+        )
+    )
+    counts_on = days_from_to(F.greatest("changed_on", F.lit(days.first)), F.lit(days.last))
+    return (
+        changes.withColumn("day", F.explode(counts_on))
+        .groupBy("day")
+        .agg(
+            F.expr("sum(disputes) AS open_disputes"),
+            F.expr("CAST(sum(amount) AS decimal(28,2)) AS open_amount"),
+        )
+    )
+
+
 def outcomes(hooks: DataFrame) -> DataFrame:
     """Win rate, money lost and the median days to a decision, per kind and reason."""
     won, lost = F.col("status") == WON, F.col("status") == LOST

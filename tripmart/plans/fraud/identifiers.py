@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from tripmart.functions.text import blank_to_null
 from tripmart.operators.joins import skew_join
 from tripmart.plans.disputes.orders import disputed_orders, orders, with_disputes
+from tripmart.sources.scratch import materialize
 
 IDENTIFIER = ("identifier_type", "identifier")
 
 
 def identifiers(seats: DataFrame, owner: str) -> DataFrame:
-    """The distinct identifiers in the rows of each non-null ``owner``, an order or account id."""
+    """Each seat row's identifiers beside its non-null column ``owner``, repeats included."""
     # The length keeps the two parts of the number from running into each other.
     card = F.expr("concat(pay_holder_birthdate, ' ', length(pay_bin), ' ', pay_bin, pay_last_4)")
     per_seat = seats.select(
@@ -22,20 +23,19 @@ def identifiers(seats: DataFrame, owner: str) -> DataFrame:
         F.lower(blank_to_null(F.col("cus_email"))).alias("email"),
         blank_to_null(F.col("pay_holder_phone")).alias("phone"),
     )
-    return per_seat.unpivot(owner, ["card", "email", "phone"], *IDENTIFIER).dropna().distinct()
+    return per_seat.unpivot(owner, ["card", "email", "phone"], *IDENTIFIER).dropna()
 
 
 def blocklist_hits(seats: DataFrame, hooks: DataFrame) -> DataFrame:
     """The orders paid with an identifier that a chargeback had exposed on an earlier day."""
-    used = identifiers(seats, "ord_id")
     chargebacks = disputed_orders(hooks.where("kind = 'chargeback' AND received_date IS NOT NULL"))
     blocklist = (
-        skew_join(used, chargebacks, ["ord_id"])
+        identifiers(skew_join(seats, chargebacks, ["ord_id"]), "first_received")
         .groupBy(*IDENTIFIER)
         .agg(F.expr("min(first_received) AS blocked_since"))
     )
     listed = (
-        skew_join(used, blocklist, IDENTIFIER)
+        skew_join(identifiers(seats, "ord_id"), materialize(blocklist).rows, IDENTIFIER)
         .groupBy("ord_id", "identifier_type")
         .agg(F.expr("min(blocked_since) AS blocked_since"))
     )

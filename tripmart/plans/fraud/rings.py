@@ -59,7 +59,7 @@ def dispute_proximity(seats: DataFrame, hooks: DataFrame) -> DataFrame:
 
 def _shared_identifiers(seats: DataFrame) -> DataFrame:
     """Each use of an identifier that several accounts have, with the least of these accounts."""
-    used = identifiers(seats, "cus_id")
+    used = identifiers(seats, "cus_id").distinct()
     shared = (
         used.groupBy(*IDENTIFIER)
         .agg(F.expr("min(cus_id) AS least_account"), F.expr("count(*) AS accounts"))

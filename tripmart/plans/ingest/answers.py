@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
-from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +24,9 @@ from tripmart.plans.ingest.requests import (
     ticket_calls,
     ticket_requests,
 )
+from tripmart.session import run_together
 from tripmart.sources.api import ApiClient
+from tripmart.sources.scratch import materialize
 from tripmart.sources.warehouse import Warehouse
 
 TICKET_LOG = "ticket_responses"
@@ -33,20 +35,26 @@ LOOKUP_LOG = "availability_responses"
 _MAX_OPERATORS = 1000
 
 
-class AnswerSource(Protocol):
+class AnswerSource(ABC):
     """Answers requests. ``run`` names the asking run, and ``days`` covers all requested dates."""
 
+    @abstractmethod
     def ticket_answers(self, requests: DataFrame, days: DayRange, run: str) -> DataFrame:
         """Each request once, with the response log's other columns; null if nothing answered."""
 
+    @abstractmethod
     def lookup_answers(
         self, lookups: DataFrame, days: DayRange, run: str, asked_on: date | None
     ) -> DataFrame:
         """The responses to the lookups, any number for each, in the response log's layout."""
 
+    def for_daily_runs(self, run_dates: DayRange) -> AnswerSource:
+        """A source with the same answers for these daily runs, which may have prepared for them."""
+        return self
+
 
 @dataclass(frozen=True)
-class LoggedAnswers:
+class LoggedAnswers(AnswerSource):
     """Replays logged responses, so that loads can be repeated without calling anyone."""
 
     ticket_log: DataFrame
@@ -68,6 +76,19 @@ class LoggedAnswers:
             logged = logged.where(F.to_date("fetched_at") == asked_on)
         return skew_join(logged, lookups, schemas.LOOKUP, "left_semi")
 
+    def for_daily_runs(self, run_dates: DayRange) -> LoggedAnswers:
+        """Divide the runs' part of the logs by day once, so that no run scans them whole."""
+        if self.lookup_log is None:
+            return self
+        tickets = self.ticket_log.where(run_dates.shifted(-1).holds(F.col("trip_date")))
+        lookups = self.lookup_log.where(run_dates.shifted(1).holds(F.col("dia")))
+        ticket_log, lookup_log = run_together(
+            tickets.sparkSession,
+            lambda: materialize(tickets, "trip_date").rows,
+            lambda: materialize(lookups.where("dia = to_date(fetched_at) + 1"), "dia").rows,
+        )
+        return LoggedAnswers(ticket_log, lookup_log)
+
 
 def earliest_answers(ticket_log: DataFrame) -> DataFrame:
     """The first logged response to each request."""
@@ -75,7 +96,7 @@ def earliest_answers(ticket_log: DataFrame) -> DataFrame:
 
 
 @dataclass
-class LiveAnswers:
+class LiveAnswers(AnswerSource):
     """Calls the interfaces and logs every attempt in the warehouse before anything parses it.
 
     A run that asks again, after a restart, is answered from that log. Each lookup goes to

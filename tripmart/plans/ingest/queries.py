@@ -14,7 +14,7 @@ from tripmart.plans import defaults
 from tripmart.plans.ingest import requests
 from tripmart.plans.ingest.answers import LOOKUP_LOG, TICKET_LOG, LoggedAnswers
 from tripmart.plans.ingest.job import Ingest
-from tripmart.plans.ingest.retries import request_outcomes
+from tripmart.plans.ingest.retries import request_outcomes, second_chances
 from tripmart.plans.ingest.stages import DEPARTURE_TABLE, TICKET_TABLE
 from tripmart.session import run_together
 from tripmart.sources.api import CallPolicy
@@ -153,6 +153,26 @@ def ticket_ingest_all_operators(
     return logged_ingest(spark, data_dir, warehouse).daily_operator_tickets(run_date, hosts).rows
 
 
+def ticket_ingest_staff_requests(
+    spark: SparkSession,
+    data_dir: str,
+    run: str = "staff requests",
+    warehouse: Warehouse | None = None,
+) -> DataFrame:
+    """Load the trips that staff have asked for, each once though ranges overlap; return them."""
+    wanted = requests.requested_days(read_table(spark, data_dir, "backfill_requests"))
+    return logged_ingest(spark, data_dir, warehouse).requested_tickets(wanted, run).rows
+
+
+def ticket_ingest_recovery(
+    spark: SparkSession, data_dir: str, run: str = "recovery", warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Load the trips whose first answer failed from their first usable one; return the tickets."""
+    later = materialize(second_chances(read_table(spark, data_dir, TICKET_LOG))).rows
+    job = Ingest(warehouse or Warehouse.for_trial(spark), LoggedAnswers(later))
+    return job.requested_tickets(later, run).rows
+
+
 def ticket_request_plan(
     spark: SparkSession, data_dir: str, days: DayRange = defaults.TRIP_DAYS
 ) -> DataFrame:

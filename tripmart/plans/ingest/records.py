@@ -29,6 +29,9 @@ _READERS = {
     schemas.DOUBLE: parse_double,
     schemas.DATE: parse_day,
 }
+# A departure record without nulls has all its fields. Only where that does not settle a question
+# is the body parsed again, as maps, to tell an absent field from a null one.
+_HAS_NO_NULLS = f"r -> concat(r.{', r.'.join(schemas.DEPARTURE_FIELDS)}) IS NOT NULL"
 
 
 def newest_record_first() -> list[Column]:
@@ -79,6 +82,12 @@ def check_lookup_answers(answers: DataFrame) -> DataFrame:
     return parsed.withColumn("missing", _missing_fields()).withColumn("verdict", verdict)
 
 
+def incomplete_record_count() -> Column:
+    """How many of a checked answer's records lack a required field; null if it is unreadable."""
+    lacking = F.filter(_field_names(), lambda names: F.size(_not_among(names)) > 0)
+    return F.when(F.expr(f"forall(records, {_HAS_NO_NULLS})"), 0).otherwise(F.array_size(lacking))
+
+
 def unaccepted_lookup_answers(checked: DataFrame) -> DataFrame:
     """The checked answers that can't be loaded, with their bodies and the reason."""
     return checked.where("verdict IN ('unreadable', 'missing_fields')").selectExpr(
@@ -128,13 +137,16 @@ def _departure_array() -> Column:
 
 @cache
 def _missing_fields() -> Column:
-    # One record without nulls settles it. Only the few other bodies are parsed again, as maps, to
-    # tell an absent field from a null one.
-    all_values = ", ".join(f"record.{name}" for name in schemas.DEPARTURE_FIELDS)
-    settled = F.expr(f"exists(records, record -> concat({all_values}) IS NOT NULL)")
-    present = F.flatten(F.transform(record_maps(F.col("body")), F.map_keys))
-    absent = F.array_except(F.lit(sorted(schemas.DEPARTURE_FIELDS)), present)
-    return F.when(settled | (F.array_size("records") == 0), F.array()).otherwise(absent)
+    settled = F.expr(f"size(records) = 0 OR exists(records, {_HAS_NO_NULLS})")
+    return F.when(settled, F.array()).otherwise(_not_among(F.flatten(_field_names())))
+
+
+def _field_names() -> Column:
+    return F.transform(record_maps(F.col("body"), verbatim=False), F.map_keys)
+
+
+def _not_among(names: Column) -> Column:
+    return F.array_except(F.lit(sorted(schemas.DEPARTURE_FIELDS)), names)
 
 
 @cache

@@ -1,4 +1,4 @@
-"""Work out from the response log how each ticket request ends under a retry policy."""
+"""What asking again achieves, worked out from the response log."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.operators.dedup import first_rows, keep_first
+from tripmart.operators.joins import skew_join
 from tripmart.plans.ingest.records import RESPONSE_ORDER, check_ticket_answers
 from tripmart.schemas import TICKET_REQUEST
 from tripmart.sources.api import CallPolicy
@@ -40,3 +41,22 @@ def request_outcomes(ticket_log: DataFrame, policy: CallPolicy) -> DataFrame:
         f"if(refused, attempts, attempts - 1) * {policy.pause_seconds} AS pause_seconds",
         "coalesce(record_count, 0) AS records",
     )
+
+
+def second_chances(ticket_log: DataFrame) -> DataFrame:
+    """The first usable response of each request whose very first response failed.
+
+    A load with one attempt has lost these trips, although the log holds their tickets.
+    """
+    recovered = (
+        check_ticket_answers(ticket_log)
+        .withColumn("response", F.struct(*RESPONSE_ORDER))
+        .groupBy(*TICKET_REQUEST)
+        .agg(
+            F.expr("min(response) AS first"),
+            F.expr("min(if(failure IS NULL, response, NULL)) AS first_usable"),
+        )
+        .where("first_usable > first")
+        .select("first_usable.response_id")
+    )
+    return skew_join(ticket_log, recovered, ["response_id"], "left_semi")

@@ -94,20 +94,20 @@ def append_departures(
 ) -> Loaded:
     """Append the answers' departures, each once, and quarantine the answers that aren't accepted.
 
-    With ``strict``, any such answer stops the run before anything is published.
+    With ``strict``, any such answer stops the run before any departure is written.
     """
     departures = warehouse.table(DEPARTURE_TABLE)
     quarantine = warehouse.table(LOOKUP_QUARANTINE)
     with cached(records.check_lookup_answers(answers)) as checked:
         unaccepted = records.unaccepted_lookup_answers(checked).distinct()
+        if strict and (count := unaccepted.count()):
+            raise QuarantineError(f"{run}: {count} departure responses can't be loaded")
         kept, set_aside, pairs = run_together(
             warehouse.spark,
             lambda: departures.stage(unique_departures(checked)),
             lambda: quarantine.stage(unaccepted.withColumn("run", F.lit(run))),
             routes.count,
         )
-    if strict and set_aside.row_count:
-        raise QuarantineError(f"{run}: {set_aside.row_count} departure responses can't be loaded")
     report = {
         "pairs": pairs,
         "responses_quarantined": set_aside.row_count,

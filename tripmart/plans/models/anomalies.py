@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import math
+from collections import defaultdict
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.functions.text import look_up
 from tripmart.plans.models.features import BANDS, order_features
 from tripmart.sources.scratch import materialize
 
@@ -18,16 +22,14 @@ def anomaly_scores(seats: DataFrame) -> DataFrame:
     pairs = ", ".join(f"struct('{name}' AS feature, {name} AS value)" for name in BANDS)
     described = materialize(order_features(seats).select("ord_id", *BANDS)).rows
     histogram = described.selectExpr(f"inline(array({pairs}))").groupBy("feature", "value").count()
-    commonest = F.max("count").over(Window.partitionBy("feature"))
     # All features are bands, so the whole histogram has a few hundred entries at any scale.
-    surprises = histogram.select(
-        F.concat_ws("=", "feature", "value").alias("key"), F.log(commonest / F.col("count"))
-    ).selectExpr("map_from_entries(collect_list(struct(*)))")
-    parts = {name: f"surprises[concat('{name}=', {name})]" for name in BANDS}
+    counts = defaultdict(dict)
+    for feature, value, count in histogram.collect():
+        counts[feature][value] = count
+    parts = {name: look_up(_surprises(counts[name]), name) for name in BANDS}
     named_parts = ", ".join(f"struct({name} AS part, '{name}' AS feature)" for name in BANDS)
     return (
-        described.withColumn("surprises", surprises.scalar())
-        .selectExpr("ord_id", *[f"{part} AS {name}" for name, part in parts.items()])
+        described.withColumns(parts)
         .withColumn("anomaly_score", F.expr(" + ".join(BANDS)))
         .selectExpr(
             "ord_id",
@@ -35,3 +37,7 @@ def anomaly_scores(seats: DataFrame) -> DataFrame:
             f"if(anomaly_score > 0, greatest({named_parts}).feature, NULL) AS rarest_feature",
         )
     )
+
+
+def _surprises(counts: dict[str, int]) -> dict[str, float]:
+    return {value: math.log(max(counts.values()) / count) for value, count in counts.items()}

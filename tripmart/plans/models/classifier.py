@@ -13,6 +13,7 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.functions.text import look_up
 from tripmart.sources.scratch import materialize
 
 # The model has a weight for at most this many feature values, the commonest ones.
@@ -30,8 +31,7 @@ class Scorecard:
         """The probability of a yes for a row that has the features as text columns."""
         log_odds = F.lit(self.intercept)
         for feature, by_value in self.weights.items():
-            table = F.from_json(F.lit(json.dumps(by_value)), "map<string, double>")
-            log_odds += F.coalesce(F.try_element_at(table, feature), F.lit(0.0))
+            log_odds += F.coalesce(look_up(by_value, feature), F.lit(0.0))
         return 1 / (1 + F.exp(-log_odds))
 
     def to_json(self) -> str:

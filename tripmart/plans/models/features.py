@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.dates import HOUR, micros_between
-from tripmart.functions.text import tidy_name
+from tripmart.functions.text import loosely_equal
 
 # Text as the shop stores it, with any number of values.
 CATEGORIES = ("sales_platform_group", "gateway_payment", "pay_payment_method")
@@ -26,17 +26,14 @@ BANDS = (
 def order_features(seats: DataFrame) -> DataFrame:
     """One row per order with ``paid_at`` and its features as text, from its own rows only."""
     least = [*CATEGORIES, "pay_created_at", "cus_created_at", "res_departure_at", "pay_installments"]
-    per_order = (
-        seats.withColumn("holder", tidy_name(F.col("pay_card_holder_name")))
-        .groupBy("ord_id")
-        .agg(
-            *[F.expr(f"min({name}) AS {name}") for name in least],
-            F.expr("min(seat_name) <> max(seat_name) AS several_passengers"),
-            F.expr("min(res_departure_at) <> max(res_departure_at) AS several_trips"),
-            F.expr("max(pay_holder_birthdate = cus_birthdate) AS holder_has_customer_birthdate"),
-            F.max(F.col("holder") == tidy_name(F.col("cus_name"))).alias("holder_has_customer_name"),
-            F.max(F.col("holder") == tidy_name(F.col("seat_name"))).alias("holder_travels"),
-        )
+    holder, customer, passenger = map(F.col, ("pay_card_holder_name", "cus_name", "seat_name"))
+    per_order = seats.groupBy("ord_id").agg(
+        *[F.expr(f"min({name}) AS {name}") for name in least],
+        F.expr("min(seat_name) <> max(seat_name) AS several_passengers"),
+        F.expr("min(res_departure_at) <> max(res_departure_at) AS several_trips"),
+        F.expr("max(pay_holder_birthdate = cus_birthdate) AS holder_has_customer_birthdate"),
+        F.max(loosely_equal(holder, customer)).alias("holder_has_customer_name"),
+        F.max(loosely_equal(holder, passenger)).alias("holder_travels"),
     )
     paid = F.col("pay_created_at")
     banded = per_order.withColumns(

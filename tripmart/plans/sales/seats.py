@@ -61,10 +61,9 @@ def double_sales(stored: DataFrame) -> DataFrame:
     """The seats held by several tickets that nothing has cancelled or exchanged."""
     rows = without_placeholders(stored)
     undone = rows.select(tickets.original_id().alias("transacaoid")).dropna().distinct()
-    sold = rows.where(SOLD).select(*_SEAT, "transacaoid").dropna()
+    sold = rows.where(SOLD).select(*_SEAT, "transacaoid").dropna().distinct()
     return (
         skew_join(sold, undone, ["transacaoid"], "left_anti")
-        .distinct()
         .groupBy(*_SEAT)
         .agg(
             F.expr("count(*) AS tickets"),

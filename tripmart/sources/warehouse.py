@@ -64,6 +64,11 @@ class Table:
         self._known = tuple(loads)
         return loads
 
+    def live_loads(self) -> list[Load]:
+        """The loads since the table was last replaced; only their folders are still read."""
+        loads = self.loads()
+        return loads[max((load.number - 1 for load in loads if load.replaces_table), default=0) :]
+
     def exists(self) -> bool:
         return bool(self.loads())
 
@@ -73,7 +78,7 @@ class Table:
 
     def read(self) -> DataFrame:
         """The table as of now."""
-        loads = self._live_loads()
+        loads = self.live_loads()
         if not loads:
             raise MissingTableError(f"table {self._folder.uri} does not exist")
         rows, newest = self._scan(loads), loads[-1]
@@ -130,16 +135,12 @@ class Table:
         Only the new rows are written, so frequent small upserts don't pay for the table's size.
         """
         load = self.find(label) or self.publish(self.stage(rows), label=label, replaces_key=key)
-        base, *changes = self._live_loads()
+        base, *changes = self.live_loads()
         outweighed = sum(change.row_count for change in changes) >= base.row_count
         if len(changes) >= _UPSERTS_BEFORE_COMPACTION and outweighed:
             self.replace(self.read())
         return load
 
-    def _live_loads(self) -> list[Load]:
-        loads = self.loads()
-        return loads[max((load.number - 1 for load in loads if load.replaces_table), default=0) :]
-
     def _scan(self, loads: Sequence[Load]) -> DataFrame:
         schema = f"{loads[-1].columns}, `{_LOAD_ID}` string"
         reader = self._spark.read.schema(schema).option("basePath", self._folder.uri)

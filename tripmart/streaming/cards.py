@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tripmart.functions.dates import MINUTE, epoch_micros, whole_units
 from tripmart.operators.joins import skew_join
 from tripmart.schemas import CARD
+from tripmart.sources.scratch import materialize
 from tripmart.streaming.runner import Streams
 
 CARD_PAYMENTS = "card_payments"
@@ -24,8 +25,11 @@ def start_card_bursts(seats: DataFrame, streams: Streams, gap_minutes: int = 30)
     history, bursts = streams.warehouse.table(CARD_PAYMENTS), streams.warehouse.table(CARD_BURSTS)
 
     def update_bursts(batch: DataFrame, label: str) -> None:
-        arrived = history.read_load(history.append(batch.distinct(), label))
-        payments = skew_join(history.read(), arrived.select(*CARD).distinct(), CARD, "left_semi")
+        load = history.append(batch, label)
+        payments = history.read_load(load)
+        if load.number > 1:
+            touched = payments.select(*CARD).distinct()
+            payments = skew_join(history.read(), touched, CARD, "left_semi")
         # Bursts only grow and merge, so a card that had one always has a row to replace it with.
         bursts.upsert(card_bursts(payments, gap_minutes), CARD, label)
 
@@ -44,19 +48,28 @@ def card_bursts(payments: DataFrame, gap_minutes: int = 30) -> DataFrame:
     slotted = payments.withColumn("slot", slot)
     in_order = Window.partitionBy(*CARD).orderBy("slot")
     opens_burst = f"if(opens <= previous + INTERVAL {gap_minutes} MINUTES, NULL, opens)"
+    in_burst = Window.partitionBy(*CARD, "burst_start")
+    several_orders = F.min("least_order").over(in_burst) < F.max("greatest_order").over(in_burst)
     slots = (
         slotted.groupBy(*CARD, "slot")
-        .agg(F.expr("min(pay_created_at) AS opens"), F.expr("max(pay_created_at) AS closes"))
+        .agg(
+            F.expr("min(pay_created_at) AS opens"),
+            F.expr("max(pay_created_at) AS closes"),
+            F.expr("min(ord_id) AS least_order"),
+            F.expr("max(ord_id) AS greatest_order"),
+        )
         .withColumn("previous", F.lag("closes").over(in_order))
-        .select(*CARD, "slot", F.max(F.expr(opens_burst)).over(in_order).alias("burst_start"))
+        .withColumn("burst_start", F.max(F.expr(opens_burst)).over(in_order))
+        .withColumn("several_orders", several_orders)
+        .where("several_orders")
+        .select(*CARD, "slot", "burst_start")
     )
     return (
-        skew_join(slotted, slots, [*CARD, "slot"])
+        skew_join(slotted, materialize(slots).rows, [*CARD, "slot"])
         .groupBy(*CARD, "burst_start")
         .agg(
             F.expr("max(pay_created_at) AS burst_end"),
             F.expr("count(DISTINCT ord_id) AS orders"),
             F.expr("count(DISTINCT cus_id) AS accounts"),
         )
-        .where("orders > 1")
     )

@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.dates import HOUR, MINUTE, epoch_micros, micros_between, whole_units
+from tripmart.operators.dedup import distinct_stream
 from tripmart.plans.disputes.state import DECIDED, UNDECIDED
 from tripmart.plans.mart import rows
-from tripmart.schemas import DISPUTE_KEY, NOTIFICATIONS
+from tripmart.schemas import DISPUTE_KEY
 from tripmart.session import run_together
 from tripmart.streaming.runner import Streams
 
@@ -26,14 +27,14 @@ def start_mart(hooks: DataFrame, seats: DataFrame, streams: Streams) -> None:
     narrow notifications, and never has to read the wide table that it has written.
     """
     warehouse = streams.warehouse
-    # Redeliveries are one notification, except that each unreadable one is quarantined by itself.
-    identity = {
-        "_amount": rows.disputed_amount() + 0.0,
-        "_unreadable_id": F.when(rows.has_unreadable_amount(), F.col("hook_id")),
+    # Without its id and with its amount in one spelling, a redelivery equals the first delivery.
+    # Unreadable notifications stay as they are, so that each is quarantined.
+    unreadable, amount = rows.has_unreadable_amount(), (rows.disputed_amount() + 0.0).cast("string")
+    comparable = {
+        "hook_id": F.when(unreadable, F.col("hook_id")),
+        "amount_disputed": F.when(unreadable, F.col("amount_disputed")).otherwise(amount),
     }
-    values = [name for name in NOTIFICATIONS.names if name not in ("hook_id", "amount_disputed")]
-    known_order = hooks.where("order_id IS NOT NULL")
-    fresh = known_order.withColumns(identity).dropDuplicates([*values, *identity]).drop(*identity)
+    fresh = distinct_stream(hooks.where("order_id IS NOT NULL").withColumns(comparable))
 
     def add_rows(batch: DataFrame, label: str) -> None:
         # Landing the batch runs the stateful step once, and lets the joins adapt to its size.
@@ -88,11 +89,11 @@ def start_early_disputes(
     def period(time: str) -> Column:
         return whole_units(epoch_micros(F.col(time)), within_hours * HOUR)
 
-    payments = seats.select("ord_id", "pay_created_at").dropna().distinct()
-    disputes = hooks.selectExpr("order_id AS ord_id", "dispute_created_at").dropna().distinct()
+    payments = seats.select("ord_id", "pay_created_at").dropna()
+    disputes = hooks.selectExpr("order_id AS ord_id", "dispute_created_at").dropna()
     opened_in = period("dispute_created_at")
-    pairs = payments.withColumn("period", period("pay_created_at")).join(
-        disputes.withColumn("period", F.explode(F.array(opened_in - 1, opened_in))),
+    pairs = distinct_stream(payments).withColumn("period", period("pay_created_at")).join(
+        distinct_stream(disputes).withColumn("period", F.explode(F.array(opened_in - 1, opened_in))),
         ["ord_id", "period"],
     )
     delay = micros_between(F.col("pay_created_at"), F.col("dispute_created_at"))

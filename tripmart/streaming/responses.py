@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart import schemas
+from tripmart.operators.dedup import distinct_stream
 from tripmart.plans.ingest import records
 from tripmart.plans.ingest.requests import with_operator
 from tripmart.plans.ingest.stages import failed_requests
@@ -50,9 +51,9 @@ def start_latest_departures(lookup_log: DataFrame, streams: Streams) -> None:
 
 def start_api_health(ticket_log: DataFrame, hosts: DataFrame, streams: Streams) -> None:
     """Count each operator's calls and failures per quarter hour, and flag the bad quarters."""
-    calls = ticket_log.drop("body", "error").dropDuplicates(["response_id"])
+    calls = ticket_log.select("response_id", "empresa_id", "fetched_at", "status_code", "elapsed_ms")
     health = (
-        with_operator(calls, hosts)
+        with_operator(distinct_stream(calls), hosts)
         .groupBy("operadora", F.window("fetched_at", _HEALTH_WINDOW))
         .agg(
             F.expr("count(*) AS calls"),
