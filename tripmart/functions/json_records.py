@@ -90,7 +90,7 @@ def _protect_spelling(body: Column) -> Column:
 
 def _quote_value(piece: Column) -> Column:
     """Turn a well-formed ``: value`` piece into ``:"value"`` and leave any other piece alone."""
-    value = F.ltrim(F.substr(piece, F.lit(2)), F.lit(" \t\r\n"))
+    value = F.btrim(F.substr(piece, F.lit(2)), F.lit(" \t\r\n"))
     alone = F.from_json(F.concat(F.lit("["), value, F.lit(",0]")), "array<string>", _STRICT)
     quoted = F.btrim(F.to_json(F.array(value)), F.lit("[]"))
     is_value = piece.startswith(":") & (F.size(alone) == 2)

@@ -1,4 +1,4 @@
-"""A Spark session with the settings these jobs work best under."""
+"""The Spark session: the settings these jobs work best under, and helpers around it."""
 
 from __future__ import annotations
 
@@ -13,6 +13,10 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The passes of a job repeat more generated code than Spark's default of 100 classes.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Wide tables can exceed the size of method that the JVM still compiles.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of every column costs more than planning a 45-column table.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -26,6 +30,11 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this session's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions side by side, so that a small one leaves no cores idle."""
     with ThreadPoolExecutor(len(actions)) as pool:

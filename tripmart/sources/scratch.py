@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.errors import ParameterError
+from tripmart.session import is_single_machine
 from tripmart.sources.paths import SharedPath
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -36,7 +37,7 @@ def shared_folder(spark: SparkSession) -> SharedPath:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return SharedPath(spark, folder)
-    if context.master.partition("[")[0] != "local":
+    if not is_single_machine(spark):
         raise ParameterError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tripmart-"))
     return SharedPath(spark, context.getCheckpointDir())
