@@ -121,7 +121,7 @@ def assert_matches_sql(result: DataFrame | pa.Table, sql: str, data_dir: str) ->
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
-    """Equal column names, types and rows, in any row order; floats may differ in the last digits."""
+    """Equal columns, types and rows, in any row order; floats may differ in the last digits."""
     actual, expected = (t.toArrow() if isinstance(t, DataFrame) else t for t in (actual, expected))
     layouts = [[(field.name, str(field.type)) for field in t.schema] for t in (actual, expected)]
     assert layouts[0] == layouts[1], f"columns differ: {set(layouts[0]) ^ set(layouts[1])}"

@@ -49,7 +49,9 @@ def test_a_stream_goes_on_where_it_stopped(run, warehouse):
 
 def test_a_query_takes_parameters_and_writes_its_result(spark, small_data, tmp_path):
     out, days = str(tmp_path / "out"), "days=2024-05-01..2024-05-03"
-    assert main(["run", "ticket_request_plan", "--data", small_data, "--set", days, "--out", out]) == 0
+    assert main(
+        ["run", "ticket_request_plan", "--data", small_data, "--set", days, "--out", out]
+    ) == 0
     assert {day.day for day in values(spark.read.parquet(out), "trip_date")} == {1, 2, 3}
 
 
@@ -57,6 +59,7 @@ def test_a_query_takes_parameters_and_writes_its_result(spark, small_data, tmp_p
     "words, message",
     [
         (["ingest", "--run-date", "ontem"], "'ontem' is not a date"),
+        (["score", "--out", "unused"], "no risk model has been trained"),
         (["fetch", "--run-date", "2024-04-02"], "needs --credentials"),
         (["run", "service_catalog", "--set", "colour=red"], "no parameter 'colour'"),
     ],

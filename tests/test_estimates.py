@@ -47,7 +47,9 @@ def test_large_passenger_counts_come_from_small_stable_sketches(spark):
     assert all(len(sketch) < 70_000 for sketch in values(sketches, "sketch"))
     found = values(passenger_estimates(sketches))
     assert [row[-1] for row in found] == pytest.approx([200_000, 150_000, 150_000], rel=0.05)
-    assert values(passenger_estimates(passenger_sketches(tickets.union(tickets).repartition(5)))) == found
+    assert values(
+        passenger_estimates(passenger_sketches(tickets.union(tickets).repartition(5)))
+    ) == found
 
 
 def test_lead_time_quantiles_are_within_half_a_percent_of_rank(spark, large_data):
@@ -59,7 +61,9 @@ def test_lead_time_quantiles_are_within_half_a_percent_of_rank(spark, large_data
             WHERE antecipacao IS NOT NULL GROUP BY 1, 2""",
         large_data,
     )
-    found = {row[:2]: row[2:] for row in values(fraud.approx_lead_time_quantiles(spark, large_data))}
+    found = {
+        row[:2]: row[2:] for row in values(fraud.approx_lead_time_quantiles(spark, large_data))
+    }
     assert len(found) == len(groups)
     for platform, disputed, leads in groups:
         n, *estimates = found[platform, disputed]
@@ -74,7 +78,9 @@ def test_frequent_cards_stand_out_among_more_cards_than_counters(spark):
     card = """CASE WHEN id < 200000 THEN 'hot é' WHEN id < 230000 THEN concat('in ', id % 50)
                    WHEN id < 259900 THEN concat('out ', id % 100) ELSE string(id) END"""
     rows = spark.range(600_010).selectExpr(
-        f"{card} AS pay_bin", "if(id < 600000, '', NULL) pay_last_4", "'1990-01-01' pay_holder_birthdate"
+        f"{card} AS pay_bin",
+        "if(id < 600000, '', NULL) AS pay_last_4",
+        "'1990-01-01' AS pay_holder_birthdate",
     )
     found = frequent_cards(conform(rows.repartition(6), schemas.SEATS))
     expected = {"hot é": 200_000} | {f"in {n}": 600 for n in range(50)}
@@ -93,4 +99,6 @@ def test_the_sample_has_each_stratums_exact_share(spark, medium_data):
     for (platform, disputed), members in strata.items():
         rows, quota = drawn[platform, disputed], math.ceil(len(members) / (5 if disputed else 50))
         assert len(rows) == len({row.ord_id for row in rows} & members) == quota
-        assert {(row.stratum_orders, row.weight) for row in rows} == {(len(members), len(members) / quota)}
+        assert {
+            (row.stratum_orders, row.weight) for row in rows
+        } == {(len(members), len(members) / quota)}

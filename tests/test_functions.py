@@ -6,6 +6,7 @@ import re
 import sys
 import unicodedata
 from datetime import date, datetime
+from functools import partial
 from itertools import product
 
 import pyarrow as pa
@@ -99,7 +100,9 @@ def test_patterns_match_as_a_regular_expression_would(spark):
     def expected(value: str, pattern: str) -> bool:
         parts = re.findall(r"\\.|.", pattern)
         wildcards = {"_": ".", "%": ".*", "\\": "(?!)"}
-        return bool(re.fullmatch("".join(wildcards.get(p) or re.escape(p[-1]) for p in parts), value))
+        return bool(
+            re.fullmatch("".join(wildcards.get(p) or re.escape(p[-1]) for p in parts), value)
+        )
 
     words = ["".join(letters) for size in range(4) for letters in product("Ss_%\\", repeat=size)]
     pairs = list(product(words[:31], words))
@@ -108,7 +111,9 @@ def test_patterns_match_as_a_regular_expression_would(spark):
 
 def test_names_are_tidied_as_unicode_prescribes(spark):
     def expected(name: str) -> str | None:
-        letters = [c for c in unicodedata.normalize("NFD", name) if unicodedata.category(c)[0] != "M"]
+        letters = [
+            c for c in unicodedata.normalize("NFD", name) if unicodedata.category(c)[0] != "M"
+        ]
         return re.sub("[^A-Z]+", " ", "".join(letters).upper()).strip() or None
 
     # Only characters old enough for Java and Python to agree on.
@@ -121,9 +126,8 @@ def test_names_are_tidied_as_unicode_prescribes(spark):
 # The secrets are made up for the test.
 @pytest.mark.parametrize("secret", ["short secret", "long secret " * 9])
 def test_tokens_are_hmacs(spark, secret):
-    tokens = apply(
-        spark, lambda *v: Pseudonyms(spark, secret).token("card", *v), ["12", "1", "1"], ["3", "23", None]
-    )
+    token = partial(Pseudonyms(spark, secret).token, "card")
+    tokens = apply(spark, token, ["12", "1", "1"], ["3", "23", None])
     message = b'["card","12","3"]'
     assert tokens[0] == hmac.new(secret.encode(), message, hashlib.sha256).hexdigest()
     assert tokens[1] not in (tokens[0], None) and tokens[2] is None

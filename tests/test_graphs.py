@@ -37,7 +37,9 @@ def relax_until_stable(arcs, sources) -> list[tuple]:
 
 def search(spark, arcs, sources, **options) -> list[tuple]:
     starts = frame(spark, "node source", [(node, node) for node in sources])
-    return values(graphs.shortest_paths(frame(spark, "node neighbour length", arcs), starts, **options))
+    return values(
+        graphs.shortest_paths(frame(spark, "node neighbour length", arcs), starts, **options)
+    )
 
 
 def test_components_of_a_long_chain_a_hub_and_random_links(spark, passes):

@@ -42,8 +42,13 @@ def test_the_newest_version_of_a_ticket_wins(spark, warehouse):
 
 def test_a_newer_departure_replaces_values_even_by_null(spark, warehouse):
     stored = table(spark, "disponibilidade_rota", {"servico": "7", "preco": 80.0})
-    responses = [lookup_response(1, [departure(servico="7")]), lookup_response(2, [{"servico": "8"}])]
-    merged = merge.merge_departures(stored, table(spark, "availability_responses", *responses), warehouse)
+    responses = [
+        lookup_response(1, [departure(servico="7")]),
+        lookup_response(2, [{"servico": "8"}]),
+    ]
+    merged = merge.merge_departures(
+        stored, table(spark, "availability_responses", *responses), warehouse
+    )
     assert values(merged, "servico", "preco", "merge_action") == [("7", None, "updated")]
     assert values(warehouse.read(merge.MERGE_QUARANTINE), "response_id") == [2]
 
@@ -67,7 +72,9 @@ def test_a_repair_that_loses_rows_is_not_published(spark, warehouse, monkeypatch
     complete = repair.repaired_tickets
     monkeypatch.setattr(repair, "repaired_tickets", lambda rows: complete(rows).limit(1))
     with pytest.raises(RowCountError):
-        repair.rewrite_tickets(table(spark, "rota", {"poltrona": "1"}, {"poltrona": "2"}), warehouse)
+        repair.rewrite_tickets(
+            table(spark, "rota", {"poltrona": "1"}, {"poltrona": "2"}), warehouse
+        )
     assert warehouse.read_if_exists(repair.REPAIRED_TABLE) is None
 
 
@@ -75,7 +82,9 @@ def test_flattening_one_date_again_replaces_only_that_date(spark, warehouse):
     def log(fare: str, damaged: str):
         body = f'[{{"tarifa": {fare}}}]'
         first_day = [ticket_response(1, body)] * 2 + [ticket_response(2, damaged)]
-        second_day = [ticket_response(n, text, trip_date="2024-04-02") for n, text in ((3, body), (4, ""))]
+        second_day = [
+            ticket_response(n, text, trip_date="2024-04-02") for n, text in ((3, body), (4, ""))
+        ]
         return table(spark, "ticket_responses", *first_day, *second_day)
 
     flatten.flatten_log(log("1.50", "[{"), warehouse)

@@ -38,7 +38,9 @@ TICKET = {"nomePassageiro": "A", "origem": 1, "destino": 2, "servico": "10", "st
 def ingest(spark, warehouse):
     def build(tickets=(), lookups=(), services=(("10", 1),), **options) -> Ingest:
         answers = LoggedAnswers(
-            table(spark, "ticket_responses", *tickets), table(spark, "availability_responses", *lookups)
+            table(spark, "ticket_responses", *tickets), table(
+                spark, "availability_responses", *lookups
+            )
         )
         stored = [{"servico": service, "empresaid": carrier} for service, carrier in services]
         return Ingest(warehouse, answers, table(spark, "disponibilidade_rota", *stored), **options)
@@ -55,7 +57,9 @@ def test_a_service_belongs_to_the_carrier_of_its_earliest_departure(spark):
     stored = [("7", 2, "2024-03-01"), ("7", 1, "2024-03-02"), ("7", 0, None)]
     stored += [("8", None, "2024-03-01"), ("8", 5, "2024-03-02"), (None, 3, "2024-03-01")]
     rows = [dict(zip(["servico", "empresaid", "datacorrida"], row)) for row in stored]
-    assert values(known_services(table(spark, "disponibilidade_rota", *rows))) == [("7", 2), ("8", None)]
+    assert values(
+        known_services(table(spark, "disponibilidade_rota", *rows))
+    ) == [("7", 2), ("8", None)]
 
 
 def test_the_first_record_of_a_ticket_is_kept_and_counted(ingest):
@@ -102,8 +106,12 @@ def test_an_empty_departure_table_is_no_first_run(spark, ingest):
 
 
 def test_backfill_ranges(ingest):
-    job = ingest([ticket_response(1, [TICKET]), ticket_response(2, [TICKET], trip_date="2024-04-02")])
-    assert_same_rows(job.backfill_tickets("2024-4-1", "2024-04-01").rows, job.daily_tickets(RUN).rows)
+    job = ingest(
+        [ticket_response(1, [TICKET]), ticket_response(2, [TICKET], trip_date="2024-04-02")]
+    )
+    assert_same_rows(
+        job.backfill_tickets("2024-4-1", "2024-04-01").rows, job.daily_tickets(RUN).rows
+    )
     assert job.backfill_tickets("2024-04-01", "2024-04-02").report["records_removed"] == 1
     backwards = job.backfill_tickets("2024-04-02", "2024-04-01").rows
     assert (backwards.schema, backwards.count()) == (schemas.TICKETS, 0)
@@ -178,7 +186,9 @@ def test_retries_stop_at_the_first_answer_that_ends_a_request(spark):
         for n, (name, statuses) in enumerate(histories.items())
         for turn, status in enumerate(statuses)
     ]
-    outcomes = request_outcomes(table(spark, "ticket_responses", *log, *log), CallPolicy(attempts=3))
+    outcomes = request_outcomes(
+        table(spark, "ticket_responses", *log, *log), CallPolicy(attempts=3)
+    )
     assert values(outcomes, "servico", "outcome", "attempts", "pause_seconds", "records") == [
         ("error", "error", 2, 240, 0),
         ("ok", "ok", 2, 240, 1),
@@ -203,11 +213,16 @@ def test_catching_up_equals_a_plain_loop_over_the_days(spark, medium_data, wareh
     stored = rows("SELECT * FROM disponibilidade_rota")
     answers = rows(plain_sql("earliest_ticket_responses"))
     usable = {request(answer) for answer in answers if answer["records"] is not None}
-    records, offers = rows(plain_sql("answered_ticket_records")), rows(plain_sql("typed_departure_records"))
+    records = rows(plain_sql("answered_ticket_records"))
+    offers = rows(plain_sql("typed_departure_records"))
     expected, day = [], timedelta(days=1)
     for run in DayRange.of("2024-04-02", "2024-04-15"):
-        carriers = {row["servico"]: row["empresaid"] for row in sorted(stored, key=nulls_last)[::-1]}
-        asked = {(carrier, name, run - day) for name, carrier in carriers.items() if name is not None}
+        carriers = {
+            row["servico"]: row["empresaid"] for row in sorted(stored, key=nulls_last)[::-1]
+        }
+        asked = {
+            (carrier, name, run - day) for name, carrier in carriers.items() if name is not None
+        }
         read = [record for record in records if request(record["source"]) in asked]
         tickets = first_of_each(read, schemas.TICKET_KEY)
         lookups = {(ticket["origem"], ticket["destino"], run + day) for ticket in tickets}
@@ -216,7 +231,9 @@ def test_catching_up_equals_a_plain_loop_over_the_days(spark, medium_data, wareh
         found = [offer for offer in fetched if tuple(offer["source"].values())[:3] in lookups]
         departures = first_of_each(found, schemas.DEPARTURE_KEY)
         stored += departures
-        expected.append((run, *map(len, (asked, asked - usable, read, tickets, lookups, departures))))
+        expected.append(
+            (run, *map(len, (asked, asked - usable, read, tickets, lookups, departures)))
+        )
 
     assert values(daily_ingest_replay(spark, medium_data, warehouse=warehouse)) == expected
     assert expected[-1][1] > expected[0][1], "lookups should have found new services"

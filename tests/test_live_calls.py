@@ -59,7 +59,9 @@ def client(tmp_path, trace):
 
 
 def noted(trace: Path, kind: str) -> list:
-    return [entry[1:] for entry in map(json.loads, trace.read_text().splitlines()) if entry[0] == kind]
+    return [
+        entry[1:] for entry in map(json.loads, trace.read_text().splitlines()) if entry[0] == kind
+    ]
 
 
 def calls(spark, count: int, operators=("north",)):
@@ -72,7 +74,9 @@ def calls(spark, count: int, operators=("north",)):
     [(1, [("0", 1, 429), ("1", 1, 200)]), (3, [("0", 1, 429), ("0", 2, 200), ("1", 1, 200)])],
 )
 def test_a_refusal_costs_one_pause(spark, client, trace, attempts, expected):
-    api = client(lambda url, n, tries: (429 if (n, tries) == (0, 1) else 200, "[]"), attempts=attempts)
+    api = client(
+        lambda url, n, tries: (429 if (n, tries) == (0, 1) else 200, "[]"), attempts=attempts
+    )
     made = api.call(calls(spark, 2), ["north"])
     assert values(made, "request_body", "attempt", "status_code") == expected
     assert [wait for wait, in noted(trace, "wait") if wait > 1] == [pytest.approx(240, abs=5)]
@@ -91,7 +95,9 @@ def test_a_call_without_answer_is_neither_repeated_nor_quoted(spark, client, tra
 def test_each_operator_has_its_own_paced_connections(spark, client, trace):
     operators = ["north", "south", "without credentials"]
     api = client(lambda *_: (200, "[]"), connections=2, calls_per_second=0.02)
-    made = api.call(calls(spark, 20, operators), operators).withColumn("task", F.spark_partition_id())
+    made = api.call(
+        calls(spark, 20, operators), operators
+    ).withColumn("task", F.spark_partition_id())
     assert values(made.select("task", "operadora", "status_code").distinct()) == [
         (task, operators[task // 2], 200 if task < 4 else None) for task in range(6)
     ]
@@ -133,7 +139,8 @@ def test_a_live_load_logs_each_answer_once_and_no_credentials(spark, client, tra
 
 def test_a_repeated_fetch_is_answered_from_the_log(spark, client, trace, warehouse):
     served = {"servico": "10", "empresaid": 2, "grupoorigemid": 1, "grupodestinoid": 2}
-    departures, hosts = table(spark, "disponibilidade_rota", served, served), table(spark, "carrier_hosts", *HOSTS)
+    departures = table(spark, "disponibilidade_rota", served, served)
+    hosts = table(spark, "carrier_hosts", *HOSTS)
     for _ in range(2):
         live = LiveAnswers(client(lambda *_: (200, "[]")), hosts, warehouse, "/departures")
         live.fetch_day(departures, "2024-04-02")

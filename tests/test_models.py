@@ -36,7 +36,9 @@ def test_risk_ranks_later_disputes(spark, data_root, warehouse, scale, least):
 
 def test_risk_has_no_hindsight_and_its_saved_model_scores_alike(spark, medium_data, warehouse):
     seats, hooks = read_tables(spark, medium_data, "tickets_all", "dispute_hooks")
-    with_all = dict(values(risk.train_and_score(seats, hooks, "2024-01-01", warehouse), "ord_id", "risk"))
+    with_all = dict(
+        values(risk.train_and_score(seats, hooks, "2024-01-01", warehouse), "ord_id", "risk")
+    )
     reloaded = dict(values(risk.score_with_saved_model(seats, warehouse)))
     assert {order: reloaded[order] for order in with_all} == with_all
 
@@ -50,7 +52,9 @@ def test_risk_has_no_hindsight_and_its_saved_model_scores_alike(spark, medium_da
 @pytest.mark.parametrize("past_orders", [0, 2])
 def test_without_both_answers_all_get_the_same_chance(spark, warehouse, past_orders):
     days = ["2023-12-01"] * past_orders + ["2024-03-01", "2024-03-02"]
-    orders = [{"ord_id": n, "pay_created_at": day, "pay_installments": n} for n, day in enumerate(days)]
+    orders = [
+        {"ord_id": n, "pay_created_at": day, "pay_installments": n} for n, day in enumerate(days)
+    ]
     lost = [
         {"hook_id": n, "order_id": n, "dispute_created_at": day, "status": "perdida"}
         for n, day in enumerate(days)
@@ -88,7 +92,9 @@ def test_the_forecast_holds_up_against_last_week(spark, data_root, scale, most):
     assert_matches_sql(forecast.drop("forecast"), expected, data)
     rows = forecast.toPandas()
     assert (rows.forecast >= 0).all() and np.isfinite(rows.forecast).all()
-    error, naive_error = ((rows[name] - rows.actual).abs().mean() for name in ("forecast", "last_week"))
+    error, naive_error = (
+        (rows[name] - rows.actual).abs().mean() for name in ("forecast", "last_week")
+    )
     assert error < most * naive_error
 
 
@@ -102,7 +108,13 @@ def test_the_forecast_does_not_see_its_own_week(spark, medium_data):
 def test_a_day_that_was_never_loaded_does_not_lower_the_forecast(spark):
     days = [day for day in DayRange.of("2024-02-26", "2024-03-24") if str(day) != "2024-03-19"]
     sold = [
-        {"origem": "1", "destino": "2", "status": "V", "datahoraviagem": f"{day} 08:00", "cpf": str(n)}
+        {
+            "origem": "1",
+            "destino": "2",
+            "status": "V",
+            "datahoraviagem": f"{day} 08:00",
+            "cpf": str(n),
+        }
         for day in days
         for n in range(9 if day.weekday() == 4 else 3)
     ]

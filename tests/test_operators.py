@@ -29,14 +29,21 @@ def skewed() -> list[tuple]:
     chance = random.Random(3)
     keys = ["hot"] * 5 + [None, None, "a", "b", "c"]
     return [
-        (chance.choice(keys), chance.choice([None, *range(40)]), i, chance.choice([None, *range(9)]))
+        (
+            chance.choice(keys),
+            chance.choice([None, *range(40)]),
+            i,
+            chance.choice([None, *range(9)]),
+        )
         for i in range(500)
     ]
 
 
 def test_required_columns_are_checked_together(spark):
     schema = StructType.fromDDL("b string, a bigint")
-    assert columns.require_columns(frame(spark, "A b c", [(1, "x", 2)]), schema, "t").first() == ("x", 1)
+    assert columns.require_columns(
+        frame(spark, "A b c", [(1, "x", 2)]), schema, "t"
+    ).first() == ("x", 1)
     with pytest.raises(SchemaError, match="b is missing; a is string, not bigint"):
         columns.require_columns(frame(spark, "a", [("1",)]), schema, "t")
 
@@ -78,14 +85,18 @@ def test_a_hot_join_key_is_split_even_between_two_groupings(spark, configure):
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
         }
     )
-    rows = spark.range(0, 30_000, 1, 8).selectExpr("if(id % 4 > 0, 0, id) key", "xxhash64(id) value")
+    rows = spark.range(0, 30_000, 1, 8).selectExpr(
+        "if(id % 4 > 0, 0, id) key", "xxhash64(id) value"
+    )
     sizes = rows.groupBy("key").count()
     totals = skew_join(rows, sizes, ["key"]).groupBy("key").agg(F.max("value"), F.max("count"))
     assert "skew=true" in executed_plan(totals)
 
 
 def test_flags_do_not_multiply_rows(spark):
-    flagged = flag_matches(frame(spark, "k", [(1,), (2,)]), frame(spark, "k", [(1,)] * 3), ["k"], "f")
+    flagged = flag_matches(
+        frame(spark, "k", [(1,), (2,)]), frame(spark, "k", [(1,)] * 3), ["k"], "f"
+    )
     assert values(flagged) == [(1, True), (2, False)]
 
 
@@ -115,7 +126,9 @@ def test_running_measures_equal_brute_force(spark, skewed, slicing):
 
 def test_ties_count_together_through_a_row(spark, skewed, slicing):
     rows = frame(spark, "key time id value", skewed).fillna(-1)
-    result = running.with_running(rows, [], ["time"], rank=running.through(F.sum, F.lit(1))).collect()
+    result = running.with_running(
+        rows, [], ["time"], rank=running.through(F.sum, F.lit(1))
+    ).collect()
     assert all(row.rank == sum(other.time <= row.time for other in result) for row in result)
 
 
@@ -148,13 +161,17 @@ def test_as_of_join_equals_brute_force(spark, skewed, slicing):
     found = dict(values(as_of_join(*sides, ["key"], "time", ["id"]), "id", "latest.id"))
     assert len(found) == len(asking)
     for key, time, number, _ in asking:
-        fitting = [(t, i) for k, t, i, _ in facts if None not in (k, t, time) and k == key and t <= time]
+        fitting = [
+            (t, i) for k, t, i, _ in facts if None not in (k, t, time) and k == key and t <= time
+        ]
         assert found[number] == max(fitting, default=(None, None))[1]
 
 
 def test_medians_are_exact(spark, skewed, slicing):
     rows = [*skewed, ("two", 1, 0, 0), ("two", 4, 0, 0), ("none", None, 0, 0)]
-    result = totals_with_median(frame(spark, "key time id value", rows), ["key"], "time", n=F.count("*"))
+    result = totals_with_median(
+        frame(spark, "key time id value", rows), ["key"], "time", n=F.count("*")
+    )
     for row in result.collect():
         times = [time for key, time, *_ in rows if key == row.key]
         known = [time for time in times if time is not None]

@@ -14,7 +14,9 @@ QUERIES = all_queries()
 
 @pytest.fixture
 def plan_of(spark, small_data, configure):
-    configure({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.maxMetadataStringLength": 2000})
+    configure(
+        {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.maxMetadataStringLength": 2000}
+    )
     return lambda name: executed_plan(QUERIES[name](spark, small_data))
 
 
@@ -34,7 +36,10 @@ def test_each_body_is_parsed_once_inside_the_jvm(plan_of, name):
 
 def test_a_report_reads_only_its_columns(plan_of):
     scans = set(re.findall(r"ReadSchema: struct<(.*)>", plan_of("chargeback_maturation_curve")))
-    assert scans == {"ord_id:bigint,pay_created_at:timestamp_ntz", "order_id:bigint,received_date:date"}
+    assert scans == {
+        "ord_id:bigint,pay_created_at:timestamp_ntz",
+        "order_id:bigint,received_date:date",
+    }
 
 
 def test_requested_days_reach_the_scan_of_the_log(plan_of):

@@ -6,6 +6,7 @@ from datetime import date, datetime
 from uuid import uuid4
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.support import (
     assert_same_rows,
@@ -41,7 +42,9 @@ def test_append_creates_and_replace_starts_over(spark, store):
         store.append("trips", frame(spark, "datacorrida n", DAYS))
     assert store.read_trip_date("trips").count() == 8
     assert values(store.read_trip_date("trips", "2024-3-21"), "n") == [1, 1, 1, 1]
-    assert "EqualTo(datacorrida,2024-03-22)" in executed_plan(store.read_trip_date("trips", "2024-03-22"))
+    assert "EqualTo(datacorrida,2024-03-22)" in executed_plan(
+        store.read_trip_date("trips", "2024-03-22")
+    )
     store.replace("trips", frame(spark, "name", [("only",)]))
     assert values(store.read("trips")) == [("only",)]
 
@@ -92,3 +95,16 @@ def test_a_copy_keeps_every_value_and_can_be_repeated(spark):
     with pytest.raises(Exception, match="divide by zero"):
         copy_query(source, 'SELECT 1 / ("hook_id" - 4) AS n FROM hooks', target, "copied")
     assert target.read("copied").count() == 3
+
+
+def test_rows_inserted_twice_make_a_replace_start_over(spark, monkeypatch):
+    database, save, repeats = Database(spark, database_url(spark)), DataFrameWriter.save, [1]
+
+    def save_twice_at_first(writer):
+        save(writer)
+        if repeats and repeats.pop():
+            save(writer.mode("append"))
+
+    monkeypatch.setattr(DataFrameWriter, "save", save_twice_at_first)
+    database.replace("t", spark.range(5))
+    assert database.read("t").count() == 5 and not repeats

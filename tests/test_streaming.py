@@ -93,7 +93,9 @@ def test_a_stream_survives_a_crash_after_publishing(spark, rough, tmp_path, monk
     assert len(restarted.table(written).loads()) == 3
     if name in SET_ASIDE:
         table, expected = SET_ASIDE[name]
-        assert_matches_sql(restarted.read(table).select(restarted.read(table).columns[0]), expected, rough)
+        assert_matches_sql(
+            restarted.read(table).select(restarted.read(table).columns[0]), expected, rough
+        )
 
 
 def test_a_late_payment_joins_two_bursts(spark, tmp_path, warehouse):
@@ -104,15 +106,22 @@ def test_a_late_payment_joins_two_bursts(spark, tmp_path, warehouse):
         rows = [card | {"ord_id": hash(at), "pay_created_at": f"2024-04-01 {at}"} for at in times]
         deliver(tmp_path, "tickets_all", arrow_table("tickets_all", rows))
         found = queries.stream_card_bursts(spark, str(tmp_path), Streams(warehouse))
-        return [(f"{start:%H:%M}", orders) for start, orders in values(found, "burst_start", "orders")]
+        return [
+            (f"{start:%H:%M}", orders) for start, orders in values(found, "burst_start", "orders")
+        ]
 
-    assert bursts_after("10:00", "10:30", "11:20", "11:25", "11:55:01") == [("10:00", 2), ("11:20", 2)]
+    assert bursts_after(
+        "10:00", "10:30", "11:20", "11:25", "11:55:01"
+    ) == [("10:00", 2), ("11:20", 2)]
     assert bursts_after("10:55", "10:00") == [("10:00", 5)]
 
 
 def test_early_disputes_include_both_ends_of_the_period(spark, tmp_path):
     opened = ["03-31 23:59:59", "04-01 00:00:00", "04-04 00:00:00", "04-04 00:00:01"]
-    hooks = [{"hook_id": n, "order_id": 1, "dispute_created_at": f"2024-{at}"} for n, at in enumerate(opened)]
+    hooks = [
+        {"hook_id": n, "order_id": 1, "dispute_created_at": f"2024-{at}"}
+        for n, at in enumerate(opened)
+    ]
     seats = [{"ord_id": 1, "pay_created_at": datetime(2024, 4, 1)}] * 2
     deliver(tmp_path, "dispute_hooks", arrow_table("dispute_hooks", hooks))
     deliver(tmp_path, "tickets_all", arrow_table("tickets_all", seats))
@@ -120,9 +129,10 @@ def test_early_disputes_include_both_ends_of_the_period(spark, tmp_path):
     assert values(found, "minutes_to_dispute") == [0, 72 * 60]
 
 
-def test_a_running_stream_publishes_each_batch_and_leaves_the_session_alone(spark, tmp_path, warehouse):
+def test_a_running_stream_publishes_each_batch(spark, tmp_path, warehouse):
     settings = spark.conf.getAll
-    streams, table = Streams(warehouse, every="100 milliseconds"), warehouse.table(disputes.LIVE_DISPUTES)
+    streams = Streams(warehouse, every="100 milliseconds")
+    table = warehouse.table(disputes.LIVE_DISPUTES)
     (tmp_path / "dispute_hooks.parquet").mkdir()
     disputes.start_dispute_state(streams.source(str(tmp_path), "dispute_hooks"), streams)
     try:

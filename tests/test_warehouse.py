@@ -71,8 +71,12 @@ def test_the_slower_of_two_writers_fails(spark, warehouse):
 
 def test_replacing_days_leaves_the_other_days(spark, warehouse):
     table = warehouse.table("t")
-    table.replace(frame(spark, "day v", [(day, "old") for day in (None, FIRST, SECOND, THIRD)]), "day")
-    table.replace_days(frame(spark, "day v", [(FIRST, "new"), (THIRD, "stray")]), "day", [FIRST, SECOND])
+    table.replace(
+        frame(spark, "day v", [(day, "old") for day in (None, FIRST, SECOND, THIRD)]), "day"
+    )
+    table.replace_days(
+        frame(spark, "day v", [(FIRST, "new"), (THIRD, "stray")]), "day", [FIRST, SECOND]
+    )
     assert values(table.read()) == [(None, "old"), (FIRST, "new"), (THIRD, "old")]
     assert list(Path(warehouse.folder.uri).glob("t/*/day=2024-04-03/*.parquet"))
 

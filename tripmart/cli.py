@@ -22,6 +22,7 @@ from tripmart.plans.ingest.job import Ingest
 from tripmart.plans.ingest.requests import requested_services
 from tripmart.plans.ingest.stages import DEPARTURE_TABLE
 from tripmart.plans.mart import jobs as mart_jobs
+from tripmart.plans.models.risk import score_with_saved_model
 from tripmart.schemas import DEPARTURES
 from tripmart.session import build_session
 from tripmart.sources.api import ApiClient, CallPolicy, CredentialsFile
@@ -88,6 +89,12 @@ def _publish(options: Namespace) -> None:
     mart_jobs.publish_public_mart(warehouse.read(mart_jobs.MART_TABLE), warehouse, secret)
 
 
+def _score(options: Namespace) -> None:
+    """Score all orders with the saved risk model, without training."""
+    seats = _source(options).read_checked("tickets_all")
+    score_with_saved_model(seats, _warehouse(options)).write.parquet(options.out)
+
+
 def _export(options: Namespace) -> None:
     """Replace a database table with a warehouse table, or append one run's rows to it."""
     table, database = _warehouse(options).table(options.table), _database(options.target)
@@ -257,6 +264,9 @@ def _parser() -> ArgumentParser:
 
     command(_publish, warehouse).add_argument("--secret-file", type=Path, required=True)
 
+    score = command(_score, data, warehouse)
+    score.add_argument("--out", required=True, help="new folder to write the scores to, as Parquet")
+
     export = command(_export, warehouse)
     export.add_argument("table")
     export.add_argument("--target", required=True, metavar="FILE.json")

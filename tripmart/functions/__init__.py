@@ -1 +1 @@
-"""Column expressions. All of them run inside the JVM and give null rather than fail on bad values."""
+"""Column expressions that run inside the JVM and give null rather than fail on bad values."""

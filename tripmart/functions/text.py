@@ -38,7 +38,7 @@ def blank_to_null(text: Column) -> Column:
 
 
 def tidy_name(name: Column) -> Column:
-    """A name as words of A-Z, so that case, accents and Unicode form don't matter; null if empty."""
+    """A name as words of A-Z, whatever its case, accents and Unicode form; null if empty."""
     unaccented = F.translate(F.regexp_replace(name, r"\p{M}+", ""), *_accented_letters())
     letters = F.when(F.octet_length(name) == F.length(name), name).otherwise(unaccented)
     return blank_to_null(F.regexp_replace(F.upper(letters), "[^A-Z]+", " "))

@@ -73,16 +73,17 @@ def follow_pointers(nodes: DataFrame) -> DataFrame:
         "if(is_root IS NULL, 0L, 1L) AS depth",
         "CASE WHEN is_root IS NULL THEN 'broken' WHEN is_root THEN 'complete' END AS ending",
     )
-    open_before = None
+    walks, open_before = materialize(advanced, count_if="ending IS NULL"), None
     # Every finite walk that is still open passes through one that has just ended, so once a pass
     # ends no walk, only cycles are left.
-    while (walks := materialize(advanced, count_if="ending IS NULL")).matching not in (0, open_before):
+    while walks.matching not in (0, open_before):
         open_before = walks.matching
         ahead = walks.rows.selectExpr("node AS last", "struct(last, depth, ending) AS ahead")
         doubled = skew_join(walks.rows.where("ending IS NULL"), ahead, ["last"]).selectExpr(
             "node", "ahead.last", "depth + ahead.depth AS depth", "ahead.ending"
         )
-        advanced = union_all([walks.rows.where("ending IS NOT NULL"), doubled]).hint("rebalance")
+        advanced = union_all([walks.rows.where("ending IS NOT NULL"), doubled])
+        walks = materialize(advanced.hint("rebalance"), count_if="ending IS NULL")
     return union_all([roots, walks.rows]).selectExpr(
         "node",
         "if(ending IS NULL, NULL, last) AS last",
@@ -94,7 +95,7 @@ def follow_pointers(nodes: DataFrame) -> DataFrame:
 def shortest_paths(
     arcs: DataFrame, sources: DataFrame, patience: int = 24, max_region_arcs: int = 1_000_000
 ) -> DataFrame:
-    """``(node, distance, source)`` for every node that a source reaches; ties go to the least source.
+    """``(node, distance, source)`` for every reachable node; ties go to the least source.
 
     ``arcs`` has the columns ``node``, ``neighbour`` and a ``length`` that is not negative, and is
     read in every pass. ``sources`` has ``node`` and the ``source`` value that stands for it.
@@ -121,7 +122,9 @@ def shortest_paths(
         candidates = labels.rows.withColumn("improved", F.lit(False)).unionByName(
             offers.withColumn("improved", F.lit(True))
         )
-        best = candidates.groupBy("node").agg(F.expr("min(struct(distance, source, improved)) best"))
+        best = candidates.groupBy("node").agg(
+            F.expr("min(struct(distance, source, improved)) best")
+        )
         labels = materialize(best.select("node", "best.*"), count_if="improved")
 
 

@@ -136,8 +136,9 @@ def _cut_points(
     slices = min(_MAX_SLICES, 4 * int(settings.get("spark.sql.shuffle.partitions")))
     slice_rows = max(smallest, stored.row_count // slices)
     stride = min(_SAMPLES_PER_SLICE, slice_rows)
-    sample = stored.rows.select(*keys, F.struct(*order).alias("_cut")).sample(stride / slice_rows, 0)
-    numbered = sample.withColumn("_n", F.row_number().over(Window.partitionBy(*keys).orderBy("_cut")))
+    places = stored.rows.select(*keys, F.struct(*order).alias("_cut"))
+    number = F.row_number().over(Window.partitionBy(*keys).orderBy("_cut"))
+    numbered = places.sample(fraction=stride / slice_rows, seed=0).withColumn("_n", number)
     cuts = materialize(numbered.where(F.col("_n") % stride == 0).drop("_n"))
     return cuts if cuts.row_count else None
 

@@ -36,8 +36,8 @@ def service_catalog(
 
 def ticket_gaps(departures: DataFrame, tickets: DataFrame, last_day: date | str) -> DataFrame:
     """Each longest stretch of a service's trips, up to ``last_day``, without any stored ticket."""
-    scheduled = departures.where(F.isnotnull("servico") & (F.col("datacorrida") <= as_day(last_day)))
-    scheduled = scheduled.select("servico", "datacorrida", "saida").distinct()
+    is_due = F.isnotnull("servico") & (F.col("datacorrida") <= as_day(last_day))
+    scheduled = departures.where(is_due).select("servico", "datacorrida", "saida").distinct()
     stored = tickets.selectExpr("servico", "datahoraviagem AS saida").dropna()
     trips = (
         flag_matches(scheduled, stored, ["servico", "saida"], "covered")
@@ -45,7 +45,9 @@ def ticket_gaps(departures: DataFrame, tickets: DataFrame, last_day: date | str)
         .agg(F.expr("max(covered) AS covered"))
     )
     # One row per service and day is left, so the calendar bounds this window.
-    covered_so_far = F.count_if("covered").over(Window.partitionBy("servico").orderBy("datacorrida"))
+    covered_so_far = F.count_if("covered").over(
+        Window.partitionBy("servico").orderBy("datacorrida")
+    )
     return (
         trips.withColumn("gap", covered_so_far)
         .where("NOT covered")

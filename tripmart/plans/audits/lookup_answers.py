@@ -34,7 +34,8 @@ def validate_lookups(lookup_log: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 def preview_lookups(lookup_log: DataFrame, count: int = 5) -> DataFrame:
     """The first records that each run date's next-day lookups found, before deduplication."""
-    next_day = lookup_log.withColumn("run_date", F.to_date("fetched_at")).where("dia = run_date + 1")
+    dated = lookup_log.withColumn("run_date", F.to_date("fetched_at"))
+    next_day = dated.where("dia = run_date + 1")
     checked = records.check_lookup_answers(next_day.dropDuplicates(["response_id"]))
     order = [*schemas.ROUTE, *records.RESPONSE_ORDER]
     # Every accepted response has a record, so the first records lie in the first responses.

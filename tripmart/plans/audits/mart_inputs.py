@@ -62,7 +62,9 @@ def profile_columns(seats: DataFrame) -> DataFrame:
             F.expr("max(length(value)) AS longest"),
         )
     )
-    varies = [F.expr(f"min(`{name}`) <> max(`{name}`) AS varies_{i}") for i, name in enumerate(names)]
+    varies = [
+        F.expr(f"min(`{name}`) <> max(`{name}`) AS varies_{i}") for i, name in enumerate(names)
+    ]
     per_column = ", ".join(
         f"struct({i} AS position, '{name}' AS column_name, {kind == 'string'} AS is_text, "
         f"count_if(varies_{i}) AS varying_orders)"

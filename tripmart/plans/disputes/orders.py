@@ -31,7 +31,9 @@ def with_disputes(per_order: DataFrame, hooks: DataFrame) -> DataFrame:
     Both sides are grouped by the order id, so the join needs no shuffle and has no hot key.
     """
     notified = disputed_orders(hooks).withColumn("was_disputed", F.lit(True))
-    return per_order.join(notified, "ord_id", "left").fillna(False, ["was_disputed", "charged_back"])
+    return per_order.join(notified, "ord_id", "left").fillna(
+        False, ["was_disputed", "charged_back"]
+    )
 
 
 def flag_disputed(rows: DataFrame, hooks: DataFrame, flag: str = "was_disputed") -> DataFrame:

@@ -44,7 +44,9 @@ def dispute_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return state.outcomes(read_table(spark, data_dir, "dispute_hooks"))
 
 
-def dispute_reply_queue(spark: SparkSession, data_dir: str, today: str = defaults.TODAY) -> DataFrame:
+def dispute_reply_queue(
+    spark: SparkSession, data_dir: str, today: str = defaults.TODAY
+) -> DataFrame:
     """The disputes that await the seller's reply, in the order to work on them."""
     return state.reply_queue(read_table(spark, data_dir, "dispute_hooks"), today)
 

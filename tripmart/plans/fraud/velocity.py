@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.dates import SECOND, micros_between, whole_units
 from tripmart.operators.columns import union_all
-from tripmart.operators.running import before, with_running
+from tripmart.operators.running import Measure, before, with_running
 from tripmart.plans.disputes.orders import orders, with_disputes
 from tripmart.schemas import CARD
 from tripmart.sources.scratch import cached
@@ -29,7 +29,9 @@ def card_velocity(seats: DataFrame) -> DataFrame:
         for name, hours in _LOOKBACK_HOURS.items()
     )
     recent = {
-        name: before(F.sum, F.expr(f"CASE event WHEN 'paid' THEN 1 WHEN 'leaves_{name}' THEN -1 END"))
+        name: before(
+            F.sum, F.expr(f"CASE event WHEN 'paid' THEN 1 WHEN 'leaves_{name}' THEN -1 END")
+        )
         for name in _LOOKBACK_HOURS
     }
     with cached(card_orders.dropna(subset=[*CARD, "pay_created_at"])) as paid:
@@ -45,7 +47,8 @@ def card_velocity(seats: DataFrame) -> DataFrame:
             .agg(F.expr("min(pay_created_at) AS time"), F.expr("min(ord_id) AS ord_id"))
             .selectExpr(*CARD, "ord_id", "'new_account' AS event", "time")
         )
-        events = union_all([order_events, new_accounts]).withColumn("turn", F.expr("event = 'asks'"))
+        events = union_all([order_events, new_accounts])
+        events = events.withColumn("turn", F.expr("event = 'asks'"))
         totals = with_running(
             events, CARD, _TIME_LINE, **recent, accounts_so_far=_count_before("new_account")
         )
@@ -92,5 +95,5 @@ def customer_history(seats: DataFrame, hooks: DataFrame) -> DataFrame:
     )
 
 
-def _count_before(event: str):
+def _count_before(event: str) -> Measure:
     return before(F.sum, F.expr(f"if(event = '{event}', 1, 0)"))

@@ -19,7 +19,9 @@ def flat_records(ticket_log: DataFrame) -> DataFrame:
     """Every record of every usable response as text, neither cleaned nor deduplicated."""
     responses = ticket_log.where(ANSWERED).dropDuplicates(["response_id"])
     found = raw_ticket_records(responses, keep=["response_id", "trip_date", "fetched_at"])
-    return found.select("response_id", "record_pos", "trip_date", "fetched_at", *schemas.TICKETS.names)
+    return found.select(
+        "response_id", "record_pos", "trip_date", "fetched_at", *schemas.TICKETS.names
+    )
 
 
 def unreadable_responses(ticket_log: DataFrame) -> DataFrame:
@@ -28,7 +30,9 @@ def unreadable_responses(ticket_log: DataFrame) -> DataFrame:
     return unreadable.select(*schemas.TICKET_RESPONSES.names).dropDuplicates(["response_id"])
 
 
-def flatten_log(ticket_log: DataFrame, warehouse: Warehouse, days: DayRange | None = None) -> DataFrame:
+def flatten_log(
+    ticket_log: DataFrame, warehouse: Warehouse, days: DayRange | None = None
+) -> DataFrame:
     """Write the records and the quarantine by trip date. With ``days``, only those are replaced."""
     if days:
         ticket_log = ticket_log.where(days.holds(F.col("trip_date")))

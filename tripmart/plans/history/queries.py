@@ -18,7 +18,8 @@ def ticket_history_upsert(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """The stored tickets with every fetched ticket merged in."""
-    stored, log = read_table(spark, data_dir, "rota"), read_spread(spark, data_dir, "ticket_responses")
+    stored = read_table(spark, data_dir, "rota")
+    log = read_spread(spark, data_dir, "ticket_responses")
     return merge.merge_tickets(stored, log, warehouse or Warehouse.for_trial(spark))
 
 
@@ -35,7 +36,7 @@ def ticket_history_repair(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """The stored tickets without duplicates and text artefacts."""
-    tickets = read_table(spark, data_dir, "rota")
+    tickets = read_spread(spark, data_dir, "rota")
     return repair.rewrite_tickets(tickets, warehouse or Warehouse.for_trial(spark))
 
 
@@ -52,4 +53,6 @@ def ticket_records_flatten(
 
 def departures_finite_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored departures with null for every infinite or not-a-number price and distance."""
-    return non_finite_to_null(read_table(spark, data_dir, "disponibilidade_rota"), "values_replaced")
+    return non_finite_to_null(
+        read_table(spark, data_dir, "disponibilidade_rota"), "values_replaced"
+    )

@@ -35,14 +35,18 @@ def repaired_tickets(tickets: DataFrame) -> DataFrame:
 
     Of differing copies the least survives, column by column with nulls last.
     """
-    whole_ids = {name: F.regexp_replace(name, r"\A([0-9]+)\.0\z", "$1") for name in _FLOAT_SPELLED_IDS}
+    whole_ids = {
+        name: F.regexp_replace(name, r"\A([0-9]+)\.0\z", "$1") for name in _FLOAT_SPELLED_IDS
+    }
     nulls_last = ", ".join(f"{name} IS NULL, {name}" for name in TICKET_DETAILS)
     return (
         without_placeholders(tickets)
         .withColumns(whole_ids)
         .groupBy(*TICKET_KEY)
         .agg(F.expr(f"min(struct({nulls_last})) AS least"), F.expr("count(*) AS copies"))
-        .select(*[name if name in TICKET_KEY else f"least.{name}" for name in TICKETS.names], "copies")
+        .select(
+            *[name if name in TICKET_KEY else f"least.{name}" for name in TICKETS.names], "copies"
+        )
         .withColumn("trip_date", F.to_date(parse_minute(F.col("datahoraviagem"))))
     )
 

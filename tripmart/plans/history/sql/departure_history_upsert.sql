@@ -5,7 +5,9 @@ WITH both_sides AS (
         row_number() OVER (
             same_key ORDER BY source.fetched_at DESC, source.response_id DESC, source.position
         ) AS place
-    FROM (SELECT * FROM disponibilidade_rota UNION ALL BY NAME SELECT * FROM typed_departure_records)
+    FROM (
+        SELECT * FROM disponibilidade_rota UNION ALL BY NAME SELECT * FROM typed_departure_records
+    )
     WINDOW same_key AS (
         PARTITION BY servico, rutaid, prefixolinha, marcaid, grupo, grupoorigemid,
                      grupodestinoid, saida, datacorrida, poltronastotal, empresaid, chegada

@@ -140,14 +140,16 @@ class LiveAnswers(AnswerSource):
         tomorrow's departures on the routes that its carriers are known to serve.
         """
         run, yesterday = f"fetch {as_day(run_date)}", DayRange.day_before(run_date)
-        self.ticket_answers(ticket_requests(carrier_services(departures), yesterday), yesterday, run)
+        requests = ticket_requests(carrier_services(departures), yesterday)
+        self.ticket_answers(requests, yesterday, run)
         served = departures.selectExpr(
             "string(grupoorigemid) AS origem",
             "string(grupodestinoid) AS destino",
             "empresaid AS empresa_id",
         )
-        routes = skew_join(served.dropna().distinct(), self.hosts, ["empresa_id"]).drop("empresa_id")
-        self._look_up(route_lookups(routes.distinct(), DayRange.day_after(run_date)), run)
+        hosted = skew_join(served.dropna().distinct(), self.hosts, ["empresa_id"])
+        routes = hosted.drop("empresa_id").distinct()
+        self._look_up(route_lookups(routes, DayRange.day_after(run_date)), run)
 
     def _look_up(self, lookups: DataFrame, run: str) -> DataFrame:
         if self.lookup_path is None:

@@ -6,17 +6,14 @@ Each writes to ``warehouse``, or to a new trial warehouse if none is given.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tripmart.functions.dates import DayRange
-from tripmart.operators.columns import union_all
 from tripmart.plans import defaults
 from tripmart.plans.ingest import requests
 from tripmart.plans.ingest.answers import LOOKUP_LOG, TICKET_LOG, LoggedAnswers
 from tripmart.plans.ingest.job import Ingest
 from tripmart.plans.ingest.retries import request_outcomes, second_chances
 from tripmart.plans.ingest.stages import DEPARTURE_TABLE, TICKET_TABLE
-from tripmart.session import run_together
 from tripmart.sources.api import CallPolicy
 from tripmart.sources.scratch import materialize
 from tripmart.sources.tables import ParquetTables, read_table
@@ -96,37 +93,6 @@ def daily_ingest_replay(
     return logged_ingest(spark, data_dir, warehouse).catch_up(first_run_date, last_run_date)
 
 
-def daily_ingest_restart(
-    spark: SparkSession, data_dir: str, run_date: str = defaults.RUN_DATE
-) -> DataFrame:
-    """Rehearse a restart on a copy of the stored tables, and count each service's rows around it.
-
-    The first attempt stops after its tickets, the second finishes the run, and the third finds
-    nothing left to do. Each attempt knows only what the warehouse's folder tells it.
-    """
-    copy = Warehouse.for_trial(spark)
-
-    def adopt(name: str) -> DataFrame:
-        return copy.table(name).read_load(copy.table(name).append(read_table(spark, data_dir, name)))
-
-    def attempt() -> Ingest:
-        reopened = Warehouse(spark, copy.folder.uri)
-        return logged_ingest(spark, data_dir, reopened, earlier_departures=None)
-
-    names = TICKET_TABLE, DEPARTURE_TABLE
-    before = run_together(spark, lambda: adopt(TICKET_TABLE), lambda: adopt(DEPARTURE_TABLE))
-    attempt().daily_tickets(run_date)
-    attempt().daily(run_date)
-    attempt().daily(run_date)
-    states = [
-        rows.select(F.lit(name).alias("table_name"), "servico", F.lit(is_final).alias("is_final"))
-        for name, start in zip(names, before)
-        for rows, is_final in ((start, False), (copy.read(name), True))
-    ]
-    counts = F.expr("count_if(NOT is_final) rows_before"), F.expr("count_if(is_final) rows_after")
-    return union_all(states).groupBy("table_name", "servico").agg(*counts)
-
-
 def ticket_ingest_first_run(
     spark: SparkSession,
     data_dir: str,

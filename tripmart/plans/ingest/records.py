@@ -63,12 +63,12 @@ def raw_ticket_records(
 
 
 def ticket_records(answers: DataFrame, *, keep: Sequence[str] = ()) -> DataFrame:
-    """The records as the ticket table stores them: all columns, with agency and clerk ids cleaned."""
+    """The records as the ticket table stores them, with agency and clerk ids cleaned."""
     return raw_ticket_records(answers, keep=keep).withColumns(_clean_ids())
 
 
 def check_lookup_answers(answers: DataFrame) -> DataFrame:
-    """Add the parsed ``records``, the required fields ``missing`` from all of them, and a ``verdict``.
+    """Add the parsed ``records``, the fields ``missing`` from all of them, and a ``verdict``.
 
     The verdict is 'ok', 'empty', 'missing_fields' or 'unreadable'.
     """
@@ -96,7 +96,7 @@ def unaccepted_lookup_answers(checked: DataFrame) -> DataFrame:
 
 
 def departure_records(checked: DataFrame, *, keep: Sequence[str] = ()) -> DataFrame:
-    """One row per record of the accepted answers, with ``record_pos`` and typed departure columns."""
+    """One row per record of the accepted answers, with ``record_pos`` and typed columns."""
     accepted = checked.where("verdict = 'ok'")
     exploded = accepted.selectExpr(*keep, "posexplode(records) AS (record_pos, record)")
     return _unpack(exploded, schemas.DEPARTURES.names).withColumns(_typed_values())

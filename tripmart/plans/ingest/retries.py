@@ -28,7 +28,9 @@ def request_outcomes(ticket_log: DataFrame, policy: CallPolicy) -> DataFrame:
     )
     allowed = first_rows(responses, request, RESPONSE_ORDER, policy.attempts, "attempts")
     # The first response that ends the request, or else the last refusal.
-    last_used = keep_first(allowed, request, ["refused", F.expr("if(refused, -attempts, attempts)")])
+    last_used = keep_first(
+        allowed, request, ["refused", F.expr("if(refused, -attempts, attempts)")]
+    )
     return last_used.selectExpr(
         *request,
         """CASE WHEN refused THEN 'refused'

@@ -39,11 +39,16 @@ def chargeback_mart_incremental(
 
 
 def chargeback_mart_public(
-    spark: SparkSession, data_dir: str, secret: str | None = None, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    secret: str | None = None,
+    warehouse: Warehouse | None = None,
 ) -> DataFrame:
     """Replace the pseudonymous anti-fraud table, and return it."""
     if warehouse and not secret:
         raise ParameterError("publishing to a real warehouse needs a secret for the tokens")
     seats, hooks = (read_table(spark, data_dir, name) for name in ("tickets_all", "dispute_hooks"))
     warehouse = warehouse or Warehouse.for_trial(spark)
-    return jobs.publish_public_mart(rows.mart_rows(seats, hooks), warehouse, secret or _TRIAL_SECRET)
+    return jobs.publish_public_mart(
+        rows.mart_rows(seats, hooks), warehouse, secret or _TRIAL_SECRET
+    )

@@ -18,6 +18,8 @@ from tripmart.sources.scratch import materialize
 
 # The model has a weight for at most this many feature values, the commonest ones.
 _MAX_WEIGHTS = 1000
+# Further digits depend on the order in which Spark happened to add the rows up.
+_DECIMALS = 5
 
 
 @dataclass(frozen=True)
@@ -60,10 +62,10 @@ def train(examples: DataFrame, features: Sequence[str], penalty: float = 0.01) -
     vectors = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
     regression = LogisticRegression(weightCol="count", regParam=penalty, maxIter=100, tol=1e-5)
     fitted = regression.fit(vectors.transform(rows))
-    scorecard = Scorecard(fitted.intercept)
+    scorecard = Scorecard(round(fitted.intercept, _DECIMALS))
     for term, weight in zip(vocabulary, fitted.coefficients.toArray().tolist()):
         feature, _, value = term.partition("=")
-        scorecard.weights.setdefault(feature, {})[value] = weight
+        scorecard.weights.setdefault(feature, {})[value] = round(weight, _DECIMALS)
     return scorecard
 
 

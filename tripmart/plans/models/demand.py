@@ -8,7 +8,7 @@ loaded is missing from a share's two sides alike, so it does not pass for a day
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.functions.dates import DayRange
@@ -35,10 +35,9 @@ def forecast_demand(stored: DataFrame, days: DayRange) -> DataFrame:
         .withColumn("trip_date", days.each_day())
         .where("weekday(trip_date) = weekday")
     )
+    also_next_week = "stack(2, trip_date, count, 0L, trip_date + 7, 0L, count)"
     outcomes = (
-        demand.selectExpr(
-            *ROUTE, "stack(2, trip_date, count, 0L, trip_date + 7, 0L, count) AS (day, now, earlier)"
-        )
+        demand.selectExpr(*ROUTE, f"{also_next_week} AS (day, now, earlier)")
         .where(days.holds(F.col("day")))
         .groupBy(*ROUTE, F.expr("day AS trip_date"))
         .agg(F.expr("sum(now) AS actual"), F.expr("sum(earlier) AS last_week"))
@@ -66,7 +65,9 @@ def _weekday_forecasts(demand: DataFrame, days: DayRange) -> DataFrame:
         )
     )
     routes = (
-        past.selectExpr(*ROUTE, "age", "count", "weekday AS sold_on", "explode(sequence(0, 6)) weekday")
+        past.selectExpr(
+            *ROUTE, "age", "count", "weekday AS sold_on", "explode(sequence(0, 6)) weekday"
+        )
         .withColumn("count", F.expr("if(sold_on = weekday, count, 0)"))
         .groupBy(*ROUTE, "weekday")
         .agg(F.expr(f"{recent} AS recent"), F.expr(f"{lasting} AS lasting"))
@@ -74,7 +75,7 @@ def _weekday_forecasts(demand: DataFrame, days: DayRange) -> DataFrame:
     # A route has exactly seven rows here.
     week = Window.partitionBy(*ROUTE)
 
-    def share(weighting: str):
+    def share(weighting: str) -> Column:
         return F.try_divide(F.sum(weighting).over(week), F.sum(f"network_{weighting}").over(week))
 
     expected = share("lasting") * F.col("network_lasting")

@@ -25,7 +25,13 @@ BANDS = (
 
 def order_features(seats: DataFrame) -> DataFrame:
     """One row per order with ``paid_at`` and its features as text, from its own rows only."""
-    least = [*CATEGORIES, "pay_created_at", "cus_created_at", "res_departure_at", "pay_installments"]
+    least = [
+        *CATEGORIES,
+        "pay_created_at",
+        "cus_created_at",
+        "res_departure_at",
+        "pay_installments",
+    ]
     holder, customer, passenger = map(F.col, ("pay_card_holder_name", "cus_name", "seat_name"))
     per_order = seats.groupBy("ord_id").agg(
         *[F.expr(f"min({name}) AS {name}") for name in least],

@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import date
 from functools import partial
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -25,11 +26,12 @@ def customer_segments(
 ) -> DataFrame:
     """Cluster customers by how often, how widely and how recently they buy.
 
-    Customers with equal habits are clustered as one weighted point, and those are few.
+    Customers with equal habits are clustered as one weighted point, and those are few. Segments
+    are numbered from the most recently active to the longest idle.
     """
     paid = seats.dropna(subset=["cus_id", "pay_created_at"])
     idle_days = F.datediff(F.lit(as_day(today)), F.to_date(F.max("pay_created_at")))
-    customers, count, _ = materialize(
+    stored = materialize(
         flag_disputed(paid.select("cus_id", "ord_id", "des_name", "pay_created_at"), hooks)
         .groupBy("cus_id")
         .agg(
@@ -39,16 +41,22 @@ def customer_segments(
             F.expr("max(was_disputed) AS was_disputed"),
         )
     )
-    if not count:
+    customers = stored.rows
+    if not stored.row_count:
         return customers.withColumn("segment", F.lit(0))
     point = _standardized_point(customers)
-    points = materialize(customers.groupBy(*_HABITS).count()).rows.withColumn("features", point)
+    # Sorted, so that the seeds pick the same starting points however the seats are stored.
+    habits = materialize(customers.groupBy(*_HABITS).count().orderBy(*_HABITS)).rows
+    points = habits.withColumn("features", point)
     # The block solver fails on fewer distinct points than segments.
     k_means = partial(KMeans, k=segments, weightCol="count", solver="row", maxIter=100, tol=0.005)
     fits = [partial(k_means(seed=seed).fit, points) for seed in range(_STARTS)]
     best = min(run_together(seats.sparkSession, *fits), key=lambda fit: fit.summary.trainingCost)
     assigned = best.transform(customers.withColumn("features", point))
-    return assigned.selectExpr(*customers.columns, "prediction AS segment")
+    by_idleness = np.argsort([centre[-1] for centre in best.clusterCenters()]).argsort().tolist()
+    return assigned.select(
+        *customers.columns, F.get(F.lit(by_idleness), "prediction").alias("segment")
+    )
 
 
 def _standardized_point(customers: DataFrame) -> Column:

@@ -89,7 +89,7 @@ def _ahead(
 ) -> DataFrame:
     """Aggregate, for each minute with an arrival, the rows that lie a permitted wait ahead.
 
-    A window holds one day's minutes and a copy of the next day's first ones, however busy the place.
+    A window holds one day's minutes and a copy of the next day's first ones, even at a hub.
     """
     day = f"floor(minute / {_MINUTES_PER_DAY})"
     seen_from = f"explode(sequence(floor((minute - {waits[1]}) / {_MINUTES_PER_DAY}), {day}))"

@@ -117,4 +117,5 @@ def _priced_offers(departures: DataFrame) -> DataFrame:
 
 def _looked_up_offers(lookup_log: DataFrame) -> DataFrame:
     checked = records.check_lookup_answers(lookup_log)
-    return records.departure_records(checked, keep=records.RESPONSE_ORDER).where("preco IS NOT NULL")
+    found = records.departure_records(checked, keep=records.RESPONSE_ORDER)
+    return found.where("preco IS NOT NULL")

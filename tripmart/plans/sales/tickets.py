@@ -17,14 +17,15 @@ SOLD_OR_CANCELLED = f"({SOLD} OR {CANCELLED})"
 
 
 def distinct_tickets(stored: DataFrame, condition: str) -> DataFrame:
-    """The rows that meet a SQL condition, with real nulls; rows that a rerun repeated count once."""
+    """The rows that meet a SQL condition, with real nulls; identical rows count once."""
     return without_placeholders(stored).where(condition).distinct()
 
 
 def on_known_trips(tickets: DataFrame) -> DataFrame:
     """The tickets with a route and a valid departure, added as ``leaves_at`` and ``trip_date``."""
     timed = tickets.withColumn("leaves_at", parse_minute(F.col("datahoraviagem")))
-    return timed.dropna(subset=[*ROUTE, "leaves_at"]).withColumn("trip_date", F.to_date("leaves_at"))
+    known = timed.dropna(subset=[*ROUTE, "leaves_at"])
+    return known.withColumn("trip_date", F.to_date("leaves_at"))
 
 
 def fare() -> Column:

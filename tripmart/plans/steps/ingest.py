@@ -71,7 +71,9 @@ def fetch_status_gate(spark: SparkSession, data_dir: str, days: DayRange = TRIP_
     return fetch_tickets(spark, data_dir, days).where(records.ANSWERED)
 
 
-def skip_failed_requests(spark: SparkSession, data_dir: str, days: DayRange = TRIP_DAYS) -> DataFrame:
+def skip_failed_requests(
+    spark: SparkSession, data_dir: str, days: DayRange = TRIP_DAYS
+) -> DataFrame:
     """Each ticket request's number of records, or the failure for which the load skips it."""
     checked = records.check_ticket_answers(fetch_tickets(spark, data_dir, days))
     return checked.select(*schemas.TICKET_REQUEST, "record_count", "failure")
@@ -91,7 +93,9 @@ def lateral_lookup(spark: SparkSession, data_dir: str, days: DayRange = TRIP_DAY
 
 def conform_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record in the ticket log, forced into the layout of the ticket table."""
-    return conform(records.ticket_records(read_spread(spark, data_dir, TICKET_LOG)), schemas.TICKETS)
+    return conform(
+        records.ticket_records(read_spread(spark, data_dir, TICKET_LOG)), schemas.TICKETS
+    )
 
 
 def sentinel_to_zero(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +106,9 @@ def sentinel_to_zero(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cast_id_integer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each logged record's agency and clerk id as the integer that the load stores."""
-    return _raw_ids(spark, data_dir).withColumns({name: clean_id(F.col(name)) for name in _ID_COLUMNS})
+    return _raw_ids(spark, data_dir).withColumns(
+        {name: clean_id(F.col(name)) for name in _ID_COLUMNS}
+    )
 
 
 def dedup_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,13 +133,19 @@ def distinct_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.sold_routes(without_placeholders(stored))
 
 
-def fetch_availability(spark: SparkSession, data_dir: str, days: DayRange = COMING_DAYS) -> DataFrame:
+def fetch_availability(
+    spark: SparkSession, data_dir: str, days: DayRange = COMING_DAYS
+) -> DataFrame:
     """The raw answers to a departure lookup for every stored route and day."""
     source = LoggedAnswers(*read_tables(spark, data_dir, TICKET_LOG, LOOKUP_LOG))
-    return source.lookup_answers(requests.route_lookups(distinct_routes(spark, data_dir), days), days)
+    return source.lookup_answers(
+        requests.route_lookups(distinct_routes(spark, data_dir), days), days
+    )
 
 
-def empty_result_schema(spark: SparkSession, data_dir: str, days: DayRange = COMING_DAYS) -> DataFrame:
+def empty_result_schema(
+    spark: SparkSession, data_dir: str, days: DayRange = COMING_DAYS
+) -> DataFrame:
     """The departures that those lookups find. Empty answers add no rows and cost no columns."""
     checked = records.check_lookup_answers(fetch_availability(spark, data_dir, days))
     return records.departure_records(checked).drop("record_pos")

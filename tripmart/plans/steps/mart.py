@@ -20,7 +20,9 @@ def join_inner(spark: SparkSession, data_dir: str) -> DataFrame:
 def project_rename(spark: SparkSession, data_dir: str) -> DataFrame:
     """All sold seats, disputed or not, under the names that the anti-fraud table uses."""
     seats = read_table(spark, data_dir, _SEATS)
-    return select_as(seats, {new: old for new, old in rows.MART_COLUMNS.items() if old in seats.columns})
+    return select_as(
+        seats, {new: old for new, old in rows.MART_COLUMNS.items() if old in seats.columns}
+    )
 
 
 def distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:

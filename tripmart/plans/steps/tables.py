@@ -86,4 +86,6 @@ def cast_all_string(spark: SparkSession, data_dir: str, null_text: str | None =
 def inf_to_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored departure's prices and distance, null where they aren't finite."""
     stored = read_table(spark, data_dir, stages.DEPARTURE_TABLE)
-    return columns.non_finite_to_null(stored.select("servico", "saida", "preco", "precooriginal", "km"))
+    return columns.non_finite_to_null(
+        stored.select("servico", "saida", "preco", "precooriginal", "km")
+    )

@@ -25,7 +25,7 @@ SETTINGS = {
 def build_session(
     app_name: str = "tripmart", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or join a session. Results are the same in any other session, whatever its time zone."""
+    """Start or join a session. Any other session gives the same results, in any time zone."""
     builder = SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 

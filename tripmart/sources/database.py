@@ -11,6 +11,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from tripmart.errors import RowCountError
 from tripmart.operators.columns import TypeOverride
 from tripmart.sources.scratch import materialize
 from tripmart.sources.tables import TableSource
@@ -18,6 +19,7 @@ from tripmart.sources.tables import TableSource
 logger = logging.getLogger(__name__)
 
 INSERT_BATCH_ROWS = 10_000
+_REPLACE_ATTEMPTS = 3
 # SQLSTATE codes for an unknown table or schema: PostgreSQL, MySQL and H2, Derby (two), DB2.
 _NO_SUCH_TABLE = {"42P01", "42S02", "42X05", "42Y07", "42704"}
 
@@ -73,9 +75,17 @@ class Database(TableSource):
     def replace(self, name: str, rows: DataFrame, keep_definition: bool = False) -> None:
         """Drop the table if it exists, then create and fill it.
 
-        ``keep_definition`` empties the table instead, which keeps the rights granted on it.
+        ``keep_definition`` empties the table instead, which keeps the rights granted on it. An
+        executor lost just after its commit has its rows inserted twice, so the table is counted
+        and, if need be, replaced again. The rows should therefore be cheap to read.
         """
-        self._writer(name, rows).option("truncate", keep_definition).mode("overwrite").save()
+        expected = rows.count()
+        for _ in range(_REPLACE_ATTEMPTS):
+            self._writer(name, rows).option("truncate", keep_definition).mode("overwrite").save()
+            [stored] = self.query(f"SELECT COUNT(*) AS n FROM {self._prefix}{name}").first()
+            if stored == expected:
+                return
+        raise RowCountError(f"table {name} holds {stored} rows instead of {expected}")
 
     def _scan(self, relation: str, split_column: str | None = None) -> DataFrame:
         reader = self.spark.read.format("jdbc").options(**self._options, dbtable=relation)

@@ -57,7 +57,7 @@ class Table:
 
     def loads(self) -> list[Load]:
         """All published loads, oldest first."""
-        # Notes never change, so only new ones are read. The copy keeps threads out of each other's way.
+        # Notes never change, so only new ones are read. Each thread works on its own copy.
         loads = list(self._known)
         while (note := self._note(len(loads) + 1)).exists():
             loads.append(Load(**json.loads(note.read_text())))

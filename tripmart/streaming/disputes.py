@@ -93,7 +93,9 @@ def start_early_disputes(
     disputes = hooks.selectExpr("order_id AS ord_id", "dispute_created_at").dropna()
     opened_in = period("dispute_created_at")
     pairs = distinct_stream(payments).withColumn("period", period("pay_created_at")).join(
-        distinct_stream(disputes).withColumn("period", F.explode(F.array(opened_in - 1, opened_in))),
+        distinct_stream(disputes).withColumn(
+            "period", F.explode(F.array(opened_in - 1, opened_in))
+        ),
         ["ord_id", "period"],
     )
     delay = micros_between(F.col("pay_created_at"), F.col("dispute_created_at"))

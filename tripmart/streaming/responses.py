@@ -51,7 +51,9 @@ def start_latest_departures(lookup_log: DataFrame, streams: Streams) -> None:
 
 def start_api_health(ticket_log: DataFrame, hosts: DataFrame, streams: Streams) -> None:
     """Count each operator's calls and failures per quarter hour, and flag the bad quarters."""
-    calls = ticket_log.select("response_id", "empresa_id", "fetched_at", "status_code", "elapsed_ms")
+    calls = ticket_log.select(
+        "response_id", "empresa_id", "fetched_at", "status_code", "elapsed_ms"
+    )
     health = (
         with_operator(distinct_stream(calls), hosts)
         .groupBy("operadora", F.window("fetched_at", _HEALTH_WINDOW))

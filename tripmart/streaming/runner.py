@@ -53,7 +53,9 @@ class Streams:
     def upsert(self, stream: DataFrame, table: str, key: Sequence[str]) -> None:
         """Let each batch's changed groups of an aggregation replace their rows in a table."""
         target = self.warehouse.table(table)
-        self.for_each_batch(stream, table, lambda rows, label: target.upsert(rows, key, label), "update")
+        self.for_each_batch(
+            stream, table, lambda rows, label: target.upsert(rows, key, label), "update"
+        )
 
     def set_aside(self, stream: DataFrame, table: str, identity: str) -> None:
         """Keep rejected rows in a table, once each however often they arrive."""
