@@ -21,8 +21,7 @@ def plan_of(spark, small_data, configure):
 
 
 @pytest.mark.parametrize(
-    "name",
-    ["chargeback_mart", "ticket_request_plan", "route_lookup_coverage", "departure_connections"],
+    "name", ["ticket_request_plan", "route_lookup_coverage", "departure_connections"]
 )
 def test_joins_are_on_keys_and_force_no_broadcast(plan_of, name):
     assert not re.search("Cartesian|Broadcast|SinglePartition|Python", plan_of(name))
@@ -31,7 +30,16 @@ def test_joins_are_on_keys_and_force_no_broadcast(plan_of, name):
 @pytest.mark.parametrize("name", ["dedup_tickets", "dedup_availability", "skip_failed_requests"])
 def test_each_body_is_parsed_once_inside_the_jvm(plan_of, name):
     plan = plan_of(name)
-    assert plan.count("from_json(StructField(parts") == 1 and "Python" not in plan
+    assert plan.count("from_json(StructField(parts,ArrayType(ArrayType(StructType") == 1
+    assert "Python" not in plan
+
+
+def test_undisputed_seats_are_dropped_before_any_shuffle(plan_of):
+    plan = plan_of("chargeback_mart")
+    above_the_scan = plan[: plan.index("tickets_all")].rpartition("Exchange hashpartitioning")[2]
+    assert "LeftSemi" in above_the_scan and "_words" in above_the_scan
+    assert plan.count("BroadcastExchange") == 1, "only the filter of bounded size is broadcast"
+    assert not re.search("Cartesian|NestedLoop|SinglePartition|Python", plan)
 
 
 def test_a_report_reads_only_its_columns(plan_of):

@@ -62,6 +62,15 @@ def select_as(rows: DataFrame, sources: Mapping[str, str]) -> DataFrame:
     return rows.selectExpr(*[f"`{source}` AS `{name}`" for name, source in sources.items()])
 
 
+def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """``withColumn`` for a costly value, such as a parsed body.
+
+    Spark copies a projected expression into every later filter and join condition on it. It does
+    not do that with the output of a generator.
+    """
+    return rows.withColumn(name, F.explode(F.array(value)))
+
+
 def all_as_text(rows: DataFrame, null_text: str | None = None) -> DataFrame:
     """Every column as text. Nulls stay null unless ``null_text`` is given."""
     text = rows.selectExpr(*[f"CAST(`{name}` AS string) AS `{name}`" for name in rows.columns])

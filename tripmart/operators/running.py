@@ -17,6 +17,7 @@ from typing import Literal, NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripmart.operators.columns import with_computed_once
 from tripmart.operators.joins import skew_join
 from tripmart.sources.scratch import Stored, materialize
 
@@ -146,11 +147,7 @@ def _cut_points(
 def _number_slices(
     rows: DataFrame, cuts: Stored, keys: Sequence[str], order: Sequence[Column | str]
 ) -> DataFrame:
-    """Count, by binary search, the cuts at or before each row, and flag the groups that have any.
-
-    Filter on the flag, never on the count: Spark would push that filter through every step of the
-    search and triple its size each time.
-    """
+    """Count, by binary search, the cuts at or before each row; flag the groups that have any."""
     per_group = cuts.rows.groupBy(*keys).agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"))
     start = {_IS_CUT: F.isnotnull("_cuts"), _SLICE: F.lit(0), "_place": F.struct(*order)}
     rows = skew_join(rows, F.broadcast(per_group), keys, "left").withColumns(start)
@@ -158,4 +155,5 @@ def _number_slices(
         further = f"{_SLICE} + {2**bit}"
         step = f"if(get(_cuts, {further} - 1) <= _place, {further}, {_SLICE})"
         rows = rows.withColumn(_SLICE, F.expr(step))
-    return rows.drop("_cuts", "_place")
+    # Spark must not write the steps out as one expression, whose size would triple with each.
+    return with_computed_once(rows.drop("_cuts", "_place"), _SLICE, F.col(_SLICE))

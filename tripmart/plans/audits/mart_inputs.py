@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.operators.joins import skew_join
+from tripmart.operators.selective import key_list, rows_listed
 from tripmart.plans.mart.rows import distinct_notifications
 
 
@@ -25,7 +25,7 @@ def reconcile_join(seats: DataFrame, hooks: DataFrame) -> DataFrame:
         )
     )
     sold = (
-        skew_join(seats, notified.select("ord_id").dropna(), ["ord_id"], "left_semi")
+        rows_listed(seats, "ord_id", key_list(hooks, "order_id"))
         .groupBy(*seats.columns)
         .agg(F.expr("count(*) AS copies"))
         .groupBy("ord_id")

@@ -15,6 +15,7 @@ from tripmart import schemas
 from tripmart.functions.dates import parse_day
 from tripmart.functions.json_records import record_count, record_maps, record_structs
 from tripmart.functions.numbers import clean_id, parse_double, parse_integer
+from tripmart.operators.columns import with_computed_once
 
 ANSWERED = "status_code = 200"
 # The order in which responses, and the records within them, arrived.
@@ -47,7 +48,7 @@ def check_ticket_answers(answers: DataFrame) -> DataFrame:
                 WHEN status_code = 200 THEN 'unreadable'
                 ELSE 'refused' END"""
     )
-    return _evaluated_once(answers, "record_count", _ticket_count()).withColumn("failure", failure)
+    return with_computed_once(answers, "record_count", _ticket_count()).withColumn("failure", failure)
 
 
 def raw_ticket_records(
@@ -78,7 +79,7 @@ def check_lookup_answers(answers: DataFrame) -> DataFrame:
                 WHEN size(missing) > 0 THEN 'missing_fields'
                 ELSE 'ok' END"""
     )
-    parsed = _evaluated_once(answers, "records", _departure_array())
+    parsed = with_computed_once(answers, "records", _departure_array())
     return parsed.withColumn("missing", _missing_fields()).withColumn("verdict", verdict)
 
 
@@ -108,12 +109,6 @@ def _unpack(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     return rows.select(*others, "record.*").toDF(*others, *names)
 
 
-def _evaluated_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    # Spark copies a projected expression into every filter on it, which would parse each body
-    # several times. It does not do that with the output of a generator.
-    return rows.withColumn(name, F.explode(F.array(value)))
-
-
 @cache
 def _ticket_count() -> Column:
     return F.when(F.expr(ANSWERED), record_count(F.col("body")))

@@ -16,6 +16,7 @@ from tripmart.functions.numbers import parse_double
 from tripmart.functions.text import matches_pattern
 from tripmart.operators.columns import TypeOverride, select_as
 from tripmart.operators.joins import skew_join
+from tripmart.operators.selective import key_list, rows_listed
 
 # The table's 45 columns in order, each with the source column it copies; None if it is derived.
 MART_COLUMNS = {
@@ -128,7 +129,7 @@ def seat_notification_pairs(seats: DataFrame, notifications: DataFrame) -> DataF
     before the join keeps copies from multiplying each other, and only the few seats of disputed
     orders are compared at all.
     """
-    disputed = skew_join(seats, notifications.select("ord_id").distinct(), ["ord_id"], "left_semi")
+    disputed = rows_listed(seats, "ord_id", key_list(notifications, "ord_id"))
     return skew_join(disputed.distinct(), notifications, ["ord_id"])
 
 
@@ -145,5 +146,7 @@ def mart_rows(seats: DataFrame, hooks: DataFrame) -> DataFrame:
 
 def unreadable_notifications(seats: DataFrame, hooks: DataFrame) -> DataFrame:
     """The notifications that are missing from the table only because of their amount."""
-    orders = seats.selectExpr("ord_id AS order_id").dropna().distinct()
-    return skew_join(hooks.where(has_unreadable_amount()), orders, ["order_id"], "left_semi")
+    unreadable = hooks.where(has_unreadable_amount())
+    sold = seats.selectExpr("ord_id AS order_id")
+    known = rows_listed(sold, "order_id", key_list(unreadable, "order_id")).distinct()
+    return skew_join(unreadable, known, ["order_id"], "left_semi")

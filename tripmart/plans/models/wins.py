@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.dates import as_day, midnight
 from tripmart.operators.joins import skew_join
+from tripmart.operators.selective import key_list, rows_listed
 from tripmart.plans.disputes.state import LOST, WON
 from tripmart.plans.mart.rows import disputed_amount
 from tripmart.plans.models import classifier
@@ -41,8 +42,7 @@ def win_chances(seats: DataFrame, hooks: DataFrame, cutoff: date | str) -> DataF
         )
         .withColumn("amount", doubling_band(disputed_amount()).cast("string"))
     )
-    notified = hooks.selectExpr("order_id AS ord_id").distinct()
-    features = order_features(skew_join(seats, notified, ["ord_id"], "left_semi"))
+    features = order_features(rows_listed(seats, "ord_id", key_list(hooks, "order_id")))
     known = skew_join(disputes, features, ["ord_id"], "left").fillna("unknown", _FEATURES)
     cases = materialize(known).rows
     is_past = F.col("dispute_created_at") < midnight(F.lit(as_day(cutoff)))

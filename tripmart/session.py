@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Copies compress so well that their partition may be only a few times the usual bytes.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     # The passes of a job repeat more generated code than Spark's default of 100 classes.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Wide tables can exceed the size of method that the JVM still compiles.
