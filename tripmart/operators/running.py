@@ -12,21 +12,22 @@ Running sums, row numbers, ranks, medians, "previous row" and as-of joins all bu
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from itertools import count, takewhile
 from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmart.operators.columns import with_computed_once
 from tripmart.operators.joins import skew_join
 from tripmart.sources.scratch import Stored, materialize
 
 # Session setting: groups up to this many rows are never cut.
 MIN_SLICE_ROWS_SETTING = "spark.tripmart.minSliceRows"
 _DEFAULT_MIN_SLICE_ROWS = 100_000
-# Bounds the number of cuts, and with it both tables that are broadcast here.
-_MAX_SLICES = 8192
+# Bounds the number of cuts, and with it every table that is broadcast here.
+_MAX_SLICES = 60_000
 _SAMPLES_PER_SLICE = 32
+_BASE = 16
 _SLICE, _IS_CUT = "_slice", "_is_cut"
 
 Aggregate = Callable[[Column], Column]
@@ -129,7 +130,7 @@ def _merge(measure: Measure, own: Column, carried: Column | None = None) -> Colu
 def _cut_points(
     stored: Stored, keys: Sequence[str], order: Sequence[Column | str]
 ) -> Stored | None:
-    """One row per cut, in the groups that exceed a task's fair share; None if no group does."""
+    """The cuts, numbered ``_n`` in each group that exceeds a task's share; None if none does."""
     settings = stored.rows.sparkSession.conf
     smallest = int(settings.get(MIN_SLICE_ROWS_SETTING, str(_DEFAULT_MIN_SLICE_ROWS)))
     if stored.row_count <= smallest:
@@ -140,20 +141,40 @@ def _cut_points(
     places = stored.rows.select(*keys, F.struct(*order).alias("_cut"))
     number = F.row_number().over(Window.partitionBy(*keys).orderBy("_cut"))
     numbered = places.sample(fraction=stride / slice_rows, seed=0).withColumn("_n", number)
-    cuts = materialize(numbered.where(F.col("_n") % stride == 0).drop("_n"))
-    return cuts if cuts.row_count else None
+    cuts = numbered.where(f"_n % {stride} = 0").withColumn("_n", F.expr(f"_n div {stride}"))
+    stored_cuts = materialize(cuts)
+    return stored_cuts if stored_cuts.row_count else None
 
 
 def _number_slices(
     rows: DataFrame, cuts: Stored, keys: Sequence[str], order: Sequence[Column | str]
 ) -> DataFrame:
-    """Count, by binary search, the cuts at or before each row; flag the groups that have any."""
-    per_group = cuts.rows.groupBy(*keys).agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"))
-    start = {_IS_CUT: F.isnotnull("_cuts"), _SLICE: F.lit(0), "_place": F.struct(*order)}
-    rows = skew_join(rows, F.broadcast(per_group), keys, "left").withColumns(start)
-    for bit in reversed(range(cuts.row_count.bit_length())):
-        further = f"{_SLICE} + {2**bit}"
-        step = f"if(get(_cuts, {further} - 1) <= _place, {further}, {_SLICE})"
-        rows = rows.withColumn(_SLICE, F.expr(step))
-    # Spark must not write the steps out as one expression, whose size would triple with each.
-    return with_computed_once(rows.drop("_cuts", "_place"), _SLICE, F.col(_SLICE))
+    """Count the cuts at or before each row, and flag the groups that have any.
+
+    The count is found digit by digit: a row is compared with a few widely spaced cuts, then with
+    a few of those that lie between its two neighbours, and so on. So it never carries more than
+    a handful of cuts, however many there are.
+    """
+    rows = rows.withColumns({_SLICE: F.lit(0), "_place": F.struct(*order)})
+    passed = _binary_search(0, _BASE - 1)
+    spacings = takewhile(lambda spacing: spacing <= cuts.row_count, (_BASE**n for n in count()))
+    for spacing in reversed(list(spacings)):
+        past_wider_cut = f"_n % {spacing * _BASE}"
+        candidates = (
+            cuts.rows.where(f"_n % {spacing} = 0 AND {past_wider_cut} > 0")
+            .groupBy(*keys, F.expr(f"_n - {past_wider_cut} AS {_SLICE}"))
+            .agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"))
+        )
+        rows = skew_join(rows.drop("_cuts"), F.broadcast(candidates), [*keys, _SLICE], "left")
+        rows = rows.withColumn(_SLICE, F.expr(f"{_SLICE} + {spacing} * {passed}"))
+    is_cut = F.expr(f"_cuts IS NOT NULL OR {_SLICE} > 0")
+    return rows.withColumn(_IS_CUT, is_cut).drop("_cuts", "_place")
+
+
+def _binary_search(fewest: int, most: int) -> str:
+    """SQL for how many of the sorted ``_cuts`` lie at or before ``_place``."""
+    if fewest == most:
+        return str(fewest)
+    middle = (fewest + most) // 2
+    more, fewer = _binary_search(middle + 1, most), _binary_search(fewest, middle)
+    return f"if(get(_cuts, {middle}) <= _place, {more}, {fewer})"

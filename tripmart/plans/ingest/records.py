@@ -48,7 +48,8 @@ def check_ticket_answers(answers: DataFrame) -> DataFrame:
                 WHEN status_code = 200 THEN 'unreadable'
                 ELSE 'refused' END"""
     )
-    return with_computed_once(answers, "record_count", _ticket_count()).withColumn("failure", failure)
+    counted = with_computed_once(answers, "record_count", _ticket_count())
+    return counted.withColumn("failure", failure)
 
 
 def raw_ticket_records(

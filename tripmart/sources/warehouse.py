@@ -35,7 +35,7 @@ class Load:
 
     number: int
     load_id: str
-    columns: str
+    columns: Mapping[str, str]
     row_count: int
     partition_by: str | None = None
     label: str | None = None
@@ -101,9 +101,8 @@ class Table:
         number = len(self.loads()) + 1
         load_id = f"{number:08d}-{uuid4().hex[:12]}"
         rows = rows.toDF(*[name.lower() for name in rows.columns])
-        columns = ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes)
         row_count, _ = write_counted(rows, self._data(load_id), partition_by)
-        return Load(number, load_id, columns, row_count, partition_by)
+        return Load(number, load_id, dict(rows.dtypes), row_count, partition_by)
 
     def publish(self, staged: Load, **details) -> Load:
         """Make a staged load visible. ``details`` are further fields of its note."""
@@ -142,11 +141,12 @@ class Table:
         return load
 
     def _scan(self, loads: Sequence[Load]) -> DataFrame:
-        schema = f"{loads[-1].columns}, `{_LOAD_ID}` string"
+        columns = {**loads[-1].columns, _LOAD_ID: "string"}
+        schema = ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
         reader = self._spark.read.schema(schema).option("basePath", self._folder.uri)
         rows = reader.parquet(*[self._data(load.load_id).uri for load in loads])
         # Spark moves partition columns to the end.
-        return rows.select(*schema.split("`")[1::2]) if loads[-1].partition_by else rows
+        return rows.select(*columns) if loads[-1].partition_by else rows
 
     def _data(self, load_id: str) -> SharedPath:
         return self._folder / f"{_LOAD_ID}={load_id}"
