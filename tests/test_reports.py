@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import date, datetime
 from decimal import Decimal
+from functools import partial
 
 import pytest
 
@@ -127,6 +128,15 @@ def test_shared_identifiers_link_accounts_and_expose_orders(rows):
     ) == [(2, "email", date(2024, 4, 1), False)]
 
 
+def test_a_chain_of_accounts_is_followed_to_its_end(rows, monkeypatch):
+    monkeypatch.setattr(rings, "shortest_paths", partial(rings.shortest_paths, patience=3))
+    chain = [(n, n, f"{n // 2}@mail.example", str((n + 1) // 2)) for n in range(301)]
+    sold = rows("tickets_all", "ord_id cus_id cus_email pay_holder_phone", *chain)
+    hooks = rows("dispute_hooks", "order_id", (0,), (300,), kind="chargeback", status="perdida")
+    expected = [(n, n, 0) if n <= 150 else (n, 300 - n, 300) for n in range(301)]
+    assert values(rings.dispute_proximity(sold, hooks)) == expected
+
+
 def test_the_weekly_total_spans_calendar_days(rows):
     sales = [("V", "10", 1), ("V", "10", 1), ("C", "4.5", 7), ("T", "1,5", 7), ("V", "3", 8)]
     dated = [(status, fare, f"2024-03-0{day} 08:00") for status, fare, day in sales]
