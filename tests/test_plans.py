@@ -38,6 +38,7 @@ def test_undisputed_seats_are_dropped_before_any_shuffle(plan_of):
     plan = plan_of("chargeback_mart")
     above_the_scan = plan[: plan.index("tickets_all")].rpartition("Exchange hashpartitioning")[2]
     assert "LeftSemi" in above_the_scan and "_words" in above_the_scan
+    assert "GreaterThanOrEqual(ord_id," in plan
     assert plan.count("BroadcastExchange") == 1, "only the filter of bounded size is broadcast"
     assert not re.search("Cartesian|NestedLoop|SinglePartition|Python", plan)
 

@@ -59,8 +59,15 @@ def rough(medium_data, tmp_path_factory) -> str:
     return write_rough_copy(medium_data, tmp_path_factory.mktemp("rough"), seed=11)
 
 
-@pytest.mark.parametrize("name", STREAMS)
-def test_a_stream_survives_a_crash_after_publishing(spark, rough, tmp_path, monkeypatch, name):
+@pytest.mark.parametrize(
+    "name, crash_after",
+    [
+        *[(name, written) for name, (_, written) in STREAMS.items()],
+        ("stream_chargeback_mart", disputes.NEW_NOTIFICATIONS),
+        ("stream_card_bursts", cards.CARD_PAYMENTS),
+    ],
+)
+def test_a_stream_survives_a_crash(spark, rough, tmp_path, monkeypatch, name, crash_after):
     arriving, written = STREAMS[name]
     inbox, publish = tmp_path / "inbox", Table.publish
     for fixed in {"tickets_all", "carrier_hosts"} - set(arriving):
@@ -76,7 +83,7 @@ def test_a_stream_survives_a_crash_after_publishing(spark, rough, tmp_path, monk
 
     def publish_then_crash(table, staged, **details):
         load = publish(table, staged, **details)
-        if table is crashing.table(written) and load.number == 2:
+        if table is crashing.table(crash_after) and load.number == 2:
             raise ConnectionError("made-up crash")
         return load
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tripmart.functions.dates import MINUTE, epoch_micros, whole_units
 from tripmart.operators.joins import skew_join
 from tripmart.schemas import CARD
+from tripmart.sources.warehouse import Load
 from tripmart.streaming.runner import Streams
 
 CARD_PAYMENTS = "card_payments"
@@ -23,18 +24,17 @@ def start_card_bursts(seats: DataFrame, streams: Streams, gap_minutes: int = 30)
     """Keep a table of each card's bursts. A late payment can join two of them into one."""
     history, bursts = streams.warehouse.table(CARD_PAYMENTS), streams.warehouse.table(CARD_BURSTS)
 
-    def update_bursts(batch: DataFrame, label: str) -> None:
-        load = history.append(batch, label)
+    def update_bursts(load: Load) -> None:
         payments = history.read_load(load)
         if load.number > 1:
             touched = payments.select(*CARD).distinct()
             payments = skew_join(history.read(), touched, CARD, "left_semi")
         # Bursts only grow and merge, so a card that had one always has a row to replace it with.
-        bursts.upsert(card_bursts(payments, gap_minutes), CARD, label)
+        bursts.upsert(card_bursts(payments, gap_minutes), CARD, load.label)
 
     paid = seats.dropna(subset=[*CARD, "pay_created_at"])
     narrow = paid.select(*CARD, "pay_created_at", "ord_id", "cus_id")
-    streams.for_each_batch(narrow, CARD_BURSTS, update_bursts)
+    streams.append(narrow, CARD_PAYMENTS, then=update_bursts)
 
 
 def card_bursts(payments: DataFrame, gap_minutes: int = 30) -> DataFrame:

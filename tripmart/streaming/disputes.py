@@ -11,6 +11,7 @@ from tripmart.plans.disputes.state import DECIDED, UNDECIDED
 from tripmart.plans.mart import rows
 from tripmart.schemas import DISPUTE_KEY
 from tripmart.session import run_together
+from tripmart.sources.warehouse import Load
 from tripmart.streaming.runner import Streams
 
 LIVE_MART = "base_main_live"
@@ -36,19 +37,17 @@ def start_mart(hooks: DataFrame, seats: DataFrame, streams: Streams) -> None:
     }
     fresh = distinct_stream(hooks.where("order_id IS NOT NULL").withColumns(comparable))
 
-    def add_rows(batch: DataFrame, label: str) -> None:
-        # Landing the batch runs the stateful step once, and lets the joins adapt to its size.
-        landing = warehouse.table(NEW_NOTIFICATIONS)
-        landed = landing.read_load(landing.append(batch, label))
+    def add_rows(load: Load) -> None:
+        # Joining the written batch, not the stream, lets the joins adapt to its size and skew.
+        new = warehouse.table(NEW_NOTIFICATIONS).read_load(load)
         mart, quarantine = warehouse.table(LIVE_MART), warehouse.table(LIVE_MART_QUARANTINE)
-        added, _ = run_together(
+        run_together(
             warehouse.spark,
-            lambda: mart.stage(rows.mart_rows(seats, landed)),
-            lambda: quarantine.append(rows.unreadable_notifications(seats, landed), label),
+            lambda: mart.append(rows.mart_rows(seats, new), load.label),
+            lambda: quarantine.append(rows.unreadable_notifications(seats, new), load.label),
         )
-        mart.publish(added, label=label)
 
-    streams.for_each_batch(fresh, LIVE_MART, add_rows)
+    streams.append(fresh, NEW_NOTIFICATIONS, then=add_rows)
 
 
 def start_dispute_state(hooks: DataFrame, streams: Streams) -> None:

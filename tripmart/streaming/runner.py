@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tripmart.session import is_single_machine
 from tripmart.sources.tables import read_stream
-from tripmart.sources.warehouse import Warehouse
+from tripmart.sources.warehouse import Load, Table, Warehouse
 
 # State that only grows has to live on disk, not in the executors' heaps.
 _STATE_SETTINGS = {
@@ -46,42 +46,65 @@ class Streams:
         """An input table of a folder as a stream."""
         return read_stream(self.warehouse.spark, data_dir, name, self.files_per_batch)
 
-    def append(self, stream: DataFrame, table: str) -> None:
-        """Add each batch's new rows to a table."""
-        self.for_each_batch(stream, table, self.warehouse.table(table).append)
+    def append(
+        self, stream: DataFrame, table: str, then: Callable[[Load], None] | None = None
+    ) -> None:
+        """Add each batch's new rows to a table.
+
+        ``then`` gets each batch's load, to derive other tables from. After a restart it may get
+        the last one again, so it should write under the load's label.
+        """
+        self._start(stream, table, Table.append, then=then)
 
     def upsert(self, stream: DataFrame, table: str, key: Sequence[str]) -> None:
         """Let each batch's changed groups of an aggregation replace their rows in a table."""
-        target = self.warehouse.table(table)
-        self.for_each_batch(
-            stream, table, lambda rows, label: target.upsert(rows, key, label), "update"
-        )
+
+        def write(target: Table, rows: DataFrame, label: str) -> Load:
+            return target.upsert(rows, key, label)
+
+        self._start(stream, table, write, mode="update")
 
     def set_aside(self, stream: DataFrame, table: str, identity: str) -> None:
         """Keep rejected rows in a table, once each however often they arrive."""
-        target = self.warehouse.table(table)
 
-        def write(rows: DataFrame, label: str) -> None:
-            target.upsert(rows.dropDuplicates([identity]), [identity], label)
+        def write(target: Table, rows: DataFrame, label: str) -> Load:
+            return target.upsert(rows.dropDuplicates([identity]), [identity], label)
+
+        self._start(stream, table, write)
 
-        self.for_each_batch(stream, table, write)
+    def wait(self) -> Warehouse:
+        """Wait until all streams have ended. If one fails, stop the others and raise its error."""
+        try:
+            while self.running:
+                self.running = [query for query in self.running if not query.awaitTermination(1)]
+        finally:
+            self.stop()
+        return self.warehouse
 
-    def for_each_batch(
+    def stop(self) -> None:
+        """Stop all streams. Their next start goes on from their saved progress."""
+        while self.running:
+            self.running.pop().stop()
+
+    def _start(
         self,
         stream: DataFrame,
         table: str,
-        write: Callable[[DataFrame, str], object],
+        write: Callable[[Table, DataFrame, str], Load],
         mode: str = "append",
+        then: Callable[[Load], None] | None = None,
     ) -> None:
-        """Start a stream whose ``write(rows, label)`` ends by publishing ``label`` in ``table``."""
+        target = self.warehouse.table(table)
 
         def write_once(rows: DataFrame, batch_id: int) -> None:
             label = f"stream batch {batch_id}"
-            if self.warehouse.table(table).find(label):
+            if load := target.find(label):
                 # The state still has to advance, which it does only if the batch is computed.
                 rows.write.format("noop").mode("append").save()
             else:
-                write(rows, label)
+                load = write(target, rows, label)
+            if then:
+                then(load)
 
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).foreachBatch(write_once).trigger(**trigger)
@@ -89,20 +112,6 @@ class Streams:
         with _state_defaults(stream.sparkSession):
             self.running.append(writer.start(checkpointLocation=progress.uri))
 
-    def wait(self) -> Warehouse:
-        """Wait until all streams have ended. If one fails, stop the others and raise its error."""
-        try:
-            while self.running:
-                self.running = [query for query in self.running if not query.awaitTermination(1)]
-        finally:
-            self.stop()
-        return self.warehouse
-
-    def stop(self) -> None:
-        """Stop all streams. Their next start goes on from their saved progress."""
-        while self.running:
-            self.running.pop().stop()
-
 
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
