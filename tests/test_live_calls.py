@@ -14,9 +14,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import departure, frame, table, values
+from tripmart.functions.dates import DayRange
 from tripmart.plans.ingest.answers import LiveAnswers
 from tripmart.plans.ingest.job import Ingest
 from tripmart.sources.api import ApiClient, CallPolicy, CredentialsFile, post_json
+from tripmart.sources.warehouse import Table
 
 HOSTS = [
     {"empresa_id": 1, "operadora": "north", "host": "https://north.example"},
@@ -150,6 +152,28 @@ def test_a_repeated_fetch_is_answered_from_the_log(spark, client, trace, warehou
     ]
 
 
+def test_a_restart_repeats_only_the_unlogged_part(spark, client, trace, warehouse, monkeypatch):
+    day, publish = DayRange.of("2024-04-01"), Table.publish
+    wanted = frame(
+        spark, "empresa_id servico trip_date", [(1, str(n), day.first) for n in range(30)]
+    )
+    hosts = table(spark, "carrier_hosts", *HOSTS)
+    live = LiveAnswers(client(lambda *_: (200, "[]")), hosts, warehouse, calls_per_part=12)
+
+    def stop_at_the_second_part(log, staged, **details):
+        if staged.number == 2:
+            raise SystemExit
+        return publish(log, staged, **details)
+
+    with monkeypatch.context() as patch, pytest.raises(SystemExit):
+        patch.setattr(Table, "publish", stop_at_the_second_part)
+        live.ticket_answers(wanted, day, "run")
+    assert values(live.ticket_answers(wanted, day, "run"), "status_code") == [200] * 30
+    log = warehouse.table("ticket_responses")
+    assert log.read().count() == 30
+    assert len(noted(trace, "call")) == 30 + log.loads()[1].row_count
+
+
 @pytest.mark.parametrize("status", [200, 429])
 def test_the_real_transport_posts_json_and_returns_any_status(monkeypatch, status):
     sent, headers = [], Message()

@@ -99,8 +99,11 @@ def earliest_answers(ticket_log: DataFrame) -> DataFrame:
 class LiveAnswers(AnswerSource):
     """Calls the interfaces and logs every attempt in the warehouse before anything parses it.
 
-    A run that asks again, after a restart, is answered from that log. Each lookup goes to
-    ``lookup_path`` on the hosts of ``lookup_operators``, or of all operators if none are named.
+    Calls are made and logged in parts of about ``calls_per_part``, and a run that asks again is
+    answered from the log. So a restart or a lost executor repeats one part at most.
+
+    Each lookup goes to ``lookup_path`` on the hosts of ``lookup_operators``, or of all operators
+    if none are named.
     """
 
     client: ApiClient
@@ -108,6 +111,7 @@ class LiveAnswers(AnswerSource):
     warehouse: Warehouse
     lookup_path: str | None = None
     lookup_operators: Sequence[str] = ()
+    calls_per_part: int = 50_000
 
     def ticket_answers(self, requests: DataFrame, days: DayRange, run: str) -> DataFrame:
         """A request is answered by its last attempt; one without a host is not made."""
@@ -159,11 +163,20 @@ class LiveAnswers(AnswerSource):
         return self._logged(LOOKUP_LOG, lookups.withColumns(call).drop("host"), run)
 
     def _logged(self, log: str, calls: DataFrame, run: str) -> DataFrame:
+        table, planned = self.warehouse.table(log), materialize(calls)
+        parts = planned.row_count // self.calls_per_part + 1
+        part = F.pmod(F.hash("url", "request_body"), F.lit(parts)) + 1
+        loads = [
+            table.append(self._call(planned.rows.where(part == n), run), f"{run} {n}/{parts}")
+            for n in range(1, parts + 1)
+        ]
+        return table.read_load(*loads)
+
+    def _call(self, calls: DataFrame, run: str) -> DataFrame:
         operators = sorted({operator for operator, _ in self._operator_hosts})
         response_id = F.xxhash64(F.lit(run), "operadora", "url", "request_body", "attempt")
         attempts = self.client.call(calls, operators).withColumn("response_id", response_id)
-        table = self.warehouse.table(log)
-        return table.read_load(table.append(attempts.select(*sorted(attempts.columns)), run))
+        return attempts.select(*sorted(attempts.columns))
 
     @cached_property
     def _operator_hosts(self) -> list[tuple[str, str]]:

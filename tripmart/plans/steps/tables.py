@@ -44,7 +44,7 @@ def scan_if_exists(
 
 def scan_query(spark: SparkSession, data_dir: str, sql: str = _DISPUTED_PAYMENTS) -> DataFrame:
     """The result of a SQL query on the tables, with the disputed amount read as a float."""
-    return AMOUNT_AS_FLOAT.apply(ParquetTables(spark, data_dir).query(sql))
+    return AMOUNT_AS_FLOAT.apply(ParquetTables(spark, data_dir).spark_sql(sql))
 
 
 def filter_date_optional(

@@ -41,7 +41,7 @@ class TableSource(ABC):
         """The declared columns of an input table, after checking their names and types."""
         return require_columns(self.read(name), schemas.TABLES[name], name)
 
-    def query(self, sql: str) -> DataFrame:
+    def spark_sql(self, sql: str) -> DataFrame:
         """The result of Spark SQL that names this source's tables in braces, as in ``{rota}``."""
         tables = {name: self.read(name) for _, name, _, _ in Formatter().parse(sql) if name}
         return self.spark.sql(sql, **tables)

@@ -92,9 +92,9 @@ class Table:
             rows = rows.withColumn("_age", F.rank().over(newest_first)).where("_age = 1")
         return rows.drop(_LOAD_ID, "_age")
 
-    def read_load(self, load: Load) -> DataFrame:
-        """The rows of one load, published or only staged."""
-        return self._scan([load]).drop(_LOAD_ID)
+    def read_load(self, *loads: Load) -> DataFrame:
+        """The rows of one or more loads as they were written, published or only staged."""
+        return self._scan(loads).drop(_LOAD_ID)
 
     def stage(self, rows: DataFrame, partition_by: str | None = None) -> Load:
         """Write the rows, under lower-case names, where no reader sees them yet."""
