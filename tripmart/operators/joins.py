@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.sources.scratch import materialize
+
 
 def skew_join(
     rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -26,6 +28,11 @@ def skew_join(
     return joined.drop(*renamed.values())
 
 
+def broadcast_if_short(rows: DataFrame, max_rows: int = 100_000) -> DataFrame:
+    """Mark a narrow table for broadcast after counting it, for plans that can't adapt later."""
+    return F.broadcast(rows) if rows.count() <= max_rows else rows
+
+
 def flag_matches(rows: DataFrame, other: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
     """Add a column that says whether ``other`` has the row's key. Rows are never multiplied."""
     found = other.select(*keys).distinct().withColumn(flag, F.lit(True))
@@ -38,11 +45,14 @@ def merge_rows(
     """Let each incoming row replace all stored rows of its key, and say what became of each row.
 
     The action is 'updated' or 'inserted' for incoming rows and 'kept' for the others.
-    ``incoming`` is read three times, so it should be cheap to read.
+    ``incoming`` has one row per key and is read twice, so it should be cheap to read.
+
+    The keys on both sides are found first, from the key columns alone. They are usually few
+    enough to broadcast, and then the stored rows themselves are never shuffled.
     """
-    incoming_keys = incoming.select(*keys)
-    kept = skew_join(stored, incoming_keys, keys, "left_anti").withColumn(action_as, F.lit("kept"))
-    replaced = skew_join(stored.select(*keys), incoming_keys, keys, "left_semi")
+    on_both_sides = skew_join(stored.select(*keys), incoming.select(*keys), keys, "left_semi")
+    replaced = materialize(on_both_sides.distinct()).rows
+    kept = skew_join(stored, replaced, keys, "left_anti").withColumn(action_as, F.lit("kept"))
     action = F.when(F.col(action_as), "updated").otherwise("inserted")
     merged = flag_matches(incoming, replaced, keys, action_as).withColumn(action_as, action)
     return merged.unionByName(kept, allowMissingColumns=True)

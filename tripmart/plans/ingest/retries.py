@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.operators.dedup import first_rows, keep_first
-from tripmart.operators.joins import skew_join
+from tripmart.operators.selective import key_list, rows_listed
 from tripmart.plans.ingest.records import RESPONSE_ORDER, check_ticket_answers
 from tripmart.schemas import TICKET_REQUEST
 from tripmart.sources.api import CallPolicy
@@ -61,4 +61,4 @@ def second_chances(ticket_log: DataFrame) -> DataFrame:
         .where("first_usable > first")
         .select("first_usable.response_id")
     )
-    return skew_join(ticket_log, recovered, ["response_id"], "left_semi")
+    return rows_listed(ticket_log, "response_id", key_list(recovered, "response_id"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tripmart import schemas
 from tripmart.operators.dedup import distinct_stream
+from tripmart.operators.joins import broadcast_if_short
 from tripmart.plans.ingest import records
 from tripmart.plans.ingest.requests import with_operator
 from tripmart.plans.ingest.stages import failed_requests
@@ -54,8 +55,9 @@ def start_api_health(ticket_log: DataFrame, hosts: DataFrame, streams: Streams)
     calls = ticket_log.select(
         "response_id", "empresa_id", "fetched_at", "status_code", "elapsed_ms"
     )
+    # A stateful stream never splits a skewed join, and one carrier may make most of the calls.
     health = (
-        with_operator(distinct_stream(calls), hosts)
+        with_operator(distinct_stream(calls), broadcast_if_short(hosts))
         .groupBy("operadora", F.window("fetched_at", _HEALTH_WINDOW))
         .agg(
             F.expr("count(*) AS calls"),
