@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.crowded_data import write_crowded_tables
 from tripmart.session import build_session
 from tripmart.sources.warehouse import Warehouse
 
@@ -45,6 +46,17 @@ def large_data(data_root) -> str:
     return str(data_root / "sf0.1")
 
 
+@pytest.fixture(scope="session")
+def crowded_data(tmp_path_factory) -> str:
+    return write_crowded_tables(tmp_path_factory.mktemp("crowded"))
+
+
+@pytest.fixture(params=["medium_data", "crowded_data"])
+def data(request) -> str:
+    """The given tables, and then small made-up ones full of odd rows."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))

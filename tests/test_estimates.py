@@ -21,16 +21,16 @@ def exact(sql: str, data_dir: str) -> list[tuple]:
     return [tuple(row.values()) for row in run_sql(sql, data_dir).to_pylist()]
 
 
-def test_small_passenger_counts_are_exact(spark, medium_data, warehouse):
+def test_small_passenger_counts_are_exact(spark, data, warehouse):
     counts = exact(
         f"""SELECT origem, destino, date_trunc('week', leaves_at)::DATE AS week,
                 count(DISTINCT documentopassageiro)
             FROM ({plain_sql('distinct_tickets')})
             WHERE origem || destino || documentopassageiro || leaves_at IS NOT NULL
             GROUP BY origem, destino, ROLLUP (week)""",
-        medium_data,
+        data,
     )
-    found = values(sales.approx_route_passengers(spark, medium_data, warehouse))
+    found = values(sales.approx_route_passengers(spark, data, warehouse))
     assert len(found) == len(counts) and set(found) == set(counts)
     assert warehouse.read(sales.PASSENGER_SKETCHES).count() == sum(bool(row[2]) for row in counts)
 
@@ -52,17 +52,18 @@ def test_large_passenger_counts_come_from_small_stable_sketches(spark):
     ) == found
 
 
-def test_lead_time_quantiles_are_within_half_a_percent_of_rank(spark, large_data):
+@pytest.mark.parametrize("data", ["large_data", "crowded_data"], indirect=True)
+def test_lead_time_quantiles_are_within_half_a_percent_of_rank(spark, data):
     groups = exact(
         f"""SELECT sales_platform_group,
                 EXISTS (SELECT 1 FROM dispute_hooks WHERE order_id = ord_id) AS disputed,
                 list(antecipacao / 3600e6 ORDER BY antecipacao)
             FROM ({plain_sql('seats_with_attributes')})
             WHERE antecipacao IS NOT NULL GROUP BY 1, 2""",
-        large_data,
+        data,
     )
     found = {
-        row[:2]: row[2:] for row in values(fraud.approx_lead_time_quantiles(spark, large_data))
+        row[:2]: row[2:] for row in values(fraud.approx_lead_time_quantiles(spark, data))
     }
     assert len(found) == len(groups)
     for platform, disputed, leads in groups:
@@ -73,6 +74,17 @@ def test_lead_time_quantiles_are_within_half_a_percent_of_rank(spark, large_data
             assert leads[low - 1] <= estimate <= leads[high - 1]
 
 
+def test_frequent_cards_equal_exact_counts_while_the_sketch_has_room(spark, data):
+    counts = exact(
+        """SELECT pay_bin, pay_last_4, pay_holder_birthdate, count(*), sum(count(*)) OVER ()
+           FROM tickets_all WHERE pay_bin || pay_last_4 || pay_holder_birthdate IS NOT NULL
+           GROUP BY 1, 2, 3""",
+        data,
+    )
+    must, may = ({row for row in counts if row[3] * n >= row[4]} for n in (1000, 2000))
+    assert must <= set(values(fraud.approx_frequent_cards(spark, data))) <= may
+
+
 def test_frequent_cards_stand_out_among_more_cards_than_counters(spark):
     # Made-up cards: one with a third of the seats, 50 just at the share, 100 just under half of it.
     card = """CASE WHEN id < 200000 THEN 'hot é' WHEN id < 230000 THEN concat('in ', id % 50)
@@ -88,12 +100,12 @@ def test_frequent_cards_stand_out_among_more_cards_than_counters(spark):
     assert set(values(found, "total_seats")) == {600_000}
 
 
-def test_the_sample_has_each_stratums_exact_share(spark, medium_data):
+def test_the_sample_has_each_stratums_exact_share(spark, data):
     strata, drawn = defaultdict(set), defaultdict(list)
     orders = f"SELECT ord_id, sales_platform_group, was_disputed FROM ({plain_sql('sold_orders')})"
-    for order, *stratum in exact(orders, medium_data):
+    for order, *stratum in exact(orders, data):
         strata[tuple(stratum)].add(order)
-    for row in fraud.order_review_sample(spark, medium_data).collect():
+    for row in fraud.order_review_sample(spark, data).collect():
         drawn[row.sales_platform_group, row.is_disputed].append(row)
     assert drawn.keys() == strata.keys()
     for (platform, disputed), members in strata.items():

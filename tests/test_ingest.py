@@ -196,9 +196,14 @@ def test_retries_stop_at_the_first_answer_that_ends_a_request(spark):
     ]
 
 
-def test_catching_up_equals_a_plain_loop_over_the_days(spark, medium_data, warehouse):
+@pytest.mark.parametrize(
+    "data, last_run, finds_services",
+    [("medium_data", "2024-04-15", True), ("crowded_data", "2024-04-04", False)],
+    indirect=["data"],
+)
+def test_catching_up_equals_a_plain_loop(spark, data, warehouse, last_run, finds_services):
     def rows(sql: str) -> list[dict]:
-        return run_sql(sql, medium_data).to_pylist()
+        return run_sql(sql, data).to_pylist()
 
     def first_of_each(found: list[dict], key) -> list[dict]:
         last_first = sorted(found, key=lambda row: tuple(row["source"].values()), reverse=True)
@@ -216,7 +221,7 @@ def test_catching_up_equals_a_plain_loop_over_the_days(spark, medium_data, wareh
     records = rows(plain_sql("answered_ticket_records"))
     offers = rows(plain_sql("typed_departure_records"))
     expected, day = [], timedelta(days=1)
-    for run in DayRange.of("2024-04-02", "2024-04-15"):
+    for run in DayRange.of(RUN, last_run):
         carriers = {
             row["servico"]: row["empresaid"] for row in sorted(stored, key=nulls_last)[::-1]
         }
@@ -235,7 +240,7 @@ def test_catching_up_equals_a_plain_loop_over_the_days(spark, medium_data, wareh
             (run, *map(len, (asked, asked - usable, read, tickets, lookups, departures)))
         )
 
-    assert values(daily_ingest_replay(spark, medium_data, warehouse=warehouse)) == expected
-    assert expected[-1][1] > expected[0][1], "lookups should have found new services"
+    assert values(daily_ingest_replay(spark, data, RUN, last_run, warehouse)) == expected
+    assert (expected[-1][1] > expected[0][1]) == finds_services
     assert warehouse.read("rota").count() == sum(run[4] for run in expected)
     assert warehouse.read("disponibilidade_rota").count() == sum(run[6] for run in expected)

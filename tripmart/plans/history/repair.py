@@ -21,13 +21,18 @@ logger = logging.getLogger(__name__)
 
 REPAIRED_TABLE = "rota_repaired"
 # What the old loader wrote for a missing value.
-_PLACEHOLDERS = ["nan", "None"]
+_PLACEHOLDERS = "'nan', 'None'"
 _FLOAT_SPELLED_IDS = ("transacaoidoriginal", "estacaoid")
 
 
 def without_placeholders(tickets: DataFrame) -> DataFrame:
     """The stored tickets with real nulls for the texts that stand for a missing value."""
-    return tickets.replace(_PLACEHOLDERS, None)
+    # DataFrame.replace generates so much code for 32 columns that the JVM stops compiling it.
+    cleaned = [
+        f"if({name} IN ({_PLACEHOLDERS}), NULL, {name}) AS {name}" if kind == "string" else name
+        for name, kind in tickets.dtypes
+    ]
+    return tickets.selectExpr(*cleaned)
 
 
 def repaired_tickets(tickets: DataFrame) -> DataFrame:
