@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tripmart.functions.dates import HOUR, micros_between, midnight, whole_units
 from tripmart.operators.dedup import first_rows, keep_first
 from tripmart.operators.joins import skew_join
+from tripmart.operators.selective import key_list, rows_listed
 from tripmart.plans.disputes.orders import disputed_orders
 from tripmart.plans.disputes.state import latest_notifications
 from tripmart.plans.mart.rows import route_label
@@ -16,7 +17,8 @@ from tripmart.plans.mart.rows import route_label
 def top_routes(seats: DataFrame, hooks: DataFrame, count: int = 5) -> DataFrame:
     """Each operator's routes with the most disputed money. A dispute counts for its first trip."""
     names = ["ope_name", "ori_name", "des_name"]
-    legs = seats.dropna(subset=names).select("ord_id", "res_departure_at", *names)
+    disputed = rows_listed(seats, "ord_id", key_list(hooks, "order_id"))
+    legs = disputed.dropna(subset=names).select("ord_id", "res_departure_at", *names)
     first_leg = keep_first(legs, ["ord_id"], [F.asc_nulls_last("res_departure_at"), *names])
     per_order = (
         latest_notifications(hooks)

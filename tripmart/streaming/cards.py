@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.dates import MINUTE, epoch_micros, whole_units
 from tripmart.operators.joins import skew_join
+from tripmart.operators.selective import key_list, rows_listed
 from tripmart.schemas import CARD
 from tripmart.sources.warehouse import Load
 from tripmart.streaming.runner import Streams
@@ -27,13 +28,14 @@ def start_card_bursts(seats: DataFrame, streams: Streams, gap_minutes: int = 30)
     def update_bursts(load: Load) -> None:
         payments = history.read_load(load)
         if load.number > 1:
-            touched = payments.select(*CARD).distinct()
-            payments = skew_join(history.read(), touched, CARD, "left_semi")
+            # A card that only shares a touched card's hash gets the same bursts again.
+            payments = rows_listed(history.read(), "card_hash", key_list(payments, "card_hash"))
         # Bursts only grow and merge, so a card that had one always has a row to replace it with.
         bursts.upsert(card_bursts(payments, gap_minutes), CARD, load.label)
 
     paid = seats.dropna(subset=[*CARD, "pay_created_at"])
-    narrow = paid.select(*CARD, "pay_created_at", "ord_id", "cus_id")
+    card_hash = F.xxhash64(*CARD).alias("card_hash")
+    narrow = paid.select(*CARD, card_hash, "pay_created_at", "ord_id", "cus_id")
     streams.append(narrow, CARD_PAYMENTS, then=update_bursts)
 
 
