@@ -25,6 +25,8 @@ def test_daily_runs_and_a_backfill_share_one_warehouse(run, warehouse, capsys):
     labels = [line.split("\t")[2] for line in capsys.readouterr().out.splitlines()]
     assert labels == ["daily 2024-04-02", "daily 2024-04-03", "backfill 2024-04-05..2024-04-06"]
     assert warehouse.read("ingest_runs").count() == 2
+    assert main(["run", "route_daily_revenue", "--data", warehouse.folder.uri]) == 0
+    assert "2024-04-05" in capsys.readouterr().out
 
 
 def test_the_mart_is_rebuilt_published_exported_and_copied(spark, run, warehouse, tmp_path):

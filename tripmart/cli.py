@@ -26,8 +26,9 @@ from tripmart.plans.models.risk import score_with_saved_model
 from tripmart.schemas import DEPARTURES
 from tripmart.session import build_session
 from tripmart.sources.api import ApiClient, CallPolicy, CredentialsFile
+from tripmart.sources.base import TableSource
 from tripmart.sources.database import Database, copy_query
-from tripmart.sources.tables import CatalogTables, ParquetTables, TableSource
+from tripmart.sources.tables import CatalogTables, ParquetTables
 from tripmart.sources.warehouse import Warehouse
 from tripmart.streaming.runner import Streams
 

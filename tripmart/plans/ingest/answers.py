@@ -63,7 +63,8 @@ class LoggedAnswers(AnswerSource):
     def ticket_answers(self, requests: DataFrame, days: DayRange, run: str = "") -> DataFrame:
         """A request is answered by its earliest logged response."""
         logged = self.ticket_log.where(days.holds(F.col("trip_date")))
-        return requests.join(earliest_answers(logged), list(schemas.TICKET_REQUEST), "left")
+        answers = earliest_answers(logged.select(*schemas.TICKET_RESPONSES.names))
+        return requests.join(answers, list(schemas.TICKET_REQUEST), "left")
 
     def lookup_answers(
         self, lookups: DataFrame, days: DayRange, run: str = "", asked_on: date | None = None
@@ -138,7 +139,7 @@ class LiveAnswers(AnswerSource):
         return answers.select(*schemas.LOOKUP_RESPONSES.names)
 
     def fetch_day(self, departures: DataFrame, run_date: date | str) -> None:
-        """Only fill the two logs, for the streams and the merge jobs to load from.
+        """Only fill the two logs, for later loads, merges and audits to read.
 
         Asks for yesterday's tickets of every carrier's services, and asks each operator for
         tomorrow's departures on the routes that its carriers are known to serve.

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripmart.errors import MissingTableError
 from tripmart.functions.dates import DayRange
 from tripmart.plans import defaults
 from tripmart.plans.ingest import requests
@@ -28,8 +29,10 @@ def logged_ingest(
     """The load job over whichever of its tables the folder holds; ``options`` go to ``Ingest``."""
 
     def optional(name: str) -> DataFrame | None:
-        present = ParquetTables(spark, data_dir).path(name).exists()
-        return read_table(spark, data_dir, name) if present else None
+        try:
+            return read_table(spark, data_dir, name)
+        except MissingTableError:
+            return None
 
     answers = LoggedAnswers(read_table(spark, data_dir, TICKET_LOG), optional(LOOKUP_LOG))
     if "earlier_departures" not in options:

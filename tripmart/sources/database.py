@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from tripmart.errors import RowCountError
 from tripmart.operators.columns import TypeOverride
+from tripmart.sources.base import TableSource
 from tripmart.sources.scratch import materialize
-from tripmart.sources.tables import TableSource
 
 logger = logging.getLogger(__name__)
 

@@ -2,18 +2,12 @@
 
 from __future__ import annotations
 
-from abc import ABC, abstractmethod
-from datetime import date
-from string import Formatter
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tripmart import schemas
-from tripmart.errors import MissingTableError
-from tripmart.functions.dates import as_day
-from tripmart.operators.columns import require_columns
+from tripmart.sources.base import TableSource
 from tripmart.sources.paths import SharedPath
+from tripmart.sources.warehouse import Warehouse
 
 # This much compressed JSON keeps one core busy for a noticeable time.
 _SPREAD_BYTES_PER_TASK = 128 * 1024
@@ -21,42 +15,11 @@ _SPREAD_BYTES_PER_TASK = 128 * 1024
 _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
 
-class TableSource(ABC):
-    """A place that holds tables by name."""
-
-    spark: SparkSession
-
-    @abstractmethod
-    def read_if_exists(self, name: str) -> DataFrame | None:
-        """The table, or None if there is none. A table that can't be read is still an error."""
-
-    def read(self, name: str) -> DataFrame:
-        """The table as it is stored."""
-        rows = self.read_if_exists(name)
-        if rows is None:
-            raise MissingTableError(f"table {name} does not exist in {self}")
-        return rows
-
-    def read_checked(self, name: str) -> DataFrame:
-        """The declared columns of an input table, after checking their names and types."""
-        return require_columns(self.read(name), schemas.TABLES[name], name)
-
-    def spark_sql(self, sql: str) -> DataFrame:
-        """The result of Spark SQL that names this source's tables in braces, as in ``{rota}``."""
-        tables = {name: self.read(name) for _, name, _, _ in Formatter().parse(sql) if name}
-        return self.spark.sql(sql, **tables)
-
-    def read_trip_date(
-        self, name: str, day: date | str | None = None, column: str = "datacorrida"
-    ) -> DataFrame | None:
-        """A table that may be absent, for one trip date if one is given."""
-        wanted = F.lit(True) if day is None else F.col(column) == as_day(day)
-        rows = self.read_if_exists(name)
-        return None if rows is None else rows.where(wanted)
-
-
 class ParquetTables(TableSource):
-    """A folder with a Parquet file or folder ``<name>.parquet`` for each table."""
+    """A folder with a Parquet file or folder ``<name>.parquet`` for each table.
+
+    If the folder is also a warehouse, the tables that jobs have written there are found as well.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -70,7 +33,9 @@ class ParquetTables(TableSource):
 
     def read_if_exists(self, name: str) -> DataFrame | None:
         path = self.path(name)
-        return self.spark.read.parquet(path.uri) if path.exists() else None
+        if path.exists():
+            return self.spark.read.parquet(path.uri)
+        return Warehouse(self.spark, self._folder.uri).read_if_exists(name)
 
 
 class CatalogTables(TableSource):
@@ -98,7 +63,10 @@ class CatalogTables(TableSource):
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table under its declared schema, which needs no job to look at the files first."""
-    return spark.read.schema(schemas.TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    tables = ParquetTables(spark, data_dir)
+    if not tables.path(name).exists():
+        return tables.read_checked(name)
+    return spark.read.schema(schemas.TABLES[name]).parquet(tables.path(name).uri)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -112,8 +80,8 @@ def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     A table too small for Spark to split would keep one core busy and the others idle, so it is
     dealt out over the cores. A larger one is read without a shuffle.
     """
-    rows = read_table(spark, data_dir, name)
-    size = ParquetTables(spark, data_dir).path(name).size()
+    rows, path = read_table(spark, data_dir, name), ParquetTables(spark, data_dir).path(name)
+    size = path.size() if path.exists() else 0
     cores = spark.sparkContext.defaultParallelism
     tasks = min(cores, size // _SPREAD_BYTES_PER_TASK)
     return rows.repartition(tasks) if tasks > 1 and size < cores * _SMALLEST_SPLIT_BYTES else rows

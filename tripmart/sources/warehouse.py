@@ -20,9 +20,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripmart.errors import ConcurrentWriteError, MissingTableError, SchemaError
+from tripmart.sources.base import TableSource
 from tripmart.sources.paths import SharedPath
 from tripmart.sources.scratch import shared_folder, write_counted
-from tripmart.sources.tables import TableSource
 
 # Upserts are folded into one folder once this many have piled up and they outweigh their base.
 _UPSERTS_BEFORE_COMPACTION = 16
