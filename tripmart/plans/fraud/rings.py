@@ -58,11 +58,13 @@ def dispute_proximity(seats: DataFrame, hooks: DataFrame) -> DataFrame:
 
 
 def _shared_identifiers(seats: DataFrame) -> DataFrame:
-    """Each use of an identifier that several accounts have, with the least of these accounts."""
-    used = identifiers(seats, "cus_id").distinct()
+    """Each account's identifiers that others have too, with the least of those accounts."""
+    used = identifiers(seats, "cus_id")
     shared = (
         used.groupBy(*IDENTIFIER)
-        .agg(F.expr("min(cus_id) AS least_account"), F.expr("count(*) AS accounts"))
-        .where("accounts > 1")
+        .agg(F.expr("min(cus_id) AS least_account"), F.expr("max(cus_id) AS greatest_account"))
+        .where("least_account < greatest_account")
+        .drop("greatest_account")
     )
-    return skew_join(used, shared.drop("accounts"), IDENTIFIER)
+    # Few identifiers are shared. Knowing how few, Spark need not shuffle all their uses again.
+    return skew_join(used, materialize(shared).rows, IDENTIFIER).distinct()
