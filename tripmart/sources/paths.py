@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cached_property
 from uuid import uuid4
 
@@ -62,3 +64,13 @@ class SharedPath:
         self._files.mkdirs(child._path)
         self._files.deleteOnExit(child._path)
         return child
+
+    @contextmanager
+    def short_lived_child(self) -> Iterator[SharedPath]:
+        """Create a folder of a new name inside this one, and remove it when the block ends."""
+        child = self / uuid4().hex
+        self._files.mkdirs(child._path)
+        try:
+            yield child
+        finally:
+            self._files.delete(child._path, True)

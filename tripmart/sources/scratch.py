@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -18,6 +19,7 @@ from tripmart.sources.paths import SharedPath
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _scratch_by_application: dict[str, SharedPath] = {}
+_innermost_scratch: ContextVar[SharedPath | None] = ContextVar("scratch", default=None)
 
 
 class Stored(NamedTuple):
@@ -67,15 +69,40 @@ def materialize(
     """Compute the rows now and read them back.
 
     This cuts their lineage, fixes them for every later use, and lets Spark choose joins by their
-    real size.
+    real size. The files last until the enclosing ``temporary_scratch`` ends, or else until Spark
+    exits.
     """
-    spark = rows.sparkSession
+    return _store(rows, _scratch(rows.sparkSession), partition_by, count_if)
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Free everything that is materialized inside this block when the block ends.
+
+    Yields a function that materializes rows so that they outlast the block.
+    """
+    outer = _scratch(spark)
+    with outer.short_lived_child() as folder:
+        entered = _innermost_scratch.set(folder)
+        try:
+            yield lambda rows: _store(rows, outer).rows
+        finally:
+            _innermost_scratch.reset(entered)
+
+
+def _scratch(spark: SparkSession) -> SharedPath:
     application = spark.sparkContext.applicationId
     if application not in _scratch_by_application:
         _scratch_by_application[application] = shared_folder(spark).temporary_child("scratch")
-    folder = _scratch_by_application[application] / uuid4().hex
+    return _innermost_scratch.get() or _scratch_by_application[application]
+
+
+def _store(
+    rows: DataFrame, parent: SharedPath, partition_by: str | None = None, count_if: str = "false"
+) -> Stored:
+    folder = parent / uuid4().hex
     counts = write_counted(rows, folder, partition_by, count_if)
-    return Stored(spark.read.schema(rows.schema).parquet(folder.uri), *counts)
+    return Stored(rows.sparkSession.read.schema(rows.schema).parquet(folder.uri), *counts)
 
 
 @contextmanager
