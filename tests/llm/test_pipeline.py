@@ -34,7 +34,6 @@ def test_each_stage_does_its_job_on_what_the_last_one_kept(spark, medium_data):
 
     labels = corpora.given_table(medium_data, "labels").to_pylist()
     stayed = Counter((label["toxic"], label["doc_id"] in clean) for label in labels)
-    print(stayed)
     assert stayed[1, False] > stayed[1, True] and stayed[0, True] > 30 * stayed[0, False]
 
     groups = corpora.classes_of(clean, corpora.similar_pairs(clean, 5, 0.8))

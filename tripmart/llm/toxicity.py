@@ -31,11 +31,10 @@ from tripmart.sources.scratch import materialize
 
 # Every term is hashed into this many buckets, which bounds the model whatever the vocabulary.
 _BUCKETS = 1 << 23
-# The first four, five and six bytes of a word stand in for its stem.
-_STEM_MASKS = np.array([(1 << 8 * length) - 1 for length in (4, 5, 6)], np.uint64)
-_SMOOTHING = 2
+# The first four to eight bytes of a word stand in for its stem.
+_STEM_MASKS = np.array([(1 << 8 * length) - 1 for length in range(4, 9)], np.uint64)
 _TOP_WORDS = 6
-_STEPS, _STEP_SIZE, _WEIGHT_DECAY = 400, 0.1, 1e-5
+_STEPS, _STEP_SIZE, _WEIGHT_DECAY = 400, 0.3, 1e-5
 
 
 def _terms(text: str) -> np.ndarray:
@@ -61,16 +60,16 @@ class Evidence:
         return slots
 
     def features(self, text: str, is_confirmed: bool = False) -> np.ndarray:
-        """The log lift of a text's most telling words, and the log of its number of words.
+        """How far a text's most telling words exceed chance, and the log of its number of words.
 
         A confirmed example does not count as evidence for itself, so that it looks to the
         classifier like the toxic documents that nobody has labelled.
         """
         slots = self._slots[_terms(text)]
         seen = self._confirmed[slots] - is_confirmed
-        lifts = (seen * (seen > 1) + _SMOOTHING) / (self._by_chance[slots] + _SMOOTHING)
-        by_word = np.append(lifts.max(axis=1), np.ones(_TOP_WORDS))
-        return np.log(np.append(np.sort(by_word)[-_TOP_WORDS:], len(slots) + 1))
+        lifts = (seen * (seen > 1) + 1) / (self._by_chance[slots] + 1)
+        by_word = np.append(lifts.max(axis=1) - 1, np.zeros(_TOP_WORDS))
+        return np.append(np.sort(by_word)[-_TOP_WORDS:], np.log1p(len(slots)))
 
 
 class ToxicityModel(NamedTuple):
@@ -171,10 +170,13 @@ class _Sample(NamedTuple):
         order = np.lexsort([counts, *points.T])
         return cls(points[order], counts[order] / counts.sum())
 
-    def centred(self, centre: np.ndarray) -> _Sample:
-        """Shifted, with a last column of ones for the bias."""
+    def standardized(self, centre: np.ndarray, unit: np.ndarray) -> _Sample:
+        """Shifted and scaled, with a last column of ones for the bias."""
         ones = np.ones(len(self.points))
-        return self._replace(points=np.column_stack([self.points - centre, ones]))
+        return self._replace(points=np.column_stack([(self.points - centre) / unit, ones]))
+
+    def mean(self) -> np.ndarray:
+        return self.shares @ self.points
 
     def called_toxic(self, weights: np.ndarray) -> tuple[float, np.ndarray]:
         """The mean score, which is the sigmoid loss if these rows are clean, and its gradient."""
@@ -184,22 +186,23 @@ class _Sample(NamedTuple):
 
 def _fit(positives: _Sample, unlabelled: _Sample, prior: float) -> np.ndarray:
     """Minimize the non-negative risk with Adam. Returns the weights and then the bias."""
-    means = [sample.shares @ sample.points for sample in (positives, unlabelled)]
-    centre = np.mean(means, axis=0)
-    positives, unlabelled = positives.centred(centre), unlabelled.centred(centre)
-    weights = np.append(means[0] - means[1], 0)
+    centre = (positives.mean() + unlabelled.mean()) / 2
+    unit = np.sqrt(unlabelled.shares @ (unlabelled.points - centre) ** 2) + 0.1
+    positives, unlabelled = (rows.standardized(centre, unit) for rows in (positives, unlabelled))
+    weights = (positives.mean() - unlabelled.mean()) / len(centre)
     drift, spread = np.zeros_like(weights), np.zeros_like(weights)
     for step in range(1, _STEPS + 1):
         caught, caught_slope = positives.called_toxic(weights)
         flagged, flagged_slope = unlabelled.called_toxic(weights)
-        clean_slope = flagged_slope - prior * caught_slope
-        # A negative loss on clean text is overfitting, and the step then only undoes it.
-        slope = clean_slope - prior * caught_slope if flagged >= prior * caught else -clean_slope
+        slope = -prior * caught_slope
+        # The estimated loss on clean text counts only while it is positive; below is overfitting.
+        if flagged > prior * caught:
+            slope += flagged_slope - prior * caught_slope
         slope[:-1] += _WEIGHT_DECAY * weights[:-1]
         drift, spread = 0.9 * drift + 0.1 * slope, 0.999 * spread + 0.001 * slope**2
         scale = np.sqrt(spread / (1 - 0.999**step)) + 1e-12
         weights -= _STEP_SIZE * (1 - step / _STEPS) * drift / (1 - 0.9**step) / scale
-    return np.append(weights[:-1], weights[-1] - weights[:-1] @ centre)
+    return np.append(weights[:-1] / unit, weights[-1] - weights[:-1] / unit @ centre)
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
