@@ -39,7 +39,8 @@ def test_the_segment_index_finds_every_similar_pair_once(threshold):
     for band, ids in homes.items():
         index = SegmentIndex(partitioning, band, np.array(ids), [texts[n].encode() for n in ids])
         for key in (key for key in texts if band in bands[key]):
-            pairs += [tuple(sorted((key, ids[n]))) for n in index.partners(key, texts[key].encode())]
+            partners = index.partners(key, texts[key].encode())
+            pairs += [tuple(sorted((key, ids[n]))) for n in partners]
     assert sorted(pairs) == corpora.similar_pairs(texts, 1, threshold)
 
 
@@ -48,9 +49,10 @@ def test_the_segment_index_finds_every_similar_pair_once(threshold):
     [(corpora.repetitive_texts(0), 4, 0.85, 600), (drifting_texts(1, 400), 1, 0.8, 300)],
     ids=["repetitive", "drifting"],
 )
-def test_classes_match_brute_force_across_many_blocks(spark, texts, width, threshold, block_shingles):
+def test_classes_match_brute_force_across_blocks(spark, texts, width, threshold, block_shingles):
     found = jaccard_classes(documents(spark, texts.items()), width, threshold, block_shingles)
-    assert classes(found) == corpora.classes_of(texts, corpora.similar_pairs(texts, width, threshold))
+    pairs = corpora.similar_pairs(texts, width, threshold)
+    assert classes(found) == corpora.classes_of(texts, pairs)
     sizes = {key: row["n_shingles"] for key, row in by_id(found).items()}
     assert sizes == {key: len(corpora.shingle_set(text, width)) for key, text in texts.items()}
 

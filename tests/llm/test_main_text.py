@@ -18,19 +18,20 @@ SECOND = "By dawn most of the passengers were asleep, and the rest were asking a
 STORY = f"<h1>Night bus</h1><p>{FIRST}</p><p>Yes.</p><p>{SECOND}</p>"
 STORY_TEXT = f"Night bus\n{FIRST}\nYes.\n{SECOND}"
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">Section {n}</a>' for n in range(8)) + "</ul>"
+SCRAPS = "< > </ <! <![ <? <!-- p a li td div br href= & &# ; x ' ]".split()
 CHATTER = "<p>I took that very bus last year and have a great deal to say about it.</p>" * 12
 
 
 @pytest.mark.parametrize(
     "page",
     [
-        f"<div>{LINKS}</div><div><div>{STORY}</div><div><b>More</b>{LINKS}</div></div><div>2024</div>",
+        f"<div>{LINKS}</div><div><div>{STORY}</div><div><b>More</b>{LINKS}</div></div><div>2024",
         f"<table><tr><td>{LINKS}<td>{STORY}<td>{LINKS}</table>",
         f"<header><h1>Site</h1></header><main>{STORY}</main><aside>{CHATTER}</aside><footer>x",
         f'<div class="post">{STORY}</div><div id="userComments">{CHATTER}</div>',
-        f'<article>{STORY}<section class="comments"><article>{CHATTER}</article></section></article>',
+        f'<article>{STORY}<section class="comments"><article>{CHATTER}</article></section>',
         f'<div class="cookie-notice">{CHATTER}</div><article>{STORY}<div class=ad>Buy</div>{LINKS}',
-        f"<article>{STORY}<form><label>Mail</label><input></form><p hidden>x<script>'</p>'</script>",
+        f"<article>{STORY}<form><label>Mail<input></form><p hidden>x<script>'</p>'</script>",
         f'<form><div>{LINKS}</div><div class="with-sidebar"><div>{STORY}</div></div></form>',
         f"<article><header><h1>Night bus</h1></header><div><p>{FIRST}<p>Yes.<p>{SECOND}</div>",
         f"<div>{LINKS}</div><div>Night bus<br>{FIRST}<br><br>Yes.<br>{SECOND}</div>",
@@ -44,7 +45,8 @@ def test_the_article_is_found_in_many_layouts(page):
 
 def test_a_second_dense_branch_passes_the_threshold():
     rest = f"<div><p>{SECOND}</p><p>{FIRST}</p></div>"
-    assert main_text(f"<div>{STORY}</div><div>{LINKS}</div>{rest}") == f"{STORY_TEXT}\n{SECOND}\n{FIRST}"
+    page = f"<div>{STORY}</div><div>{LINKS}</div>{rest}"
+    assert main_text(page) == f"{STORY_TEXT}\n{SECOND}\n{FIRST}"
 
 
 def test_references_are_decoded_and_white_space_is_folded():
@@ -57,7 +59,7 @@ def test_deep_and_long_pages_are_read_whole():
     assert main_text(f"<article>{STORY * 10_000}") == "\n".join([STORY_TEXT] * 10_000)
 
 
-@given(st.lists(st.sampled_from("< > </ <! <![ <? <!-- p a li td div br href= & &# ; x ' ]".split())))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_no_markup_is_an_error(pieces):
     assert isinstance(main_text("".join(pieces)) + main_text(" ".join(pieces)), str)
 
@@ -77,4 +79,5 @@ def test_the_given_pages_yield_exactly_their_articles(spark, large_data):
         article = re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1]
         blocks = (" ".join(html.unescape(part).split()) for part in re.split("<[^>]*>", article))
         text = "\n".join(filter(None, blocks))
-        assert list(found[page["page_id"]].values()) == [page["page_id"], page["url"], text, len(text)]
+        expected = [page["page_id"], page["url"], text, len(text)]
+        assert list(found[page["page_id"]].values()) == expected

@@ -57,7 +57,8 @@ def test_odd_rows_pass_through_all_stages(spark, small_data):
     long = corpora.prose(random.Random(0), 50_000)
     rows = [(-1, None, None), (-2, "", None), (-3, long, None), (-3, long, None), (None, "a", "s")]
     docs = frame(spark, "doc_id text source", rows).withColumn("n_chars", F.length("text"))
-    *_, tokens = stage_results(spark, corpora.with_clashing_columns(docs, "score", "kept"), small_data)
+    docs = corpora.with_clashing_columns(docs, "score", "kept")
+    *_, tokens = stage_results(spark, docs, small_data)
     found = records(tokens)
     assert {row["doc_id"]: row["n_tokens"] > 0 for row in found} == {-1: False, -2: False, -3: True}
     assert corpora.keeps_clashing_columns(found)

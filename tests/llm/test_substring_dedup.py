@@ -18,7 +18,8 @@ from tripmart.llm.suffix_automaton import RepeatAutomaton
 @given(st.lists(st.text("aabc", max_size=25).map(" ".join), max_size=5), st.integers(1, 6))
 def test_matching_statistics_cover_exactly_the_repeated_runs(texts, length):
     automaton = RepeatAutomaton.of((text.encode(), 1) for text in texts)
-    for number, (_, spans) in corpora.without_repeated_words(dict(enumerate(texts)), length).items():
+    expected = corpora.without_repeated_words(dict(enumerate(texts)), length)
+    for number, (_, spans) in expected.items():
         found = automaton.spans(texts[number].encode().split(), length)
         assert found == [[span["start"], span["end"]] for span in spans]
 

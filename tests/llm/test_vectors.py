@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import math
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,7 @@ def recall(found: list[dict], points: np.ndarray, k: int) -> float:
     for query in queries:
         scores = points @ points[query]
         scores[query] = -np.inf
-        own = sorted((row for row in found if row["query_id"] == query), key=lambda row: row["rank"])
+        own = sorted((row for row in found if row["query_id"] == query), key=itemgetter("rank"))
         assert [row["rank"] for row in own] == list(range(1, k + 1))
         ids = [row["vec_id"] for row in own]
         assert [row["score"] for row in own] == pytest.approx(sorted(scores[ids])[::-1], abs=1e-9)
@@ -58,9 +59,8 @@ def test_recall_with_unequal_lengths_and_many_shards(spark):
     rng = np.random.default_rng(1)
     points = (rng.normal(size=(3000, 24)) + 0.5) * rng.lognormal(0, 0.5, (3000, 1))
     vectors = embeddings(spark, enumerate(points))
-    found = nearest_neighbours(
-        vectors, vectors.where("vec_id % 20 = 0"), 10, sample_size=500, shard_size=700, block_size=60
-    )
+    queries = vectors.where("vec_id % 20 = 0")
+    found = nearest_neighbours(vectors, queries, 10, sample_size=500, shard_size=700, block_size=60)
     assert recall(records(found), points, 10) >= 0.9
 
 

@@ -143,8 +143,7 @@ def embedding_classes(
             grid = ProductGrid.fit(sample, code_words)
             visits = grid.cells_for_recall(sample, threshold, target_recall, seed)
             tallies = _verify(_located(originals.rows, grid, visits), threshold, tile_size)
-            sides = (side.rows.withColumnRenamed("vector", "content") for side in (usable, originals))
-            classes = link_classes(*sides, tallies)
+            classes = link_classes(_by_content(usable), _by_content(originals), tallies)
         else:
             classes = spark.createDataFrame([], "id long, n_links long, component_id long")
         ids = vectors.selectExpr("bigint(vec_id) AS id").dropna().distinct()
@@ -164,6 +163,10 @@ def _distinct_vectors(usable: Vectors) -> Vectors:
     return Vectors(stored.rows, stored.row_count, usable.dimensions)
 
 
+def _by_content(vectors: Vectors) -> DataFrame:
+    return vectors.rows.withColumnRenamed("vector", "content")
+
+
 def _located(rows: DataFrame, grid: ProductGrid, visits: int) -> DataFrame:
     """The rows with the ``cells`` that they visit, of which the first is their ``home``."""
 

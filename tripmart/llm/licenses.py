@@ -145,7 +145,8 @@ def _inherit(matched: DataFrame) -> DataFrame:
         """filter(split(regexp_extract(path, '(?s)^(.*)/', 1), '/'), step -> step NOT IN ('', '.'))
             AS directory""",
         f"""if(governs OR license IS NOT NULL,
-            struct(coalesce(license, '{UNRECOGNISED}') AS license, similarity, path), NULL) AS own""",
+            struct(coalesce(license, '{UNRECOGNISED}') AS license, similarity, path),
+            NULL) AS own""",
     )
     governed = (
         files.where("governs")

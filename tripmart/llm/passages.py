@@ -76,7 +76,7 @@ class Cutter(NamedTuple):
         if wanted is not None:
             wanted = distinct(wanted[wanted < len(starts)])
             starts, ends, anchors = starts[wanted], ends[wanted], anchors[wanted]
-        contents = [self.unit.join(units[a:b]) for a, b in zip(starts.tolist(), ends.tolist())]
+        contents = (self.unit.join(units[a:b]) for a, b in zip(starts.tolist(), ends.tolist()))
         anchors = anchors.view(np.int64) ^ outer_anchor
         return zip(anchors.tolist(), repeat(doc_id), (starts + offset).tolist(), contents)
 

@@ -108,9 +108,10 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses when all repeated runs of 35 words are removed."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    single_spaced = F.trim(F.regexp_replace(F.coalesce("kept", F.lit("")), r"[\x20\x09-\x0D]+", " "))
-    digest = F.sha2(single_spaced, 256).alias("kept_sha256")
-    return remove_repeated_words(docs, min_words=35).select("doc_id", "n_words", "n_removed", digest)
+    cut = remove_repeated_words(docs, min_words=35)
+    single_spaced = F.regexp_replace(F.coalesce("kept", F.lit("")), r"[\x20\x09-\x0D]+", " ")
+    digest = F.sha2(F.trim(single_spaced), 256).alias("kept_sha256")
+    return cut.select("doc_id", "n_words", "n_removed", digest)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

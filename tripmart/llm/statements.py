@@ -27,7 +27,8 @@ links AS (
 reachable(doc_id, other) AS (
     SELECT doc_id, doc_id FROM texts
     UNION
-    SELECT reachable.doc_id, links.other FROM reachable JOIN links ON links.doc_id = reachable.other)
+    SELECT reachable.doc_id, links.other
+    FROM reachable JOIN links ON links.doc_id = reachable.other)
 SELECT doc_id, size AS n_shingles,
     (SELECT min(other) FROM reachable WHERE reachable.doc_id = sizes.doc_id) AS component_id,
     (SELECT count(*) FROM links WHERE links.doc_id = sizes.doc_id) AS n_links

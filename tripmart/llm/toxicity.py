@@ -13,7 +13,6 @@ are averaged, so every document takes part.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from functools import cached_property
 from typing import NamedTuple
 
