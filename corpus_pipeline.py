@@ -11,6 +11,8 @@ without a ``doc_id`` are left out and rows that share one count once.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,7 @@ from tripmart.llm.mixing import mix_sources, repeating_weights
 from tripmart.llm.rows import Shielded, workspace
 from tripmart.llm.substring_dedup import remove_repeated_words
 from tripmart.llm.toxicity import score_toxicity
+from tripmart.session import build_session
 from tripmart.sources.scratch import materialize
 
 
@@ -77,3 +80,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in earlier:
             docs = materialize(stage(spark, docs, sf_dir)).rows
         return keep(last(spark, docs, sf_dir))
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = ArgumentParser(description="Turn raw documents into a tokenized training mix.")
+    parser.add_argument("--data", required=True, help="folder with documents and labels")
+    parser.add_argument("--out", required=True, help="new folder for the tokens, as Parquet")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.data).write.parquet(options.out)
+
+
+if __name__ == "__main__":
+    main()
