@@ -95,6 +95,11 @@ def test_damaged_bodies_are_judged_as_python_judges_them(spark):
         "[{'a': 1}]",
         '[{"a": NaN}]',
         '[{"a": [1,,2]}]',
+        '[{"a": [[1,,2]]}]',
+        '[{"a": [[1]}]',
+        '[{"a":1}],[null]]} <html>',
+        '[{"a":1}]]}} <html>',
+        '[{"a":1}]],"x":[[]',
     ],
 )
 def test_anything_but_an_array_of_objects_gives_nothing(spark, body):
@@ -114,6 +119,14 @@ def test_long_and_deep_bodies_are_read_whole(spark):
     assert deep_maps == [{"a": deep, "b": "1"}]
 
 
+@pytest.mark.parametrize("depth", [2, 17, 40])
+def test_spellings_survive_inside_and_after_a_deep_value(spark, depth):
+    deep = '{"x": ' * depth + '[1.50, "]}"]' + " }" * depth
+    body = f'[{{"c": {deep}}}, {{"a": 12.50, "b": 100000001.0, "c": [ ]}}]'
+    [(maps, _, _)] = parse(spark, [body])
+    assert maps == [{"c": deep}, {"a": "12.50", "b": "100000001.0", "c": "[ ]"}]
+
+
 def test_request_bodies_hold_strings_or_null(spark):
     body = json_object(servico=F.lit('7"b'), empresa=F.lit(12), data=F.lit(None))
     text = spark.range(1).select(body).first()[0]

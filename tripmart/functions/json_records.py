@@ -7,6 +7,7 @@ elements through, and respells values that it returns as text, so that a fare of
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
@@ -14,24 +15,26 @@ from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-# A value nested deeper than this is still read, but in Spark's compact spelling.
-_VERBATIM_DEPTH = 16
+# Names that no body can guess, for the frame that each is parsed in.
+_BODY, _END = secrets.token_hex(8), secrets.token_hex(8)
 
 _STRING = r'"[^"\\]*(?:\\.[^"\\]*)*+"'
 _NUMBER = r"-?[0-9][0-9.eE+-]*"
 _NUMBER_SPARK_KEEPS = r"(?:-?[0-9]{1,7}\.(?:[0-9]{0,2}[1-9]|0)|(?!-0)-?[0-9]+)(?![0-9.eE])"
-
-
-def _nested_value(depth: int) -> str:
-    deeper = f"|{_nested_value(depth - 1)}" if depth > 1 else ""
-    return rf'[\[{{](?:[^"\[\]{{}}]+|{_STRING}{deeper})*+[\]}}]'
-
+_FLAT_VALUE = rf'[\[{{](?:[^"\[\]{{}}]+|{_STRING})*+[\]}}]'
 
 # Cuts a body into stretches that Spark leaves as they are and ": value" pieces that it would
-# respell. A typical body is a single stretch.
+# respell. A typical body is a single stretch. No pattern can count brackets, so from the first
+# value with further values nested in it, the rest of the body is one piece.
 _PIECES = (
     rf'(?s)(?:{_STRING}|[^":]+|:\s*(?:(?=["tfn])|{_NUMBER_SPARK_KEEPS}))++'
-    rf"|:\s*(?:{_NUMBER}|{_nested_value(_VERBATIM_DEPTH)})|.+"
+    rf"|:\s*(?:{_NUMBER}|{_FLAT_VALUE})|.+"
+)
+_STARTS_NESTING = rf'(?s)\A:\s*[\[{{](?:[^"\[\]{{}}]+|{_STRING})*+[\[{{]'
+# Cuts that rest in the same way, but so that each bracket ends a token.
+_TOKENS = (
+    rf'(?s)(?:{_STRING}|[^":\[\]{{}}]+|:\s*(?:(?=["tfn])|{_NUMBER_SPARK_KEEPS}))++'
+    rf"|:\s*(?:{_NUMBER}|[\[{{])|."
 )
 
 
@@ -67,25 +70,46 @@ def json_object(**members: Column) -> Column:
 
 
 def _array_of_objects(text: Column, record_type: str) -> Column:
-    # The text is parsed with a marker behind it, so anything left over after the array either
-    # breaks the syntax or displaces the marker. `damaged` is set if Spark skipped over an error.
-    framed = F.concat(F.lit('{"parts":['), text, F.lit(",[null]]}"))
-    layout = f"parts array<array<{record_type}>>, damaged string"
+    # The text is parsed between two secret names, so anything left over after the array breaks the
+    # syntax, adds a name or loses one. `damaged` is set if Spark skipped over an error.
+    framed = F.concat(F.lit(f'{{"parts":{{"{_BODY}":['), text, F.lit(f'],"{_END}":[]}}}}'))
+    layout = f"parts map<string, array<array<{record_type}>>>, damaged string"
     parsed = F.from_json(framed, layout, {**_STRICT, "columnNameOfCorruptRecord": "damaged"})
 
     def records_if_whole(frame: Column) -> Column:
-        parts = frame["parts"]
-        records, marker = F.get(parts, 0), F.get(parts, 1)
-        ends_at_marker = (F.size(parts) == 2) & F.exists(marker, F.isnull)
-        is_whole = F.isnull(frame["damaged"]) & ends_at_marker & F.forall(records, F.isnotnull)
+        arrays = F.get(F.map_values(frame["parts"]), 0)
+        records = F.get(arrays, 0)
+        is_alone = (F.map_keys(frame["parts"]) == F.lit([_BODY, _END])) & (F.size(arrays) == 1)
+        is_whole = F.isnull(frame["damaged"]) & is_alone & F.forall(records, F.isnotnull)
         return F.when(is_whole, records)
 
     return _once(parsed, records_if_whole)
 
 
 def _protect_spelling(body: Column) -> Column:
-    pieces = F.regexp_extract_all(body, F.lit(_PIECES), 0)
-    return F.array_join(F.transform(pieces, _quote_value), "")
+    def protect(piece: Column) -> Column:
+        is_rest = piece.startswith(":") & piece.rlike(_STARTS_NESTING)
+        return F.when(is_rest, _quote_by_depth(piece)).otherwise(_quote_value(piece))
+
+    return F.array_join(F.transform(F.regexp_extract_all(body, F.lit(_PIECES), 0), protect), "")
+
+
+def _quote_by_depth(rest: Column) -> Column:
+    """Quote the values of a text token by token, holding each back until its brackets close."""
+
+    def state(done: Column, held: Column, depth: Column) -> Column:
+        return F.struct(done.alias("done"), held.alias("held"), depth.alias("depth"))
+
+    def advance(before: Column, token: Column) -> Column:
+        last, in_value = F.right(token, F.lit(1)), (before["depth"] > 0) | token.startswith(":")
+        step = last.isin("[", "{").cast("int") - last.isin("]", "}").cast("int")
+        depth, held = before["depth"] + step, F.concat(before["held"], token)
+        closed = state(F.concat(before["done"], _quote_value(held)), F.lit(""), F.lit(0))
+        return F.when(in_value & (depth > 0), state(before["done"], held, depth)).otherwise(closed)
+
+    tokens = F.regexp_extract_all(rest, F.lit(_TOKENS), 0)
+    start = state(F.lit(""), F.lit(""), F.lit(0))
+    return F.aggregate(tokens, start, advance, lambda end: F.concat(end["done"], end["held"]))
 
 
 def _quote_value(piece: Column) -> Column:
