@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_matches_sql, run_sql, table, values
 from tripmart.functions.dates import DayRange
 from tripmart.plain_sql import plain_sql
-from tripmart.plans.models import anomalies, demand, queries, risk, segments, wins
+from tripmart.plans.models import anomalies, classifier, demand, queries, risk, segments, wins
 from tripmart.sources.tables import read_table, read_tables
 
 WEEK = DayRange.of("2024-03-25", "2024-03-31")
@@ -164,3 +164,13 @@ def test_unusual_orders_are_disputed_more_often(spark, medium_data):
     rows = orders.merge(scores, on="ord_id", validate="1:1")
     assert len(rows) == len(orders) == len(scores)
     assert area_under_roc(rows.anomaly_score, rows.was_disputed) > 0.65
+
+
+def test_a_rare_value_among_thousands_still_gets_a_weight(spark):
+    examples = spark.range(50_006).selectExpr(
+        "if(id < 50000, string(id div 10), 'rare') AS shop", "id % 10 = 0 OR id >= 50000 AS label"
+    )
+    chance = classifier.train(examples, ["shop"]).chance()
+    shops = spark.sql("SELECT explode(array('rare', '7', 'unseen')) AS shop")
+    rare, *others = (row[0] for row in shops.select(chance).collect())
+    assert rare > 0.5 and max(others) < 0.15

@@ -1,4 +1,4 @@
-"""A yes-or-no classifier on categorical features, in the form of a readable scorecard."""
+"""A yes-or-no classifier on categorical features, in the form of a scorecard."""
 
 from __future__ import annotations
 
@@ -16,15 +16,15 @@ from pyspark.sql import functions as F
 from tripmart.functions.text import look_up
 from tripmart.sources.scratch import materialize
 
-# The model has a weight for at most this many feature values, the commonest ones.
-_MAX_WEIGHTS = 1000
+# Each feature's values are hashed into this many buckets, which bounds the model and drops none.
+_BUCKETS = 1 << 16
 # Further digits depend on the order in which Spark happened to add the rows up.
 _DECIMALS = 5
 
 
 @dataclass(frozen=True)
 class Scorecard:
-    """The log-odds of a yes: an intercept plus a weight for each feature's value, 0 if unseen."""
+    """The log-odds of a yes: an intercept plus a weight for each feature's bucket, 0 if new."""
 
     intercept: float
     weights: dict[str, dict[str, float]] = field(default_factory=dict)
@@ -32,8 +32,8 @@ class Scorecard:
     def chance(self) -> Column:
         """The probability of a yes for a row that has the features as text columns."""
         log_odds = F.lit(self.intercept)
-        for feature, by_value in self.weights.items():
-            log_odds += F.coalesce(look_up(by_value, feature), F.lit(0.0))
+        for feature, by_bucket in self.weights.items():
+            log_odds += F.coalesce(look_up(by_bucket, F.expr(_bucket(feature))), F.lit(0.0))
         return 1 / (1 + F.exp(-log_odds))
 
     def to_json(self) -> str:
@@ -50,22 +50,20 @@ def train(examples: DataFrame, features: Sequence[str], penalty: float = 0.01) -
     Equal examples are merged into one with a weight, which makes every pass of the solver cheap.
     If either answer never occurs, all rows get the same chance.
     """
-    terms = ", ".join(f"concat('{name}=', {name})" for name in features)
+    terms = ", ".join(f"concat('{name}=', {_bucket(name)})" for name in features)
     merged = materialize(examples.groupBy(*features, "label").count()).rows
     rows = merged.selectExpr(f"array({terms}) AS terms", "double(label) AS label", "count")
     yes, total = rows.selectExpr("sum(label * count)", "sum(count)").fillna(0).first()
     if yes in (0, total):
         return Scorecard(math.log((yes + 1) / (total - yes + 1)))
-    usage = rows.selectExpr("explode(terms) AS term", "count").groupBy("term").sum("count")
-    commonest = usage.orderBy(F.desc("sum(count)"), "term").take(_MAX_WEIGHTS)
-    vocabulary = sorted(row.term for row in commonest)
+    vocabulary = sorted(term for (term,) in rows.select(F.explode("terms")).distinct().collect())
     vectors = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
     regression = LogisticRegression(weightCol="count", regParam=penalty, maxIter=100, tol=1e-5)
     fitted = regression.fit(vectors.transform(rows))
     scorecard = Scorecard(round(fitted.intercept, _DECIMALS))
     for term, weight in zip(vocabulary, fitted.coefficients.toArray().tolist()):
-        feature, _, value = term.partition("=")
-        scorecard.weights.setdefault(feature, {})[value] = round(weight, _DECIMALS)
+        feature, _, bucket = term.partition("=")
+        scorecard.weights.setdefault(feature, {})[bucket] = round(weight, _DECIMALS)
     return scorecard
 
 
@@ -74,4 +72,8 @@ def area_under_roc(scored: DataFrame, chance: str, outcome: str) -> float | None
     known = scored.selectExpr(f"{chance} AS chance", f"double({outcome}) AS label").dropna()
     if not known.selectExpr("min(label) < max(label)").first()[0]:
         return None
-    return BinaryClassificationEvaluator(rawPredictionCol="chance").evaluate(known)
+    return BinaryClassificationEvaluator(rawPredictionCol="chance", numBins=0).evaluate(known)
+
+
+def _bucket(feature: str) -> str:
+    return f"string(pmod(xxhash64({feature}), {_BUCKETS}))"
