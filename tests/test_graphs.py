@@ -35,11 +35,9 @@ def relax_until_stable(arcs, sources) -> list[tuple]:
     return sorted((node, *label) for node, label in best.items())
 
 
-def search(spark, arcs, sources, **options) -> list[tuple]:
+def search(spark, arcs, sources) -> list[tuple]:
     starts = frame(spark, "node source", [(node, node) for node in sources])
-    return values(
-        graphs.shortest_paths(frame(spark, "node neighbour length", arcs), starts, **options)
-    )
+    return values(graphs.shortest_paths(frame(spark, "node neighbour length", arcs), starts))
 
 
 def test_components_of_a_long_chain_a_hub_and_random_links(spark, passes):
@@ -68,16 +66,23 @@ def test_walks_end_complete_broken_or_never(spark, passes):
     assert len(passes) < 13
 
 
-@pytest.mark.parametrize("options", [{}, {"patience": 2}], ids=["pass by pass", "by regions"])
-def test_shortest_paths_equal_brute_force(spark, options):
+@pytest.mark.parametrize("count", [200, 90], ids=["dense", "chains and cycles"])
+def test_shortest_paths_equal_brute_force(spark, count):
     chance = random.Random(5)
-    arcs = [(chance.randrange(60), chance.randrange(60), chance.randrange(4)) for _ in range(200)]
-    assert search(spark, arcs, [3, 7, 99], **options) == relax_until_stable(arcs, [3, 7, 99])
+    arcs = [(chance.randrange(60), chance.randrange(60), chance.randrange(4)) for _ in range(count)]
+    arcs += [(100 + node, 100 + (node + 1) % 11, 2) for node in range(11)]
+    assert search(spark, arcs, [3, 7, 99, 104]) == relax_until_stable(arcs, [3, 7, 99, 104])
 
 
 def test_a_long_tail_on_a_large_core_takes_few_passes(spark, passes):
     links = [(0, node) for node in range(1, 3000)] + list(pairwise(range(2999, 3500)))
     arcs = [arc for a, b in links for arc in ((a, b, 1), (b, a, 1))]
-    found = search(spark, arcs, [0], patience=2, max_region_arcs=2000)
-    assert found == relax_until_stable(arcs, [0])
+    assert search(spark, arcs, [0]) == relax_until_stable(arcs, [0])
     assert len(passes) < 40
+
+
+def test_a_chain_of_thousands_of_links_takes_a_few_dozen_writes(spark, passes):
+    nodes = random.Random(6).sample(range(3001), 3001)
+    arcs = [arc for a, b in pairwise(nodes) for arc in ((a, b, a % 3), (b, a, 1))]
+    assert search(spark, arcs, nodes[:1]) == relax_until_stable(arcs, nodes[:1])
+    assert len(passes) < 45

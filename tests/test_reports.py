@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from datetime import date, datetime
 from decimal import Decimal
-from functools import partial
 
 import pytest
 
@@ -128,8 +127,7 @@ def test_shared_identifiers_link_accounts_and_expose_orders(rows):
     ) == [(2, "email", date(2024, 4, 1), False)]
 
 
-def test_a_chain_of_accounts_is_followed_to_its_end(rows, monkeypatch):
-    monkeypatch.setattr(rings, "shortest_paths", partial(rings.shortest_paths, patience=3))
+def test_a_chain_of_accounts_is_followed_to_its_end(rows):
     chain = [(n, n, f"{n // 2}@mail.example", str((n + 1) // 2)) for n in range(301)]
     sold = rows("tickets_all", "ord_id cus_id cus_email pay_holder_phone", *chain)
     hooks = rows("dispute_hooks", "order_id", (0,), (300,), kind="chargeback", status="perdida")

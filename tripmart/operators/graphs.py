@@ -7,11 +7,8 @@ list, so hubs are harmless. None of the algorithms has a limit on its number of
 
 from __future__ import annotations
 
-import heapq
-import itertools
-from collections import defaultdict
+from collections.abc import Iterator
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +16,8 @@ from tripmart.operators.columns import union_all
 from tripmart.operators.joins import skew_join
 from tripmart.sources.scratch import materialize
 
+_TABLES_MERGED_AT_ONCE = 16
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``(node, root)`` for every linked node other than its component's least node, the root.
@@ -92,79 +91,80 @@ def follow_pointers(nodes: DataFrame) -> DataFrame:
     )
 
 
-def shortest_paths(
-    arcs: DataFrame, sources: DataFrame, patience: int = 24, max_region_arcs: int = 1_000_000
-) -> DataFrame:
+def shortest_paths(arcs: DataFrame, sources: DataFrame) -> DataFrame:
     """``(node, distance, source)`` for every reachable node; ties go to the least source.
 
     ``arcs`` has the columns ``node``, ``neighbour`` and a ``length`` that is not negative, and is
     read in every pass. ``sources`` has ``node`` and the ``source`` value that stands for it.
 
-    Each pass offers the labels that have just improved to their neighbours. A long chain would
-    cost one pass per link, so after every ``patience`` passes the connected regions of at most
-    ``max_region_arcs`` arcs are solved outright, each in a task. Larger ones go on pass by pass.
+    Each pass offers the labels that have just improved to their neighbours, and writes only the
+    offers that improve a label again. Chains get shortcuts first, so that crossing one takes
+    passes in proportion to the logarithm of its length.
     """
+    arcs = arcs.select("node", "neighbour", "length")
+    arcs = union_all([arcs, *_shortcuts(arcs)])
     zero = F.lit(0).cast(arcs.schema["length"].dataType).alias("distance")
-    start = sources.select("node", zero, "source", F.expr("true AS improved"))
-    labels = materialize(start, count_if="improved")
-    for number in itertools.count(1):
-        if not labels.matching:
-            return labels.rows.drop("improved")
-        frontier = labels.rows.where("improved").drop("improved")
-        offers = skew_join(arcs, frontier, ["node"]).selectExpr(
+    frontier = materialize(_best(sources.select("node", zero, "source")))
+    written = [frontier]
+    while frontier.row_count:
+        offers = skew_join(arcs, frontier.rows, ["node"]).selectExpr(
             "neighbour AS node", "distance + length AS distance", "source"
         )
-        if number % patience == 0:
-            # A region too large at first falls apart once its settled core is taken out.
-            open_arcs = arcs if number == patience else _outside_settled(arcs, labels.rows)
-            offers = offers.unionByName(_solve_regions(open_arcs, frontier, max_region_arcs))
+        # Written out, a few offers are known to be few, and the earlier labels are only scanned.
+        offers = materialize(_best(offers)).rows
+        labels = union_all(table.rows for table in written)
+        rivals = skew_join(labels, offers.select("node"), ["node"], "left_semi")
         # On a tie the old label wins, because false sorts before true.
-        candidates = labels.rows.withColumn("improved", F.lit(False)).unionByName(
-            offers.withColumn("improved", F.lit(True))
-        )
-        best = candidates.groupBy("node").agg(
-            F.expr("min(struct(distance, source, improved)) best")
+        contest = rivals.withColumn("is_new", F.lit(False)).unionByName(
+            offers.withColumn("is_new", F.lit(True))
         )
-        labels = materialize(best.select("node", "best.*"), count_if="improved")
+        frontier = materialize(_best(contest).where("is_new").drop("is_new"))
+        written = sorted([*written, frontier], key=lambda table: table.row_count)
+        if len(written) == 2 * _TABLES_MERGED_AT_ONCE:
+            smallest = union_all(table.rows for table in written[:_TABLES_MERGED_AT_ONCE])
+            written[:_TABLES_MERGED_AT_ONCE] = [materialize(_best(smallest))]
+    return _best(union_all(table.rows for table in written))
 
 
-def _outside_settled(arcs: DataFrame, labels: DataFrame) -> DataFrame:
-    settled = labels.where("NOT improved").select("node")
-    from_open = skew_join(arcs, settled, ["node"], "left_anti")
-    return skew_join(from_open, settled.toDF("neighbour"), ["neighbour"], "left_anti")
+def _best(labels: DataFrame) -> DataFrame:
+    least = F.min(F.struct(*labels.columns[1:])).alias("best")
+    return labels.groupBy("node").agg(least).select("node", "best.*")
 
 
-def _solve_regions(arcs: DataFrame, frontier: DataFrame, max_arcs: int) -> DataFrame:
-    """The labels that the frontier leads to within each connected region of bounded size."""
-    located = skew_join(arcs, connected_components(arcs), ["node"], "left")
-    located = located.withColumn("root", F.coalesce("root", "node"))
-    located = materialize(skew_join(located, frontier, ["node"], "left")).rows
-    sizes = located.groupBy("root").agg(F.expr("count(*) arcs"), F.expr("count(distance) entries"))
-    solvable = sizes.where(f"entries > 0 AND arcs <= {max_arcs}").select("root")
-    regions = skew_join(located, solvable, ["root"], "left_semi").selectExpr(
-        "*", "to_json(array(node)) AS tail", "to_json(array(neighbour)) AS head"
-    )
+def _shortcuts(arcs: DataFrame) -> Iterator[DataFrame]:
+    """Arcs that span 2, 4, 8 and more links, wherever a walk has only one way to go on.
 
-    def dijkstra(region: pa.Table) -> pa.Table:
-        columns = region.select(["tail", "head", "length", "distance", "source"]).to_pydict()
-        leaving, queue, reached = defaultdict(list), [], {}
-        for arc, (tail, head, length, distance, source) in enumerate(zip(*columns.values())):
-            leaving[tail].append((arc, head, length))
-            if distance is not None:
-                heapq.heappush(queue, (distance + length, source, arc, head))
-        while queue:
-            distance, source, arc, node = heapq.heappop(queue)
-            if node not in reached:
-                reached[node] = (arc, distance, source)
-                for onward, head, length in leaving[node]:
-                    heapq.heappush(queue, (distance + length, source, onward, head))
-        last_arcs, distances, nearest = zip(*reached.values())
-        return pa.table(
-            {
-                "node": region["neighbour"].take(list(last_arcs)),
-                "distance": pa.array(distances, region["distance"].type),
-                "source": pa.array(nearest, region["source"].type),
-            }
+    A walk is known by its first arc, and knows its ``last`` node and the ``onward`` one. Two walks
+    of one stride join into one of the next. If both have the same ``least`` node they have run
+    round a cycle, which shortens nothing.
+    """
+    links = arcs.where("node <> neighbour").groupBy("node", "neighbour")
+    links = links.agg(F.expr("min(length) AS length"))
+    exits = links.groupBy(F.col("node").alias("neighbour")).agg(
+        F.expr("min(neighbour) AS one"), F.expr("max(neighbour) AS other"), F.expr("count(*) ways")
+    )
+    first_steps = skew_join(links, exits.where("ways <= 2"), ["neighbour"], "left").selectExpr(
+        "node",
+        "neighbour",
+        "length",
+        "node AS least",
+        "neighbour AS last",
+        """CASE WHEN one = other THEN nullif(one, node)
+                WHEN one = node THEN other WHEN other = node THEN one END AS onward""",
+    )
+    walks = materialize(first_steps, count_if="onward IS NOT NULL")
+    while walks.matching:
+        ahead = walks.rows.selectExpr(
+            "node AS last", "neighbour AS onward", "struct(length, least, last, onward) AS ahead"
         )
-
-    return regions.groupBy("root").applyInArrow(dijkstra, frontier.schema)
+        joined = skew_join(walks.rows.where("onward IS NOT NULL"), ahead, ["last", "onward"])
+        doubled = joined.where("least <> ahead.least").selectExpr(
+            "node",
+            "neighbour",
+            "length + ahead.length AS length",
+            "least(least, ahead.least) AS least",
+            "ahead.last",
+            "ahead.onward",
+        )
+        walks = materialize(doubled, count_if="onward IS NOT NULL")
+        yield walks.rows.selectExpr("node", "last AS neighbour", "length")
