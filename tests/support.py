@@ -5,8 +5,8 @@ from __future__ import annotations
 import io
 import json
 import math
-from collections.abc import Iterable, Mapping
-from contextlib import redirect_stdout
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 from uuid import uuid4
 
@@ -64,6 +64,20 @@ def files_in(warehouse: Warehouse) -> dict[Path, int]:
     return {path: path.stat().st_mtime_ns for path in Path(warehouse.folder.uri).rglob("*")}
 
 
+@contextmanager
+def unreadable(warehouse: Warehouse, pattern: str) -> Iterator[None]:
+    """Corrupt some of a warehouse's files for a while, so that any job that opens one fails."""
+    contents = {file: file.read_bytes() for file in Path(warehouse.folder.uri).glob(pattern)}
+    assert contents, f"no file matches {pattern}"
+    for file, content in contents.items():
+        file.write_bytes(bytes(len(content)))
+    try:
+        yield
+    finally:
+        for file, content in contents.items():
+            file.write_bytes(content)
+
+
 def database_url(spark: SparkSession) -> str:
     """A new embedded database that lives in the memory of the test's own process."""
     no_log_file = "derby.stream.error.method", "java.io.OutputStream.nullOutputStream"

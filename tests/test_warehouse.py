@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 
 from tests.support import files_in, frame, values
 from tripmart.errors import ConcurrentWriteError, MissingTableError, ParameterError, SchemaError
-from tripmart.sources.scratch import SHARED_FOLDER_SETTING, materialize, shared_folder
+from tripmart.sources import warehouse as warehouse_module
+from tripmart.sources.paths import SharedPath
+from tripmart.sources.scratch import (
+    SHARED_FOLDER_SETTING,
+    materialize,
+    shared_folder,
+    temporary_scratch,
+)
 from tripmart.sources.warehouse import Warehouse
 
 FIRST, SECOND, THIRD = (date(2024, 4, day) for day in (1, 2, 3))
@@ -91,6 +98,49 @@ def test_upserts_win_by_key_and_are_compacted(spark, warehouse):
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 3
 
 
+def test_an_append_revives_no_replaced_row(spark, warehouse):
+    table = warehouse.table("t")
+    for version in ("old", "new"):
+        table.upsert(frame(spark, "k v", [(1, version)]), ["k"])
+    table.append(frame(spark, "k v", [(2, "appended")]))
+    assert values(table.read()) == [(1, "new"), (2, "appended")]
+
+
+def test_opening_a_table_of_many_loads_reads_few_notes(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(warehouse_module, "_LOADS_PER_FOLD", 3)
+    for number in range(19):
+        warehouse.table("t").append(spark.range(number, number + 1, 1, 1), f"run {number}")
+    notes, read_text = [], SharedPath.read_text
+    monkeypatch.setattr(SharedPath, "read_text", lambda note: notes.append(note) or read_text(note))
+    reopened = Warehouse(spark, warehouse.folder.uri).table("t")
+    assert values(reopened.read(), "id") == list(range(19))
+    assert values(reopened.read_load(reopened.find("run 4")), "id") == [4]
+    assert not reopened.find("run 19") and len(notes) == 4
+
+
+@pytest.mark.parametrize("kinds", ["aaauuu", "aaauau"])
+def test_folded_loads_still_supersede_older_rows(spark, warehouse, monkeypatch, kinds):
+    monkeypatch.setattr(warehouse_module, "_LOADS_PER_FOLD", 3)
+    table, expected = warehouse.table("t"), []
+    for step, kind in enumerate(kinds):
+        rows = frame(spark, "k v", [(step % 3, step)])
+        if kind == "u":
+            table.upsert(rows, ["k"])
+            expected = [row for row in expected if row[0] != step % 3]
+        else:
+            table.append(rows)
+        expected.append((step % 3, step))
+    assert values(table.read()) == sorted(expected) and len(table.live_loads()) <= 2
+
+
+def test_a_block_frees_its_intermediate_results_but_those_it_keeps(spark):
+    with temporary_scratch(spark) as keep:
+        inner = materialize(spark.range(3)).rows
+        files, kept = inner.inputFiles(), keep(inner)
+    assert not any(SharedPath(spark, file).exists() for file in files)
+    assert values(kept, "id") == [0, 1, 2]
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     stored = materialize(spark.range(10).withColumn("r", F.rand()), count_if="id < 3")
     assert (stored.row_count, stored.matching) == (10, 3)

@@ -49,10 +49,10 @@ def train_and_score(
 
 def score_with_saved_model(seats: DataFrame, warehouse: Warehouse) -> DataFrame:
     """The ``risk`` of every order by the model that was trained last."""
-    loads = warehouse.table(RISK_TABLE).loads()
-    if not loads:
+    latest = warehouse.table(RISK_TABLE).latest()
+    if not latest:
         raise MissingTableError(f"no risk model has been trained in {warehouse}")
-    model = Scorecard.from_json(_model_file(warehouse, loads[-1].label).read_text())
+    model = Scorecard.from_json(_model_file(warehouse, latest.label).read_text())
     return _score(model, order_features(seats))
 
 

@@ -5,28 +5,35 @@ folder then publishes it, and readers follow the notes only. That single step gi
 guarantees: a half-written load is never visible, a replaced table switches at once, and a note's
 label is the lasting record by which a restarted job knows that a stage is finished. Nothing is
 ever overwritten or deleted, so a reader keeps the version it started with.
+
+The newest note names the loads that are still read, and small loads are folded together as they
+pile up. So opening a table costs about the same after a million loads as after a hundred.
 """
 
 from __future__ import annotations
 
 import dataclasses
+import hashlib
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
+from functools import lru_cache
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.errors import ConcurrentWriteError, MissingTableError, SchemaError
+from tripmart.operators.joins import skew_join
 from tripmart.sources.base import TableSource
 from tripmart.sources.paths import SharedPath
 from tripmart.sources.scratch import shared_folder, write_counted
 
 # Upserts are folded into one folder once this many have piled up and they outweigh their base.
 _UPSERTS_BEFORE_COMPACTION = 16
-_LOAD_ID = "load_id"
+_LOADS_PER_FOLD = 32
+_LOAD_ID, _PART = "load_id", "part"
 
 
 @dataclass(frozen=True)
@@ -37,6 +44,7 @@ class Load:
     load_id: str
     columns: Mapping[str, str]
     row_count: int
+    # A column, or SQL that gives each row the number of its part.
     partition_by: str | None = None
     label: str | None = None
     report: Mapping[str, float | None] = field(default_factory=dict)
@@ -44,6 +52,13 @@ class Load:
     replaces_table: bool = False
     replaces_partitions: Sequence[str] = ()
     replaces_key: Sequence[str] = ()
+    # The earlier loads that are still read, and how often this load's rows have been folded.
+    builds_on: Sequence[int] = ()
+    folds: int = 0
+
+    @property
+    def partition_column(self) -> str | None:
+        return self.partition_by if self.partition_by in (None, *self.columns) else _PART
 
 
 class Table:
@@ -52,72 +67,98 @@ class Table:
     def __init__(self, spark: SparkSession, folder: SharedPath):
         self._spark = spark
         self._folder = folder
-        self._notes = folder / "_loads"
-        self._known: tuple[Load, ...] = ()
+        self._load = lru_cache(1024)(self._read_note)
+        self._last_seen = 0
+
+    def latest(self) -> Load | None:
+        """The newest published load. Notes are numbered without gaps, so a few probes find it."""
+        number, stride = self._last_seen, 1
+        while stride:
+            if self._note(number + stride).exists():
+                number, stride = number + stride, stride * 2
+            else:
+                stride //= 2
+        self._last_seen = number
+        return self._load(number) if number else None
 
     def loads(self) -> list[Load]:
-        """All published loads, oldest first."""
-        # Notes never change, so only new ones are read. Each thread works on its own copy.
-        loads = list(self._known)
-        while (note := self._note(len(loads) + 1)).exists():
-            loads.append(Load(**json.loads(note.read_text())))
-        self._known = tuple(loads)
-        return loads
+        """The table's whole history, oldest first. Only this reads every note."""
+        latest = self.latest()
+        return [self._load(number + 1) for number in range(latest.number)] if latest else []
 
     def live_loads(self) -> list[Load]:
-        """The loads since the table was last replaced; only their folders are still read."""
-        loads = self.loads()
-        return loads[max((load.number - 1 for load in loads if load.replaces_table), default=0) :]
+        """The loads whose folders are still read, oldest first."""
+        latest = self.latest()
+        return [*map(self._load, latest.builds_on), latest] if latest else []
 
     def exists(self) -> bool:
-        return bool(self.loads())
+        return self._note(1).exists()
 
     def find(self, label: str | None) -> Load | None:
         """The published load with this label, if any."""
-        return next((load for load in self.loads() if label and load.label == label), None)
+        claims = self._claims(label).names() if label else []
+        numbers = [int(name) for name in claims if name.isdigit()]
+        claimed = (self._load(number) for number in numbers if self._note(number).exists())
+        return next((load for load in claimed if load.label == label), None)
 
     def read(self) -> DataFrame:
         """The table as of now."""
-        loads = self.live_loads()
-        if not loads:
-            raise MissingTableError(f"table {self._folder.uri} does not exist")
-        rows, newest = self._scan(loads), loads[-1]
-        owners = {value: load.load_id for load in loads for value in load.replaces_partitions}
-        if owners:
-            owner = F.map_from_arrays(F.lit(list(owners)), F.lit(list(owners.values())))
-            since = F.try_element_at(owner, F.col(newest.partition_by).cast("string"))
-            rows = rows.where(since.isNull() | (F.col(_LOAD_ID) >= since))
-        if newest.replaces_key and len(loads) > 1:
-            newest_first = Window.partitionBy(*newest.replaces_key).orderBy(F.desc(_LOAD_ID))
-            rows = rows.withColumn("_age", F.rank().over(newest_first)).where("_age = 1")
-        return rows.drop(_LOAD_ID, "_age")
+        return self._current(self._required_loads())
+
+    def read_parts(self, parts: Collection[int]) -> DataFrame:
+        """Only these parts of a table that is partitioned by SQL; no other file is opened."""
+        wanted = ", ".join(map(str, sorted(parts))) or "NULL"
+        return self._current(self._required_loads(), f"{_PART} IN ({wanted})")
+
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """The parts that these rows would fall into; everything if the table has no parts."""
+        rule = self._required_loads()[-1].partition_by
+        if rule is None:
+            return self.read()
+        parts = rows.selectExpr(f"{rule} AS part").dropna().distinct().collect()
+        return self.read_parts([row.part for row in parts])
 
     def read_load(self, *loads: Load) -> DataFrame:
         """The rows of one or more loads as they were written, published or only staged."""
-        return self._scan(loads).drop(_LOAD_ID)
+        return self._scan(loads).selectExpr(*_quoted(loads[-1].columns))
+
+    def next_number(self) -> int:
+        """The number under which the next load has to be published."""
+        latest = self.latest()
+        return latest.number + 1 if latest else 1
 
     def stage(self, rows: DataFrame, partition_by: str | None = None) -> Load:
         """Write the rows, under lower-case names, where no reader sees them yet."""
-        number = len(self.loads()) + 1
-        load_id = f"{number:08d}-{uuid4().hex[:12]}"
+        number = self.next_number()
         rows = rows.toDF(*[name.lower() for name in rows.columns])
-        row_count, _ = write_counted(rows, self._data(load_id), partition_by)
-        return Load(number, load_id, dict(rows.dtypes), row_count, partition_by)
+        load = Load(number, f"{number:08d}-{uuid4().hex[:12]}", dict(rows.dtypes), 0, partition_by)
+        if load.partition_column != partition_by:
+            rows = rows.withColumn(_PART, F.expr(partition_by))
+        row_count, _ = write_counted(rows, self._data(load.load_id), load.partition_column)
+        return dataclasses.replace(load, row_count=row_count)
 
     def publish(self, staged: Load, **details) -> Load:
         """Make a staged load visible. ``details`` are further fields of its note."""
         load = dataclasses.replace(staged, **details)
-        previous = self.loads()[-1:]
-        if previous and not load.replaces_table:
-            if (load.columns, load.partition_by) != (previous[0].columns, previous[0].partition_by):
-                raise SchemaError(f"the new rows do not have the layout of {self._folder.uri}")
-        if not self._note(load.number).create_text(json.dumps(dataclasses.asdict(load))):
-            raise ConcurrentWriteError(f"another run wrote to {self._folder.uri} meanwhile")
+        live = [] if load.replaces_table else self.live_loads()
+        if live and (load.columns, load.partition_by) != (live[-1].columns, live[-1].partition_by):
+            raise SchemaError(f"the new rows do not have the layout of {self._folder.uri}")
+        load = self._write_note(load, live)
+        self._fold([*live, load])
         return load
 
-    def append(self, rows: DataFrame, label: str | None = None) -> Load:
+    def layout(self, if_new: str | None = None) -> str | None:
+        """How the table is partitioned, which every append has to follow."""
+        latest = self.latest()
+        return latest.partition_by if latest else if_new
+
+    def append(
+        self, rows: DataFrame, label: str | None = None, partition_by: str | None = None
+    ) -> Load:
         """Add the rows, creating the table if it is absent. A known label writes nothing."""
-        return self.find(label) or self.publish(self.stage(rows), label=label)
+        if known := self.find(label):
+            return known
+        return self.publish(self.stage(rows, self.layout(partition_by)), label=label)
 
     def replace(self, rows: DataFrame, partition_by: str | None = None) -> Load:
         """Replace the table, whatever its earlier rows and schema."""
@@ -128,31 +169,93 @@ class Table:
         staged = self.stage(rows.where(F.col(column).isin(*days)), column)
         return self.publish(staged, replaces_partitions=[str(day) for day in days])
 
-    def upsert(self, rows: DataFrame, key: Sequence[str], label: str | None = None) -> Load:
+    def upsert(
+        self, rows: DataFrame, key: Sequence[str], label: str | None = None, **details
+    ) -> Load:
         """Let the rows replace the stored rows of their keys. A known label writes nothing.
 
         Only the new rows are written, so frequent small upserts don't pay for the table's size.
         """
-        load = self.find(label) or self.publish(self.stage(rows), label=label, replaces_key=key)
+        if known := self.find(label):
+            return known
+        layout = self.layout()
+        load = self.publish(self.stage(rows, layout), label=label, replaces_key=key, **details)
         base, *changes = self.live_loads()
         outweighed = sum(change.row_count for change in changes) >= base.row_count
         if len(changes) >= _UPSERTS_BEFORE_COMPACTION and outweighed:
-            self.replace(self.read())
+            self.replace(self.read(), layout)
         return load
 
+    def _required_loads(self) -> list[Load]:
+        if not (loads := self.live_loads()):
+            raise MissingTableError(f"table {self._folder.uri} does not exist")
+        return loads
+
+    def _current(self, loads: Sequence[Load], condition: str = "true") -> DataFrame:
+        """The rows of these loads that no later one of them supersedes."""
+        rows, newest = self._scan(loads).where(condition), loads[-1]
+        owners = {value: load.load_id for load in loads for value in load.replaces_partitions}
+        if owners:
+            owner = F.from_json(F.lit(json.dumps(owners)), "map<string, string>")
+            since = F.try_element_at(owner, F.col(newest.partition_column).cast("string"))
+            rows = rows.where(since.isNull() | (F.col(_LOAD_ID) >= since))
+        for key in {tuple(load.replaces_key) for load in loads[1:] if load.replaces_key}:
+            # Only the changed keys are grouped. While they are few, the base is not shuffled.
+            upserts = self._scan([load for load in loads[1:] if tuple(load.replaces_key) == key])
+            changed = upserts.groupBy(*key).agg(F.max(_LOAD_ID).alias("_since"))
+            rows = skew_join(rows, changed, key, "left")
+            rows = rows.where(f"_since IS NULL OR {_LOAD_ID} >= _since").drop("_since")
+        return rows.selectExpr(*_quoted(newest.columns))
+
+    def _fold(self, live: list[Load]) -> None:
+        """Rewrite the newest loads as one whenever enough have been folded equally often."""
+        older, newest = live[:-_LOADS_PER_FOLD], live[-_LOADS_PER_FOLD:]
+        if len(newest) < _LOADS_PER_FOLD or newest[0].folds != newest[-1].folds:
+            return
+        if len({tuple(load.replaces_key) for load in newest}) > 1:
+            # No single load can supersede older rows in two ways.
+            older, newest = [], live
+        folded = dataclasses.replace(
+            self.stage(self._current(newest), newest[-1].partition_by),
+            replaces_key=newest[-1].replaces_key,
+            replaces_partitions=sorted({p for load in newest for p in load.replaces_partitions}),
+            folds=newest[0].folds + 1,
+            report=newest[-1].report,
+        )
+        self._fold([*older, self._write_note(folded, older)])
+
+    def _write_note(self, load: Load, builds_on: Sequence[Load]) -> Load:
+        load = dataclasses.replace(load, builds_on=[earlier.number for earlier in builds_on])
+        if load.label:
+            # A claim only says where to look, so one that no note follows does no harm.
+            (self._claims(load.label) / f"{load.number:08d}").create_text("")
+        if not self._note(load.number).create_text(json.dumps(dataclasses.asdict(load))):
+            raise ConcurrentWriteError(f"another run wrote to {self._folder.uri} meanwhile")
+        return load
+
+    def _read_note(self, number: int) -> Load:
+        return Load(**json.loads(self._note(number).read_text()))
+
     def _scan(self, loads: Sequence[Load]) -> DataFrame:
         columns = {**loads[-1].columns, _LOAD_ID: "string"}
+        if loads[-1].partition_column == _PART:
+            columns.setdefault(_PART, "bigint")
         schema = ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
         reader = self._spark.read.schema(schema).option("basePath", self._folder.uri)
-        rows = reader.parquet(*[self._data(load.load_id).uri for load in loads])
-        # Spark moves partition columns to the end.
-        return rows.select(*columns) if loads[-1].partition_by else rows
+        return reader.parquet(*[self._data(load.load_id).uri for load in loads])
 
     def _data(self, load_id: str) -> SharedPath:
         return self._folder / f"{_LOAD_ID}={load_id}"
 
     def _note(self, number: int) -> SharedPath:
-        return self._notes / f"{number:08d}.json"
+        return self._folder / "_loads" / f"{number:08d}.json"
+
+    def _claims(self, label: str) -> SharedPath:
+        return self._folder / "_labels" / hashlib.sha256(label.encode()).hexdigest()
+
+
+def _quoted(names: Collection[str]) -> list[str]:
+    return [f"`{name}`" for name in names]
 
 
 class Warehouse(TableSource):
@@ -165,8 +268,8 @@ class Warehouse(TableSource):
 
     @classmethod
     def for_trial(cls, spark: SparkSession) -> Warehouse:
-        """A new, empty warehouse in the shared folder, for running a job without consequences."""
-        return cls(spark, (shared_folder(spark) / f"warehouse-{uuid4().hex}").uri)
+        """A new, empty warehouse for running a job without consequences; it ends with Spark."""
+        return cls(spark, shared_folder(spark).temporary_child("warehouse").uri)
 
     def __str__(self) -> str:
         return self.folder.uri
