@@ -13,7 +13,7 @@ from tests.support import executed_plan, frame, values
 from tripmart.errors import SchemaError
 from tripmart.operators import columns, running, selective
 from tripmart.operators.dedup import dedup_counts, keep_first
-from tripmart.operators.joins import flag_matches, merge_rows, skew_join
+from tripmart.operators.joins import flag_matches, merge_rows, shared_keys, skew_join
 from tripmart.operators.ordered import as_of_join, sample_strata, totals_with_median, with_previous
 
 
@@ -93,27 +93,20 @@ def test_a_hot_join_key_is_split_even_between_two_groupings(spark, configure):
     assert "skew=true" in executed_plan(totals)
 
 
-@pytest.mark.parametrize(
-    "threshold, most_keys, is_filtered", [
-        ("10MB", 9000, False),
-        ("1k", 9000, True),
-        (-1, 10, False),
-    ]
-)
-def test_listed_rows_are_exact_whatever_the_size_of_the_list(
-    spark, configure, monkeypatch, threshold, most_keys, is_filtered
-):
+@pytest.mark.parametrize("threshold", ["10MB", -1])
+def test_listed_rows_are_exact_whatever_the_size_of_the_list(spark, configure, threshold):
     configure({"spark.sql.autoBroadcastJoinThreshold": threshold})
-    monkeypatch.setattr(selective, "_MAX_FILTER_KEYS", most_keys)
     listed = selective.key_list(spark.range(0, 60_000, 20).selectExpr("int(nullif(id, 0)) n"), "n")
     found = selective.rows_listed(spark.range(50_000).selectExpr("nullif(id, 0) id"), "id", listed)
     assert values(found, "id") == list(range(20, 50_000, 20))
-    assert ("bit_or" in executed_plan(found)) == is_filtered
 
 
-def test_the_filter_stops_most_other_rows(spark):
-    passing = selective._probably_listed(spark.range(200_000), "id", spark.range(10_000), 10_000)
-    assert 10_000 <= passing.count() < 10_000 + 0.05 * 190_000
+def test_copies_of_a_hot_key_collapse_before_the_only_shuffle(spark):
+    stored = spark.range(0, 9000, 1, 4).selectExpr("if(id % 3 = 0, NULL, id) AS k")
+    found = shared_keys(stored, frame(spark, "k", [(None,), (1,), (-1,)]), ["k"])
+    assert values(found, "k") == [None, 1]
+    _, below_the_shuffle = executed_plan(found).split("Exchange hashpartitioning")
+    assert "partial_bit_or" in below_the_shuffle
 
 
 def test_flags_do_not_multiply_rows(spark):

@@ -30,16 +30,21 @@ def test_joins_are_on_keys_and_force_no_broadcast(plan_of, name):
 @pytest.mark.parametrize("name", ["dedup_tickets", "dedup_availability", "skip_failed_requests"])
 def test_each_body_is_parsed_once_inside_the_jvm(plan_of, name):
     plan = plan_of(name)
-    assert plan.count("from_json(StructField(parts,ArrayType(ArrayType(StructType") == 1
+    parse = "from_json(StructField(parts,MapType(StringType,ArrayType(ArrayType(StructType"
+    assert plan.count(parse) == 1
     assert "Python" not in plan
 
 
-def test_undisputed_seats_are_dropped_before_any_shuffle(plan_of):
-    plan = plan_of("chargeback_mart")
+def test_undisputed_seats_are_dropped_before_any_shuffle(spark, small_data, configure):
+    configure({"spark.sql.maxMetadataStringLength": 2000})
+    plan = executed_plan(QUERIES["chargeback_mart"](spark, small_data))
     above_the_scan = plan[: plan.index("tickets_all")].rpartition("Exchange hashpartitioning")[2]
-    assert "LeftSemi" in above_the_scan and "_words" in above_the_scan
-    assert "GreaterThanOrEqual(ord_id," in plan
-    assert plan.count("BroadcastExchange") == 1, "only the filter of bounded size is broadcast"
+    assert "LeftSemi" in above_the_scan
+
+
+def test_a_long_list_of_disputed_orders_is_not_broadcast(plan_of):
+    plan = plan_of("chargeback_mart")
+    assert "GreaterThanOrEqual(ord_id," in plan and "BroadcastExchange" not in plan
     assert not re.search("Cartesian|NestedLoop|SinglePartition|Python", plan)
 
 

@@ -39,6 +39,13 @@ def flag_matches(rows: DataFrame, other: DataFrame, keys: Sequence[str], flag: s
     return skew_join(rows, found, keys, "left").fillna({flag: False})
 
 
+def shared_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys that both tables have, nulls equal. Each task shuffles a key at most once."""
+    sides = rows.selectExpr(*keys, "1 AS _side").union(other.selectExpr(*keys, "2 AS _side"))
+    seen_on = sides.groupBy(*keys).agg(F.expr("bit_or(_side) AS _sides"))
+    return seen_on.where("_sides = 3").drop("_sides")
+
+
 def merge_rows(
     stored: DataFrame, incoming: DataFrame, keys: Sequence[str], action_as: str
 ) -> DataFrame:
@@ -48,10 +55,10 @@ def merge_rows(
     ``incoming`` has one row per key and is read twice, so it should be cheap to read.
 
     The keys on both sides are found first, from the key columns alone. They are usually few
-    enough to broadcast, and then the stored rows themselves are never shuffled.
+    enough to broadcast, and then the stored rows themselves are never shuffled. Stored copies of
+    a key collapse in the tasks that read them.
     """
-    on_both_sides = skew_join(stored.select(*keys), incoming.select(*keys), keys, "left_semi")
-    replaced = materialize(on_both_sides.distinct()).rows
+    replaced = materialize(shared_keys(stored, incoming, keys)).rows
     kept = skew_join(stored, replaced, keys, "left_anti").withColumn(action_as, F.lit("kept"))
     action = F.when(F.col(action_as), "updated").otherwise("inserted")
     merged = flag_matches(incoming, replaced, keys, action_as).withColumn(action_as, action)
