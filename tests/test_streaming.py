@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import time
-from datetime import datetime
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pyarrow as pa
@@ -12,8 +12,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.rough_data import write_rough_copy
-from tests.support import arrow_table, assert_matches_sql, values
+from tests.support import arrow_table, assert_matches_sql, unreadable, values
 from tripmart.plain_sql import plain_sql
+from tripmart.plans.mart.rows import ORDERS_PER_PART_SETTING
+from tripmart.sources.scratch import shared_folder
 from tripmart.sources.warehouse import Table, Warehouse
 from tripmart.streaming import cards, disputes, queries, responses
 from tripmart.streaming.runner import Streams
@@ -123,6 +125,49 @@ def test_a_late_payment_joins_two_bursts(spark, tmp_path, warehouse):
     assert bursts_after("10:55", "10:00") == [("10:00", 5)]
 
 
+def test_a_batch_reads_only_the_days_that_its_bursts_reach(spark, tmp_path, warehouse):
+    # The card is made up.
+    card = {"pay_bin": "000001", "pay_last_4": "0002", "pay_holder_birthdate": "1990-01-01"}
+
+    def arrive(half_hours) -> None:
+        paid = {n: datetime(1970, 1, 1, 12) + timedelta(minutes=30 * n) for n in half_hours}
+        rows = [card | {"ord_id": n, "pay_created_at": at} for n, at in paid.items()]
+        deliver(tmp_path, "tickets_all", arrow_table("tickets_all", rows))
+        queries.stream_card_bursts(spark, str(tmp_path), Streams(warehouse))
+
+    arrive([0, 1, *range(1000, 1150), 1160, 1161])
+    with unreadable(warehouse, "*/*/part=0/*.parquet"):
+        arrive([1150])
+    assert values(warehouse.read(cards.CARD_BURSTS), "orders") == [2, 2, 151]
+
+
+def test_later_batches_read_only_their_orders_and_leave_no_scratch(
+    spark, tmp_path, warehouse, configure
+):
+    def scratch_files() -> set[Path]:
+        return set(Path(shared_folder(spark).uri.removeprefix("file:")).glob("scratch-*/*"))
+
+    def arrive(*orders: int) -> None:
+        hooks = [{"hook_id": order, "order_id": order} for order in orders]
+        deliver(tmp_path, "dispute_hooks", arrow_table("dispute_hooks", hooks))
+        streams.running[0].processAllAvailable()
+
+    configure({ORDERS_PER_PART_SETTING: 10})
+    seats = spark.createDataFrame(arrow_table("tickets_all", [{"ord_id": n} for n in range(30)]))
+    streams, before = Streams(warehouse, every="100 milliseconds"), scratch_files()
+    (tmp_path / "dispute_hooks.parquet").mkdir()
+    disputes.start_mart(streams.source(str(tmp_path), "dispute_hooks"), seats, streams)
+    try:
+        arrive(11)
+        arrive(12)
+        with unreadable(warehouse, f"{disputes.SEATS_BY_ORDER}/*/part=1/*.parquet"):
+            arrive(1, 21)
+    finally:
+        streams.stop()
+    assert values(warehouse.read(disputes.LIVE_MART), "id_da_venda") == [1, 11, 12, 21]
+    assert scratch_files() == before
+
+
 def test_early_disputes_include_both_ends_of_the_period(spark, tmp_path):
     opened = ["03-31 23:59:59", "04-01 00:00:00", "04-04 00:00:00", "04-04 00:00:01"]
     hooks = [

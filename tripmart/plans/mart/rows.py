@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from functools import cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.functions.dates import micros_between, midnight
@@ -67,6 +67,16 @@ MART_COLUMNS = {
     "ultima_atualizacao": "updated_at",
 }
 AMOUNT_AS_FLOAT = TypeOverride("amount_disputed", "valor_do_cbk", parse_double)
+# Session setting: how many consecutive order ids share a partition of a table that is created.
+ORDERS_PER_PART_SETTING = "spark.tripmart.ordersPerPart"
+# Ranges wrap around at this many, which bounds every list of touched partitions.
+_MAX_PARTS = 65_536
+
+
+def order_ranges(spark: SparkSession, order_id: str) -> str:
+    """SQL that partitions a table by ranges of an order id, so that one order's rows are near."""
+    width = int(spark.conf.get(ORDERS_PER_PART_SETTING, "1000000"))
+    return f"pmod({order_id} div {width}, {_MAX_PARTS})"
 
 
 def disputed_amount() -> Column:

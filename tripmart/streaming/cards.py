@@ -2,23 +2,27 @@
 
 Spark's session windows can't serve here: without a watermark they must output every session in
 every batch, they can't count distinct orders, and they keep all of a card's rows in one task. So
-the payments are kept in a table, and each batch works out the bursts of the cards it touches.
+payments and bursts are kept in tables by day, and each batch works out again only the bursts that
+its payments fall into.
 """
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.functions.dates import MINUTE, epoch_micros, whole_units
 from tripmart.operators.joins import skew_join
-from tripmart.operators.selective import key_list, rows_listed
 from tripmart.schemas import CARD
-from tripmart.sources.warehouse import Load
+from tripmart.sources.scratch import materialize
+from tripmart.sources.warehouse import Load, Table
 from tripmart.streaming.runner import Streams
 
 CARD_PAYMENTS = "card_payments"
 CARD_BURSTS = "card_bursts"
+_BURST = (*CARD, "burst_start")
 
 
 def start_card_bursts(seats: DataFrame, streams: Streams, gap_minutes: int = 30) -> None:
@@ -26,21 +30,56 @@ def start_card_bursts(seats: DataFrame, streams: Streams, gap_minutes: int = 30)
     history, bursts = streams.warehouse.table(CARD_PAYMENTS), streams.warehouse.table(CARD_BURSTS)
 
     def update_bursts(load: Load) -> None:
-        payments = history.read_load(load)
-        if load.number > 1:
-            # A card that only shares a touched card's hash gets the same bursts again.
-            payments = rows_listed(history.read(), "card_hash", key_list(payments, "card_hash"))
-        # Bursts only grow and merge, so a card that had one always has a row to replace it with.
-        bursts.upsert(card_bursts(payments, gap_minutes), CARD, load.label)
+        new = history.read_load(load)
+        if not bursts.exists():
+            bursts.append(card_bursts(new, gap_minutes), load.label, _day_of("burst_start"))
+        elif not bursts.find(load.label):
+            members, days = _bursts_around(new, history, gap_minutes)
+            # Bursts only grow and merge, so each outdated one starts at one of these payments.
+            outdated = members.selectExpr(*CARD, "pay_created_at AS burst_start").distinct()
+            others = skew_join(bursts.read_parts(days), outdated, _BURST, "left_anti")
+            staged = bursts.stage(others.unionByName(_summarize(members)), bursts.layout())
+            bursts.publish(staged, label=load.label, replaces_partitions=list(map(str, days)))
 
     paid = seats.dropna(subset=[*CARD, "pay_created_at"])
-    card_hash = F.xxhash64(*CARD).alias("card_hash")
-    narrow = paid.select(*CARD, card_hash, "pay_created_at", "ord_id", "cus_id")
-    streams.append(narrow, CARD_PAYMENTS, then=update_bursts)
+    narrow = paid.select(*CARD, "pay_created_at", "ord_id", "cus_id")
+    streams.append(narrow, CARD_PAYMENTS, update_bursts, _day_of("pay_created_at"))
 
 
 def card_bursts(payments: DataFrame, gap_minutes: int = 30) -> DataFrame:
-    """Each run of a card's payments, none more than the gap apart, that holds several orders.
+    """Each run of a card's payments, none more than the gap apart, that holds several orders."""
+    return _summarize(_with_burst_start(payments, gap_minutes))
+
+
+def _day_of(time: str) -> str:
+    return f"unix_date(to_date({time}))"
+
+
+def _days_within(payments: DataFrame, minutes: int) -> set[int]:
+    first, last = (_day_of(f"pay_created_at {sign} INTERVAL {minutes} MINUTES") for sign in "-+")
+    spans = payments.selectExpr(first, last).distinct().collect()
+    return {day for start, end in spans for day in range(start, end + 1)}
+
+
+def _bursts_around(new: DataFrame, history: Table, gap_minutes: int) -> tuple[DataFrame, set[int]]:
+    """All payments of the bursts that hold a new one, and the days that were read to find them.
+
+    If such a burst comes within the gap of a day that was not read, twice as many are read.
+    """
+    cards, moments = new.select(*CARD).distinct(), new.select(*CARD, "pay_created_at").distinct()
+    days = _days_within(new, gap_minutes)
+    for doubling in count():
+        nearby = skew_join(history.read_parts(days), cards, CARD, "left_semi")
+        members = materialize(_with_burst_start(nearby, gap_minutes)).rows
+        changed = skew_join(members, moments, moments.columns, "left_semi").select(*_BURST)
+        members = materialize(skew_join(members, changed.distinct(), _BURST, "left_semi")).rows
+        if _days_within(members, gap_minutes) <= days:
+            return members, days
+        days |= _days_within(members, gap_minutes + 24 * 60 * 2**doubling)
+
+
+def _with_burst_start(payments: DataFrame, gap_minutes: int) -> DataFrame:
+    """Add when each payment's burst began, and whether that burst has ``several_orders``.
 
     Payments in one slot as long as the gap always belong together. The windows therefore run over
     slots, of which even the busiest card has only 48 a day.
@@ -49,7 +88,7 @@ def card_bursts(payments: DataFrame, gap_minutes: int = 30) -> DataFrame:
     slotted = payments.withColumn("slot", slot)
     in_order = Window.partitionBy(*CARD).orderBy("slot")
     opens_burst = f"if(opens <= previous + INTERVAL {gap_minutes} MINUTES, NULL, opens)"
-    in_burst = Window.partitionBy(*CARD, "burst_start")
+    in_burst = Window.partitionBy(*_BURST)
     several_orders = F.min("least_order").over(in_burst) < F.max("greatest_order").over(in_burst)
     slots = (
         slotted.groupBy(*CARD, "slot")
@@ -61,13 +100,15 @@ def card_bursts(payments: DataFrame, gap_minutes: int = 30) -> DataFrame:
         )
         .withColumn("previous", F.lag("closes").over(in_order))
         .withColumn("burst_start", F.max(F.expr(opens_burst)).over(in_order))
-        .withColumn("several_orders", several_orders)
-        .where("several_orders")
-        .select(*CARD, "slot", "burst_start")
+        .select(*_BURST, "slot", several_orders.alias("several_orders"))
     )
+    return skew_join(slotted, slots, [*CARD, "slot"])
+
+
+def _summarize(members: DataFrame) -> DataFrame:
     return (
-        skew_join(slotted, slots, [*CARD, "slot"])
-        .groupBy(*CARD, "burst_start")
+        members.where("several_orders")
+        .groupBy(*_BURST)
         .agg(
             F.expr("max(pay_created_at) AS burst_end"),
             F.expr("count(DISTINCT ord_id) AS orders"),

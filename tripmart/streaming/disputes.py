@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import cache
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,12 +14,13 @@ from tripmart.plans.disputes.state import DECIDED, UNDECIDED
 from tripmart.plans.mart import rows
 from tripmart.schemas import DISPUTE_KEY
 from tripmart.session import run_together
-from tripmart.sources.warehouse import Load
+from tripmart.sources.warehouse import Load, Table
 from tripmart.streaming.runner import Streams
 
 LIVE_MART = "base_main_live"
 LIVE_MART_QUARANTINE = "base_main_live_quarantine"
 NEW_NOTIFICATIONS = "base_main_live_notifications"
+SEATS_BY_ORDER = "base_main_live_seats"
 LIVE_DISPUTES = "disputes_live"
 EARLY_DISPUTES = "early_disputes"
 
@@ -26,6 +30,9 @@ def start_mart(hooks: DataFrame, seats: DataFrame, streams: Streams) -> None:
 
     A notification gives new rows exactly when its values are new. So the stream remembers the
     narrow notifications, and never has to read the wide table that it has written.
+
+    The first batch of a run catches up and scans the seats. If more follow, the seats are stored
+    by ranges of the order id once, and each batch reads only the ranges of its orders.
     """
     warehouse = streams.warehouse
     # Without its id and with its amount in one spelling, a redelivery equals the first delivery.
@@ -36,15 +43,24 @@ def start_mart(hooks: DataFrame, seats: DataFrame, streams: Streams) -> None:
         "amount_disputed": F.when(unreadable, F.col("amount_disputed")).otherwise(amount),
     }
     fresh = distinct_stream(hooks.where("order_id IS NOT NULL").withColumns(comparable))
+    batches_done = count()
+
+    @cache
+    def seats_by_order() -> Table:
+        table = warehouse.table(SEATS_BY_ORDER)
+        table.replace(seats, rows.order_ranges(warehouse.spark, "ord_id"))
+        return table
 
     def add_rows(load: Load) -> None:
         # Joining the written batch, not the stream, lets the joins adapt to its size and skew.
         new = warehouse.table(NEW_NOTIFICATIONS).read_load(load)
+        orders = new.selectExpr("order_id AS ord_id")
+        near = seats_by_order().read_near(orders) if next(batches_done) else seats
         mart, quarantine = warehouse.table(LIVE_MART), warehouse.table(LIVE_MART_QUARANTINE)
         run_together(
             warehouse.spark,
-            lambda: mart.append(rows.mart_rows(seats, new), load.label),
-            lambda: quarantine.append(rows.unreadable_notifications(seats, new), load.label),
+            lambda: mart.append(rows.mart_rows(near, new), load.label),
+            lambda: quarantine.append(rows.unreadable_notifications(near, new), load.label),
         )
 
     streams.append(fresh, NEW_NOTIFICATIONS, then=add_rows)

@@ -5,11 +5,13 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tripmart.session import is_single_machine
+from tripmart.sources.scratch import temporary_scratch
 from tripmart.sources.tables import read_stream
 from tripmart.sources.warehouse import Load, Table, Warehouse
 
@@ -47,14 +49,19 @@ class Streams:
         return read_stream(self.warehouse.spark, data_dir, name, self.files_per_batch)
 
     def append(
-        self, stream: DataFrame, table: str, then: Callable[[Load], None] | None = None
+        self,
+        stream: DataFrame,
+        table: str,
+        then: Callable[[Load], None] | None = None,
+        partition_by: str | None = None,
     ) -> None:
         """Add each batch's new rows to a table.
 
         ``then`` gets each batch's load, to derive other tables from. After a restart it may get
-        the last one again, so it should write under the load's label.
+        the last one again, so it should write under the load's label. Its intermediate results
+        are freed after each batch.
         """
-        self._start(stream, table, Table.append, then=then)
+        self._start(stream, table, partial(Table.append, partition_by=partition_by), then=then)
 
     def upsert(self, stream: DataFrame, table: str, key: Sequence[str]) -> None:
         """Let each batch's changed groups of an aggregation replace their rows in a table."""
@@ -104,7 +111,8 @@ class Streams:
             else:
                 load = write(target, rows, label)
             if then:
-                then(load)
+                with temporary_scratch(self.warehouse.spark):
+                    then(load)
 
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).foreachBatch(write_once).trigger(**trigger)
