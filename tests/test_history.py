@@ -9,6 +9,7 @@ import pytest
 from tests.support import (
     assert_same_rows,
     departure,
+    files_in,
     lookup_response,
     table,
     ticket_response,
@@ -18,6 +19,7 @@ from tripmart import schemas
 from tripmart.errors import RowCountError
 from tripmart.functions.dates import DayRange
 from tripmart.plans.history import flatten, merge, repair
+from tripmart.plans.sales.queries import route_daily_revenue
 
 
 def test_the_newest_version_of_a_ticket_wins(spark, warehouse):
@@ -34,12 +36,38 @@ def test_the_newest_version_of_a_ticket_wins(spark, warehouse):
     kept = ("2", None, "kept")
     expected = [("1", "60", "updated"), kept, kept, ("3", None, "inserted")]
     assert values(merged, "poltrona", "tarifa", "merge_action") == expected
-    report = warehouse.table(merge.MERGED_TICKETS).loads()[-1].report
+    report = warehouse.table("rota").loads()[-1].report
     assert report == {"inserted": 1, "updated": 1, "kept": 2}
     again = merge.merge_tickets(merged, log, warehouse)
     assert_same_rows(again.drop("merge_action"), merged.drop("merge_action"))
 
 
+def test_a_later_merge_writes_only_its_rows_and_reaches_the_reports(spark, warehouse):
+    def fetched(response_id: int, day: int, seat: int, fare: int) -> dict:
+        trip = {"origem": 1, "destino": 2, "status": "V", "dataHoraViagem": "2024-04-01 10:00"}
+        ticket = trip | {"poltrona": seat, "tarifa": fare}
+        return ticket_response(response_id, [ticket], fetched_at=f"2024-04-0{day} 04:00")
+
+    def revenue_after(*responses: dict):
+        log = table(spark, "ticket_responses", *responses)
+        merge.merge_tickets(table(spark, "rota"), log, warehouse)
+        return route_daily_revenue(spark, warehouse.folder.uri).first().net_fare
+
+    first, correction = [fetched(1, 2, 1, 40), fetched(2, 2, 2, 5)], fetched(3, 9, 1, 60)
+    assert revenue_after(*first) == 45
+    untouched = {file: at for file, at in files_in(warehouse).items() if file.is_file()}
+    assert revenue_after(*first, correction) == 65
+    assert untouched.items() <= files_in(warehouse).items()
+    assert [load.row_count for load in warehouse.table("rota").live_loads()] == [2, 1]
+    assert revenue_after(*first, correction, fetched(4, 5, 1, 50)) == 65
+
+
+def test_a_repair_becomes_the_next_version_of_the_warehouse_table(spark, warehouse):
+    warehouse.table("rota").append(table(spark, "rota", *[{"tarifa": "nan"}] * 2))
+    repair.rewrite_tickets(warehouse.read("rota"), warehouse)
+    assert values(warehouse.read("rota"), "tarifa") == [None]
+
+
 def test_a_newer_departure_replaces_values_even_by_null(spark, warehouse):
     stored = table(spark, "disponibilidade_rota", {"servico": "7", "preco": 80.0})
     responses = [

@@ -1,4 +1,8 @@
-"""Merge fetched records into the stored tables, so that the newest version of each row wins."""
+"""Merge fetched records into the stored tables, so that the newest version of each row wins.
+
+The merged table is the warehouse's own, which the loads append to and the reports read. The first
+merge writes it whole. Later ones parse only what the log has gained and write only those rows.
+"""
 
 from __future__ import annotations
 
@@ -10,56 +14,99 @@ from pyspark.sql import functions as F
 
 from tripmart import schemas
 from tripmart.operators.dedup import keep_first
-from tripmart.operators.joins import merge_rows
+from tripmart.operators.joins import merge_rows, skew_join
 from tripmart.plans.history.repair import without_placeholders
 from tripmart.plans.ingest import records
+from tripmart.plans.ingest.stages import DEPARTURE_TABLE, TICKET_TABLE
 from tripmart.session import run_together
 from tripmart.sources.scratch import cached, materialize
-from tripmart.sources.warehouse import Table, Warehouse
+from tripmart.sources.warehouse import Load, Warehouse
 
 logger = logging.getLogger(__name__)
 
-MERGED_TICKETS = "rota_merged"
-MERGED_DEPARTURES = "disponibilidade_rota_merged"
-MERGE_QUARANTINE = "disponibilidade_rota_merged_quarantine"
+MERGE_QUARANTINE = "disponibilidade_rota_merge_quarantine"
+_ACTION_COUNTS = [
+    f"count(if(merge_action = '{action}', 1, NULL)) AS {action}"
+    for action in ("inserted", "updated", "kept")
+]
 
 
 def merge_tickets(stored: DataFrame, ticket_log: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Write the stored tickets with all logged records, late corrections included, merged in."""
-    fetched = records.ticket_records(ticket_log, keep=records.RESPONSE_ORDER)
+    """Merge the logged tickets, late corrections included, into the warehouse's ticket table.
+
+    A warehouse without that table starts it from ``stored``. Returns the table with each row's
+    ``merge_action``.
+    """
+    merge = _Merge(warehouse, TICKET_TABLE, ticket_log)
+    fetched = records.ticket_records(merge.due, keep=records.RESPONSE_ORDER)
     newest = keep_first(fetched, schemas.TICKET_KEY, records.newest_record_first())
     winners = materialize(newest.select(*schemas.TICKETS.names)).rows
-    stored = without_placeholders(stored.select(*schemas.TICKETS.names))
-    return _replace_with_merge(warehouse.table(MERGED_TICKETS), stored, winners, schemas.TICKET_KEY)
+    stored = without_placeholders(merge.stored_or(stored).select(*schemas.TICKETS.names))
+    return merge.publish(stored, winners, schemas.TICKET_KEY)
 
 
 def merge_departures(stored: DataFrame, lookup_log: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Write the stored departures with the newest price, class and free seats merged in.
+    """Merge the newest price, class and free seats into the warehouse's departure table.
 
-    ``fetched_at`` says when a merged row was seen. Responses that aren't accepted are quarantined.
+    A warehouse without that table starts it from ``stored``. Responses that aren't accepted are
+    quarantined. Returns the table with each row's ``merge_action``, and with ``fetched_at`` for
+    the rows that were merged.
     """
-    with cached(records.check_lookup_answers(lookup_log)) as checked:
+    merge = _Merge(warehouse, DEPARTURE_TABLE, lookup_log)
+    with cached(records.check_lookup_answers(merge.due)) as checked:
         fetched = records.departure_records(checked, keep=records.RESPONSE_ORDER)
         newest = keep_first(fetched, schemas.DEPARTURE_KEY, records.newest_record_first())
-        quarantine = warehouse.table(MERGE_QUARANTINE)
+        unaccepted = records.unaccepted_lookup_answers(checked).distinct()
         winners, _ = run_together(
             warehouse.spark,
             lambda: materialize(newest.select(*schemas.DEPARTURES.names, "fetched_at")).rows,
-            lambda: quarantine.replace(records.unaccepted_lookup_answers(checked).distinct()),
+            lambda: warehouse.table(MERGE_QUARANTINE).upsert(unaccepted, ["response_id"]),
+        )
+    stored = merge.stored_or(stored).select(*schemas.DEPARTURES.names)
+    return merge.publish(stored, winners, schemas.DEPARTURE_KEY)
+
+
+class _Merge:
+    """One merge of a log into a table. ``due`` are the responses that it has to parse."""
+
+    def __init__(self, warehouse: Warehouse, name: str, log: DataFrame):
+        self._table = warehouse.table(name)
+        self._merged_ids = warehouse.table(f"{name}_merged_responses")
+        # Replacing the table under this number fails if a load appends to it meanwhile.
+        self._version = self._table.next_number()
+        self._is_first = not self._merged_ids.exists()
+        self._new = self.due = log
+        if not self._is_first:
+            ids = log.select(*records.RESPONSE_ORDER)
+            unmerged = skew_join(ids, self._merged_ids.read(), ["response_id"], "left_anti")
+            self._new = materialize(unmerged).rows
+            # A response that comes late must still lose to the newer ones merged before it.
+            [oldest] = self._new.selectExpr("string(min(fetched_at))").first()
+            self.due = log.where(F.col("fetched_at") >= F.lit(oldest).cast("timestamp_ntz"))
+
+    def stored_or(self, starting_rows: DataFrame) -> DataFrame:
+        return self._table.read() if self._table.exists() else starting_rows
+
+    def publish(self, stored: DataFrame, winners: DataFrame, key: Sequence[str]) -> DataFrame:
+        merged = merge_rows(stored, winners, key, "merge_action")
+
+        def write_whole() -> Load:
+            actions = Observation()
+            counted = merged.observe(actions, *map(F.expr, _ACTION_COUNTS))
+            staged = self._table.stage(counted.select(*stored.columns))
+            return self._table.publish(
+                staged, number=self._version, replaces_table=True, report=actions.get
+            )
+
+        def write_changes() -> Load:
+            report = merged.selectExpr(*_ACTION_COUNTS).first().asDict()
+            return self._table.upsert(winners.select(*stored.columns), key, report=report)
+
+        load, ids = run_together(
+            stored.sparkSession,
+            write_whole if self._is_first else write_changes,
+            lambda: self._merged_ids.stage(self._new.select("response_id")),
         )
-    table, stored = warehouse.table(MERGED_DEPARTURES), stored.select(*schemas.DEPARTURES.names)
-    return _replace_with_merge(table, stored, winners, schemas.DEPARTURE_KEY)
-
-
-def _replace_with_merge(
-    table: Table, stored: DataFrame, winners: DataFrame, key: Sequence[str]
-) -> DataFrame:
-    actions = Observation()
-    counts = [
-        F.expr(f"count(if(merge_action = '{action}', 1, NULL)) AS {action}")
-        for action in ("inserted", "updated", "kept")
-    ]
-    staged = table.stage(merge_rows(stored, winners, key, "merge_action").observe(actions, *counts))
-    load = table.publish(staged, replaces_table=True, report=actions.get)
-    logger.info("merged: %s", load.report)
-    return table.read()
+        self._merged_ids.publish(ids)
+        logger.info("merged: %s", load.report)
+        return merged

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tripmart.functions.dates import DayRange
 from tripmart.operators.columns import non_finite_to_null
 from tripmart.plans.history import flatten, merge, repair
-from tripmart.sources.tables import read_spread, read_table
+from tripmart.sources.tables import read_table
 from tripmart.sources.warehouse import Warehouse
 
 
@@ -19,7 +19,7 @@ def ticket_history_upsert(
 ) -> DataFrame:
     """The stored tickets with every fetched ticket merged in."""
     stored = read_table(spark, data_dir, "rota")
-    log = read_spread(spark, data_dir, "ticket_responses")
+    log = read_table(spark, data_dir, "ticket_responses")
     return merge.merge_tickets(stored, log, warehouse or Warehouse.for_trial(spark))
 
 
@@ -28,7 +28,7 @@ def departure_history_upsert(
 ) -> DataFrame:
     """The stored departures with every looked-up departure merged in."""
     stored = read_table(spark, data_dir, "disponibilidade_rota")
-    log = read_spread(spark, data_dir, "availability_responses")
+    log = read_table(spark, data_dir, "availability_responses")
     return merge.merge_departures(stored, log, warehouse or Warehouse.for_trial(spark))
 
 
@@ -36,7 +36,7 @@ def ticket_history_repair(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """The stored tickets without duplicates and text artefacts."""
-    tickets = read_spread(spark, data_dir, "rota")
+    tickets = read_table(spark, data_dir, "rota")
     return repair.rewrite_tickets(tickets, warehouse or Warehouse.for_trial(spark))
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tripmart.errors import RowCountError
 from tripmart.functions.dates import parse_minute
+from tripmart.plans.ingest.stages import TICKET_TABLE
 from tripmart.schemas import TICKET_DETAILS, TICKET_KEY, TICKETS
 from tripmart.session import run_together
 from tripmart.sources.warehouse import Warehouse
@@ -57,8 +58,15 @@ def repaired_tickets(tickets: DataFrame) -> DataFrame:
 
 
 def rewrite_tickets(tickets: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Write the repaired table by trip date, and publish it only if it accounts for every row."""
-    table = warehouse.table(REPAIRED_TABLE)
+    """Write the repaired table by trip date, and publish it only if it accounts for every row.
+
+    If the warehouse has a ticket table of its own, that is repaired instead of ``tickets``, and
+    the repaired rows also become its next version.
+    """
+    table, own = warehouse.table(REPAIRED_TABLE), warehouse.table(TICKET_TABLE)
+    # Publishing under this number fails if a load appends tickets while they are repaired.
+    in_place, next_version = own.exists(), own.next_number()
+    tickets = own.read() if in_place else tickets
     staged, read = run_together(
         warehouse.spark, lambda: table.stage(repaired_tickets(tickets), "trip_date"), tickets.count
     )
@@ -68,5 +76,8 @@ def rewrite_tickets(tickets: DataFrame, warehouse: Warehouse) -> DataFrame:
     if kept + removed != read:
         raise RowCountError(f"the repaired tickets were not published: {report}")
     table.publish(staged, replaces_table=True, report=report)
+    if in_place:
+        repaired = own.stage(written.select(*TICKETS.names))
+        own.publish(repaired, number=next_version, replaces_table=True, report=report)
     logger.info("tickets repaired: %s", report)
     return written
