@@ -38,6 +38,11 @@ def parse_minute(text: Column) -> Column:
     return _parse(text, _CLOCK_MINUTE, "timestamp_ntz")
 
 
+def parse_minute_either_way(text: Column) -> Column:
+    """A real local time written ``yyyy-MM-dd HH:mm`` or ``dd/MM/yyyy HH:mm``; else null."""
+    return parse_minute(F.regexp_replace(text, r"\A([0-9]{2})/([0-9]{2})/([0-9]{4})", "$3-$2-$1"))
+
+
 def _parse(text: Column, pattern: str, target: str) -> Column:
     return F.when(text.rlike(rf"\A{pattern}\z"), text.try_cast(target))
 

@@ -4,13 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripmart.plans.sales import revenue, seats, transactions
+from tripmart.plans.sales import fact, revenue, seats, transactions
 from tripmart.sources.tables import read_table, read_tables
 from tripmart.sources.warehouse import Warehouse
 
 PASSENGER_SKETCHES = "route_passenger_sketches"
 
 
+def ticket_sales_fact(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Replace the typed sales table, and return it."""
+    tickets, departures = read_tables(spark, data_dir, "rota", "disponibilidade_rota")
+    return fact.publish_sales(tickets, departures, warehouse or Warehouse.for_trial(spark))
+
+
 def route_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tickets, cancellations and net fare per route and trip date."""
     return revenue.daily_revenue(read_table(spark, data_dir, "rota"))
