@@ -1,9 +1,10 @@
 -- Each dispute's latest notification as of each day, added up.
-WITH known AS (
+WITH days AS (SELECT DATE '2023-07-01' + unnest(range(290))::INT AS day),
+known AS (
     SELECT day, status IN ('aberta', 'aguardando_resposta', 'em_analise') AS is_open,
         CASE WHEN regexp_full_match(trim(amount_disputed, ' '), '-?[0-9]{1,10}([.][0-9]{1,2})?')
              THEN trim(amount_disputed)::DECIMAL(18, 2) END AS amount
-    FROM (SELECT DATE '2023-07-01' + unnest(range(290))::INT AS day)
+    FROM days
     JOIN dispute_hooks ON updated_at::DATE <= day
     WHERE order_id IS NOT NULL AND status IS NOT NULL
     QUALIFY row_number() OVER (
@@ -12,5 +13,5 @@ WITH known AS (
 )
 SELECT day, count(*) FILTER (is_open) AS open_disputes,
     coalesce(sum(amount) FILTER (is_open), 0)::DECIMAL(28, 2) AS open_amount
-FROM known
+FROM days LEFT JOIN known USING (day)
 GROUP BY day

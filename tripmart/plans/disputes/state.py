@@ -106,8 +106,11 @@ def daily_exposure(hooks: DataFrame, days: DayRange) -> DataFrame:
         )
     )
     counts_on = days_from_to(F.greatest("changed_on", F.lit(days.first)), F.lit(days.last))
+    # A change by nothing gives a row to the days before the first notification.
+    opening = hooks.sparkSession.range(1).select(F.lit(days.first), F.lit(0), F.lit(0))
     return (
-        changes.withColumn("day", F.explode(counts_on))
+        changes.union(opening)
+        .withColumn("day", F.explode(counts_on))
         .groupBy("day")
         .agg(
             F.expr("sum(disputes) AS open_disputes"),
