@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tripmart.functions.dates import DayRange
 from tripmart.plans import defaults
 from tripmart.plans.audits import coverage, lookup_answers, mart_inputs, ticket_answers
-from tripmart.sources.tables import read_spread, read_table, read_tables
+from tripmart.sources.tables import read_table, read_tables
 from tripmart.sources.warehouse import Warehouse
 
 
@@ -23,7 +23,7 @@ def ticket_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ticket_id_cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What becomes of each carrier's agency and clerk ids."""
-    return ticket_answers.id_cleaning_audit(read_spread(spark, data_dir, "ticket_responses"))
+    return ticket_answers.id_cleaning_audit(read_table(spark, data_dir, "ticket_responses"))
 
 
 def late_ticket_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +35,7 @@ def availability_response_validation(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Whether each departure response can be loaded, and if not, why."""
-    log = read_spread(spark, data_dir, "availability_responses")
+    log = read_table(spark, data_dir, "availability_responses")
     return lookup_answers.validate_lookups(log, warehouse or Warehouse.for_trial(spark))
 
 
@@ -74,4 +74,4 @@ def dispute_join_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
 
 def mart_source_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A profile of every column of the sold seats."""
-    return mart_inputs.profile_columns(read_spread(spark, data_dir, "tickets_all"))
+    return mart_inputs.profile_columns(read_table(spark, data_dir, "tickets_all"))

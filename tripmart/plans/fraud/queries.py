@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.plans.fraud import identifiers, names, rings, summaries, velocity
-from tripmart.sources.tables import read_spread, read_table, read_tables
+from tripmart.sources.tables import read_table, read_tables
 
 _SEATS_AND_HOOKS = ("tickets_all", "dispute_hooks")
 
@@ -27,7 +27,7 @@ def blocklist_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holder_name_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each order's card holder is from its customer and passengers, by name."""
-    return names.holder_name_match(read_spread(spark, data_dir, "tickets_all"))
+    return names.holder_name_match(read_table(spark, data_dir, "tickets_all"))
 
 
 def customer_rings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tripmart.functions.dates import DayRange
 from tripmart.plans import defaults
 from tripmart.plans.models import anomalies, demand, risk, segments, wins
-from tripmart.sources.tables import read_spread, read_table, read_tables
+from tripmart.sources.tables import read_table, read_tables
 from tripmart.sources.warehouse import Warehouse
 
 
@@ -18,7 +18,7 @@ def chargeback_risk_model(
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
     """Train and save the risk model, and score the orders paid from the cutoff on."""
-    seats = read_spread(spark, data_dir, "tickets_all")
+    seats = read_table(spark, data_dir, "tickets_all")
     hooks = read_table(spark, data_dir, "dispute_hooks")
     return risk.train_and_score(seats, hooks, cutoff, warehouse or Warehouse.for_trial(spark))
 
@@ -45,4 +45,4 @@ def customer_segments(spark: SparkSession, data_dir: str, today: str = defaults.
 
 def order_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each order is, and in what."""
-    return anomalies.anomaly_scores(read_spread(spark, data_dir, "tickets_all"))
+    return anomalies.anomaly_scores(read_table(spark, data_dir, "tickets_all"))

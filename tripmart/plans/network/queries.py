@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.plans.network import connections, distances, prices
-from tripmart.sources.tables import read_spread, read_table
+from tripmart.sources.tables import read_table
 
 
 def route_price_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,13 +20,13 @@ def fare_distance_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def departure_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every change in a departure's offered price."""
-    return prices.price_changes(read_spread(spark, data_dir, "availability_responses"))
+    return prices.price_changes(read_table(spark, data_dir, "availability_responses"))
 
 
 def fare_vs_offered_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sold ticket with the price that was on offer when it was sold."""
-    ticket_log = read_spread(spark, data_dir, "ticket_responses")
-    lookup_log = read_spread(spark, data_dir, "availability_responses")
+    ticket_log = read_table(spark, data_dir, "ticket_responses")
+    lookup_log = read_table(spark, data_dir, "availability_responses")
     return prices.fares_against_offers(ticket_log, lookup_log)
 
 

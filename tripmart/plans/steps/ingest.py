@@ -16,7 +16,7 @@ from tripmart.plans.history.repair import without_placeholders
 from tripmart.plans.ingest import records, requests, stages
 from tripmart.plans.ingest.answers import LOOKUP_LOG, TICKET_LOG, LoggedAnswers, earliest_answers
 from tripmart.plans.ingest.queries import logged_ingest
-from tripmart.sources.tables import read_spread, read_table, read_tables
+from tripmart.sources.tables import read_table, read_tables
 
 _ID_COLUMNS = [name.lower() for name in schemas.TICKET_ID_FIELDS]
 
@@ -82,7 +82,7 @@ def skip_failed_requests(
 def json_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record in the lookup log with all its fields, expected or not, as JSON strings."""
     exploded = F.posexplode(record_maps(F.col("body"))).alias("record_pos", "record")
-    found = read_spread(spark, data_dir, LOOKUP_LOG).select("response_id", exploded)
+    found = read_table(spark, data_dir, LOOKUP_LOG).select("response_id", exploded)
     return found.withColumn("record", F.to_json("record"))
 
 
@@ -94,7 +94,7 @@ def lateral_lookup(spark: SparkSession, data_dir: str, days: DayRange = TRIP_DAY
 def conform_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record in the ticket log, forced into the layout of the ticket table."""
     return conform(
-        records.ticket_records(read_spread(spark, data_dir, TICKET_LOG)), schemas.TICKETS
+        records.ticket_records(read_table(spark, data_dir, TICKET_LOG)), schemas.TICKETS
     )
 
 
@@ -174,9 +174,9 @@ def availability_ingest(spark: SparkSession, data_dir: str, run_date: str = RUN_
 
 
 def _raw_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    log = read_spread(spark, data_dir, TICKET_LOG)
+    log = read_table(spark, data_dir, TICKET_LOG)
     return records.raw_ticket_records(log, _ID_COLUMNS, keep=["response_id"])
 
 
 def _checked_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
-    return records.check_lookup_answers(read_spread(spark, data_dir, LOOKUP_LOG))
+    return records.check_lookup_answers(read_table(spark, data_dir, LOOKUP_LOG))

@@ -7,13 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripmart.functions.numbers import parse_double
 from tripmart.operators import columns
 from tripmart.plans import defaults
 from tripmart.plans.ingest import records, stages
 from tripmart.plans.ingest.answers import earliest_answers
 from tripmart.plans.mart.jobs import MART_TABLE
 from tripmart.plans.mart.rows import AMOUNT_AS_FLOAT, distinct_notifications
-from tripmart.sources.tables import ParquetTables, read_spread, read_table
+from tripmart.sources.tables import ParquetTables, read_table
 from tripmart.sources.warehouse import Warehouse
 
 _DISPUTED_PAYMENTS = """
@@ -42,9 +43,17 @@ def scan_if_exists(
     return columns.union_all(map(size, names))
 
 
-def scan_query(spark: SparkSession, data_dir: str, sql: str = _DISPUTED_PAYMENTS) -> DataFrame:
-    """The result of a SQL query on the tables, with the disputed amount read as a float."""
-    return AMOUNT_AS_FLOAT.apply(ParquetTables(spark, data_dir).spark_sql(sql))
+def scan_query(
+    spark: SparkSession, data_dir: str, sql: str | None = None, as_float: Sequence[str] = ()
+) -> DataFrame:
+    """The result of a SQL query on the tables; by default, the disputed payments and amounts.
+
+    ``as_float`` may name a text column to read as a float, and its new name.
+    """
+    rows = ParquetTables(spark, data_dir).spark_sql(sql or _DISPUTED_PAYMENTS)
+    if as_float:
+        return columns.TypeOverride(*as_float, parse_double).apply(rows)
+    return rows if sql else AMOUNT_AS_FLOAT.apply(rows)
 
 
 def filter_date_optional(
@@ -73,7 +82,7 @@ def sink_replace(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def union_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored departures and all looked-up ones; only the latter have a ``fetched_at``."""
-    checked = records.check_lookup_answers(read_spread(spark, data_dir, "availability_responses"))
+    checked = records.check_lookup_answers(read_table(spark, data_dir, "availability_responses"))
     looked_up = records.departure_records(checked, keep=["fetched_at"]).drop("record_pos")
     return columns.union_all([read_table(spark, data_dir, stages.DEPARTURE_TABLE), looked_up])
 

@@ -35,6 +35,11 @@ class TableSource(ABC):
         """The declared columns of an input table, after checking their names and types."""
         return require_columns(self.read(name), schemas.TABLES[name], name)
 
+    def read_checked_if_exists(self, name: str) -> DataFrame | None:
+        """``read_checked`` for a table that may be absent."""
+        rows = self.read_if_exists(name)
+        return None if rows is None else require_columns(rows, schemas.TABLES[name], name)
+
     def spark_sql(self, sql: str) -> DataFrame:
         """The result of Spark SQL that names this source's tables in braces, as in ``{rota}``."""
         tables = {name: self.read(name) for _, name, _, _ in Formatter().parse(sql) if name}

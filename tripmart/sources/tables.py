@@ -9,11 +9,6 @@ from tripmart.sources.base import TableSource
 from tripmart.sources.paths import SharedPath
 from tripmart.sources.warehouse import Warehouse
 
-# This much compressed JSON keeps one core busy for a noticeable time.
-_SPREAD_BYTES_PER_TASK = 128 * 1024
-# Spark does not split a scan into pieces smaller than this.
-_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
-
 
 class ParquetTables(TableSource):
     """A folder with a Parquet file or folder ``<name>.parquet`` for each table.
@@ -62,11 +57,8 @@ class CatalogTables(TableSource):
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table under its declared schema, which needs no job to look at the files first."""
-    tables = ParquetTables(spark, data_dir)
-    if not tables.path(name).exists():
-        return tables.read_checked(name)
-    return spark.read.schema(schemas.TABLES[name]).parquet(tables.path(name).uri)
+    """An input table's declared columns. A missing or differently typed one is an error."""
+    return ParquetTables(spark, data_dir).read_checked(name)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -74,23 +66,16 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table whose every row is costly to process, such as a log of JSON bodies.
-
-    A table too small for Spark to split would keep one core busy and the others idle, so it is
-    dealt out over the cores. A larger one is read without a shuffle.
-    """
-    rows, path = read_table(spark, data_dir, name), ParquetTables(spark, data_dir).path(name)
-    size = path.size() if path.exists() else 0
-    cores = spark.sparkContext.defaultParallelism
-    tasks = min(cores, size // _SPREAD_BYTES_PER_TASK)
-    return rows.repartition(tasks) if tasks > 1 and size < cores * _SMALLEST_SPLIT_BYTES else rows
-
-
 def read_stream(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """An input table as a stream of its present and future files, under its declared schema."""
+    """An input table as a stream of its present and future files, under its declared schema.
+
+    Files that are already there are checked against it first.
+    """
+    present = ParquetTables(spark, data_dir).path(name).names()
+    if any(not file.startswith(("_", ".")) for file in present):
+        read_table(spark, data_dir, name)
     reader = spark.readStream.schema(schemas.TABLES[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
