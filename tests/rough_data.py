@@ -23,6 +23,7 @@ _NEVER_NULL = {
     "disponibilidade_rota": set(),
     "backfill_requests": {"request_id", "requested_at"},
     "carrier_hosts": set(schemas.CARRIER_HOSTS.names),
+    "operator_interfaces": {"interface_id", "operadora", "lookup_url"},
 }
 _HOT_KEYS = {
     "tickets_all": [("cus_id",), schemas.CARD, ("pay_created_at",), ("pay_holder_phone",)],
@@ -32,7 +33,7 @@ _HOT_KEYS = {
     "rota": [schemas.ROUTE, ("transacaoidoriginal",), ("servico", "datahoraviagem", "poltrona")],
     "disponibilidade_rota": [("servico",), ("grupoorigemid",), ("grupodestinoid",), ("preco",)],
 }
-_UNIQUE_ROWS = {"dispute_hooks", "backfill_requests", "carrier_hosts"}
+_UNIQUE_ROWS = {"dispute_hooks", "backfill_requests", "carrier_hosts", "operator_interfaces"}
 
 
 def write_rough_copy(data_dir: str, folder: Path, seed: int = 7) -> str:

@@ -2,9 +2,10 @@ from __future__ import annotations
 
 import json
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.support import database_url, values
+from tests.support import assert_same_rows, database_url, files_in, values, write_tables
 from tripmart.cli import main
 from tripmart.sources.database import Database
 
@@ -74,3 +75,43 @@ def test_mistakes_end_with_a_clear_message(run, capsys, words, message):
 def test_queries_are_listed_with_their_purpose(capsys):
     assert main(["list"]) == 0
     assert "seat_double_sales" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize(
+    "name, column, words",
+    [
+        ("disponibilidade_rota", "servico", "ingest --run-date 2024-04-02"),
+        ("disponibilidade_rota", "servico", "fetch --run-date 2024-04-02 --credentials unread"),
+        ("disponibilidade_rota", "servico", "run ticket_ingest_daily"),
+        ("availability_responses", "body", "ingest --run-date 2024-04-02"),
+        ("dispute_hooks", "order_id", "run chargeback_mart_public --set secret=made-up"),
+        ("dispute_hooks", "order_id", "stream stream_dispute_state"),
+    ],
+)
+def test_a_missing_column_stops_a_job_before_any_write(
+    warehouse, tmp_path, capsys, name, column, words
+):
+    folder = write_tables(tmp_path / "data")
+    file = f"{folder}/{name}.parquet"
+    pq.write_table(pq.read_table(file).drop_columns(column), file)
+    assert main([*words.split(), "--data", folder, "--warehouse", warehouse.folder.uri]) == 1
+    assert f"{column} is missing" in capsys.readouterr().err and not files_in(warehouse)
+
+
+def test_any_query_can_be_scanned_with_any_column_as_a_float(spark, small_data, capsys):
+    scan = ["run", "scan_query", "--data", small_data, "--set", "sql=SELECT '1e1' a FROM {rota}"]
+    assert main(scan) == 0 and "1e1" in capsys.readouterr().out
+    assert main([*scan, "--set", "as_float=a,b"]) == 0 and "10.0" in capsys.readouterr().out
+
+
+def test_a_night_and_its_retry_deliver_each_row_once(spark, run, warehouse, tmp_path):
+    url, settings = database_url(spark), tmp_path / "database.json"
+    settings.write_text(json.dumps({"url": url, "schema": "bi"}))
+    night, target = ("night", "--run-date", "2024-04-02"), ("--target", str(settings))
+    assert run(*night, *target) == run("retry", "--run", "daily 2024-04-02", *target) == 0
+    assert run(*night, *target) == 0
+    export = ["export", "rota", "--run", "daily 2024-04-02", "--warehouse", warehouse.folder.uri]
+    assert main([*export, *target]) == 0
+    for name in ("rota", "disponibilidade_rota", "base_main"):
+        delivered = Database(spark, url, schema="bi").read(name).drop("delivery_id")
+        assert_same_rows(delivered, warehouse.read(name))

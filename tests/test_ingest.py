@@ -72,7 +72,7 @@ def test_the_first_record_of_a_ticket_is_kept_and_counted(ingest):
     loaded = ingest(answers, services=[("10", 1), ("9", 1)]).daily_tickets(RUN)
     assert values(loaded.rows, "status", "tarifa", "agenciaid") == [("C", None, -3), ("V", "50", 0)]
     counts = {"records_read": 4, "records_removed": 2, "records_kept": 2}
-    assert loaded.report == {"requests": 2, "requests_failed": 0, **counts}
+    assert loaded.report == {"requests": 2, "requests_failed": 0, "calls_open": 0, **counts}
 
 
 def test_failed_requests_are_rejected_and_the_run_goes_on(ingest, warehouse):

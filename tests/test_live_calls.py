@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import json
+import time
 import urllib.error
 import urllib.request
 import urllib.response
@@ -13,10 +14,12 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import departure, frame, table, values
+from tests.support import assert_matches_sql, departure, frame, table, values
 from tripmart.functions.dates import DayRange
-from tripmart.plans.ingest.answers import LiveAnswers
+from tripmart.plain_sql import plain_sql
 from tripmart.plans.ingest.job import Ingest
+from tripmart.plans.ingest.live import LiveAnswers
+from tripmart.plans.ingest.queries import live_api_fetch
 from tripmart.sources.api import ApiClient, CallPolicy, CredentialsFile, post_json
 from tripmart.sources.warehouse import Table
 
@@ -24,6 +27,11 @@ HOSTS = [
     {"empresa_id": 1, "operadora": "north", "host": "https://north.example"},
     {"empresa_id": 2, "operadora": "south", "host": "https://south.example"},
 ]
+INTERFACES = [
+    {"operadora": "north", "lookup_url": "https://north.example/departures"},
+    {"operadora": "south", "lookup_url": "https://south.example/departures", "calls_per_second": 1},
+]
+DAY = DayRange.of("2024-04-01")
 SECRETS = {
     "north": {"headers": {"X-Key": "made-up-north-key"}},
     "south": {"user": "made-up", "password": "made-up-south-password"},
@@ -60,6 +68,21 @@ def client(tmp_path, trace):
     return build
 
 
+@pytest.fixture
+def live(spark, warehouse):
+    def build(client: ApiClient, **options) -> LiveAnswers:
+        hosts = table(spark, "carrier_hosts", *HOSTS)
+        interfaces = table(spark, "operator_interfaces", *INTERFACES)
+        return LiveAnswers(client, hosts, interfaces, warehouse, **options)
+
+    return build
+
+
+def requests(spark, count: int, carriers=(1,)):
+    rows = [(carrier, str(n), DAY.first) for carrier in carriers for n in range(count)]
+    return frame(spark, "empresa_id servico trip_date", rows)
+
+
 def noted(trace: Path, kind: str) -> list:
     return [
         entry[1:] for entry in map(json.loads, trace.read_text().splitlines()) if entry[0] == kind
@@ -101,12 +124,14 @@ def test_each_operator_has_its_own_paced_connections(spark, client, trace):
         calls(spark, 20, operators), operators
     ).withColumn("task", F.spark_partition_id())
     assert values(made.select("task", "operadora", "status_code").distinct()) == [
-        (task, operators[task // 2], 200 if task < 4 else None) for task in range(6)
+        (task, operators[task // 2], 200) for task in range(4)
     ]
-    assert noted(trace, "wait") == [[pytest.approx(100, abs=5)]] * (60 - 6)
+    assert noted(trace, "wait") == [[pytest.approx(100, abs=5)]] * 40
 
 
-def test_a_live_load_logs_each_answer_once_and_no_credentials(spark, client, trace, warehouse):
+def test_a_live_load_logs_each_answer_once_and_no_credentials(
+    spark, client, live, trace, warehouse
+):
     found = json.dumps([departure(servico="12", empresaId=1)])
 
     def answer(url, request, tries):
@@ -116,9 +141,8 @@ def test_a_live_load_logs_each_answer_once_and_no_credentials(spark, client, tra
         return (500, "") if tries == 1 else (200, json.dumps([ticket]))
 
     services = [{"servico": str(10 + n), "empresaid": 1 + n} for n in range(3)]
-    hosts = table(spark, "carrier_hosts", *HOSTS)
-    live = LiveAnswers(client(answer, attempts=2), hosts, warehouse, "/departures")
-    job = Ingest(warehouse, live, table(spark, "disponibilidade_rota", *services))
+    answers = live(client(answer, attempts=2))
+    job = Ingest(warehouse, answers, table(spark, "disponibilidade_rota", *services))
     for _ in range(2):
         tickets, departures = job.daily("2024-04-02")
     assert values(tickets.rows, "servico") == ["10", "11"]
@@ -139,39 +163,101 @@ def test_a_live_load_logs_each_answer_once_and_no_credentials(spark, client, tra
     assert all("made-up" not in str(log.collect()) for log in logs)
 
 
-def test_a_repeated_fetch_is_answered_from_the_log(spark, client, trace, warehouse):
-    served = {"servico": "10", "empresaid": 2, "grupoorigemid": 1, "grupodestinoid": 2}
-    departures = table(spark, "disponibilidade_rota", served, served)
-    hosts = table(spark, "carrier_hosts", *HOSTS)
+@pytest.fixture
+def own_route():
+    """An interface whose every service sells one ticket, to the place of its own number."""
+    blank = departure()
+
+    def answer(url, request, tries):
+        if url.endswith("/departures"):
+            return 200, json.dumps([blank | {"servico": request["destino"]}])
+        service = request["servico"]
+        return 200, json.dumps([{"servico": service, "origem": 1, "destino": service}])
+
+    return answer
+
+
+def test_a_repeated_fetch_is_answered_from_the_log(spark, client, live, trace, own_route):
+    departures = table(spark, "disponibilidade_rota", *[{"servico": "10", "empresaid": 2}] * 2)
     for _ in range(2):
-        live = LiveAnswers(client(lambda *_: (200, "[]")), hosts, warehouse, "/departures")
-        live.fetch_day(departures, "2024-04-02")
+        live(client(own_route)).fetch(departures, DAY, DAY.shifted(2))
     assert [request for _, request, *_ in noted(trace, "call")] == [
         {"servico": "10", "data": "2024-04-01", "empresa": "2"},
-        {"origem": "1", "destino": "2", "data": "2024-04-03"},
+        {"origem": "1", "destino": "10", "data": "2024-04-03"},
     ]
+    assert all(0.1 < wait <= 1 for wait, in noted(trace, "wait")), "the operator's own limit holds"
+
+
+def test_mended_credentials_load_the_day(
+    spark, client, live, trace, own_route, warehouse, tmp_path
+):
+    services = [{"servico": str(10 + n), "empresaid": 1 + n} for n in range(2)]
+    known = table(spark, "disponibilidade_rota", *services)
+    job = Ingest(warehouse, live(client(own_route)), known)
+    for secrets, loaded in (({"north": SECRETS["north"]}, ["10"]), (SECRETS, ["10", "11"])):
+        (tmp_path / "credentials.json").write_text(json.dumps(secrets))
+        tickets, _ = job.daily("2024-04-02")
+        assert values(warehouse.read("rota"), "servico") == loaded
+        assert values(warehouse.read("disponibilidade_rota"), "servico") == loaded
+        assert tickets.report["calls_open"] == 2 - len(loaded)
+        assert warehouse.read("ticket_rejects").count() == 2 - len(loaded)
+    lookups = [(url, request["destino"]) for url, request, *_ in noted(trace, "call")[1::2]]
+    assert lookups == [(INTERFACES[n]["lookup_url"], str(10 + n)) for n in range(2)]
+    assert len(noted(trace, "call")) == 4
+
+
+def test_a_restart_with_a_longer_list_makes_exactly_the_new_calls(spark, client, live, trace):
+    answers = live(client(lambda *_: (200, "[]")), calls_per_part=10)
+    for count in (6, 9, 10):
+        answered = answers.ticket_answers(requests(spark, count), DAY, "run")
+        assert values(answered, "status_code") == [200] * count
+        assert len(noted(trace, "call")) == count
+
+
+def test_one_operator_finishes_all_its_parts_while_another_waits(spark, client, live, warehouse):
+    notes = Path(warehouse.folder.uri, "ticket_responses", "_loads")
+
+    def answer(url, request, tries):
+        deadline = time.monotonic() + 60
+        # The first note creates the log, and the next two are the other operator's parts.
+        while "north" in url and len(list(notes.glob("*.json"))) < 3:
+            if time.monotonic() > deadline:
+                raise TimeoutError
+            time.sleep(0.1)
+        return 200, "[]"
 
+    answers = live(client(answer), calls_per_part=1)
+    answered = answers.ticket_answers(requests(spark, 2, (1, 2)), DAY, "run")
+    assert values(answered, "status_code") == [200] * 4
 
-def test_a_restart_repeats_only_the_unlogged_part(spark, client, trace, warehouse, monkeypatch):
-    day, publish = DayRange.of("2024-04-01"), Table.publish
-    wanted = frame(
-        spark, "empresa_id servico trip_date", [(1, str(n), day.first) for n in range(30)]
-    )
-    hosts = table(spark, "carrier_hosts", *HOSTS)
-    live = LiveAnswers(client(lambda *_: (200, "[]")), hosts, warehouse, calls_per_part=12)
+
+def test_a_rehearsal_logs_the_recorded_answers(spark, data):
+    log = live_api_fetch(spark, data)
+    assert log.where("(status_code IS NULL) = (error IS NULL)").isEmpty()
+    stated = log.drop("fetched_at", "error", "elapsed_ms")
+    assert_matches_sql(stated, plain_sql("rehearsed_calls"), data)
+
+
+def test_a_restart_repeats_only_the_unlogged_part(
+    spark, client, live, trace, warehouse, monkeypatch
+):
+    wanted, publish = requests(spark, 30), Table.publish
+    answers = live(client(lambda *_: (200, "[]")), calls_per_part=12)
+    lost = []
 
     def stop_at_the_second_part(log, staged, **details):
-        if staged.number == 2:
+        if staged.number == 3:
+            lost.append(staged.row_count)
             raise SystemExit
         return publish(log, staged, **details)
 
     with monkeypatch.context() as patch, pytest.raises(SystemExit):
         patch.setattr(Table, "publish", stop_at_the_second_part)
-        live.ticket_answers(wanted, day, "run")
-    assert values(live.ticket_answers(wanted, day, "run"), "status_code") == [200] * 30
+        answers.ticket_answers(wanted, DAY, "run")
+    assert values(answers.ticket_answers(wanted, DAY, "run"), "status_code") == [200] * 30
     log = warehouse.table("ticket_responses")
     assert log.read().count() == 30
-    assert len(noted(trace, "call")) == 30 + log.loads()[1].row_count
+    assert len(noted(trace, "call")) == 30 + lost[0]
 
 
 @pytest.mark.parametrize("status", [200, 429])

@@ -16,14 +16,15 @@ from tripmart.catalog import all_queries
 from tripmart.errors import MissingTableError, ParameterError, TripmartError
 from tripmart.functions.dates import DayRange
 from tripmart.functions.numbers import parse_double
-from tripmart.operators.columns import TypeOverride, conform
-from tripmart.plans.ingest.answers import LOOKUP_LOG, TICKET_LOG, LiveAnswers, LoggedAnswers
+from tripmart.operators.columns import TypeOverride
+from tripmart.plans.ingest.answers import LOOKUP_LOG, TICKET_LOG, LoggedAnswers
 from tripmart.plans.ingest.job import Ingest
+from tripmart.plans.ingest.live import LiveAnswers
 from tripmart.plans.ingest.requests import requested_services
-from tripmart.plans.ingest.stages import DEPARTURE_TABLE
+from tripmart.plans.ingest.stages import DEPARTURE_TABLE, OPERATOR_TICKET_TABLE
 from tripmart.plans.mart import jobs as mart_jobs
 from tripmart.plans.models.risk import score_with_saved_model
-from tripmart.schemas import DEPARTURES
+from tripmart.plans.nightly import run_night
 from tripmart.session import build_session
 from tripmart.sources.api import ApiClient, CallPolicy, CredentialsFile
 from tripmart.sources.base import TableSource
@@ -66,22 +67,37 @@ def _backfill(options: Namespace) -> None:
         job.backfill_tickets(ticket_days.first, ticket_days.last, options.name)
 
 
+def _retry(options: Namespace) -> None:
+    """Ask again for the rejected requests of a finished load, and append the tickets it lacks."""
+    job = _ingest_job(options)
+    per_operator = job.warehouse.table(OPERATOR_TICKET_TABLE).find(options.run)
+    hosts = _source(options).read_checked("carrier_hosts") if per_operator else None
+    job.retry_rejects(options.run, hosts)
+
+
 def _fetch(options: Namespace) -> None:
-    """Call the operators' interfaces for one run date and only log their answers."""
+    """Call the operators' interfaces for one or more run dates and only log their answers."""
     if not options.credentials:
         raise ParameterError("calling the interfaces needs --credentials")
-    departures = conform(_source(options).read(DEPARTURE_TABLE), DEPARTURES)
-    _live_answers(options).fetch_day(departures, options.run_date)
+    departures = _source(options).read_checked(DEPARTURE_TABLE)
+    days = DayRange.of(options.run_date, options.through)
+    _live_answers(options).fetch(departures, days.shifted(-1), days.shifted(1), options.name)
 
 
 def _mart(options: Namespace) -> None:
     """Rebuild the anti-fraud table, or merge the arrivals of a period into it."""
+    source, warehouse = _source(options), _warehouse(options)
     if not (options.since or options.until):
-        mart_jobs.rebuild_mart(_source(options), _warehouse(options), options.strict)
-    elif options.strict:
-        raise ParameterError("--strict applies to a whole rebuild only")
+        mart_jobs.rebuild_mart(source, warehouse, options.strict, _target(options))
+    elif options.strict or options.target:
+        raise ParameterError("--strict and --target apply to a whole rebuild only")
     else:
-        mart_jobs.merge_load(_source(options), _warehouse(options), options.since, options.until)
+        mart_jobs.merge_load(source, warehouse, options.since, options.until)
+
+
+def _night(options: Namespace) -> None:
+    """Do a run date's load and then rebuild the anti-fraud table."""
+    run_night(_ingest_job(options), _source(options), options.run_date)
 
 
 def _publish(options: Namespace) -> None:
@@ -102,7 +118,7 @@ def _export(options: Namespace) -> None:
     if not options.run:
         database.replace(options.table, table.read(), options.keep_definition)
     elif load := table.find(options.run):
-        database.append(options.table, table.read_load(load))
+        database.append_once(options.table, table.read_load(load), options.run)
     else:
         raise ParameterError(f"table {options.table} has no run {options.run!r}")
 
@@ -178,6 +194,10 @@ def _database(settings_file: str) -> Database:
     return Database(_spark(), **json.loads(Path(settings_file).read_text()))
 
 
+def _target(options: Namespace) -> Database | None:
+    return _database(options.target) if options.target else None
+
+
 def _source(options: Namespace) -> TableSource:
     kind, _, place = options.data.partition(":")
     if kind == "database":
@@ -193,13 +213,9 @@ def _live_answers(options: Namespace) -> LiveAnswers:
         connections=options.connections,
         calls_per_second=options.calls_per_second,
     )
-    return LiveAnswers(
-        ApiClient(CredentialsFile(options.credentials), policy),
-        _source(options).read_checked("carrier_hosts"),
-        _warehouse(options),
-        options.lookup_path,
-        options.lookup_operator,
-    )
+    client, source = ApiClient(CredentialsFile(options.credentials), policy), _source(options)
+    hosts, interfaces = map(source.read_checked, ("carrier_hosts", "operator_interfaces"))
+    return LiveAnswers(client, hosts, interfaces, _warehouse(options))
 
 
 def _ingest_job(options: Namespace) -> Ingest:
@@ -207,19 +223,19 @@ def _ingest_job(options: Namespace) -> Ingest:
     if options.credentials:
         answers = _live_answers(options)
     else:
-        answers = LoggedAnswers(source.read_checked(TICKET_LOG), source.read_if_exists(LOOKUP_LOG))
-    stored = source.read_if_exists(DEPARTURE_TABLE)
-    earlier = None if stored is None else conform(stored, DEPARTURES)
+        lookup_log = source.read_checked_if_exists(LOOKUP_LOG)
+        answers = LoggedAnswers(source.read_checked(TICKET_LOG), lookup_log)
+    earlier = source.read_checked_if_exists(DEPARTURE_TABLE)
     starting = None
     if options.start_from_requests:
         starting = requested_services(source.read_checked("backfill_requests"))
-    return Ingest(_warehouse(options), answers, earlier, starting, options.strict)
+    return Ingest(_warehouse(options), answers, earlier, starting, options.strict, _target(options))
 
 
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="tripmart", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
-    data, warehouse, live, load = (ArgumentParser(add_help=False) for _ in range(4))
+    data, warehouse, live, writing, load = (ArgumentParser(add_help=False) for _ in range(5))
 
     def command(function: Callable[[Namespace], None], *shared: ArgumentParser) -> ArgumentParser:
         name, text = function.__name__.lstrip("_"), function.__doc__
@@ -232,34 +248,40 @@ def _parser() -> ArgumentParser:
     )
     warehouse.add_argument("--warehouse", required=True, help="folder of the written tables")
     live.add_argument("--credentials", help="JSON file on the executors; makes the calls live")
-    live.add_argument("--lookup-path", help="path of the departure interface on each host")
-    live.add_argument("--lookup-operator", action="append", default=[], help="default: all")
     live.add_argument("--attempts", type=int, default=CallPolicy.attempts)
     live.add_argument("--connections", type=int, default=CallPolicy.connections)
     live.add_argument("--calls-per-second", type=float, default=CallPolicy.calls_per_second)
-    load.add_argument("--strict", action="store_true", help="stop rather than quarantine")
+    writing.add_argument("--target", metavar="FILE.json", help="database to deliver the rows to")
+    writing.add_argument("--strict", action="store_true", help="stop rather than quarantine")
     load.add_argument(
         "--start-from-requests",
         action="store_true",
         help="without a departure table, take the services from the staff requests",
     )
 
-    ingest = command(_ingest, data, warehouse, load, live)
+    ingest = command(_ingest, data, warehouse, writing, load, live)
     ingest.add_argument("--run-date", required=True)
     scope = ingest.add_mutually_exclusive_group()
     scope.add_argument("--through", metavar="DATE", help="catch up until this run date")
     scope.add_argument("--tickets-only", action="store_true")
     scope.add_argument("--all-operators", action="store_true", help="every carrier's tickets only")
 
-    backfill = command(_backfill, data, warehouse, load, live)
+    backfill = command(_backfill, data, warehouse, writing, load, live)
     backfill.add_argument("--tickets", nargs=2, required=True, metavar=("FIRST", "LAST"))
     backfill.add_argument("--departures", nargs=2, metavar=("FIRST", "LAST"))
     backfill.add_argument("--name", default="backfill", help="a new name repeats a finished range")
 
-    command(_fetch, data, warehouse, live).add_argument("--run-date", required=True)
+    retry = command(_retry, data, warehouse, writing, load, live)
+    retry.add_argument("--run", required=True, help="such as 'daily 2024-04-02'")
+
+    command(_night, data, warehouse, writing, load, live).add_argument("--run-date", required=True)
+
+    fetch = command(_fetch, data, warehouse, live)
+    fetch.add_argument("--run-date", required=True)
+    fetch.add_argument("--through", metavar="DATE", help="also the run dates until this one")
+    fetch.add_argument("--name", default="fetch", help="a new name repeats calls that are logged")
 
-    mart = command(_mart, data, warehouse)
-    mart.add_argument("--strict", action="store_true", help="stop rather than quarantine")
+    mart = command(_mart, data, warehouse, writing)
     mart.add_argument("--since", metavar="DATE", help="merge what arrived from this day on")
     mart.add_argument("--until", metavar="DATE", help="merge what arrived before this day")
 

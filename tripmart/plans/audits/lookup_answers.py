@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tripmart import schemas
 from tripmart.operators.dedup import first_rows
+from tripmart.operators.selective import key_list, rows_listed
 from tripmart.plans.ingest import records
 from tripmart.sources.scratch import materialize
 from tripmart.sources.warehouse import Warehouse
@@ -36,10 +37,12 @@ def preview_lookups(lookup_log: DataFrame, count: int = 5) -> DataFrame:
     """The first records that each run date's next-day lookups found, before deduplication."""
     dated = lookup_log.withColumn("run_date", F.to_date("fetched_at"))
     next_day = dated.where("dia = run_date + 1")
-    checked = records.check_lookup_answers(next_day.dropDuplicates(["response_id"]))
     order = [*schemas.ROUTE, *records.RESPONSE_ORDER]
-    # Every accepted response has a record, so the first records lie in the first responses.
-    leading = first_rows(checked.where("verdict = 'ok'"), ["run_date"], order, count, "place")
+    # Every accepted response has a record, so the first records lie in the first responses. They
+    # are chosen without their bodies, and only their bodies are then read in full.
+    accepted = next_day.where(records.is_accepted_lookup()).select("run_date", *order).distinct()
+    chosen = key_list(first_rows(accepted, ["run_date"], order, count, "place"), "response_id")
+    leading = records.check_lookup_answers(rows_listed(next_day, "response_id", chosen).distinct())
     found = records.departure_records(leading, keep=["run_date", *order])
     shown = first_rows(found, ["run_date"], [*order, "record_pos"], count, "row_no")
     return shown.select("run_date", "row_no", *schemas.DEPARTURES.names)

@@ -3,36 +3,30 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart import schemas
 from tripmart.errors import ParameterError
-from tripmart.functions.dates import DayRange, as_day
-from tripmart.functions.json_records import json_object
-from tripmart.operators.dedup import keep_first
+from tripmart.functions.dates import DayRange
+from tripmart.operators.dedup import first_rows, keep_first
 from tripmart.operators.joins import skew_join
 from tripmart.plans.ingest.records import RESPONSE_ORDER
-from tripmart.plans.ingest.requests import (
-    carrier_services,
-    route_lookups,
-    ticket_calls,
-    ticket_requests,
-)
 from tripmart.session import run_together
-from tripmart.sources.api import ApiClient
 from tripmart.sources.scratch import materialize
-from tripmart.sources.warehouse import Warehouse
 
 TICKET_LOG = "ticket_responses"
 LOOKUP_LOG = "availability_responses"
-# Each operator gets tasks of its own, so their list is read into the job's own process.
-_MAX_OPERATORS = 1000
+# The errors of calls that could not be made at all. A run that is started again makes them.
+NO_ADDRESS, NO_CREDENTIALS = "no_address", "no_credentials"
+NOT_MADE = f"error IN ('{NO_ADDRESS}', '{NO_CREDENTIALS}')"
+
+# Gives ``origem``, ``destino`` and the ``empresa_id`` of each carrier that serves the route.
+RouteCarriers = Callable[[], DataFrame]
 
 
 class AnswerSource(ABC):
@@ -44,9 +38,21 @@ class AnswerSource(ABC):
 
     @abstractmethod
     def lookup_answers(
-        self, lookups: DataFrame, days: DayRange, run: str, asked_on: date | None
+        self,
+        lookups: DataFrame,
+        days: DayRange,
+        run: str,
+        asked_on: date | None,
+        carriers: RouteCarriers,
     ) -> DataFrame:
-        """The responses to the lookups, any number for each, in the response log's layout."""
+        """The responses to the lookups, any number for each, in the response log's layout.
+
+        A row without a ``response_id`` stands for a call that could not be made.
+        """
+
+    def for_retry(self, number: int) -> AnswerSource:
+        """The source that answers requests when they are asked again for this time."""
+        return self
 
     def for_daily_runs(self, run_dates: DayRange) -> AnswerSource:
         """A source with the same answers for these daily runs, which may have prepared for them."""
@@ -67,7 +73,12 @@ class LoggedAnswers(AnswerSource):
         return requests.join(answers, list(schemas.TICKET_REQUEST), "left")
 
     def lookup_answers(
-        self, lookups: DataFrame, days: DayRange, run: str = "", asked_on: date | None = None
+        self,
+        lookups: DataFrame,
+        days: DayRange,
+        run: str = "",
+        asked_on: date | None = None,
+        carriers: RouteCarriers | None = None,
     ) -> DataFrame:
         """A lookup is answered by all its responses, or by those fetched on ``asked_on``."""
         if self.lookup_log is None:
@@ -77,6 +88,14 @@ class LoggedAnswers(AnswerSource):
             logged = logged.where(F.to_date("fetched_at") == asked_on)
         return skew_join(logged, lookups, schemas.LOOKUP, "left_semi")
 
+    def for_retry(self, number: int) -> LoggedAnswers:
+        """Each retry gets the request's next distinct response, and none once they run out."""
+        request = schemas.TICKET_REQUEST
+        logged = self.ticket_log.select(*request, *RESPONSE_ORDER).distinct()
+        turns = first_rows(logged, request, RESPONSE_ORDER, number + 1, "turn")
+        due = turns.where(F.col("turn") == number + 1).select(*request, "response_id")
+        return LoggedAnswers(self.ticket_log.join(due, due.columns, "left_semi"), self.lookup_log)
+
     def for_daily_runs(self, run_dates: DayRange) -> LoggedAnswers:
         """Divide the runs' part of the logs by day once, so that no run scans them whole."""
         if self.lookup_log is None:
@@ -94,94 +113,3 @@ class LoggedAnswers(AnswerSource):
 def earliest_answers(ticket_log: DataFrame) -> DataFrame:
     """The first logged response to each request."""
     return keep_first(ticket_log, schemas.TICKET_REQUEST, RESPONSE_ORDER)
-
-
-@dataclass
-class LiveAnswers(AnswerSource):
-    """Calls the interfaces and logs every attempt in the warehouse before anything parses it.
-
-    Calls are made and logged in parts of about ``calls_per_part``, and a run that asks again is
-    answered from the log. So a restart or a lost executor repeats one part at most.
-
-    Each lookup goes to ``lookup_path`` on the hosts of ``lookup_operators``, or of all operators
-    if none are named.
-    """
-
-    client: ApiClient
-    hosts: DataFrame
-    warehouse: Warehouse
-    lookup_path: str | None = None
-    lookup_operators: Sequence[str] = ()
-    calls_per_part: int = 50_000
-
-    def ticket_answers(self, requests: DataFrame, days: DayRange, run: str) -> DataFrame:
-        """A request is answered by its last attempt; one without a host is not made."""
-        calls = ticket_calls(requests, self.hosts).where("url IS NOT NULL")
-        attempts = self._logged(TICKET_LOG, calls, run)
-        last = keep_first(attempts, schemas.TICKET_REQUEST, [F.desc("attempt")])
-        answers = last.select(*schemas.TICKET_RESPONSES.names)
-        return requests.join(answers, list(schemas.TICKET_REQUEST), "left")
-
-    def lookup_answers(
-        self, lookups: DataFrame, days: DayRange, run: str, asked_on: date | None = None
-    ) -> DataFrame:
-        """One response per lookup and host. A failed one has no body and so is never accepted."""
-        asked = [
-            F.struct(F.lit(operator).alias("operadora"), F.lit(host).alias("host"))
-            for operator, host in self._operator_hosts
-            if not self.lookup_operators or operator in self.lookup_operators
-        ]
-        if not asked:
-            raise ParameterError("none of the operators to look up departures with has a host")
-        attempts = self._look_up(lookups.select("*", F.inline(F.array(*asked))), run)
-        last = keep_first(attempts, [*schemas.LOOKUP, "operadora", "url"], [F.desc("attempt")])
-        answers = last.withColumn("body", F.expr("if(status_code = 200, body, NULL)"))
-        return answers.select(*schemas.LOOKUP_RESPONSES.names)
-
-    def fetch_day(self, departures: DataFrame, run_date: date | str) -> None:
-        """Only fill the two logs, for later loads, merges and audits to read.
-
-        Asks for yesterday's tickets of every carrier's services, and asks each operator for
-        tomorrow's departures on the routes that its carriers are known to serve.
-        """
-        run, yesterday = f"fetch {as_day(run_date)}", DayRange.day_before(run_date)
-        requests = ticket_requests(carrier_services(departures), yesterday)
-        self.ticket_answers(requests, yesterday, run)
-        served = departures.selectExpr(
-            "string(grupoorigemid) AS origem",
-            "string(grupodestinoid) AS destino",
-            "empresaid AS empresa_id",
-        )
-        hosted = skew_join(served.dropna().distinct(), self.hosts, ["empresa_id"])
-        routes = hosted.drop("empresa_id").distinct()
-        self._look_up(route_lookups(routes, DayRange.day_after(run_date)), run)
-
-    def _look_up(self, lookups: DataFrame, run: str) -> DataFrame:
-        if self.lookup_path is None:
-            raise ParameterError("departures can't be looked up without the interface's path")
-        body = json_object(origem=F.col("origem"), destino=F.col("destino"), data=F.col("dia"))
-        call = {"url": F.concat("host", F.lit(self.lookup_path)), "request_body": body}
-        return self._logged(LOOKUP_LOG, lookups.withColumns(call).drop("host"), run)
-
-    def _logged(self, log: str, calls: DataFrame, run: str) -> DataFrame:
-        table, planned = self.warehouse.table(log), materialize(calls)
-        parts = planned.row_count // self.calls_per_part + 1
-        part = F.pmod(F.hash("url", "request_body"), F.lit(parts)) + 1
-        loads = [
-            table.append(self._call(planned.rows.where(part == n), run), f"{run} {n}/{parts}")
-            for n in range(1, parts + 1)
-        ]
-        return table.read_load(*loads)
-
-    def _call(self, calls: DataFrame, run: str) -> DataFrame:
-        operators = sorted({operator for operator, _ in self._operator_hosts})
-        response_id = F.xxhash64(F.lit(run), "operadora", "url", "request_body", "attempt")
-        attempts = self.client.call(calls, operators).withColumn("response_id", response_id)
-        return attempts.select(*sorted(attempts.columns))
-
-    @cached_property
-    def _operator_hosts(self) -> list[tuple[str, str]]:
-        found = self.hosts.select("operadora", "host").distinct().take(_MAX_OPERATORS + 1)
-        if len(found) > _MAX_OPERATORS:
-            raise ParameterError(f"the settings list more than {_MAX_OPERATORS} operator hosts")
-        return sorted(map(tuple, found))

@@ -7,33 +7,30 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripmart.errors import MissingTableError
-from tripmart.functions.dates import DayRange
+from tripmart.functions.dates import DayRange, as_day
+from tripmart.operators.columns import union_all
 from tripmart.plans import defaults
 from tripmart.plans.ingest import requests
 from tripmart.plans.ingest.answers import LOOKUP_LOG, TICKET_LOG, LoggedAnswers
 from tripmart.plans.ingest.job import Ingest
+from tripmart.plans.ingest.live import LiveAnswers, Recording
 from tripmart.plans.ingest.retries import request_outcomes, second_chances
-from tripmart.plans.ingest.stages import DEPARTURE_TABLE, TICKET_TABLE
-from tripmart.sources.api import CallPolicy
+from tripmart.plans.ingest.stages import DEPARTURE_TABLE, TICKET_TABLE, retry_outcomes
+from tripmart.sources.api import ApiClient, CallPolicy
 from tripmart.sources.scratch import materialize
-from tripmart.sources.tables import ParquetTables, read_table
+from tripmart.sources.tables import ParquetTables, read_table, read_tables
 from tripmart.sources.warehouse import Warehouse
 
 RETRY_REJECTS = "ticket_requests_to_repeat"
+_CALL_LOG_COLUMNS = """interface operadora empresa_id servico origem destino dia attempt url
+    request_body fetched_at status_code error elapsed_ms body""".split()
 
 
 def logged_ingest(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, **options
 ) -> Ingest:
     """The load job over whichever of its tables the folder holds; ``options`` go to ``Ingest``."""
-
-    def optional(name: str) -> DataFrame | None:
-        try:
-            return read_table(spark, data_dir, name)
-        except MissingTableError:
-            return None
-
+    optional = ParquetTables(spark, data_dir).read_checked_if_exists
     answers = LoggedAnswers(read_table(spark, data_dir, TICKET_LOG), optional(LOOKUP_LOG))
     if "earlier_departures" not in options:
         options["earlier_departures"] = optional(DEPARTURE_TABLE)
@@ -142,6 +139,42 @@ def ticket_ingest_recovery(
     return job.requested_tickets(later, run).rows
 
 
+def ticket_rejects_retry(
+    spark: SparkSession,
+    data_dir: str,
+    days: DayRange = defaults.TRIP_DAYS,
+    retries: int = 2,
+    warehouse: Warehouse | None = None,
+) -> DataFrame:
+    """Backfill tickets, retry the rejected requests, and return what became of each of them."""
+    job, run = logged_ingest(spark, data_dir, warehouse), f"backfill {days}"
+    job.backfill_tickets(days.first, days.last)
+    for _ in range(retries):
+        job.retry_rejects(run)
+    return retry_outcomes(job.warehouse, run)
+
+
+def live_api_fetch(
+    spark: SparkSession,
+    data_dir: str,
+    run_date: str = defaults.RUN_DATE,
+    warehouse: Warehouse | None = None,
+) -> DataFrame:
+    """Rehearse a run date's live calls against the recorded answers, and return the attempts."""
+    departures, hosts, interfaces = read_tables(
+        spark, data_dir, DEPARTURE_TABLE, "carrier_hosts", "operator_interfaces"
+    )
+    recording = Recording(*read_tables(spark, data_dir, TICKET_LOG, LOOKUP_LOG), as_day(run_date))
+    client = ApiClient(credentials=lambda operator: {}, sleep=lambda seconds: None)
+    warehouse = warehouse or Warehouse.for_trial(spark)
+    tickets, lookups = LiveAnswers(client, hosts, interfaces, warehouse, recording).fetch(
+        departures, DayRange.day_before(run_date), DayRange.day_after(run_date), "rehearsal"
+    )
+    tickets = tickets.selectExpr("*", "'tickets' AS interface", "trip_date AS dia")
+    lookups = lookups.selectExpr("*", "'departures' AS interface")
+    return union_all([tickets, lookups]).select(*_CALL_LOG_COLUMNS)
+
+
 def ticket_request_plan(
     spark: SparkSession, data_dir: str, days: DayRange = defaults.TRIP_DAYS
 ) -> DataFrame:

@@ -84,6 +84,11 @@ def check_lookup_answers(answers: DataFrame) -> DataFrame:
     return parsed.withColumn("missing", _missing_fields()).withColumn("verdict", verdict)
 
 
+def is_accepted_lookup() -> Column:
+    """Whether an answer's verdict would be 'ok'; cheaper than the verdict, as no value is kept."""
+    return F.array_size(_not_among(F.flatten(_field_names()))) == 0
+
+
 def incomplete_record_count() -> Column:
     """How many of a checked answer's records lack a required field; null if it is unreadable."""
     lacking = F.filter(_field_names(), lambda names: F.size(_not_among(names)) > 0)

@@ -73,6 +73,12 @@ def sold_routes(tickets: DataFrame) -> DataFrame:
     return tickets.select(*ROUTE).dropna().distinct()
 
 
+def route_carriers(tickets: DataFrame, services: DataFrame) -> DataFrame:
+    """Each sold route with the ``empresa_id`` of every service that its tickets name."""
+    sold = tickets.select(*ROUTE, "servico").dropna().distinct()
+    return skew_join(sold, services, ["servico"]).select(*ROUTE, "empresa_id").distinct()
+
+
 def route_lookups(routes: DataFrame, days: DayRange) -> DataFrame:
     """One departure lookup per route and ``dia``."""
     return routes.withColumn("dia", days.each_day())

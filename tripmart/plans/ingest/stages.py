@@ -1,13 +1,15 @@
 """The two writing stages of a load: answers in, deduplicated rows and set-aside rows out.
 
 A stage publishes its main table last, under the run's label. That load is the record that the
-stage is finished, so the record and the rows can never disagree.
+stage is finished, so the record and the rows can never disagree. A stage that goes over its run
+again, for answers that were missing, adds a numbered load with only the rows that the run lacks.
 """
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
+from itertools import count, takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation
@@ -16,9 +18,11 @@ from pyspark.sql import functions as F
 from tripmart import schemas
 from tripmart.errors import QuarantineError
 from tripmart.operators.dedup import keep_first
+from tripmart.operators.joins import skew_join
 from tripmart.plans.ingest import records
+from tripmart.plans.ingest.answers import NOT_MADE
 from tripmart.session import run_together
-from tripmart.sources.scratch import cached
+from tripmart.sources.scratch import cached, materialize
 from tripmart.sources.warehouse import Load, Table, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -27,7 +31,12 @@ TICKET_TABLE = "rota"
 OPERATOR_TICKET_TABLE = "rota_por_operadora"
 DEPARTURE_TABLE = "disponibilidade_rota"
 TICKET_REJECTS = "ticket_rejects"
+TICKET_RETRIES = "ticket_retries"
 LOOKUP_QUARANTINE = "availability_quarantine"
+_ANSWER_COUNTS = (
+    "coalesce(sum(record_count), 0) AS records_read",
+    f"count(if({NOT_MADE}, 1, NULL)) AS calls_open",
+)
 
 
 class Loaded(NamedTuple):
@@ -37,20 +46,33 @@ class Loaded(NamedTuple):
     report: Mapping[str, int]
 
 
+def run_loads(table: Table, run: str) -> list[Load]:
+    """The loads that a run has published to a table: its first, and then those of its retries."""
+    return list(takewhile(bool, (table.find(retry_label(run, number)) for number in count())))
+
+
+def retry_label(run: str, number: int) -> str:
+    """The label of a run's retry; number 0 is the run itself."""
+    return f"{run} retry {number}" if number else run
+
+
 def finished_stage(warehouse: Warehouse, name: str, run: str) -> Loaded | None:
     """What a run has already appended to a table, if it got that far."""
     table = warehouse.table(name)
-    load = table.find(run)
-    return Loaded(table.read_load(load), load.report) if load else None
+    loads = run_loads(table, run)
+    return Loaded(table.read_load(*loads), loads[-1].report) if loads else None
 
 
 def unique_tickets(answers: DataFrame, per_operator: bool = False) -> DataFrame:
     """The first record of each ticket, by requested date, service and carrier, then position."""
-    scope = ["operadora"] if per_operator else []
+    return _first_tickets(answers, ["operadora"] if per_operator else []).drop("request")
+
+
+def _first_tickets(answers: DataFrame, scope: list[str]) -> DataFrame:
     request = "struct(trip_date, servico, empresa_id) AS request"
     found = records.ticket_records(answers, keep=[*scope, request])
     first = keep_first(found, [*scope, *schemas.TICKET_KEY], ["request", "record_pos"])
-    return first.drop("request", "record_pos")
+    return first.drop("record_pos")
 
 
 def unique_departures(checked: DataFrame) -> DataFrame:
@@ -71,10 +93,10 @@ def append_tickets(
     answers: DataFrame, warehouse: Warehouse, run: str, per_operator: bool = False
 ) -> Loaded:
     """Append the answers' tickets, each once, and put failed requests in the rejects table."""
-    tickets = warehouse.table(OPERATOR_TICKET_TABLE if per_operator else TICKET_TABLE)
-    rejects = warehouse.table(TICKET_REJECTS)
+    name = OPERATOR_TICKET_TABLE if per_operator else TICKET_TABLE
+    tickets, rejects = warehouse.table(name), warehouse.table(TICKET_REJECTS)
     asked = Observation()
-    counts = map(F.expr, ["count(*) AS requests", "coalesce(sum(record_count), 0) AS records_read"])
+    counts = map(F.expr, ["count(*) AS requests", *_ANSWER_COUNTS])
     with cached(answers):
         failed = failed_requests(records.check_ticket_answers(answers).observe(asked, *counts))
         kept, rejected = run_together(
@@ -85,8 +107,76 @@ def append_tickets(
     report = {**asked.get, "requests_failed": rejected.row_count, "records_kept": kept.row_count}
     report["records_removed"] = report["records_read"] - kept.row_count
     _publish(rejects, rejected, run, {})
+    _publish(tickets, kept, run, report)
     logger.info("%s: tickets appended: %s", run, report)
-    return _publish(tickets, kept, run, report)
+    return finished_stage(warehouse, name, run)
+
+
+def rejects_before(warehouse: Warehouse, run: str, number: int) -> DataFrame:
+    """The rejects that were open before a run's retry, even if that retry has stopped midway."""
+    table = warehouse.table(TICKET_REJECTS)
+    return table.read_load(table.find(retry_label(run, number - 1))).where(F.col("run") == run)
+
+
+def append_retried_tickets(
+    answers: DataFrame, warehouse: Warehouse, name: str, run: str, number: int
+) -> Loaded:
+    """Append the answers' tickets that the run lacks, and close the rejects that have succeeded.
+
+    Each request's outcome goes to the table of retries. Returns all the run's tickets and totals.
+    """
+    label, request = retry_label(run, number), schemas.TICKET_REQUEST
+    before = finished_stage(warehouse, name, run)
+    scope = ["operadora"] if name == OPERATOR_TICKET_TABLE else []
+    key = [*scope, *schemas.TICKET_KEY]
+    checked = materialize(records.check_ticket_answers(answers)).rows
+    new = skew_join(_first_tickets(checked, scope), before.rows.select(*key), key, "left_anti")
+    new = materialize(new)
+
+    appended = new.rows.select("request.*").groupBy(*request).count()
+    outcomes = skew_join(checked, appended, request, "left").selectExpr(
+        *request,
+        "failure IS NULL AS recovered",
+        "if(failure IS NULL, response_id, NULL) AS response_id",
+        "bigint(coalesce(record_count, 0)) AS records_read",
+        "coalesce(count, 0) AS tickets_appended",
+    )
+    numbered = outcomes.withColumns({"run": F.lit(run), "retry": F.lit(number)})
+    warehouse.table(TICKET_RETRIES).append(numbered, label)
+
+    rejects = warehouse.table(TICKET_REJECTS)
+    if not rejects.find(label):
+        asked = checked.select(*request, F.lit(run).alias("run"))
+        others = skew_join(rejects.read(), asked, asked.columns, "left_anti")
+        still_open = others.unionByName(failed_requests(checked).withColumn("run", F.lit(run)))
+        rejects.publish(rejects.stage(still_open), label=label, replaces_table=True)
+
+    recovered, read, calls_open = checked.selectExpr("count(record_count)", *_ANSWER_COUNTS).first()
+    report = {**before.report, "calls_open": calls_open}
+    report["requests_failed"] -= recovered
+    report["records_read"] += read
+    report["records_kept"] += new.row_count
+    report["records_removed"] += read - new.row_count
+    tickets = warehouse.table(name)
+    tickets.publish(tickets.stage(new.rows.drop("request")), label=label, report=report)
+    logger.info("%s: %d requests recovered, %d tickets appended", label, recovered, new.row_count)
+    return finished_stage(warehouse, name, run)
+
+
+def retry_outcomes(warehouse: Warehouse, run: str) -> DataFrame:
+    """What all retries together have made of each request that a run rejected."""
+    return (
+        warehouse.read(TICKET_RETRIES)
+        .where(F.col("run") == run)
+        .groupBy(*schemas.TICKET_REQUEST)
+        .agg(
+            F.expr("int(count(*)) AS retries"),
+            F.expr("max(recovered) AS recovered"),
+            F.expr("max(response_id) AS response_id"),
+            F.expr("sum(records_read) AS records_read"),
+            F.expr("sum(tickets_appended) AS tickets_appended"),
+        )
+    )
 
 
 def append_departures(
@@ -98,26 +188,39 @@ def append_departures(
     """
     departures = warehouse.table(DEPARTURE_TABLE)
     quarantine = warehouse.table(LOOKUP_QUARANTINE)
+    earlier = run_loads(departures, run)
+    label, key = retry_label(run, len(earlier)), schemas.DEPARTURE_KEY
     with cached(records.check_lookup_answers(answers)) as checked:
-        unaccepted = records.unaccepted_lookup_answers(checked).distinct()
-        if strict and (count := unaccepted.count()):
-            raise QuarantineError(f"{run}: {count} departure responses can't be loaded")
-        kept, set_aside, pairs = run_together(
+        made = checked.where("response_id IS NOT NULL")
+        unaccepted = records.unaccepted_lookup_answers(made).distinct()
+        if strict and (unloadable := unaccepted.count()):
+            raise QuarantineError(f"{run}: {unloadable} departure responses can't be loaded")
+        found, unaccepted = unique_departures(made), unaccepted.withColumn("run", F.lit(run))
+        if earlier:
+            found = skew_join(found, departures.read_load(*earlier).select(*key), key, "left_anti")
+            unaccepted = unaccepted.exceptAll(quarantine.read_load(*run_loads(quarantine, run)))
+        kept, set_aside, pairs, calls_open = run_together(
             warehouse.spark,
-            lambda: departures.stage(unique_departures(checked)),
-            lambda: quarantine.stage(unaccepted.withColumn("run", F.lit(run))),
+            lambda: departures.stage(found),
+            lambda: quarantine.stage(unaccepted),
             routes.count,
+            checked.where("response_id IS NULL").count,
         )
     report = {
         "pairs": pairs,
+        "calls_open": calls_open,
         "responses_quarantined": set_aside.row_count,
         "records_kept": kept.row_count,
     }
-    _publish(quarantine, set_aside, run, {})
-    logger.info("%s: departures appended: %s", run, report)
-    return _publish(departures, kept, run, report)
-
-
-def _publish(table: Table, staged: Load, run: str, report: Mapping[str, int]) -> Loaded:
-    load = table.find(run) or table.publish(staged, label=run, report=report)
-    return Loaded(table.read_load(load), load.report)
+    if earlier:
+        for total in ("responses_quarantined", "records_kept"):
+            report[total] += earlier[-1].report[total]
+    _publish(quarantine, set_aside, label, {})
+    _publish(departures, kept, label, report)
+    logger.info("%s: departures appended: %s", label, report)
+    return finished_stage(warehouse, DEPARTURE_TABLE, run)
+
+
+def _publish(table: Table, staged: Load, label: str, report: Mapping[str, int]) -> None:
+    if not table.find(label):
+        table.publish(staged, label=label, report=report)

@@ -190,6 +190,9 @@ BACKFILL_REQUESTS = _schema(
     requested_at=TIME,
 )
 CARRIER_HOSTS = _schema(empresa_id=LONG, operadora=TEXT, host=TEXT)
+OPERATOR_INTERFACES = _schema(
+    interface_id=LONG, operadora=TEXT, lookup_url=TEXT, calls_per_second=INT
+)
 
 TABLES = {
     "tickets_all": SEATS,
@@ -200,4 +203,5 @@ TABLES = {
     "disponibilidade_rota": DEPARTURES,
     "backfill_requests": BACKFILL_REQUESTS,
     "carrier_hosts": CARRIER_HOSTS,
+    "operator_interfaces": OPERATOR_INTERFACES,
 }

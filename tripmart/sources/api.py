@@ -28,6 +28,9 @@ Headers = Mapping[str, str]
 # Sends (url, JSON body, headers, timeout in seconds) and returns (status code, body text).
 Transport = Callable[[str, str, Headers, float], tuple[int, str]]
 
+# A call with this column, a struct of ``status_code`` and ``body``, is answered from it.
+RECORDED = "recorded"
+
 _ATTEMPT_COLUMNS = {
     "attempt": ("int", pa.int32()),
     "fetched_at": ("timestamp_ntz", pa.timestamp("us")),
@@ -84,6 +87,19 @@ def post_json(url: str, body: str, headers: Headers, timeout: float) -> tuple[in
         return response.status, response.read().decode(charset, errors="replace")
 
 
+class NoRecordedAnswer(ConnectionError):
+    """A replayed call was never made, or got no answer when it was."""
+
+
+def _replay(answer: Mapping | None) -> Transport:
+    def transport(url: str, body: str, headers: Headers, timeout: float) -> tuple[int, str]:
+        if answer is None or answer["status_code"] is None:
+            raise NoRecordedAnswer
+        return answer["status_code"], answer["body"]
+
+    return transport
+
+
 @dataclass(frozen=True)
 class ApiClient:
     """Makes the calls that a DataFrame lists. ``credentials`` gives an operator's headers."""
@@ -99,25 +115,29 @@ class ApiClient:
         ``calls`` has the columns ``operadora``, one of ``operators``, ``url`` and
         ``request_body``. Every action on the result makes the calls again, so write it once and
         read that. A task that Spark reruns repeats its calls, but only one run's rows are kept.
+        A call whose operator has no usable credentials is not made and has no row.
         """
         lanes = self.policy.connections
         operator = F.array_position(F.lit(list(operators)), F.col("operadora")) - 1
         lane = operator * lanes + F.pmod(F.xxhash64("url", "request_body"), F.lit(lanes))
         dealt = calls.repartitionById(max(1, len(operators) * lanes), lane.cast("int"))
         added = ", ".join(f"{name} {kind}" for name, (kind, _) in _ATTEMPT_COLUMNS.items())
-        return dealt.mapInArrow(self._serve_lane, f"{calls.schema.toDDL()}, {added}")
+        own = calls.drop(RECORDED).schema.toDDL()
+        return dealt.mapInArrow(self._serve_lane, f"{own}, {added}")
 
     def _serve_lane(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         connection = _Connection(self)
         for batch in batches:
-            calls = batch.select(["operadora", "url", "request_body"]).to_pylist()
-            for position, call in enumerate(calls):
-                attempts = list(connection.attempts(**call))
-                answered = batch.take([position] * len(attempts))
-                for name, (_, kind) in _ATTEMPT_COLUMNS.items():
-                    values = [attempt.get(name) for attempt in attempts]
-                    answered = answered.append_column(name, pa.array(values, kind))
-                yield answered
+            own = batch.select([name for name in batch.schema.names if name != RECORDED])
+            for position, call in enumerate(batch.to_pylist()):
+                if attempts := list(connection.attempts(call)):
+                    answered = own.take([position] * len(attempts))
+                    for name, (_, kind) in _ATTEMPT_COLUMNS.items():
+                        values = [attempt.get(name) for attempt in attempts]
+                        answered = answered.append_column(name, pa.array(values, kind))
+                    yield answered
+        # The operator's next task knows nothing of this one's last call.
+        connection.wait_until_free()
 
 
 class _Connection:
@@ -125,32 +145,43 @@ class _Connection:
 
     def __init__(self, client: ApiClient):
         self._client = client
-        self._headers: dict[str, Headers] = {}
+        self._headers: dict[str, Headers | None] = {}
         self._free_at = time.monotonic()
 
-    def attempts(self, operadora: str, url: str, request_body: str) -> Iterator[dict]:
+    def attempts(self, call: Mapping) -> Iterator[dict]:
         """Try until status 200 or the last attempt. A call that gets no answer is not repeated."""
-        policy = self._client.policy
+        policy, headers = self._client.policy, self._headers_of(call["operadora"])
+        if headers is None:
+            return
+        transport = _replay(call[RECORDED]) if RECORDED in call else self._client.transport
         for attempt in range(1, policy.attempts + 1):
-            answer = self._send(operadora, url, request_body)
+            answer = self._send(transport, call["url"], call["request_body"], headers)
             yield {"attempt": attempt, **answer}
             if answer.get("status_code") in (200, None):
                 return
             self._free_at = max(self._free_at, time.monotonic() + policy.pause_seconds)
 
-    def _send(self, operator: str, url: str, body: str) -> dict:
-        client, policy = self._client, self._client.policy
+    def wait_until_free(self) -> None:
         if (wait := self._free_at - time.monotonic()) > 0:
-            client.sleep(wait)
+            self._client.sleep(wait)
+
+    def _headers_of(self, operator: str) -> Headers | None:
+        if operator not in self._headers:
+            try:
+                self._headers[operator] = self._client.credentials(operator)
+            except (OSError, LookupError, ValueError):
+                self._headers[operator] = None
+        return self._headers[operator]
+
+    def _send(self, transport: Transport, url: str, body: str, headers: Headers) -> dict:
+        policy = self._client.policy
+        self.wait_until_free()
         started = time.monotonic()
         self._free_at = started + policy.connections / policy.calls_per_second
         answer = {"fetched_at": datetime.now(ZoneInfo(policy.time_zone)).replace(tzinfo=None)}
         try:
-            if operator not in self._headers:
-                self._headers[operator] = client.credentials(operator)
-            answer["status_code"], answer["body"] = client.transport(
-                url, body, self._headers[operator], policy.timeout_seconds
-            )
+            status, text = transport(url, body, headers, policy.timeout_seconds)
+            answer |= {"status_code": status, "body": text}
         except Exception as error:
             # Only the kind of failure is logged, because messages can quote a header's value.
             cause = getattr(error, "reason", None)

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
 from collections.abc import Mapping
+from contextlib import closing
 from typing import NamedTuple
 
 from py4j.java_gateway import is_instance_of
@@ -19,7 +21,9 @@ from tripmart.sources.scratch import materialize
 logger = logging.getLogger(__name__)
 
 INSERT_BATCH_ROWS = 10_000
-_REPLACE_ATTEMPTS = 3
+# The table that records finished appends, and the column that ties appended rows to them.
+DELIVERY_TABLE, DELIVERY_ID = "deliveries", "delivery_id"
+_WRITE_ATTEMPTS = 3
 # SQLSTATE codes for an unknown table or schema: PostgreSQL, MySQL and H2, Derby (two), DB2.
 _NO_SUCH_TABLE = {"42P01", "42S02", "42X05", "42Y07", "42704"}
 
@@ -49,6 +53,7 @@ class Database(TableSource):
             "numPartitions": str(connections),
             **(options or {}),
         }
+        self._schema = schema
         self._prefix = f"{schema}." if schema else ""
         self._split_columns = split_columns or {}
 
@@ -56,14 +61,22 @@ class Database(TableSource):
         # The address is left out because it may hold a password.
         return "the SQL database"
 
-    def read_if_exists(self, name: str) -> DataFrame | None:
+    def exists(self, name: str) -> bool:
+        """Whether the table exists. A database that can't be asked is an error."""
         try:
-            return self._scan(self._prefix + name, self._split_columns.get(name))
+            return bool(self._scan(self._prefix + name).columns)
         except Py4JJavaError as error:
             if self._sql_states(error) & _NO_SUCH_TABLE:
-                return None
+                return False
             raise
 
+    def read_if_exists(self, name: str) -> DataFrame | None:
+        if not self.exists(name):
+            return None
+        if name not in self._split_columns:
+            logger.warning("table %s has no split column, so one task reads all of it", name)
+        return self._scan(self._prefix + name, self._split_columns.get(name))
+
     def query(self, sql: str, split_column: str | None = None) -> DataFrame:
         """The result of a query that the database evaluates itself."""
         return self._scan(f"({sql}) query_result", split_column)
@@ -72,6 +85,30 @@ class Database(TableSource):
         """Add the rows under lower-case column names, creating the table if it is absent."""
         self._writer(name, rows).mode("append").save()
 
+    def append_once(self, name: str, rows: DataFrame, label: str) -> None:
+        """Append the rows unless a delivery of this label to this table is recorded as finished.
+
+        Tasks commit one by one, so each row carries its delivery's id. What a stopped delivery has
+        left is taken back first, and a delivery is recorded only once its rows count right.
+        """
+        digest = hashlib.sha256(f"{name} {label}".encode()).digest()
+        delivery = int.from_bytes(digest[:8]) >> 1
+        own, mark = f'"{DELIVERY_ID}" = {delivery}', F.lit(delivery).cast("long").alias(DELIVERY_ID)
+        if self._count(DELIVERY_TABLE, own):
+            return
+        expected = rows.count()
+        for _ in range(_WRITE_ATTEMPTS):
+            if self._count(name, own):
+                self._execute(f"DELETE FROM {self._prefix}{name} WHERE {own}")
+            self.append(name, rows.select("*", mark))
+            if (stored := self._count(name, own)) == expected:
+                details = F.lit(name), F.lit(label), F.lit(stored).cast("long")
+                record = self.spark.range(0, 1, 1, 1).select(mark, *details)
+                columns = DELIVERY_ID, "table_name", "label", "row_count"
+                self.append(DELIVERY_TABLE, record.toDF(*columns))
+                return
+        raise RowCountError(f"table {name} got {stored} rows of {label} instead of {expected}")
+
     def replace(self, name: str, rows: DataFrame, keep_definition: bool = False) -> None:
         """Drop the table if it exists, then create and fill it.
 
@@ -80,13 +117,35 @@ class Database(TableSource):
         and, if need be, replaced again. The rows should therefore be cheap to read.
         """
         expected = rows.count()
-        for _ in range(_REPLACE_ATTEMPTS):
+        for _ in range(_WRITE_ATTEMPTS):
             self._writer(name, rows).option("truncate", keep_definition).mode("overwrite").save()
-            [stored] = self.query(f"SELECT COUNT(*) AS n FROM {self._prefix}{name}").first()
-            if stored == expected:
+            if (stored := self._count(name)) == expected:
                 return
         raise RowCountError(f"table {name} holds {stored} rows instead of {expected}")
 
+    def _count(self, name: str, condition: str = "1 = 1") -> int:
+        sql = f"SELECT COUNT(*) AS n FROM {self._prefix}{name} WHERE {condition}"
+        return self.query(sql).first()[0] if self.exists(name) else 0
+
+    def _connect(self):
+        """A connection made as Spark makes its own, for the statements that it has no call for."""
+        jvm, url = self.spark._jvm, self._options["url"]
+        settings = jvm.PythonUtils.toScalaMap(self._options)
+        sql = jvm.org.apache.spark.sql
+        options = sql.execution.datasources.jdbc.JDBCOptions(url, DELIVERY_TABLE, settings)
+        return closing(sql.jdbc.JdbcDialects.get(url).createConnectionFactory(options).apply(-1))
+
+    def _execute(self, sql: str) -> None:
+        with self._connect() as connection, closing(connection.createStatement()) as statement:
+            statement.executeUpdate(sql)
+
+    def _create_schema_if_absent(self) -> None:
+        with self._connect() as connection, closing(connection.getMetaData().getSchemas()) as found:
+            while found.next():
+                if found.getString(1).lower() == self._schema.strip('"').lower():
+                    return
+        self._execute(f"CREATE SCHEMA {self._schema}")
+
     def _scan(self, relation: str, split_column: str | None = None) -> DataFrame:
         reader = self.spark.read.format("jdbc").options(**self._options, dbtable=relation)
         if split_column:
@@ -97,6 +156,8 @@ class Database(TableSource):
         return reader.load()
 
     def _writer(self, name: str, rows: DataFrame) -> DataFrameWriter:
+        if self._schema and not self.exists(name):
+            self._create_schema_if_absent()
         lower_case = rows.toDF(*[column.lower() for column in rows.columns])
         return lower_case.write.format("jdbc").options(**self._options, dbtable=self._prefix + name)
 
