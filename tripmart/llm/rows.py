@@ -56,6 +56,15 @@ def one_row_per_document(docs: DataFrame, *further_order: str) -> DataFrame:
     return keep_first(docs.where("doc_id IS NOT NULL"), ["doc_id"], order)
 
 
+def hashed_sample(rows: DataFrame, key: str, size: int, limit: int, seed: int = 0) -> DataFrame:
+    """At most ``limit`` of ``size`` rows, chosen and ordered by a hash of their unique key.
+
+    The tasks drop nearly all other rows themselves, so few meet for the final choice.
+    """
+    draw = F.pmod(F.xxhash64(key, F.lit(seed)), F.lit(max(size, 1)))
+    return rows.where(draw < 2 * limit + 32).orderBy(draw, key).limit(limit)
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """How many tasks the session gives a shuffle."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tripmart.errors import ParameterError
 from tripmart.llm.arrays import scramble, word_hashes
-from tripmart.llm.rows import Shielded, flat_map, valid_text, with_result, workspace
+from tripmart.llm.rows import Shielded, flat_map, hashed_sample, valid_text, with_result, workspace
 from tripmart.llm.terms import document_frequencies, plain_words
 from tripmart.llm.vectors import matrix
 from tripmart.sources.scratch import materialize
@@ -107,7 +107,7 @@ def train_toxicity(
         raise ParameterError(f"the share of toxic documents cannot be {prior}")
     with workspace(docs.sparkSession):
         ids = confirmed.select("doc_id").dropna().distinct()
-        chosen = materialize(ids.orderBy(F.xxhash64("doc_id")).limit(max_confirmed)).rows
+        chosen = materialize(hashed_sample(ids, "doc_id", ids.count(), max_confirmed)).rows
         flags = F.broadcast(chosen.withColumn("is_confirmed", F.lit(True)))
         corpus = docs.select("doc_id", valid_text()).join(flags, "doc_id", "left")
         corpus = corpus.fillna({"is_confirmed": False})

@@ -10,6 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.llm.rows import hashed_sample
 from tripmart.operators.dedup import keep_first
 from tripmart.sources.scratch import materialize
 
@@ -26,8 +27,7 @@ class Vectors(NamedTuple):
 
     def sample(self, limit: int, seed: int) -> pa.Table:
         """At most ``limit`` rows on the driver, chosen by a hash of their ids."""
-        draw = F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(max(self.size, 1)))
-        return self.rows.where(draw < 2 * limit + 32).orderBy(draw, "id").limit(limit).toArrow()
+        return hashed_sample(self.rows, "id", self.size, limit, seed).toArrow()
 
 
 def usable_vectors(table: DataFrame, dimensions: int | None = None) -> Vectors:
