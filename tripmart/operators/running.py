@@ -21,9 +21,8 @@ from pyspark.sql import functions as F
 from tripmart.operators.joins import skew_join
 from tripmart.sources.scratch import Stored, materialize
 
-# Session setting: groups up to this many rows are never cut.
+# Session setting that overrides every caller's ``min_slice_rows``.
 MIN_SLICE_ROWS_SETTING = "spark.tripmart.minSliceRows"
-_DEFAULT_MIN_SLICE_ROWS = 100_000
 # Bounds the number of cuts, and with it every table that is broadcast here.
 _MAX_SLICES = 60_000
 _SAMPLES_PER_SLICE = 32
@@ -62,18 +61,24 @@ def whole(aggregate: Aggregate, value: Column | str) -> Measure:
 
 
 def with_running(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **measures: Measure
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    min_slice_rows: int = 100_000,
+    **measures: Measure,
 ) -> DataFrame:
     """Add one column per measure to the rows, grouped by ``keys`` with nulls equal.
 
     ``order`` sorts ascending with nulls first; rows that tie in it come in no particular order
-    and are never cut apart. Without keys, all rows form one group.
+    and are never cut apart. Without keys, all rows form one group. Groups of up to
+    ``min_slice_rows`` rows are not cut.
     """
     if not keys:
         together = rows.withColumn("_everything", F.lit(0))
-        return with_running(together, ["_everything"], order, **measures).drop("_everything")
+        measured = with_running(together, ["_everything"], order, min_slice_rows, **measures)
+        return measured.drop("_everything")
     stored = materialize(rows)
-    cuts = _cut_points(stored, keys, order)
+    cuts = _cut_points(stored, keys, order, min_slice_rows)
     if cuts is None:
         columns = {name: _merge(m, _over(m, keys, order)) for name, m in measures.items()}
         return stored.rows.withColumns(columns)
@@ -128,11 +133,11 @@ def _merge(measure: Measure, own: Column, carried: Column | None = None) -> Colu
 
 
 def _cut_points(
-    stored: Stored, keys: Sequence[str], order: Sequence[Column | str]
+    stored: Stored, keys: Sequence[str], order: Sequence[Column | str], min_slice_rows: int
 ) -> Stored | None:
     """The cuts, numbered ``_n`` in each group that exceeds a task's share; None if none does."""
     settings = stored.rows.sparkSession.conf
-    smallest = int(settings.get(MIN_SLICE_ROWS_SETTING, str(_DEFAULT_MIN_SLICE_ROWS)))
+    smallest = int(settings.get(MIN_SLICE_ROWS_SETTING, str(min_slice_rows)))
     if stored.row_count <= smallest:
         return None
     slices = min(_MAX_SLICES, 4 * int(settings.get("spark.sql.shuffle.partitions")))
