@@ -27,8 +27,8 @@ def document_frequencies(
 ) -> tuple[np.ndarray, int]:
     """How many texts have a term in each hash bucket, and how many texts there are.
 
-    Each task counts all its texts before anything is shuffled, and the driver receives at most a
-    number per bucket. With ``only``, all other buckets are reported as 0.
+    Each task counts all its texts before anything is shuffled, and the job's own process receives
+    at most a number per bucket. With ``only``, all other buckets are reported as 0.
     """
     bound_batches(docs.sparkSession)
 

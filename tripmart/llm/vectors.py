@@ -26,7 +26,7 @@ class Vectors(NamedTuple):
     dimensions: int
 
     def sample(self, limit: int, seed: int) -> pa.Table:
-        """At most ``limit`` rows on the driver, chosen by a hash of their ids."""
+        """At most ``limit`` rows for the job's own process, chosen by a hash of their ids."""
         return hashed_sample(self.rows, "id", self.size, limit, seed).toArrow()
 
 

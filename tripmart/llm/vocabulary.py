@@ -50,7 +50,7 @@ class Vocabulary(NamedTuple):
 
 
 def read_vocabulary(path: str | Path) -> Vocabulary:
-    """Read a tokenizer's file on the driver. Only plain byte-level BPE is accepted."""
+    """Read a tokenizer's file in the job's own process. Only plain byte-level BPE is accepted."""
     definition = json.loads(Path(path).read_text(encoding="utf-8"))
     if not _is_plain_byte_level(definition):
         raise ParameterError(f"{path} is not a plain byte-level BPE tokenizer")
