@@ -19,6 +19,7 @@ STORY = f"<h1>Night bus</h1><p>{FIRST}</p><p>Yes.</p><p>{SECOND}</p>"
 STORY_TEXT = f"Night bus\n{FIRST}\nYes.\n{SECOND}"
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">Section {n}</a>' for n in range(8)) + "</ul>"
 SCRAPS = "< > </ <! <![ <? <!-- p a li td div br href= & &# ; x ' ]".split()
+POST = f"<div><div><a href=/reader>A reader</a> today</div><p>{SECOND}</p></div>"
 CHATTER = "<p>I took that very bus last year and have a great deal to say about it.</p>" * 12
 
 
@@ -36,6 +37,9 @@ CHATTER = "<p>I took that very bus last year and have a great deal to say about
         f"<article><header><h1>Night bus</h1></header><div><p>{FIRST}<p>Yes.<p>{SECOND}</div>",
         f"<div>{LINKS}</div><div>Night bus<br>{FIRST}<br><br>Yes.<br>{SECOND}</div>",
         f"<div><h1>Night bus</h1><ul><li>{FIRST}<li>Yes.<li>{SECOND}</ul></div>{LINKS}",
+        f"<div>{STORY}<div><h3>Replies</h3>{POST * 9}</div></div>",
+        f"{LINKS}<div>{STORY}</div><div><p>A company of the group.</p><p>Call us.</p></div>",
+        f"{LINKS}<div><h1>Night bus</h1><div><p>{FIRST}<p>Yes.<p>{SECOND}</div></div>",
         f"<title>Site</title><style>p {{}}</style><!-- <p>old</p> -->{STORY}",
     ],
 )
@@ -49,6 +53,17 @@ def test_a_second_dense_branch_passes_the_threshold():
     assert main_text(page) == f"{STORY_TEXT}\n{SECOND}\n{FIRST}"
 
 
+def test_a_table_with_linked_cells_is_no_thread_of_comments():
+    row = f"<tr><td><a href=/line>Line 7</a><td>{FIRST}"
+    assert main_text(f"<div>{STORY}<table>{row * 3}</table></div>").count(f"Line 7\n{FIRST}") == 3
+
+
+def test_a_story_with_a_byline_and_no_headline_is_no_thread_of_comments():
+    story = f"<div><div><a href=/me>Me</a></div><p>{FIRST}<p>{SECOND}</div>"
+    page = f"<div>{story}<div><div><a href=/>Home</a></div><p>Ours.</div></div>"
+    assert main_text(page) == f"Me\n{FIRST}\n{SECOND}"
+
+
 def test_references_are_decoded_and_white_space_is_folded():
     page = "<p> a &amp;amp;\n\t<b>b</b>c&nbsp;<a href=x>&#233;</a> </p><p></p><p>&lt;p&gt;"
     assert main_text(page) == "a &amp; bc é\n<p>"

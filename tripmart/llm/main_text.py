@@ -3,12 +3,14 @@
 After Sun, Song and Liao, "DOM Based Content Extraction via Text Density" (2011). Every element
 gets its characters per tag, adjusted for links. The element whose children have the greatest sum
 of densities is content. The lowest density on its path from the body is the threshold, and each
-other branch that stays above it adds its own element of greatest sum.
+other branch that stays above it adds its own element of greatest sum. A footer without links can
+pass that threshold too, so a branch that is not under the same headline must also carry weight.
 """
 
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -18,6 +20,9 @@ from tripmart.llm.dom import BLOCKS, TEXT_BLOCKS, Element, parse_page
 from tripmart.llm.rows import Shielded, valid_text, with_result
 
 _MENU_LINKS, _MENU_LINK_SHARE = 3, 0.8
+_BYLINE_CHARACTERS, _THREAD_SHARE = 60, 0.8
+_DISTANT_BRANCH_SHARE = 0.5
+_TABLE_PARTS = ("table", "tbody", "tr")
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -60,7 +65,7 @@ def main_text(html: str) -> str:
         if (own := visible.get(element)) is None:
             return False
         wraps_page = own.has_title and 2 * own.characters > visible[body].characters
-        return wraps_page or not element.seems_furniture()
+        return wraps_page or not (element.seems_furniture() or _is_thread(element, visible))
 
     measures = _measure(list(body.walk(may_be_content)))
     _add_densities(measures, measures[body])
@@ -130,10 +135,13 @@ def _select(body: Element, measures: dict[Element, _Measures]) -> set[Element]:
     dense = body.walk(lambda child: child in measures and measures[child].density >= threshold)
     chosen = {heaviest[element] for element in dense if weight(heaviest[element]) >= 0}
     # Where the markup delimits the article, its headings belong to it and other branches do not.
-    article = next((element for element in path if element.is_article), None)
-    if article is None:
-        return chosen
-    return {article, *(element for element in chosen if element.is_article)}
+    if article := next((element for element in path if element.is_article), None):
+        return {article, *(element for element in chosen if element.is_article)}
+    story = next((element for element in path if measures[element].has_title), path[0])
+    headlines = [element for element in story.walk(measures.__contains__) if element.tag == "h1"]
+    near = set(story.walk()) if story is not body else set()
+    least = _DISTANT_BRANCH_SHARE * weight(path[0])
+    return {*headlines[-1:], *(own for own in chosen if own in near or weight(own) >= least)}
 
 
 def _render(body: Element, chosen: set[Element], measures: dict[Element, _Measures]) -> str:
@@ -158,3 +166,23 @@ def _render(body: Element, chosen: set[Element], measures: dict[Element, _Measur
 def _is_menu(element: Element, own: _Measures) -> bool:
     mostly_links = own.link_characters > _MENU_LINK_SHARE * own.characters
     return own.links >= _MENU_LINKS and mostly_links and element.tag in BLOCKS - {"p"}
+
+
+def _is_thread(element: Element, measures: dict[Element, _Measures]) -> bool:
+    """Whether an element consists of posts of one make, each with a short linked byline."""
+
+    def is_byline(line: Element) -> bool:
+        own = measures.get(line)
+        is_short = own is not None and own.links > 0 and own.characters <= _BYLINE_CHARACTERS
+        return is_short and line.tag not in TEXT_BLOCKS
+
+    if element.is_article or measures[element].has_title or element.tag in _TABLE_PARTS:
+        return False
+    posts_by_make = defaultdict(list)
+    for child in element.children:
+        own = measures.get(child)
+        if own and not own.loose_characters and any(map(is_byline, child.children)):
+            make = child.attributes.get("class"), *(part.tag for part in child.children)
+            posts_by_make[make].append(own.characters)
+    posted = sum(sum(posts) for posts in posts_by_make.values() if len(posts) > 1)
+    return posted > _THREAD_SHARE * measures[element].characters
