@@ -159,6 +159,7 @@ def _route(sets: DataFrame, block_shingles: int) -> tuple[DataFrame, DataFrame]:
         at_home.select("id", "band", "leader", "size"),
         ["band"],
         ["leader", "id"],
+        min_slice_rows=128,
         offset=before(F.sum, "size"),
     )
     homes = materialize(packed.selectExpr("id", "band", f"offset div {block_shingles} block")).rows
