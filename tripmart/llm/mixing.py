@@ -66,7 +66,11 @@ def plan_mix(
             "expected", F.rint(rate * _PARTS_PER_COPY).cast("long")
         )
         lined_up = with_running(
-            expecting, ["source"], ["size", "doc_id"], earlier=before(F.sum, "expected")
+            expecting,
+            ["source"],
+            ["size", "doc_id"],
+            min_slice_rows=256,
+            earlier=before(F.sum, "expected"),
         )
         start = f"earlier + pmod(xxhash64({int(seed)}L, source), {_PARTS_PER_COPY})"
         crossed = f"({start} + expected) div {_PARTS_PER_COPY} - ({start}) div {_PARTS_PER_COPY}"
