@@ -22,6 +22,7 @@ def test_matching_statistics_cover_exactly_the_repeated_runs(texts, length):
     for number, (_, spans) in expected.items():
         found = automaton.spans(texts[number].encode().split(), length)
         assert found == [[span["start"], span["end"]] for span in spans]
+        assert not spans or automaton.may_match(texts[number].encode().split(), length)
 
 
 @pytest.mark.parametrize(

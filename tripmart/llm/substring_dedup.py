@@ -12,7 +12,6 @@ tasks that hold text which can match it, as many as that text needs.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -37,7 +36,7 @@ from tripmart.sources.scratch import materialize
 
 _WORDS_PER_SHARD = 50_000
 _MAX_BROADCAST_PASSAGE_BYTES = 1024
-_WORD = re.compile(rb"\S+")
+_IS_BLANK = np.array([bytes([byte]).isspace() for byte in range(256)])
 _RESULT = "n_words long, n_removed long, kept binary, removed array<struct<start: long, end: long>>"
 
 
@@ -64,7 +63,7 @@ def remove_repeated_words(
     result.
 
     The other parameters bound memory and have no effect on the result. The broadcast shard holds
-    ``broadcast_passages`` passages of at most 1 KB.
+    up to ``broadcast_passages`` passages of at most 1 KB.
     """
     spark, table = docs.sparkSession, Shielded(docs, "doc_id", "text")
     with workspace(spark) as keep:
@@ -86,8 +85,8 @@ def remove_repeated_words(
         spans = keep(found.groupBy("doc_id").agg(F.expr("flatten(collect_list(span)) AS spans")))
 
     def cut(text: bytes, matched: np.ndarray | None) -> tuple:
-        words = text.split()
-        spans = RepeatAutomaton(*shared.value).spans(words, min_words)
+        words, automaton = text.split(), RepeatAutomaton(*shared.value)
+        spans = automaton.spans(words, min_words) if automaton.may_match(words, min_words) else []
         if matched is not None:
             spans.extend(matched.reshape(-1, 2).tolist())
         if not spans:
@@ -107,15 +106,21 @@ def remove_repeated_words(
 
 
 def _without(text: bytes, spans: list[tuple[int, int]]) -> bytes:
-    starts = [*map(re.Match.start, _WORD.finditer(text)), len(text)]
-    cuts = [0, *(starts[word] for span in spans for word in span), len(text)]
+    is_blank = _IS_BLANK[np.frombuffer(text, np.uint8)]
+    starts = np.append(true_runs(~is_blank)[0], len(text))
+    cuts = [0, *starts[np.ravel(spans)].tolist(), len(text)]
     return b"".join(text[a:b] for a, b in zip(cuts[::2], cuts[1::2]))
 
 
 def _most_copied(reference: DataFrame, count: int) -> DataFrame:
+    """The short passages above the least number of copies that leaves at most ``count``."""
     short = reference.where(f"copies > 1 AND length(content) <= {_MAX_BROADCAST_PASSAGE_BYTES}")
-    ranked = short.select("content", "copies").orderBy(F.desc("copies"), "content")
-    return materialize(ranked.limit(count)).rows
+    too_few = 1
+    for copies, passages in short.groupBy("copies").count().sort(F.desc("copies")).take(count + 1):
+        if (count := count - passages) < 0:
+            too_few = copies
+            break
+    return materialize(short.where(F.col("copies") > too_few).select("content", "copies")).rows
 
 
 def _stream_through_shards(

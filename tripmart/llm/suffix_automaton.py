@@ -54,6 +54,18 @@ class RepeatAutomaton(NamedTuple):
             occurrences[fallback[state]] += occurrences[state]
         return cls(moves, fallback, longest, occurrences)
 
+    def may_match(self, words: Sequence[bytes], min_length: int) -> bool:
+        """Rule out most texts by a few short probes, spaced so that every long match holds one."""
+        probe = min_length // 4 + 1
+        for start in range(0, len(words) - probe + 1, min_length - probe + 1):
+            state = 0
+            for word in words[start : start + probe]:
+                if not (state := self.moves[state].get(word)):
+                    break
+            else:
+                return True
+        return False
+
     def spans(self, words: Sequence[bytes], min_length: int) -> list[list[int]]:
         """Start and end of the maximal spans covered by repeats of ``min_length`` words or more.
 
