@@ -9,6 +9,7 @@ import pytest
 
 from tests.llm import corpora
 from tests.llm.corpora import by_id, records
+from tripmart.llm import embedding_dedup
 from tripmart.llm.embedding_dedup import ProductGrid, embedding_classes
 from tripmart.llm.hamming_search import MultiIndex, nearest_neighbours
 from tripmart.llm.queries import embedding_duplicates, nearest_embeddings
@@ -114,6 +115,14 @@ def test_a_group_with_a_third_of_the_rows_is_split_and_counted_exactly(spark):
     assert outcomes == true_classes(points)
 
 
+def test_links_do_not_depend_on_how_cells_are_dealt_to_tasks(spark, monkeypatch):
+    vectors = embeddings(spark, enumerate(np.random.default_rng(5).normal(size=(2000, 8))))
+    by_rows = by_id(embedding_classes(vectors), "vec_id")
+    monkeypatch.setattr(embedding_dedup, "_COMPONENTS_PER_STRIP", 8 * 1000)
+    assert by_id(embedding_classes(vectors, tile_size=40), "vec_id") == by_rows
+    assert sum(row["n_links"] for row in by_rows.values()) > 1000
+
+
 def test_odd_vectors_link_with_nothing_and_the_threshold_itself_links(spark):
     rows = [(1, [1, 0, 0, 0]), (1, [1, 0, 0, 0]), (2, [9, 3, 3, 1]), (None, [1, 0, 0, 0])]
     rows += [(3, [0, 1e300, 0, 0]), (4, [0, 1e-300, 0, 0]), *enumerate(UNUSABLE * 2, 10)]

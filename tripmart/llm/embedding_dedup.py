@@ -3,6 +3,9 @@
 After Babenko and Lempitsky, "The Inverted Multi-Index" (2012). Each half of a vector has its own
 codebook, and a pair of code words is a cell of the product grid. A vector lives in its nearest
 cell, visits the next nearest ones, and is verified against their residents.
+
+The cells that a vector visits lie in few rows of the grid. Tasks therefore hold strips of a row,
+and a vector travels once to each strip instead of once to each cell.
 """
 
 from __future__ import annotations
@@ -13,6 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,12 +25,14 @@ from tripmart.llm.links import TALLY_SCHEMA, LinkTally, link_classes
 from tripmart.llm.rows import with_batch_result, workspace
 from tripmart.llm.tiles import compare_tiles, split_hot_keys
 from tripmart.llm.vectors import Vectors, matrix, rescaled, unit_rows, usable_vectors
+from tripmart.operators.joins import flag_matches, skew_join
 from tripmart.sources.scratch import materialize
 
 _CLUSTERING_STEPS = 12
 _SAMPLES_PER_CODE_WORD = 16
 _CALIBRATION_PAIRS = 2000
 _ROWS_AT_ONCE = 1024
+_COMPONENTS_PER_STRIP = 1 << 23
 
 
 class ProductGrid(NamedTuple):
@@ -123,8 +129,8 @@ def embedding_classes(
 
     The codebooks are fitted on at most ``sample_size`` vectors, for cells of about ``cell_size``,
     and every vector is indexed. Enough cells are visited to find ``target_recall`` of the pairs
-    at the threshold; closer pairs are found more often, and equal vectors always. A task compares
-    about ``tile_size`` vectors with as many, however full a cell is.
+    at the threshold; closer pairs are found more often, and equal vectors always. At most about
+    ``tile_size`` vectors are compared with as many at a time, however full a cell is.
 
     Vectors that ``usable_vectors`` leaves out link with nothing, and rows without an id have no
     result. Rows that share an id count once, other columns are ignored, and an empty table gives
@@ -142,7 +148,11 @@ def embedding_classes(
             code_words = max(1, min(wanted, len(sample) // _SAMPLES_PER_CODE_WORD))
             grid = ProductGrid.fit(sample, code_words)
             visits = grid.cells_for_recall(sample, threshold, target_recall, seed)
-            tallies = _verify(_located(originals.rows, grid, visits), threshold, tile_size)
+            strip_size = max(tile_size, _COMPONENTS_PER_STRIP // usable.dimensions)
+            strip_cells = max(1, strip_size * code_words**2 // (originals.size * visits))
+            located = _located(originals.rows, grid, visits)
+            sides = _by_strip(located, min(strip_cells, code_words), tile_size)
+            tallies = _verify(*sides, threshold, tile_size, strip_size)
             classes = link_classes(_by_content(usable), _by_content(originals), tallies)
         else:
             classes = spark.createDataFrame([], "id long, n_links long, component_id long")
@@ -179,27 +189,58 @@ def _located(rows: DataFrame, grid: ProductGrid, visits: int) -> DataFrame:
     return materialize(located.selectExpr(*columns)).rows
 
 
-def _verify(located: DataFrame, threshold: float, tile_size: int) -> DataFrame:
-    """Compare each pair in one place only: the later cell, or within a cell the later id."""
+def _by_strip(located: DataFrame, strip_cells: int, tile_size: int) -> tuple[DataFrame, DataFrame]:
+    """The residents of each ``strip``, and its visitors with the ``cells`` that they want there.
+
+    A cell of more than ``tile_size`` residents is a strip of its own, with a negative number.
+    """
+    sizes = located.groupBy(F.col("home").alias("cell")).count()
+    crowded = materialize(sizes.where(F.col("count") > tile_size).select("cell")).rows
+    own = "id", "copies", "vector", "home"
+    flagged = flag_matches(located.selectExpr(*own, "home AS cell"), crowded, ["cell"], "crowded")
+    residents = flagged.selectExpr(*own, f"if(crowded, ~cell, cell div {strip_cells}) AS strip")
+    onward = located.withColumn("cells", F.expr("filter(cells, cell -> cell >= home)"))
+    strips = F.expr(f"explode(array_distinct(transform(cells, cell -> cell div {strip_cells})))")
+    to_strips = onward.withColumn("strip", strips).selectExpr(
+        *own, "strip", f"filter(cells, cell -> cell div {strip_cells} = strip) AS cells"
+    )
+    by_cell = skew_join(onward.selectExpr(*own, "explode(cells) AS cell"), crowded, ["cell"])
+    to_crowded = by_cell.selectExpr(*own, "~cell AS strip", "array(cell) AS cells")
+    return residents, to_strips.unionByName(to_crowded)
+
+
+def _verify(
+    residents: DataFrame, visitors: DataFrame, threshold: float, tile_size: int, strip_size: int
+) -> DataFrame:
+    """Tally links in tasks of ``strip_size`` rows a side, or ``tile_size`` in a crowded cell."""
 
     def compare(residents: pa.Table, visitors: pa.Table) -> Iterator[tuple]:
-        own, visiting = (rescaled(matrix(side["vector"])) for side in (residents, visitors))
-        lengths = np.outer(np.linalg.norm(visiting, axis=1), np.linalg.norm(own, axis=1))
-        ids, copies, homes, cells = (
-            visitors[name].to_numpy() for name in ("id", "copies", "home", "cell")
-        )
-        resident_ids = residents["id"].to_numpy()
-        is_due = (homes != cells)[:, None] | (ids[:, None] < resident_ids)
-        linked = is_due & (visiting @ own.T / lengths >= threshold)
-        tally = LinkTally(resident_ids, residents["copies"].to_numpy())
-        for row in np.flatnonzero(linked.any(axis=1)):
-            tally.add(int(ids[row]), copies[row], np.flatnonzero(linked[row]))
-        return tally.rows()
-
-    residents = located.selectExpr("id", "copies", "vector", "home AS cell")
-    visitors = located.selectExpr("id", "copies", "vector", "home", "explode(cells) AS cell")
-    visitors, one = visitors.where("cell >= home"), F.lit(1)
-    residents, visitors = split_hot_keys(residents, visitors, ["cell"], one, tile_size, "block")
-    block = ["cell", "block"]
-    visitors, residents = split_hot_keys(visitors, residents, block, one, tile_size, "slice")
+        residents, visitors = residents.sort_by("home"), visitors.combine_chunks()
+        cells = pc.list_flatten(visitors["cells"]).to_numpy()
+        order = np.argsort(cells)
+        cells, rows = cells[order], pc.list_parent_indices(visitors["cells"]).to_numpy()[order]
+        homes = np.unique(residents["home"].to_numpy(), return_index=True, return_counts=True)
+        for cell, start, count in zip(*homes):
+            own, (first, last) = residents.slice(start, count), cells.searchsorted([cell, cell + 1])
+            for some in filter(len, _in_parts(rows[first:last])):
+                yield from _cell_links(own, visitors.take(some), threshold)
+
+    weight = F.when(F.col("strip") < 0, strip_size // tile_size).otherwise(1)
+    strip, block = ["strip"], ["strip", "block"]
+    residents, visitors = split_hot_keys(residents, visitors, strip, weight, strip_size, "block")
+    visitors, residents = split_hot_keys(visitors, residents, block, weight, strip_size, "slice")
     return compare_tiles(residents, visitors, [*block, "slice"], compare, TALLY_SCHEMA)
+
+
+def _cell_links(residents: pa.Table, visitors: pa.Table, threshold: float) -> Iterator[tuple]:
+    """Compare each pair in one place only: the later cell, or within a cell the later id."""
+    own, visiting = (rescaled(matrix(side["vector"])) for side in (residents, visitors))
+    lengths = np.outer(np.linalg.norm(visiting, axis=1), np.linalg.norm(own, axis=1))
+    ids, copies, homes = (visitors[name].to_numpy() for name in ("id", "copies", "home"))
+    resident_ids, cell = residents["id"].to_numpy(), residents["home"][0].as_py()
+    is_due = (homes != cell)[:, None] | (ids[:, None] < resident_ids)
+    linked = is_due & (visiting @ own.T / lengths >= threshold)
+    tally = LinkTally(resident_ids, residents["copies"].to_numpy())
+    for row in np.flatnonzero(linked.any(axis=1)):
+        tally.add(int(ids[row]), copies[row], np.flatnonzero(linked[row]))
+    return tally.rows()
