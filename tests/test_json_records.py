@@ -127,6 +127,14 @@ def test_spellings_survive_inside_and_after_a_deep_value(spark, depth):
     assert maps == [{"c": deep}, {"a": "12.50", "b": "100000001.0", "c": "[ ]"}]
 
 
+@pytest.mark.parametrize("colon", [":", " :", ":\t", "\r\n: "])
+def test_a_single_value_at_risk_keeps_its_spelling(spark, colon):
+    values = ["12.50", "-0", "1e3", "0.0001", "12345678.5", "[ 1 ]", "{ }"]
+    bodies = [f'[{{"a":"10:30:00.000","b":12.5,"c"{colon}{value}}}]' for value in values]
+    for value, (maps, _, _) in zip(values, parse(spark, bodies), strict=True):
+        assert maps == [{"a": "10:30:00.000", "b": "12.5", "c": value}]
+
+
 def test_request_bodies_hold_strings_or_null(spark):
     body = json_object(servico=F.lit('7"b'), empresa=F.lit(12), data=F.lit(None))
     text = spark.range(1).select(body).first()[0]

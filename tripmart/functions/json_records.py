@@ -23,6 +23,8 @@ _NUMBER = r"-?[0-9][0-9.eE+-]*"
 _NUMBER_SPARK_KEEPS = r"(?:-?[0-9]{1,7}\.(?:[0-9]{0,2}[1-9]|0)|(?!-0)-?[0-9]+)(?![0-9.eE])"
 _FLAT_VALUE = rf'[\[{{](?:[^"\[\]{{}}]+|{_STRING})*+[\]}}]'
 
+# A member whose value Spark might respell. Text inside a string can only raise a false alarm.
+_AT_RISK = rf':(?<=["\s]:)\s*+(?!["tfn]|{_NUMBER_SPARK_KEEPS})'
 # Cuts a body into stretches that Spark leaves as they are and ": value" pieces that it would
 # respell. A typical body is a single stretch. No pattern can count brackets, so from the first
 # value with further values nested in it, the rest of the body is one piece.
@@ -91,7 +93,8 @@ def _protect_spelling(body: Column) -> Column:
         is_rest = piece.startswith(":") & piece.rlike(_STARTS_NESTING)
         return F.when(is_rest, _quote_by_depth(piece)).otherwise(_quote_value(piece))
 
-    return F.array_join(F.transform(F.regexp_extract_all(body, F.lit(_PIECES), 0), protect), "")
+    pieces = F.transform(F.regexp_extract_all(body, F.lit(_PIECES), 0), protect)
+    return F.when(body.rlike(_AT_RISK), F.array_join(pieces, "")).otherwise(body)
 
 
 def _quote_by_depth(rest: Column) -> Column:
