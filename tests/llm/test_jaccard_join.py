@@ -10,10 +10,12 @@ import pytest
 from tests.llm import corpora
 from tests.llm.corpora import by_id, documents, edited, prose
 from tests.support import assert_same_rows, run_sql
+from tripmart.llm import jaccard_join
 from tripmart.llm.jaccard_join import drop_near_duplicates, jaccard_classes
 from tripmart.llm.queries import similar_documents
 from tripmart.llm.segment_index import Partitioning, SegmentIndex
 from tripmart.llm.statements import SIMILAR_DOCUMENTS_SQL
+from tripmart.llm.tiles import compare_tiles
 
 
 def classes(rows) -> dict[int, tuple[int, int]]:
@@ -57,6 +59,46 @@ def test_classes_match_brute_force_across_blocks(spark, texts, width, threshold,
     assert sizes == {key: len(corpora.shingle_set(text, width)) for key, text in texts.items()}
 
 
+def crowded_texts(seed: int) -> dict[int, str]:
+    """Two groups of near copies that share most words, and texts that drift off or between them."""
+    rng = random.Random(seed)
+    first = prose(rng, 120)
+    second = edited(rng, first, 12)
+    texts = [edited(rng, text, rng.randrange(7)) for text in (first, second) for _ in range(150)]
+    for _ in range(150):
+        texts.append(edited(rng, rng.choice(texts[-40:] + texts[:20]), rng.randrange(2, 7)))
+    rng.shuffle(texts)
+    return dict(enumerate(texts, -50))
+
+
+@pytest.mark.parametrize(
+    "texts, width, block_shingles",
+    [(crowded_texts(2), 3, 1000), (drifting_texts(3, 400), 1, 100)],
+    ids=["crowded", "drifting"],
+)
+def test_classes_stay_exact_without_counting_links(spark, texts, width, block_shingles):
+    docs = documents(spark, texts.items())
+    found = by_id(jaccard_classes(docs, width, 0.8, block_shingles, count_links=False))
+    expected = corpora.classes_of(texts, corpora.similar_pairs(texts, width, 0.8))
+    components = {key: row["component_id"] for key, row in found.items()}
+    assert components == {key: component for key, (component, _) in expected.items()}
+
+
+def test_the_class_of_a_large_group_takes_few_visits_a_member(spark, monkeypatch):
+    rng, visits = random.Random(4), []
+    original = prose(rng, 200)
+    docs = documents(spark, ((n, f"{original} copy{n}") for n in range(1000)))
+
+    def counting(residents, visitors, *arguments):
+        visits.append(visitors.count())
+        return compare_tiles(residents, visitors, *arguments)
+
+    monkeypatch.setattr(jaccard_join, "compare_tiles", counting)
+    found = by_id(jaccard_classes(docs, block_shingles=2000, count_links=False))
+    assert [row["component_id"] for row in found.values()] == [0] * 1000
+    assert sum(visits) <= 2 * 1000
+
+
 def test_odd_rows_and_ties_have_defined_results(spark):
     rng = random.Random(1)
     words, long = prose(rng, 24).split(), prose(rng, 150_000)
@@ -70,6 +112,7 @@ def test_odd_rows_and_ties_have_defined_results(spark):
 
 def test_an_empty_table_gives_an_empty_result(spark):
     assert jaccard_classes(documents(spark, [])).collect() == []
+    assert drop_near_duplicates(documents(spark, [])).collect() == []
 
 
 def test_the_given_documents_match_plain_sql(spark, medium_data):

@@ -7,14 +7,17 @@
    visits the blocks in which those lists have members.
 4. There it probes the block's ``SegmentIndex``, and its candidates are verified word for word.
 
-Pairs exist only inside a task. A large group of near copies is spread over many blocks.
+Pairs exist only inside a task. A large group of near copies is spread over many blocks. Counting
+its links means verifying all its pairs, but its class does not: the members first meet a few of
+their number, and those that then hang together, a crowd, no longer visit each other.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +37,8 @@ from tripmart.llm.rows import (
 )
 from tripmart.llm.segment_index import Partitioning, SegmentIndex
 from tripmart.llm.tiles import compare_tiles, split_hot_keys
+from tripmart.operators.dedup import first_rows
+from tripmart.operators.graphs import connected_components
 from tripmart.operators.joins import skew_join
 from tripmart.operators.running import before, with_running
 from tripmart.sources.scratch import materialize
@@ -41,17 +46,27 @@ from tripmart.sources.scratch import materialize
 _PROFILE = """id long, size long, content binary, text binary,
     bands array<struct<band: int, is_home: boolean, probes: int, signatures: array<long>>>"""
 _BLOCK = ["band", "block"]
+_SEEDS_PER_GROUP = 32
+
+_Search = Callable[[SegmentIndex, int, bytes], np.ndarray]
+_Verify = Callable[[DataFrame, DataFrame, _Search], DataFrame]
 
 
 def jaccard_classes(
-    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, block_shingles: int = 100_000
+    docs: DataFrame,
+    shingle_words: int = 5,
+    threshold: float = 0.8,
+    block_shingles: int = 100_000,
+    count_links: bool = True,
 ) -> DataFrame:
     """Link documents whose shingle sets have a Jaccard similarity of ``threshold`` or more.
 
     A document's set holds its distinct runs of ``shingle_words`` words, split at ASCII white space
     and with A to Z in lower case; a shorter text is one shingle. Returns one row per document:
     ``doc_id``, ``n_shingles``, ``component_id`` (the least ``doc_id`` reachable by links, its own
-    included) and ``n_links`` (the other documents linked directly).
+    included) and ``n_links`` (the other documents linked directly). Without ``count_links`` that
+    last column is left out. The classes are the same, but near copies that link to the most
+    typical sets of a large group are then not compared with each other.
 
     A similarity exactly at the threshold is a link. A null or blank text has an empty set and no
     links; texts of any length are read whole. Rows without a ``doc_id`` are left out, and rows
@@ -72,16 +87,16 @@ def jaccard_classes(
             F.first(F.struct("size", "text", "bands")).alias("any"),
         )
         sets = materialize(equal_sets.select("content", "id", "copies", "any.*")).rows
-        tallies = _verify(sets, *_route(sets, block_shingles), partitioning, block_shingles)
-        classes = profiles.join(link_classes(unsettled, sets, tallies), "id", "left")
-        return keep(
-            classes.selectExpr(
-                "id AS doc_id",
-                "size AS n_shingles",
-                "coalesce(component_id, id) AS component_id",
-                "coalesce(n_links, 0) AS n_links",
-            )
+        verify = partial(_verify, sets, partitioning, block_shingles)
+        find_links = _all_links if count_links else _connecting_links
+        tallies = find_links(_priced_lists(sets), verify, block_shingles)
+        classes = profiles.join(link_classes(unsettled, sets, tallies), "id", "left").selectExpr(
+            "id AS doc_id",
+            "size AS n_shingles",
+            "coalesce(component_id, id) AS component_id",
+            "coalesce(n_links, 0) AS n_links",
         )
+        return keep(classes if count_links else classes.drop("n_links"))
 
 
 def drop_near_duplicates(
@@ -89,7 +104,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep the document of least ``doc_id`` of each of ``jaccard_classes``, with all columns."""
     table = Shielded(docs, "doc_id", "text")
-    firsts = jaccard_classes(table.rows, shingle_words, threshold).where("doc_id = component_id")
+    classes = jaccard_classes(table.rows, shingle_words, threshold, count_links=False)
+    firsts = classes.where("doc_id = component_id")
     return table.restore(one_row_per_document(table.rows).join(firsts, "doc_id", "left_semi"))
 
 
@@ -133,8 +149,8 @@ def _open_bands(
             yield band, is_home, probes, signatures[shared].view(np.int64)
 
 
-def _route(sets: DataFrame, block_shingles: int) -> tuple[DataFrame, DataFrame]:
-    """The block that each set lives in and the blocks that it visits, as ``(id, band, block)``."""
+def _priced_lists(sets: DataFrame) -> DataFrame:
+    """For each set and band, the ``lists`` it could probe, shortest first, and its ``leader``."""
     postings = sets.selectExpr("id", "size", "inline(bands)").selectExpr(
         "id", "size", "band", "is_home", "probes", "explode(signatures) AS signature"
     )
@@ -153,39 +169,91 @@ def _route(sets: DataFrame, block_shingles: int) -> tuple[DataFrame, DataFrame]:
             F.mode("head", deterministic=True).alias("leader"),
         )
     )
-    priced = materialize(priced).rows
+    return materialize(priced).rows
+
+
+def _all_links(priced: DataFrame, verify: _Verify, block_shingles: int) -> DataFrame:
+    """Tallies in which every link is counted once."""
+    alone = priced.withColumn("crowd", F.lit(None).cast("long"))
+    return verify(*_route(alone, block_shingles), SegmentIndex.partners)
+
+
+def _connecting_links(priced: DataFrame, verify: _Verify, block_shingles: int) -> DataFrame:
+    """Tallies that connect the same sets as all links do; their counts mean nothing.
+
+    Where the sets of one leader overflow a block, each is compared with a few seeds: those that
+    share most segments with others, as an original does with its variants. The seeds only save
+    work. Whatever they leave unconnected is searched in full afterwards.
+    """
+    sharing = "aggregate(lists.cost, 0L, (total, cost) -> total + cost) AS sharing"
+    led = priced.selectExpr("id", "size", "is_home", "band", "leader AS block", sharing)
+    large = _overflowing(led.where("is_home"), _BLOCK, block_shingles)
+    followers, count, _ = materialize(skew_join(led, large, _BLOCK))
+    if not count:
+        return _all_links(priced, verify, block_shingles)
+    at_home = followers.where("is_home")
+    drawn = first_rows(at_home, _BLOCK, [F.desc("sharing"), "id"], _SEEDS_PER_GROUP, "place")
+    seeds = drawn.where(f"(place - 1) * size < {block_shingles}").select("id", *_BLOCK)
+    met = verify(seeds, followers.select("id", *_BLOCK), SegmentIndex.likely_partners)
+    roots = connected_components(materialize(met).rows).withColumnRenamed("node", "id")
+    joined = followers.select("id", "size").distinct().join(roots, "id", "left")
+    sized = joined.selectExpr("id", "size", "coalesce(root, id) AS crowd")
+    crowds = skew_join(sized, _overflowing(sized, ["crowd"], block_shingles), ["crowd"])
+    crowds = materialize(crowds.drop("size")).rows
+    rest = verify(*_route(priced.join(crowds, "id", "left"), block_shingles), SegmentIndex.partners)
+    return rest.unionByName(crowds.selectExpr("id AS node", "crowd AS neighbour", "0L AS n_links"))
+
+
+def _overflowing(sets: DataFrame, keys: list[str], block_shingles: int) -> DataFrame:
+    """The keys whose sets do not fit one block."""
+    totals = sets.groupBy(*keys).agg(F.sum("size").alias("shingles"))
+    return totals.where(F.col("shingles") > block_shingles).select(*keys)
+
+
+def _route(priced: DataFrame, block_shingles: int) -> tuple[DataFrame, DataFrame]:
+    """The block that each set lives in and the blocks that it visits, as ``(id, band, block)``.
+
+    The sets of a ``crowd`` fill consecutive blocks. A list names those as one stretch, which the
+    crowd's own members pass over.
+    """
     at_home = priced.where("is_home")
     packed = with_running(
-        at_home.select("id", "band", "leader", "size"),
+        at_home.select("id", "band", "crowd", "leader", "size"),
         ["band"],
-        ["leader", "id"],
+        ["crowd", "leader", "id"],
         min_slice_rows=128,
         offset=before(F.sum, "size"),
     )
     homes = materialize(packed.selectExpr("id", "band", f"offset div {block_shingles} block")).rows
-    blocks_of_lists = (
+    stretches = (
         at_home.join(homes, ["id", "band"])
-        .select(F.explode("lists.signature").alias("signature"), *_BLOCK)
-        .distinct()
+        .selectExpr("explode(lists.signature) AS signature", "crowd AS held_by", *_BLOCK)
+        .groupBy("signature", "band", "held_by", F.expr("if(held_by IS NULL, block, NULL)"))
+        .agg(F.min("block").alias("first"), F.max("block").alias("last"))
+    )
+    probes = priced.selectExpr("id", "band", "crowd", "inline(slice(lists, 1, probes))")
+    visits = (
+        skew_join(probes.where("cost > 0"), stretches, ["signature", "band"])
+        .where("(crowd = held_by) IS NOT TRUE")
+        .selectExpr("id", "band", "explode(sequence(first, last)) AS block")
     )
-    probes = priced.selectExpr("id", "band", "inline(slice(lists, 1, probes))").where("cost > 0")
-    visits = skew_join(probes, blocks_of_lists, ["signature", "band"]).select("id", *_BLOCK)
     return homes, materialize(visits.distinct()).rows
 
 
 def _verify(
     sets: DataFrame,
-    homes: DataFrame,
-    visits: DataFrame,
     partitioning: Partitioning,
     block_shingles: int,
+    homes: DataFrame,
+    visits: DataFrame,
+    search: _Search,
 ) -> DataFrame:
     def probe(block: pa.Table, visitors: pa.Table) -> Iterator[tuple]:
         ids = block["id"].to_numpy()
         index = SegmentIndex(partitioning, block["band"][0].as_py(), ids, block["text"].to_pylist())
         tally = LinkTally(ids, block["copies"].to_numpy())
         for visitor, copies, text in tuples(visitors.select(["id", "copies", "text"]).columns):
-            tally.add(visitor, copies, index.partners(visitor, text))
+            tally.add(visitor, copies, search(index, visitor, text))
         return tally.rows()
 
     def with_texts(places: DataFrame) -> DataFrame:

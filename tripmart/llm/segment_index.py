@@ -118,6 +118,12 @@ class SegmentIndex:
         found = found[earlier & (sizes >= self._partitioning.smallest_partner(size))]
         return self._verified(found, text) if len(found) else found
 
+    def likely_partners(self, own_id: int, text: bytes) -> np.ndarray:
+        """The positions of other similar texts, in either order; a larger one may be missed."""
+        found = self._candidates(self._partitioning.tokens(text))
+        found = found[self._ids[found] != own_id]
+        return self._verified(found, text) if len(found) else found
+
     def _candidates(self, tokens: np.ndarray) -> np.ndarray:
         """Spend the probes greedily where their lists are shortest, and read those lists."""
         signatures, sizes = self._partitioning.segments(tokens, self._band)
