@@ -47,6 +47,16 @@ def test_odd_rows_have_defined_scores(spark, model):
     assert corpora.keeps_clashing_columns(found)
 
 
+def test_copies_of_an_example_do_not_make_its_harmless_words_toxic(spark):
+    rng = random.Random(3)
+    harmless = " ".join(f"{n}quoted" for n in range(60))
+    rows = [(n, prose(rng, 43, 3000) if n % 10 else insulting(rng, 40)) for n in range(2000)]
+    rows += [(n, f"{harmless} {' '.join(INSULTS[:3])}{'!' * n}") for n in range(2000, 3000)]
+    confirmed = documents(spark, [(n, None) for n in [*range(0, 2000, 30), *range(2000, 3000, 3)]])
+    trained = train_toxicity(documents(spark, rows), confirmed, prior=0.4)
+    assert trained.score(harmless) < 0.7 <= trained.score(rows[-1][1])
+
+
 def test_without_examples_nothing_is_toxic(spark):
     nothing, docs = documents(spark, []), documents(spark, [(1, "grobnik")])
     assert score_toxicity(docs, train_toxicity(docs, nothing, 0.1)).first().score == 0
@@ -59,7 +69,7 @@ def test_held_out_accuracy_on_the_given_documents(spark, large_data):
     held_out = [label for label in labels if found[label["doc_id"]]["held_out"]]
     toxic = np.array([label["toxic"] == 1 for label in held_out])
     predicted = np.array([found[label["doc_id"]]["predicted"] == 1 for label in held_out])
-    assert predicted[toxic].mean() >= 0.85 and predicted[~toxic].mean() <= 0.01
+    assert predicted[toxic].mean() >= 0.9 and predicted[~toxic].mean() <= 0.01
 
 
 def test_held_out_labels_and_partitioning_do_not_change_the_model(spark, medium_data):

@@ -6,13 +6,15 @@ confirmed examples. That estimate is kept from going negative, as in Kiryo et al
 "Positive-Unlabeled Learning with Non-Negative Risk Estimator" (2017).
 
 A document's features say how much its most telling words are overrepresented among the confirmed
-examples. The corpus is dealt into shards, a task trains one classifier on each, and their weights
-are averaged, so every document takes part.
+examples, how sure that is, and how much of the text they make up. The corpus is dealt into shards,
+a task trains one classifier on each, and their weights are averaged, so every document takes part.
 """
 
 from __future__ import annotations
 
 import math
+from collections import Counter
+from collections.abc import Iterator, Mapping
 from functools import cached_property
 from typing import NamedTuple
 
@@ -22,8 +24,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.errors import ParameterError
-from tripmart.llm.arrays import scramble, word_hashes
-from tripmart.llm.rows import Shielded, flat_map, hashed_sample, valid_text, with_result, workspace
+from tripmart.llm.arrays import gram_hashes, scramble, word_hashes
+from tripmart.llm.rows import (
+    Shielded,
+    flat_map,
+    hashed_sample,
+    one_row_per_document,
+    valid_text,
+    with_result,
+    workspace,
+)
 from tripmart.llm.terms import document_frequencies, plain_words
 from tripmart.llm.vectors import matrix
 from tripmart.sources.scratch import materialize
@@ -33,24 +43,61 @@ _BUCKETS = 1 << 23
 # The first four to eight bytes of a word stand in for its stem.
 _STEM_MASKS = np.array([(1 << 8 * length) - 1 for length in range(4, 9)], np.uint64)
 _TOP_WORDS = 6
+_FEATURES = 2 * _TOP_WORDS + 3
+# What share of a telling term's uses may be insults, and the log odds of that before any evidence.
+_LOG_ODDS_BY_PURITY = {1.0: -5.0, 0.5: -7.0}
+_FINGERPRINT_WORDS = 5
 _STEPS, _STEP_SIZE, _WEIGHT_DECAY = 400, 0.3, 1e-5
 
 
-def _terms(text: str) -> np.ndarray:
-    """A row for each distinct word: its own bucket, and those of its stems."""
-    words = list(set(plain_words(text)))
-    stems = np.array(words, "S8").view("<u8")[:, None] & _STEM_MASKS
-    hashes = np.column_stack([word_hashes(words), scramble(stems)])
+def _buckets(words: list[bytes]) -> np.ndarray:
+    """A column for each word: its own bucket, and those of its stems."""
+    stems = np.array(words, "S8").view("<u8") & _STEM_MASKS[:, None]
+    hashes = np.concatenate([word_hashes(words)[None], scramble(stems)])
     return (hashes & np.uint64(_BUCKETS - 1)).view(np.int64)
 
 
+def _terms(text: str) -> np.ndarray:
+    return _buckets(list(set(plain_words(text))))
+
+
+def _fingerprint(text: str) -> int:
+    """The least hash of a text's shingles, which copies always share and near copies mostly."""
+    words = plain_words(text) or [b""]
+    shingles = gram_hashes(word_hashes(words), min(_FINGERPRINT_WORDS, len(words)))
+    return int(shingles.view(np.int64).min())
+
+
 class Evidence:
     """For the terms of the confirmed examples: how many have them, and how many would by chance."""
 
-    def __init__(self, buckets: np.ndarray, confirmed: np.ndarray, by_chance: np.ndarray):
+    def __init__(
+        self, buckets: np.ndarray, confirmed: np.ndarray, by_chance: np.ndarray, prior: float
+    ):
         self._buckets = buckets.astype(np.int32)
         self._confirmed = np.append(0, confirmed).astype(np.float32)
         self._by_chance = np.append(0, by_chance).astype(np.float32)
+        self.prior = prior
+
+    def __len__(self) -> int:
+        return len(self._buckets)
+
+    def features(self, text: str, is_confirmed: bool = False) -> np.ndarray:
+        """The excess and the certainty of a text's most telling words, and three logarithms.
+
+        Those are of how many distinct words are telling, of the percentage of the text that they
+        make up, and of how many distinct words there are. A confirmed example does not count as
+        evidence for itself, so that it looks like the toxic documents that nobody has labelled.
+        """
+        counts = Counter(plain_words(text))
+        uses = np.fromiter(counts.values(), np.float64, len(counts))
+        slots = self._slots[_buckets(list(counts))]
+        rated = np.zeros((2, max(len(counts), _TOP_WORDS)))
+        rated[:, : len(counts)] = self._ratings[is_confirmed].take(slots, axis=1).max(axis=1)
+        certainty = rated[1, : len(counts)]
+        totals = certainty.sum(), 100 * (certainty * uses).sum() / max(uses.sum(), 1), len(counts)
+        most_telling = np.sort(rated)[:, -_TOP_WORDS:]
+        return np.concatenate([*most_telling, np.log1p(totals)], dtype=np.float32)
 
     @cached_property
     def _slots(self) -> np.ndarray:
@@ -58,17 +105,20 @@ class Evidence:
         slots[self._buckets] = np.arange(1, len(self._buckets) + 1)
         return slots
 
-    def features(self, text: str, is_confirmed: bool = False) -> np.ndarray:
-        """How far a text's most telling words exceed chance, and the log of its number of words.
+    @cached_property
+    def _ratings(self) -> dict[bool, np.ndarray]:
+        return {own: self._rate(self._confirmed - own) for own in (False, True)}
 
-        A confirmed example does not count as evidence for itself, so that it looks to the
-        classifier like the toxic documents that nobody has labelled.
-        """
-        slots = self._slots[_terms(text)]
-        seen = self._confirmed[slots] - is_confirmed
-        lifts = (seen * (seen > 1) + 1) / (self._by_chance[slots] + 1)
-        by_word = np.append(lifts.max(axis=1) - 1, np.zeros(_TOP_WORDS))
-        return np.append(np.sort(by_word)[-_TOP_WORDS:], np.log1p(len(slots)))
+    def _rate(self, seen: np.ndarray) -> np.ndarray:
+        """Two rows: how far each term exceeds chance, and how likely that is no accident."""
+        seen, log_odds = seen * (seen > 1), []
+        if_only_in_toxic_text = 1 / max(self.prior, 1e-6) - 1
+        for purity, beforehand in _LOG_ODDS_BY_PURITY.items():
+            # The likelihood ratio of two Poisson counts.
+            excess = purity * if_only_in_toxic_text
+            log_odds.append(beforehand + seen * math.log1p(excess) - excess * self._by_chance)
+        certainty = (seen > 0) * _sigmoid(np.logaddexp.reduce(log_odds))
+        return np.array([np.maximum((seen + 1) / (self._by_chance + 1) - 1, 0), certainty])
 
 
 class ToxicityModel(NamedTuple):
@@ -97,38 +147,37 @@ def train_toxicity(
 
     ``prior`` is the share of toxic documents in the corpus, confirmed or not. At most
     ``max_confirmed`` of the confirmed ids are used, chosen by hash; the others count as
-    unlabelled. Each classifier sees about ``shard_size`` documents.
+    unlabelled. A text that is confirmed in several copies counts as one document, because its
+    harmless words would otherwise look telling. Each classifier sees about ``shard_size``
+    documents.
 
     A null text counts as empty, and texts of any length are read whole. A row without an id is
-    unlabelled, and repeated rows count as often as they occur. Other columns are ignored. Without
-    documents or confirmed examples, the model scores everything 0.
+    unlabelled, and repeated rows count as often as they occur, but as one example. Other columns
+    are ignored. Without documents or confirmed examples, the model scores everything 0.
     """
     if not 0 <= prior <= 1:
         raise ParameterError(f"the share of toxic documents cannot be {prior}")
     with workspace(docs.sparkSession):
-        ids = confirmed.select("doc_id").dropna().distinct()
-        chosen = materialize(hashed_sample(ids, "doc_id", ids.count(), max_confirmed)).rows
-        flags = F.broadcast(chosen.withColumn("is_confirmed", F.lit(True)))
-        corpus = docs.select("doc_id", valid_text()).join(flags, "doc_id", "left")
-        corpus = corpus.fillna({"is_confirmed": False})
-
-        in_examples, examples = document_frequencies(corpus.where("is_confirmed"), _terms, _BUCKETS)
-        telling = np.flatnonzero(in_examples > 1)
-        in_corpus, size = document_frequencies(corpus, _terms, _BUCKETS, only=telling)
-        by_chance = in_corpus[telling] * (examples / max(size, 1))
-        evidence = Evidence(telling, in_examples[telling], by_chance)
-        if not len(telling):
-            return ToxicityModel(evidence, np.zeros(_TOP_WORDS + 1), 0.0)
-
-        shard = F.pmod(F.xxhash64("doc_id", "text"), F.lit(math.ceil(size / shard_size)))
-        described = flat_map(
-            corpus.select(shard, "is_confirmed", "text"),
-            lambda shard, known, text: [(shard, known, evidence.features(text, known))],
-            "shard long, is_confirmed boolean, features array<double>",
-        )
+        corpus = docs.select("doc_id", valid_text())
+        examples = _distinct_examples(corpus, confirmed, max_confirmed)
+        copies = dict(examples.where("copies > 1").select("fingerprint", "copies").collect())
+        flags = examples.selectExpr("doc_id", "true AS is_confirmed")
+        corpus = corpus.join(F.broadcast(flags), "doc_id", "left").fillna({"is_confirmed": False})
+        evidence = _gather_evidence(examples, corpus.where("NOT is_confirmed"), copies, prior)
+        if not len(evidence):
+            return ToxicityModel(evidence, np.zeros(_FEATURES), 0.0)
+
+        def describe(shard: int, is_confirmed: bool, text: str) -> Iterator[tuple]:
+            if is_confirmed or _fingerprint(text) not in copies:
+                yield shard, is_confirmed, evidence.features(text, is_confirmed)
+
+        shards = math.ceil(docs.count() / shard_size)
+        shard = F.pmod(F.xxhash64("doc_id", "text"), F.lit(shards))
+        schema = "shard long, is_confirmed boolean, features array<float>"
+        described = flat_map(corpus.select(shard, "is_confirmed", "text"), describe, schema)
         # Copies have equal features, so they reach their shard as one row with a count.
         counted = materialize(described.groupBy(*described.columns).count()).rows
-        *weights, bias = _average_classifier(counted, prior, max_confirmed)
+        *weights, bias = _average_classifier(counted, evidence.prior, max_confirmed)
         return ToxicityModel(evidence, np.array(weights), bias)
 
 
@@ -142,6 +191,41 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return table.restore(scored, score=F.col("result"))
 
 
+def _distinct_examples(corpus: DataFrame, confirmed: DataFrame, limit: int) -> DataFrame:
+    """Of at most ``limit`` confirmed documents, each ``fingerprint``'s first and its ``copies``."""
+    ids = confirmed.select("doc_id").dropna().distinct()
+    chosen = materialize(hashed_sample(ids, "doc_id", ids.count(), limit)).rows
+    texts = one_row_per_document(corpus.join(F.broadcast(chosen), "doc_id", "left_semi"))
+    marked = with_result(texts, _fingerprint, "long", "text")
+    firsts = marked.groupBy(F.col("result").alias("fingerprint")).agg(
+        F.expr("min(doc_id) AS doc_id"),
+        F.expr("min_by(text, doc_id) AS text"),
+        F.expr("count(*) AS copies"),
+    )
+    return materialize(firsts).rows
+
+
+def _gather_evidence(
+    examples: DataFrame, unlabelled: DataFrame, copies: Mapping[int, int], prior: float
+) -> Evidence:
+    """Count terms as if each fingerprint in ``copies`` had no document besides its example."""
+
+    def terms(text: str) -> np.ndarray:
+        # One bucket past the last counts the copies.
+        return np.array([_BUCKETS]) if _fingerprint(text) in copies else _terms(text)
+
+    in_examples, known = document_frequencies(examples, _terms, _BUCKETS)
+    telling = np.flatnonzero(in_examples > 1)
+    wanted = np.append(telling, _BUCKETS)
+    in_others, others = document_frequencies(unlabelled, terms, _BUCKETS + 1, only=wanted)
+    share = known / max(known + others - int(in_others[_BUCKETS]), 1)
+    # Counting copies once shrinks the toxic documents in the same ratio as the confirmed ones.
+    confirmed = known + sum(copies.values()) - len(copies)
+    toxic_per_example = prior * (known + others) / max(confirmed, 1)
+    by_chance = (in_examples[telling] + in_others[telling]) * share
+    return Evidence(telling, in_examples[telling], by_chance, min(1.0, toxic_per_example * share))
+
+
 def _average_classifier(counted: DataFrame, prior: float, max_confirmed: int) -> list[float]:
     """The weights and then the bias, averaged over the classifiers of all shards."""
     examples = counted.where("is_confirmed").orderBy(F.xxhash64("features"), "shard")
