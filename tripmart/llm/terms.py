@@ -4,19 +4,54 @@ from __future__ import annotations
 
 import string
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tripmart.llm.arrays import changes, scramble
 from tripmart.llm.rows import bound_batches, tuples, valid_text
 
-_PUNCTUATION = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
+_SEPARATORS = (string.punctuation + string.whitespace).encode()
+_TO_BLANKS = bytes.maketrans(_SEPARATORS, b" " * len(_SEPARATORS))
+# For each number of bytes up to eight, the mask that keeps so many of a word's head.
+HEAD_MASKS = np.array([(1 << 8 * length) - 1 for length in range(9)], np.uint64)
 
 
 def plain_words(text: str) -> list[bytes]:
     """A text's words in lower case, split at ASCII white space and punctuation."""
-    return text.lower().encode().translate(_PUNCTUATION).split()
+    return text.lower().encode().translate(_TO_BLANKS).split()
+
+
+class Words(NamedTuple):
+    """A text's ``plain_words`` as numbers, made without a Python object for each.
+
+    ``heads`` are their first eight bytes. ``keys`` hash those, the last eight and the length.
+    """
+
+    keys: np.ndarray
+    heads: np.ndarray
+
+    @classmethod
+    def of(cls, text: str) -> Words:
+        data = b" " + text.lower().encode().translate(_TO_BLANKS) + b" " * 8
+        inside = np.frombuffer(data, np.uint8) != ord(" ")
+        edges = (inside[1:] != inside[:-1]).nonzero()[0]
+        starts, ends = edges[::2], edges[1::2]
+        lengths = ends - starts
+        eight_from = np.ndarray(len(data) - 8, "<u8", data, offset=1, strides=(1,))
+        read = np.minimum(lengths, 8)
+        masks = HEAD_MASKS[read]
+        heads, tails = eight_from[starts] & masks, eight_from[ends - read] & masks
+        return cls(scramble(scramble(heads) + tails) + lengths.view(np.uint64), heads)
+
+    def counted(self) -> tuple[Words, np.ndarray]:
+        """The distinct words, and how often each is used."""
+        order = self.keys.argsort()
+        opens = changes(self.keys[order])
+        firsts = order[opens]
+        return Words(self.keys[firsts], self.heads[firsts]), np.bincount(opens.cumsum())[1:]
 
 
 def document_frequencies(

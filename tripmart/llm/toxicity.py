@@ -13,7 +13,6 @@ a task trains one classifier on each, and their weights are averaged, so every d
 from __future__ import annotations
 
 import math
-from collections import Counter
 from collections.abc import Iterator, Mapping
 from functools import cached_property
 from typing import NamedTuple
@@ -24,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.errors import ParameterError
-from tripmart.llm.arrays import gram_hashes, scramble, word_hashes
+from tripmart.llm.arrays import gram_hashes, scramble
 from tripmart.llm.rows import (
     Shielded,
     flat_map,
@@ -34,14 +33,14 @@ from tripmart.llm.rows import (
     with_result,
     workspace,
 )
-from tripmart.llm.terms import document_frequencies, plain_words
+from tripmart.llm.terms import HEAD_MASKS, Words, document_frequencies
 from tripmart.llm.vectors import matrix
 from tripmart.sources.scratch import materialize
 
 # Every term is hashed into this many buckets, which bounds the model whatever the vocabulary.
 _BUCKETS = 1 << 23
 # The first four to eight bytes of a word stand in for its stem.
-_STEM_MASKS = np.array([(1 << 8 * length) - 1 for length in range(4, 9)], np.uint64)
+_STEM_MASKS = HEAD_MASKS[4:, None]
 _TOP_WORDS = 6
 _FEATURES = 2 * _TOP_WORDS + 3
 # What share of a telling term's uses may be insults, and the log odds of that before any evidence.
@@ -50,22 +49,16 @@ _FINGERPRINT_WORDS = 5
 _STEPS, _STEP_SIZE, _WEIGHT_DECAY = 400, 0.3, 1e-5
 
 
-def _buckets(words: list[bytes]) -> np.ndarray:
+def _buckets(words: Words) -> np.ndarray:
     """A column for each word: its own bucket, and those of its stems."""
-    stems = np.array(words, "S8").view("<u8") & _STEM_MASKS[:, None]
-    hashes = np.concatenate([word_hashes(words)[None], scramble(stems)])
+    hashes = np.concatenate([words.keys[None], scramble(words.heads & _STEM_MASKS)])
     return (hashes & np.uint64(_BUCKETS - 1)).view(np.int64)
 
 
-def _terms(text: str) -> np.ndarray:
-    return _buckets(list(set(plain_words(text))))
-
-
-def _fingerprint(text: str) -> int:
+def _fingerprint(words: Words) -> int:
     """The least hash of a text's shingles, which copies always share and near copies mostly."""
-    words = plain_words(text) or [b""]
-    shingles = gram_hashes(word_hashes(words), min(_FINGERPRINT_WORDS, len(words)))
-    return int(shingles.view(np.int64).min())
+    shingles = gram_hashes(words.keys, min(_FINGERPRINT_WORDS, len(words.keys)))
+    return int(shingles.view(np.int64).min()) if len(shingles) else 0
 
 
 class Evidence:
@@ -82,20 +75,20 @@ class Evidence:
     def __len__(self) -> int:
         return len(self._buckets)
 
-    def features(self, text: str, is_confirmed: bool = False) -> np.ndarray:
+    def features(self, words: Words, is_confirmed: bool = False) -> np.ndarray:
         """The excess and the certainty of a text's most telling words, and three logarithms.
 
         Those are of how many distinct words are telling, of the percentage of the text that they
         make up, and of how many distinct words there are. A confirmed example does not count as
         evidence for itself, so that it looks like the toxic documents that nobody has labelled.
         """
-        counts = Counter(plain_words(text))
-        uses = np.fromiter(counts.values(), np.float64, len(counts))
-        slots = self._slots[_buckets(list(counts))]
-        rated = np.zeros((2, max(len(counts), _TOP_WORDS)))
-        rated[:, : len(counts)] = self._ratings[is_confirmed].take(slots, axis=1).max(axis=1)
-        certainty = rated[1, : len(counts)]
-        totals = certainty.sum(), 100 * (certainty * uses).sum() / max(uses.sum(), 1), len(counts)
+        distinct, uses = words.counted()
+        slots = self._slots.take(_buckets(distinct))
+        rated = np.zeros((2, max(len(uses), _TOP_WORDS)), np.float32)
+        rated[:, : len(uses)] = self._ratings[is_confirmed].take(slots, axis=0).max(axis=0).T
+        certainty = rated[1, : len(uses)]
+        percentage = 100 * (certainty * uses).sum() / max(len(words.keys), 1)
+        totals = certainty.sum(), percentage, len(uses)
         most_telling = np.sort(rated)[:, -_TOP_WORDS:]
         return np.concatenate([*most_telling, np.log1p(totals)], dtype=np.float32)
 
@@ -110,7 +103,7 @@ class Evidence:
         return {own: self._rate(self._confirmed - own) for own in (False, True)}
 
     def _rate(self, seen: np.ndarray) -> np.ndarray:
-        """Two rows: how far each term exceeds chance, and how likely that is no accident."""
+        """A row for each term: how far it exceeds chance, and how likely that is no accident."""
         seen, log_odds = seen * (seen > 1), []
         if_only_in_toxic_text = 1 / max(self.prior, 1e-6) - 1
         for purity, beforehand in _LOG_ODDS_BY_PURITY.items():
@@ -118,7 +111,7 @@ class Evidence:
             excess = purity * if_only_in_toxic_text
             log_odds.append(beforehand + seen * math.log1p(excess) - excess * self._by_chance)
         certainty = (seen > 0) * _sigmoid(np.logaddexp.reduce(log_odds))
-        return np.array([np.maximum((seen + 1) / (self._by_chance + 1) - 1, 0), certainty])
+        return np.column_stack([np.maximum((seen + 1) / (self._by_chance + 1) - 1, 0), certainty])
 
 
 class ToxicityModel(NamedTuple):
@@ -130,7 +123,7 @@ class ToxicityModel(NamedTuple):
 
     def score(self, text: str) -> float:
         """From 0 to 1, higher for text that is likelier toxic; 0 without any telling word."""
-        features = self.evidence.features(text)
+        features = self.evidence.features(Words.of(text))
         if not features[:_TOP_WORDS].any():
             return 0.0
         return float(_sigmoid(features @ self.weights + self.bias))
@@ -168,8 +161,9 @@ def train_toxicity(
             return ToxicityModel(evidence, np.zeros(_FEATURES), 0.0)
 
         def describe(shard: int, is_confirmed: bool, text: str) -> Iterator[tuple]:
-            if is_confirmed or _fingerprint(text) not in copies:
-                yield shard, is_confirmed, evidence.features(text, is_confirmed)
+            words = Words.of(text)
+            if is_confirmed or _fingerprint(words) not in copies:
+                yield shard, is_confirmed, evidence.features(words, is_confirmed)
 
         shards = math.ceil(docs.count() / shard_size)
         shard = F.pmod(F.xxhash64("doc_id", "text"), F.lit(shards))
@@ -196,7 +190,7 @@ def _distinct_examples(corpus: DataFrame, confirmed: DataFrame, limit: int) -> D
     ids = confirmed.select("doc_id").dropna().distinct()
     chosen = materialize(hashed_sample(ids, "doc_id", ids.count(), limit)).rows
     texts = one_row_per_document(corpus.join(F.broadcast(chosen), "doc_id", "left_semi"))
-    marked = with_result(texts, _fingerprint, "long", "text")
+    marked = with_result(texts, lambda text: _fingerprint(Words.of(text)), "long", "text")
     firsts = marked.groupBy(F.col("result").alias("fingerprint")).agg(
         F.expr("min(doc_id) AS doc_id"),
         F.expr("min_by(text, doc_id) AS text"),
@@ -211,13 +205,17 @@ def _gather_evidence(
     """Count terms as if each fingerprint in ``copies`` had no document besides its example."""
 
     def terms(text: str) -> np.ndarray:
+        return _buckets(Words.of(text))
+
+    def unless_copy(text: str) -> np.ndarray:
+        words = Words.of(text)
         # One bucket past the last counts the copies.
-        return np.array([_BUCKETS]) if _fingerprint(text) in copies else _terms(text)
+        return np.array([_BUCKETS]) if _fingerprint(words) in copies else _buckets(words)
 
-    in_examples, known = document_frequencies(examples, _terms, _BUCKETS)
+    in_examples, known = document_frequencies(examples, terms, _BUCKETS)
     telling = np.flatnonzero(in_examples > 1)
     wanted = np.append(telling, _BUCKETS)
-    in_others, others = document_frequencies(unlabelled, terms, _BUCKETS + 1, only=wanted)
+    in_others, others = document_frequencies(unlabelled, unless_copy, _BUCKETS + 1, only=wanted)
     share = known / max(known + others - int(in_others[_BUCKETS]), 1)
     # Counting copies once shrinks the toxic documents in the same ratio as the confirmed ones.
     confirmed = known + sum(copies.values()) - len(copies)
