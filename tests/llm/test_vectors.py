@@ -115,6 +115,25 @@ def test_a_group_with_a_third_of_the_rows_is_split_and_counted_exactly(spark):
     assert outcomes == true_classes(points)
 
 
+def test_a_group_that_spreads_over_many_cells_keeps_all_its_links(spark):
+    rng = np.random.default_rng(6)
+    points = rng.normal(size=(12_000, 64))
+    points[:4000] = points[0] + rng.normal(0, 0.1, (4000, 64))
+    # Small cells give this table the codebooks of a far larger one.
+    found = by_id(embedding_classes(embeddings(spark, enumerate(points)), cell_size=2), "vec_id")
+    outcomes = {key: (row["component_id"], row["n_links"]) for key, row in found.items()}
+    assert outcomes == {key: (0, 3999) if key < 4000 else (key, 0) for key in range(12_000)}
+
+
+@pytest.mark.parametrize("visits", [([0, 1], [1]), ([0], [0, 1]), ([0, 1], [0, 1])])
+def test_a_pair_links_once_whichever_vector_reaches_the_other(spark, visits):
+    rows = [(home, 1, [1.0, home / 10], home, [cells]) for home, cells in enumerate(visits)]
+    schema = "id long, copies long, vector array<double>, home long, visits array<array<long>>"
+    sides = embedding_dedup._by_strip(spark.createDataFrame(rows, schema).coalesce(1), 2, 10)
+    tallies = embedding_dedup._verify(*sides, 0.9, 10, 10)
+    assert sorted(map(tuple, tallies.collect())) == [(0, 0, 1), (1, 0, 1)]
+
+
 def test_links_do_not_depend_on_how_cells_are_dealt_to_tasks(spark, monkeypatch):
     vectors = embeddings(spark, enumerate(np.random.default_rng(5).normal(size=(2000, 8))))
     by_rows = by_id(embedding_classes(vectors), "vec_id")

@@ -2,7 +2,10 @@
 
 After Babenko and Lempitsky, "The Inverted Multi-Index" (2012). Each half of a vector has its own
 codebook, and a pair of code words is a cell of the product grid. A vector lives in its nearest
-cell, visits the next nearest ones, and is verified against their residents.
+cell, visits every cell that is almost as near, and is verified against their residents. The
+detour to a cell is its squared distance less that of the home cell, and the reach is the longest
+detour taken. No count limits the visits, because a group of near copies spreads over more cells
+the larger it is.
 
 The cells that a vector visits lie in few rows of the grid. Tasks therefore hold strips of a row,
 and a vector travels once to each strip instead of once to each cell.
@@ -12,6 +15,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -21,7 +25,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.errors import ParameterError
-from tripmart.llm.links import TALLY_SCHEMA, LinkTally, link_classes
+from tripmart.llm.arrays import changes
+from tripmart.llm.links import TALLY_SCHEMA, BlockTally, link_classes
 from tripmart.llm.rows import with_batch_result, workspace
 from tripmart.llm.tiles import compare_tiles, split_hot_keys
 from tripmart.llm.vectors import Vectors, matrix, rescaled, unit_rows, usable_vectors
@@ -31,6 +36,8 @@ from tripmart.sources.scratch import materialize
 _CLUSTERING_STEPS = 12
 _SAMPLES_PER_CODE_WORD = 16
 _CALIBRATION_PAIRS = 2000
+_CALIBRATION_VECTORS = 1000
+_ROUNDING = 1e-9
 _ROWS_AT_ONCE = 1024
 _COMPONENTS_PER_STRIP = 1 << 23
 
@@ -46,49 +53,65 @@ class ProductGrid(NamedTuple):
         """Cluster each half on its own, starting from the first rows of a shuffled sample."""
         return cls(*(_cluster(half, code_words) for half in np.array_split(sample, 2, axis=1)))
 
+    def detours(self, points: np.ndarray) -> list[np.ndarray]:
+        """For each half, how much farther every code word is from a point than its nearest."""
+        distances = map(_distances, np.array_split(points, 2, axis=1), self)
+        return [half - half.min(axis=1, keepdims=True) for half in distances]
+
     def nearest_cells(self, points: np.ndarray, count: int) -> np.ndarray:
         """Each point's ``count`` nearest cells, nearest first."""
-        return np.concatenate([self._traverse(some, count) for some in _in_parts(points)])
+        walks = (islice(self._traverse(some, np.inf), count) for some in _in_parts(points))
+        return np.concatenate([np.column_stack([cells for _, cells in walk]) for walk in walks])
+
+    def homes(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The row and the column of each point's nearest cell."""
+        return np.divmod(self.nearest_cells(points, 1)[:, 0], len(self.second))
+
+    def cells_within(self, points: np.ndarray, reach: float) -> tuple[np.ndarray, np.ndarray]:
+        """The point's position and the cell of every visit, starting with all points' homes."""
+        return tuple(map(np.concatenate, zip(*self._traverse(points, reach + _ROUNDING))))
 
-    def _traverse(self, points: np.ndarray, count: int) -> np.ndarray:
-        """The multi-sequence algorithm, for all points in step.
+    def _traverse(self, points: np.ndarray, reach: float) -> Iterator[tuple[np.ndarray, ...]]:
+        """The multi-sequence algorithm: step by step, the points that go on and their next cells.
 
         With both codebooks sorted by distance, every row of the grid offers its nearest cell that
-        is not yet visited, and the nearest offer is taken.
+        is not yet visited, and the nearest offer is taken while it is within reach.
         """
-        distances = map(_distances, np.array_split(points, 2, axis=1), self)
         (rows, row_costs), (columns, column_costs) = (
-            (np.argsort(half, kind="stable")[:, :count], np.sort(half)[:, :count])
-            for half in distances
+            (np.argsort(half, kind="stable"), np.sort(half)) for half in self.detours(points)
         )
         column_costs = np.pad(column_costs, ((0, 0), (0, 1)), constant_values=np.inf)
         each, visited = np.arange(len(points)), np.zeros_like(rows)
-        offers, cells = row_costs + column_costs[:, :1], []
-        for _ in range(count):
-            row = offers.argmin(axis=1)
+        offers = row_costs[:, : (row_costs <= reach).sum(axis=1).max()].copy()
+        row = np.zeros_like(each)
+        while len(each):
             column = visited[each, row]
-            cells.append(rows[each, row] * len(self.second) + columns[each, column])
+            yield each, rows[each, row] * len(self.second) + columns[each, column]
             visited[each, row] = column + 1
             offers[each, row] = row_costs[each, row] + column_costs[each, column + 1]
-        return np.column_stack(cells)
+            row = offers[each].argmin(axis=1)
+            goes_on = offers[each, row] <= reach
+            each, row = each[goes_on], row[goes_on]
 
-    def cells_for_recall(self, sample: np.ndarray, cosine: float, recall: float, seed: int) -> int:
-        """How many cells a point must visit to find the wanted share of its hardest partners.
+    def reach_at_threshold(
+        self, sample: np.ndarray, cosine: float, recall: float, seed: int
+    ) -> float:
+        """The reach at which a point finds the wanted share of partners exactly at the threshold.
 
-        Those lie exactly at the threshold. They are made by turning sample points in random
-        directions, because a sample of a large table holds hardly any real pairs.
+        They are made by turning sample points in random directions, and stand in for pairs that
+        are too rare for a sample to show.
         """
         random = np.random.default_rng(seed)
         points = random.choice(sample, _CALIBRATION_PAIRS)
         noise = random.normal(size=points.shape)
         aside = unit_rows(noise - points * (noise * points).sum(axis=1, keepdims=True))
-        homes = self.nearest_cells(cosine * points + math.sqrt(1 - cosine**2) * aside, 1)
-        count, all_cells = 8, len(self.first) * len(self.second)
-        while True:
-            count = min(4 * count, all_cells)
-            found = np.cumsum((self.nearest_cells(points, count) == homes).sum(axis=0))
-            if found[-1] >= recall * len(points):
-                return int(found.searchsorted(recall * len(points))) + 1
+        rows, columns = self.homes(cosine * points + math.sqrt(1 - cosine**2) * aside)
+        each, (first, second) = np.arange(len(points)), self.detours(points)
+        return _quantile(first[each, rows] + second[each, columns], recall)
+
+
+def _quantile(values: np.ndarray, share: float, weights: np.ndarray | None = None) -> float:
+    return float(np.quantile(values, share, method="inverted_cdf", weights=weights))
 
 
 def _in_parts(points: np.ndarray) -> list[np.ndarray]:
@@ -128,9 +151,10 @@ def embedding_classes(
     Every link is verified in double precision, and a cosine exactly at the threshold is a link.
 
     The codebooks are fitted on at most ``sample_size`` vectors, for cells of about ``cell_size``,
-    and every vector is indexed. Enough cells are visited to find ``target_recall`` of the pairs
-    at the threshold; closer pairs are found more often, and equal vectors always. At most about
-    ``tile_size`` vectors are compared with as many at a time, however full a cell is.
+    and every vector is indexed. The reach is wide enough to find ``target_recall`` of the pairs
+    at the threshold, and for that share of sampled vectors to find all their true partners in the
+    table. A pair is found if either vector reaches the other, and equal vectors always are. At most
+    about ``tile_size`` vectors are compared with as many at a time, however full a cell is.
 
     Vectors that ``usable_vectors`` leaves out link with nothing, and rows without an id have no
     result. Rows that share an id count once, other columns are ignored, and an empty table gives
@@ -143,15 +167,22 @@ def embedding_classes(
         usable = usable_vectors(vectors)
         if usable.size:
             originals = _distinct_vectors(usable)
-            sample = unit_rows(matrix(originals.sample(sample_size, seed)["vector"]))
+            drawn = originals.sample(sample_size, seed)
+            sample, trial = unit_rows(matrix(drawn["vector"])), drawn[:_CALIBRATION_VECTORS]
             wanted = math.isqrt(originals.size // cell_size)
             code_words = max(1, min(wanted, len(sample) // _SAMPLES_PER_CODE_WORD))
             grid = ProductGrid.fit(sample, code_words)
-            visits = grid.cells_for_recall(sample, threshold, target_recall, seed)
+            reach = max(
+                grid.reach_at_threshold(sample, threshold, target_recall, seed),
+                _reach_of_true_partners(grid, originals.rows, trial, threshold, target_recall),
+            )
+            # Strips are sized for the usual vector; those that a large group fills are split later.
+            visits = int(np.median(np.bincount(grid.cells_within(sample[: len(trial)], reach)[0])))
             strip_size = max(tile_size, _COMPONENTS_PER_STRIP // usable.dimensions)
-            strip_cells = max(1, strip_size * code_words**2 // (originals.size * visits))
-            located = _located(originals.rows, grid, visits)
-            sides = _by_strip(located, min(strip_cells, code_words), tile_size)
+            strip_cells = strip_size * code_words**2 // (originals.size * visits)
+            strip_cells = max(1, min(strip_cells, code_words))
+            located = _located(originals.rows, grid, reach, strip_cells)
+            sides = _by_strip(located, strip_cells, tile_size)
             tallies = _verify(*sides, threshold, tile_size, strip_size)
             classes = link_classes(_by_content(usable), _by_content(originals), tallies)
         else:
@@ -177,35 +208,78 @@ def _by_content(vectors: Vectors) -> DataFrame:
     return vectors.rows.withColumnRenamed("vector", "content")
 
 
-def _located(rows: DataFrame, grid: ProductGrid, visits: int) -> DataFrame:
-    """The rows with the ``cells`` that they visit, of which the first is their ``home``."""
+def _reach_of_true_partners(
+    grid: ProductGrid, vectors: DataFrame, trial: pa.Table, threshold: float, recall: float
+) -> float:
+    """The reach at which the wanted share of linked trial vectors find every one of their partners.
+
+    The share holds by vectors and by links, so large groups and lone pairs cannot hide each other.
+    """
+    ids, points = trial["id"].to_numpy(), unit_rows(matrix(trial["vector"]))
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first, second = grid.detours(points)
+        needed, links = np.zeros(len(ids)), np.zeros(len(ids), np.int64)
+        for batch in batches:
+            for start in range(0, len(batch), _ROWS_AT_ONCE):
+                some = batch.slice(start, _ROWS_AT_ONCE)
+                others = unit_rows(matrix(some["vector"]))
+                linked = (points @ others.T >= threshold) & (ids[:, None] != some["id"].to_numpy())
+                (own, other), (rows, columns) = linked.nonzero(), grid.homes(others)
+                np.maximum.at(needed, own, first[own, rows[other]] + second[own, columns[other]])
+                links += np.bincount(own, minlength=len(ids))
+        yield pa.record_batch({"id": ids, "needed": needed, "links": links}).filter(links > 0)
+
+    by_task = vectors.mapInArrow(scan, "id long, needed double, links long")
+    found = by_task.groupBy("id").agg(F.max("needed"), F.sum("links")).collect()
+    if not found:
+        return 0.0
+    _, needed, links = map(np.array, zip(*found))
+    return max(_quantile(needed, recall), _quantile(needed, recall, links))
+
+
+def _located(rows: DataFrame, grid: ProductGrid, reach: float, strip_cells: int) -> DataFrame:
+    """The rows with their ``home``, and as ``visits`` a list of cells for each strip in reach."""
+
+    def locate_part(points: np.ndarray) -> pa.Array:
+        owners, cells = grid.cells_within(points, reach)
+        homes, order = cells[: len(points)], np.lexsort([cells, owners])
+        owners, cells = owners[order], cells[order]
+        starts = np.flatnonzero(changes(owners) | changes(cells // strip_cells))
+        strips = pa.ListArray.from_arrays(np.append(starts, len(cells)), cells)
+        firsts = owners[starts].searchsorted(np.arange(len(points) + 1))
+        visits = pa.ListArray.from_arrays(firsts, strips)
+        return pa.StructArray.from_arrays([pa.array(homes), visits], ["home", "visits"])
 
     def locate(vectors: pa.Array) -> pa.Array:
-        cells = grid.nearest_cells(unit_rows(matrix(vectors)), visits)
-        return pa.ListArray.from_arrays(np.arange(len(cells) + 1) * visits, cells.ravel())
+        return pa.concat_arrays(list(map(locate_part, _in_parts(unit_rows(matrix(vectors))))))
 
-    located = with_batch_result(rows, locate, "array<long>", "vector")
-    columns = "id", "copies", "vector", "result[0] AS home", "result AS cells"
-    return materialize(located.selectExpr(*columns)).rows
+    located = with_batch_result(rows, locate, "home long, visits array<array<long>>", "vector")
+    return materialize(located.select("id", "copies", "vector", "result.*")).rows
 
 
 def _by_strip(located: DataFrame, strip_cells: int, tile_size: int) -> tuple[DataFrame, DataFrame]:
     """The residents of each ``strip``, and its visitors with the ``cells`` that they want there.
 
-    A cell of more than ``tile_size`` residents is a strip of its own, with a negative number.
+    Residents bring the cells past their home that they visit themselves, as ``onward``. A cell of
+    more than ``tile_size`` residents is a strip of its own, with a negative number.
     """
     sizes = located.groupBy(F.col("home").alias("cell")).count()
     crowded = materialize(sizes.where(F.col("count") > tile_size).select("cell")).rows
     own = "id", "copies", "vector", "home"
-    flagged = flag_matches(located.selectExpr(*own, "home AS cell"), crowded, ["cell"], "crowded")
-    residents = flagged.selectExpr(*own, f"if(crowded, ~cell, cell div {strip_cells}) AS strip")
-    onward = located.withColumn("cells", F.expr("filter(cells, cell -> cell >= home)"))
-    strips = F.expr(f"explode(array_distinct(transform(cells, cell -> cell div {strip_cells})))")
-    to_strips = onward.withColumn("strip", strips).selectExpr(
-        *own, "strip", f"filter(cells, cell -> cell div {strip_cells} = strip) AS cells"
+    flagged = flag_matches(located.withColumn("cell", F.col("home")), crowded, ["cell"], "crowded")
+    residents = flagged.selectExpr(
+        *own,
+        "filter(flatten(visits), visited -> visited > home) AS onward",
+        f"if(crowded, ~cell, cell div {strip_cells}) AS strip",
+    )
+    to_strips = located.selectExpr(*own, "explode(visits) AS cells").withColumn(
+        "strip", F.expr(f"cells[0] div {strip_cells}")
+    )
+    by_cell = located.selectExpr(*own, "explode(flatten(visits)) AS cell")
+    to_crowded = skew_join(by_cell, crowded, ["cell"]).selectExpr(
+        *own, "~cell AS strip", "array(cell) AS cells"
     )
-    by_cell = skew_join(onward.selectExpr(*own, "explode(cells) AS cell"), crowded, ["cell"])
-    to_crowded = by_cell.selectExpr(*own, "~cell AS strip", "array(cell) AS cells")
     return residents, to_strips.unionByName(to_crowded)
 
 
@@ -215,15 +289,18 @@ def _verify(
     """Tally links in tasks of ``strip_size`` rows a side, or ``tile_size`` in a crowded cell."""
 
     def compare(residents: pa.Table, visitors: pa.Table) -> Iterator[tuple]:
-        residents, visitors = residents.sort_by("home"), visitors.combine_chunks()
-        cells = pc.list_flatten(visitors["cells"]).to_numpy()
-        order = np.argsort(cells)
-        cells, rows = cells[order], pc.list_parent_indices(visitors["cells"]).to_numpy()[order]
-        homes = np.unique(residents["home"].to_numpy(), return_index=True, return_counts=True)
-        for cell, start, count in zip(*homes):
-            own, (first, last) = residents.slice(start, count), cells.searchsorted([cell, cell + 1])
-            for some in filter(len, _in_parts(rows[first:last])):
-                yield from _cell_links(own, visitors.take(some), threshold)
+        sides = residents.sort_by("home"), visitors.combine_chunks()
+        own, visiting = (rescaled(matrix(side["vector"])) for side in sides)
+        own_lengths, lengths = np.linalg.norm(own, axis=1), np.linalg.norm(visiting, axis=1)
+        both = pa.concat_tables(
+            [side.select(["id", "copies"]) for side in sides], promote_options="default"
+        )
+        tally = BlockTally(both["id"].to_numpy(), both["copies"].to_numpy())
+        for rows, columns, is_due in _due_pairs(*sides):
+            cosines = visiting[rows] @ own[columns].T
+            cosines /= np.outer(lengths[rows], own_lengths[columns])
+            tally.add(len(own) + rows, columns, is_due & (cosines >= threshold))
+        return tally.rows()
 
     weight = F.when(F.col("strip") < 0, strip_size // tile_size).otherwise(1)
     strip, block = ["strip"], ["strip", "block"]
@@ -232,15 +309,28 @@ def _verify(
     return compare_tiles(residents, visitors, [*block, "slice"], compare, TALLY_SCHEMA)
 
 
-def _cell_links(residents: pa.Table, visitors: pa.Table, threshold: float) -> Iterator[tuple]:
-    """Compare each pair in one place only: the later cell, or within a cell the later id."""
-    own, visiting = (rescaled(matrix(side["vector"])) for side in (residents, visitors))
-    lengths = np.outer(np.linalg.norm(visiting, axis=1), np.linalg.norm(own, axis=1))
-    ids, copies, homes = (visitors[name].to_numpy() for name in ("id", "copies", "home"))
-    resident_ids, cell = residents["id"].to_numpy(), residents["home"][0].as_py()
-    is_due = (homes != cell)[:, None] | (ids[:, None] < resident_ids)
-    linked = is_due & (visiting @ own.T / lengths >= threshold)
-    tally = LinkTally(resident_ids, residents["copies"].to_numpy())
-    for row in np.flatnonzero(linked.any(axis=1)):
-        tally.add(int(ids[row]), copies[row], np.flatnonzero(linked[row]))
-    return tally.rows()
+def _due_pairs(residents: pa.Table, visitors: pa.Table) -> Iterator[tuple[np.ndarray, ...]]:
+    """Positions of visitors and of one cell's residents, and which of their pairs are due here.
+
+    Each pair is compared in one place only: in the later of its two cells, in the earlier one if
+    only that is visited, and within a cell at the later id. Residents come sorted by home.
+    """
+    cells = pc.list_flatten(visitors["cells"]).to_numpy()
+    order = np.argsort(cells)
+    cells, rows = cells[order], pc.list_parent_indices(visitors["cells"]).to_numpy()[order]
+    ids, homes = visitors["id"].to_numpy(), visitors["home"].to_numpy()
+    resident_ids = residents["id"].to_numpy()
+    inhabited = np.unique(residents["home"].to_numpy(), return_index=True, return_counts=True)
+    for cell, start, count in zip(*inhabited):
+        own = np.arange(start, start + count)
+        callers = rows[slice(*cells.searchsorted([cell, cell + 1]))]
+        origins = np.unique(homes[callers])
+        onward = residents["onward"].slice(start, count).combine_chunks()
+        visited, owners = onward.flatten().to_numpy(), pc.list_parent_indices(onward).to_numpy()
+        returned = np.isin(visited, origins)
+        is_open = np.ones((len(origins), count), bool)
+        is_open[origins.searchsorted(visited[returned]), owners[returned]] = False
+        callers = callers[is_open.any(axis=1)[origins.searchsorted(homes[callers])]]
+        for some in filter(len, _in_parts(callers)):
+            in_order = (homes[some] != cell)[:, None] | (ids[some, None] < resident_ids[own])
+            yield some, own, is_open[origins.searchsorted(homes[some])] & in_order

@@ -48,12 +48,53 @@ class LinkTally:
         yield from zip(*(column.tolist() for column in columns))
 
 
+class BlockTally:
+    """Sums up links among items a matrix at a time; each item stands for its ``copies``."""
+
+    def __init__(self, ids: np.ndarray, copies: np.ndarray):
+        self._ids, self._copies = ids, copies
+        self._counts = np.zeros(len(ids), np.int64)
+        self._parents = np.arange(len(ids))
+
+    def add(self, rows: np.ndarray, columns: np.ndarray, linked: np.ndarray) -> None:
+        """Record which items at the distinct positions ``rows`` link to which at ``columns``."""
+        has_links = linked.any(axis=1)
+        rows, linked = rows[has_links], linked[has_links]
+        if not len(rows):
+            return
+        self._counts[rows] += linked @ self._copies[columns]
+        self._counts[columns] += np.einsum("i,ij->j", self._copies[rows], linked)
+        while True:
+            left, right = self._roots(rows), self._roots(columns)
+            apart = linked & (left[:, None] != right)
+            if not apart.any():
+                return
+            # Every item joins one partner from which it is still apart, so few passes are needed.
+            for own, other, pairs in ((left, right, apart), (right, left, apart.T)):
+                ends = np.stack([own, other[pairs.argmax(axis=1)]])[:, pairs.any(axis=1)]
+                np.minimum.at(self._parents, ends.max(axis=0), ends.min(axis=0))
+
+    def rows(self) -> Iterator[tuple[int, int, int]]:
+        """Each linked item, the least one known to hang together with it, and its links here."""
+        linked = np.flatnonzero(self._counts)
+        roots, least = self._roots(linked), self._ids.copy()
+        np.minimum.at(least, roots, self._ids[linked])
+        columns = self._ids[linked], least[roots], self._counts[linked]
+        return zip(*(column.tolist() for column in columns))
+
+    def _roots(self, items: np.ndarray) -> np.ndarray:
+        roots = self._parents[items]
+        while (roots != (above := self._parents[roots])).any():
+            self._parents[items] = roots = above
+        return roots
+
+
 def link_classes(members: DataFrame, originals: DataFrame, tallies: DataFrame) -> DataFrame:
     """``(id, n_links, component_id)`` for each of the ``members``.
 
     Members with the same ``content`` are copies and link to each other. ``originals`` has one row
     for each content, with its least ``id`` and its number of ``copies``. ``tallies`` holds the
-    rows of ``LinkTally`` over the originals, each pair counted once.
+    rows of ``LinkTally`` or ``BlockTally`` over the originals, each pair counted once.
     """
     tallies = materialize(tallies).rows
     counts = tallies.groupBy("node").agg(F.sum("n_links").alias("n_links"))
