@@ -56,6 +56,23 @@ def test_files_inherit_from_the_nearest_licence_file(spark):
     assert found["q/r.c"] == (None, None, None)
 
 
+def test_a_notice_is_found_where_it_shares_its_line(spark):
+    talk = prose(random.Random(2), 40)
+    tree = {
+        "LICENSE": (LONGEST["ISC"], "ISC"),
+        "holder": ("Copyright (c) 2020 Acme Corp. All rights reserved.", RIGHTS_RESERVED),
+        "dash": ("Copyright (c) 2020 Acme Bus Lines - All rights reserved", RIGHTS_RESERVED),
+        "last": (f"{talk}. Released under the MIT License.", "MIT"),
+        "middle": (f"{talk}! Licensed under the Apache License 2.0. {talk}.", "Apache-2.0"),
+        "wrapped": (f"# {talk}. Released under\n# the MIT License. {talk}.", "MIT"),
+        "unstopped": (f"{talk}. Released under the MIT License\n{talk}", "MIT"),
+        "none": (f"{talk}. Ask about the license. {talk}.", "ISC"),
+    }
+    found = scan_licenses(files(spark, {path: text for path, (text, _) in tree.items()}))
+    expected = sorted((path, name) for path, (_, name) in tree.items())
+    assert values(found, "path", "license") == expected
+
+
 def test_similarities_are_tf_idf_cosines_over_all_files(spark):
     rng = random.Random(1)
     texts = {str(n): prose(rng, 8, 12) for n in range(80)}

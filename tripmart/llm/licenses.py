@@ -1,15 +1,15 @@
 """Find the licence of every file: its own notice, or else that of the nearest licence file.
 
 Passages are compared with licence templates by the cosine of their sparse TF-IDF vectors. A
-passage is a line, a paragraph, a comment block or the whole text, so a header is found at any
-length and a notice at any place.
+passage is a sentence, a line, a paragraph, a comment block or the whole text, so a header is found
+at any length, and a notice also where it shares its line with other sentences.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator, Sequence
-from itertools import accumulate, chain, groupby
+from itertools import accumulate, chain, groupby, pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -28,6 +28,8 @@ UNRECOGNISED = "NOASSERTION"
 _BUCKETS = 1 << 18
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][^/.]*)?(\.(txt|md|rst|lesser|lib))?$"
 _COMMENT_LINE = re.compile(r"\s*(#|//|/\*|\*|--|;|%|<!--)")
+# Besides full stops, the dashes, bars and comment marks that set a notice off within a line.
+_SENTENCE_END = re.compile(r"""[.!?;|#/*-]["')\]]*(?:\s|$)""", re.ASCII)
 
 
 def _buckets(words: list[bytes]) -> np.ndarray:
@@ -62,8 +64,9 @@ class TemplateMatcher:
 
     def _matches(self, text: str) -> Iterator[tuple[str, float]]:
         lines = text.splitlines()
-        words = list(map(plain_words, lines))
-        starts, ends = _passages(lines, words)
+        pieces = [list(map(plain_words, _SENTENCE_END.split(line))) for line in lines]
+        words = [list(chain(*line)) for line in pieces]
+        starts, ends = _passages(lines, words, pieces)
         numbers = np.arange(len(starts)).repeat(ends - starts)
         terms = _buckets(list(chain(*words)))[ranges(starts, ends - starts)]
         numbers, terms, weights = self._vectors(numbers, terms)
@@ -86,15 +89,26 @@ class TemplateMatcher:
         return numbers, terms, weights / np.sqrt(np.bincount(numbers, weights**2))[numbers]
 
 
-def _passages(lines: list[str], words: list[list[bytes]]) -> np.ndarray:
-    """First and last word, exclusive, of all lines, paragraphs and comment blocks, and the text."""
+def _passages(
+    lines: list[str], words: list[list[bytes]], pieces: list[list[list[bytes]]]
+) -> np.ndarray:
+    """First and last word, exclusive, of every passage.
+
+    ``words`` are those of each line, and ``pieces`` the same, split wherever a sentence ends.
+    """
     edges = [0, *accumulate(map(len, words))]
-    spans = {(0, edges[-1]), *zip(edges, edges[1:])}
+    spans = {(0, edges[-1])}
     for belongs in (words, list(map(_COMMENT_LINE.match, lines))):
         for inside, run in groupby(enumerate(belongs), lambda line: bool(line[1])):
             if inside:
                 numbers = [number for number, _ in run]
                 spans.add((edges[numbers[0]], edges[numbers[-1] + 1]))
+    stops = set(chain(*spans))
+    for edge, line in zip(edges, pieces):
+        stops.update(edge + count for count in accumulate(map(len, line[:-1])) if count)
+    # A line break may wrap a sentence or end it, so both readings are tried.
+    for bounds in (edges, sorted(stops), sorted(stops.union(edges))):
+        spans.update(pairwise(bounds))
     return np.array(list(spans)).T
 
 
