@@ -57,6 +57,18 @@ def test_copies_of_an_example_do_not_make_its_harmless_words_toxic(spark):
     assert trained.score(harmless) < 0.7 <= trained.score(rows[-1][1])
 
 
+def test_documents_that_share_a_passage_are_not_copies(spark):
+    passage = " ".join(f"{n}quoted" for n in range(1000))
+    endings = [f"w{n} w{n + 1} w{n + 2}" if n % 10 else f"w{n} grobnik snarfle" for n in range(300)]
+    docs = documents(spark, [(n, f"{passage} {ending}") for n, ending in enumerate(endings)])
+    confirmed = documents(spark, [(n, None) for n in range(0, 300, 20)])
+    trained = train_toxicity(docs, confirmed, prior=0.1)
+    # The share of toxic documents changes only if some are left out of the counts.
+    assert trained.evidence.prior == pytest.approx(0.1)
+    assert trained.score(f"{passage} w1 w7 w9") < 0.7
+    assert trained.score(f"{passage} w1 grobnik snarfle") >= 0.7
+
+
 def test_without_examples_nothing_is_toxic(spark):
     nothing, docs = documents(spark, []), documents(spark, [(1, "grobnik")])
     assert score_toxicity(docs, train_toxicity(docs, nothing, 0.1)).first().score == 0

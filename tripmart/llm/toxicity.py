@@ -19,11 +19,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.errors import ParameterError
-from tripmart.llm.arrays import gram_hashes, scramble
+from tripmart.llm.arrays import scramble
 from tripmart.llm.rows import (
     Shielded,
     flat_map,
@@ -45,7 +46,6 @@ _TOP_WORDS = 6
 _FEATURES = 2 * _TOP_WORDS + 3
 # What share of a telling term's uses may be insults, and the log odds of that before any evidence.
 _LOG_ODDS_BY_PURITY = {1.0: -5.0, 0.5: -7.0}
-_FINGERPRINT_WORDS = 5
 _STEPS, _STEP_SIZE, _WEIGHT_DECAY = 400, 0.3, 1e-5
 
 
@@ -55,10 +55,9 @@ def _buckets(words: Words) -> np.ndarray:
     return (hashes & np.uint64(_BUCKETS - 1)).view(np.int64)
 
 
-def _fingerprint(words: Words) -> int:
-    """The least hash of a text's shingles, which copies always share and near copies mostly."""
-    shingles = gram_hashes(words.keys, min(_FINGERPRINT_WORDS, len(words.keys)))
-    return int(shingles.view(np.int64).min()) if len(shingles) else 0
+def _fingerprint(words: Words) -> str:
+    """A digest of all of a text's words in their order, which only its copies share."""
+    return xxhash.xxh3_128_hexdigest(words.keys.tobytes())
 
 
 class Evidence:
@@ -141,8 +140,8 @@ def train_toxicity(
     ``prior`` is the share of toxic documents in the corpus, confirmed or not. At most
     ``max_confirmed`` of the confirmed ids are used, chosen by hash; the others count as
     unlabelled. A text that is confirmed in several copies counts as one document, because its
-    harmless words would otherwise look telling. Each classifier sees about ``shard_size``
-    documents.
+    harmless words would otherwise look telling. Copies have the same words in the same order,
+    whatever their case and punctuation. Each classifier sees about ``shard_size`` documents.
 
     A null text counts as empty, and texts of any length are read whole. A row without an id is
     unlabelled, and repeated rows count as often as they occur, but as one example. Other columns
@@ -190,7 +189,7 @@ def _distinct_examples(corpus: DataFrame, confirmed: DataFrame, limit: int) -> D
     ids = confirmed.select("doc_id").dropna().distinct()
     chosen = materialize(hashed_sample(ids, "doc_id", ids.count(), limit)).rows
     texts = one_row_per_document(corpus.join(F.broadcast(chosen), "doc_id", "left_semi"))
-    marked = with_result(texts, lambda text: _fingerprint(Words.of(text)), "long", "text")
+    marked = with_result(texts, lambda text: _fingerprint(Words.of(text)), "string", "text")
     firsts = marked.groupBy(F.col("result").alias("fingerprint")).agg(
         F.expr("min(doc_id) AS doc_id"),
         F.expr("min_by(text, doc_id) AS text"),
@@ -200,7 +199,7 @@ def _distinct_examples(corpus: DataFrame, confirmed: DataFrame, limit: int) -> D
 
 
 def _gather_evidence(
-    examples: DataFrame, unlabelled: DataFrame, copies: Mapping[int, int], prior: float
+    examples: DataFrame, unlabelled: DataFrame, copies: Mapping[str, int], prior: float
 ) -> Evidence:
     """Count terms as if each fingerprint in ``copies`` had no document besides its example."""
 
