@@ -53,6 +53,14 @@ def test_a_second_dense_branch_passes_the_threshold():
     assert main_text(page) == f"{STORY_TEXT}\n{SECOND}\n{FIRST}"
 
 
+@pytest.mark.parametrize("paragraphs", [3, 1])
+@pytest.mark.parametrize("footer", ["", f"<div><p>© 2024 {'Night Bus Press, ' * 5}<p>Call us."])
+def test_a_light_section_is_kept_beside_a_heavy_one(paragraphs, footer):
+    heavy, light = f"<p>{FIRST}</p>" * 10, f"<p>{SECOND}</p>" * paragraphs
+    page = f"{LINKS}<h1>Night bus</h1><section>{heavy}</section><section>{light}</section>{footer}"
+    assert main_text(page).split("\n") == ["Night bus", *[FIRST] * 10, *[SECOND] * paragraphs]
+
+
 def test_a_table_with_linked_cells_is_no_thread_of_comments():
     row = f"<tr><td><a href=/line>Line 7</a><td>{FIRST}"
     assert main_text(f"<div>{STORY}<table>{row * 3}</table></div>").count(f"Line 7\n{FIRST}") == 3

@@ -4,12 +4,13 @@ After Sun, Song and Liao, "DOM Based Content Extraction via Text Density" (2011)
 gets its characters per tag, adjusted for links. The element whose children have the greatest sum
 of densities is content. The lowest density on its path from the body is the threshold, and each
 other branch that stays above it adds its own element of greatest sum. A footer without links can
-pass that threshold too, so a branch that is not under the same headline must also carry weight.
+pass that threshold too, so small print before the first or after the last text is left out.
 """
 
 from __future__ import annotations
 
 import math
+import re
 from collections import defaultdict
 from dataclasses import dataclass
 
@@ -21,7 +22,9 @@ from tripmart.llm.rows import Shielded, valid_text, with_result
 
 _MENU_LINKS, _MENU_LINK_SHARE = 3, 0.8
 _BYLINE_CHARACTERS, _THREAD_SHARE = 60, 0.8
-_DISTANT_BRANCH_SHARE = 0.5
+_SMALL_PRINT_CHARACTERS = 60
+_COPYRIGHT_LINE = re.compile(r"©|(copyright|\(c\)) ?(©|\(c\)|\d{4})|all rights reserved", re.I)
+_HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 _TABLE_PARTS = ("table", "tbody", "tr")
 
 
@@ -132,16 +135,34 @@ def _select(body: Element, measures: dict[Element, _Measures]) -> set[Element]:
     while path[-1] is not body:
         path.append(path[-1].parent)
     threshold = min(measures[element].density for element in path)
-    dense = body.walk(lambda child: child in measures and measures[child].density >= threshold)
+    dense = list(body.walk(lambda own: own in measures and measures[own].density >= threshold))
     chosen = {heaviest[element] for element in dense if weight(heaviest[element]) >= 0}
     # Where the markup delimits the article, its headings belong to it and other branches do not.
     if article := next((element for element in path if element.is_article), None):
         return {article, *(element for element in chosen if element.is_article)}
     story = next((element for element in path if measures[element].has_title), path[0])
     headlines = [element for element in story.walk(measures.__contains__) if element.tag == "h1"]
-    near = set(story.walk()) if story is not body else set()
-    least = _DISTANT_BRANCH_SHARE * weight(path[0])
-    return {*headlines[-1:], *(own for own in chosen if own in near or weight(own) >= least)}
+    near = set(story.walk()) if story is not body else {path[0]}
+    # A lone paragraph or list has no frame to stand for it.
+    unframed = (own for own in dense if own.tag in BLOCKS and weight(heaviest[own]) < 0)
+    chosen.update(headlines[-1:], (own for own in unframed if not _is_menu(own, measures[own])))
+    branches = [own for own in body.walk(lambda own: own.parent not in chosen) if own in chosen]
+    kept = set(branches)
+    for from_edge in (branches, reversed(branches)):
+        for branch in from_edge:
+            if branch in near or not _is_small_print(branch, measures):
+                break
+            kept.discard(branch)
+    return kept
+
+
+def _is_small_print(branch: Element, measures: dict[Element, _Measures]) -> bool:
+    """Whether a branch has no heading, and only a few words besides its copyright lines."""
+    if any(element.tag in _HEADINGS for element in branch.walk(measures.__contains__)):
+        return False
+    lines = _render(branch, {branch}, measures).split("\n")
+    written = sum(len(line) for line in lines if not _COPYRIGHT_LINE.match(line))
+    return written <= _SMALL_PRINT_CHARACTERS
 
 
 def _render(body: Element, chosen: set[Element], measures: dict[Element, _Measures]) -> str:
