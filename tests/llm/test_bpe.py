@@ -67,6 +67,20 @@ def test_broken_bytes_null_ids_and_empty_tables(spark, vocabulary):
     assert decode(encode(documents(spark, []), vocabulary), vocabulary).collect() == []
 
 
+def test_the_round_trip_takes_one_worker_and_encodes_once(spark, tokenizer, tmp_path):
+    rows = [(1, "it's twice"), (1, "it's twice"), (2, None), (3, ""), (4, "日 <|endoftext|>")]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = []
+    for doc_id, text in rows:
+        ids = tokenizer.encode(text or "", add_special_tokens=False).ids
+        contents = struct.pack(f"<{len(ids)}I", *ids), (text or "").encode()
+        expected.append((doc_id, len(ids), *(hashlib.sha256(c).hexdigest() for c in contents)))
+    found = token_round_trip(spark, str(tmp_path))
+    assert sorted(map(tuple, found.collect())) == expected
+    plan = executed_plan(found)
+    assert plan.count("ArrowEvalPython") == 1 and plan.count("makeValid") == 1
+
+
 def test_another_kind_of_tokenizer_is_refused():
     with pytest.raises(ParameterError, match="byte-level"):
         read_vocabulary(Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))

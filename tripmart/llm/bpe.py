@@ -28,32 +28,46 @@ _CONTRACTIONS = (b"s", b"t", b"m", b"d", b"re", b"ve", b"ll")
 _NONE = -1
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def encode(docs: DataFrame, vocabulary: Vocabulary, chained: bool = False) -> DataFrame:
     """Add ``ids``, the tokens of each row's whole ``text``; a column of that name is replaced.
 
     No tokens are added, but special tokens written in a text get their own ids. A null or empty
     text has no tokens, bytes that are not UTF-8 count as U+FFFD, and nothing is truncated. Every
     row, repeated or not, gives one row, and an empty table gives an empty result.
+
+    With ``chained``, ids that only ``decode`` reads reach it without leaving the Python worker.
     """
     table = Shielded(docs, "text")
     encoded = with_batch_result(
-        table.rows, lambda texts: encode_batch(texts, vocabulary), "array<int>", valid_text()
+        table.rows,
+        lambda texts: encode_batch(texts, vocabulary),
+        "array<int>",
+        valid_text(),
+        chained=chained,
     )
     return table.restore(encoded, ids=F.col("result"))
 
 
-def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def decode(rows: DataFrame, vocabulary: Vocabulary, chained: bool = False) -> DataFrame:
     """Add ``decoded``, the text of each row's ``ids``; a column of that name is replaced.
 
     Special tokens are written out. Null and unknown ids are skipped, a null or empty list gives
     an empty text, and bytes that are not UTF-8 become U+FFFD. Every row gives one row.
+
+    With ``chained``, ``round_trip`` is added too: a struct of ``ids`` and ``decoded`` that a
+    further Arrow function can take over inside the same Python worker.
     """
+
+    def with_texts(ids: pa.Array) -> pa.Array:
+        fields = {"ids": ids} if chained else {}
+        fields["decoded"] = decode_batch(ids, vocabulary)
+        return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+
     table = Shielded(rows, "ids")
-    known = F.coalesce("ids", F.array())
-    decoded = with_batch_result(
-        table.rows, lambda ids: decode_batch(ids, vocabulary), "string", known
-    )
-    return table.restore(decoded, decoded=F.col("result"))
+    result_type = "ids array<int>, decoded string" if chained else "decoded string"
+    decoded = with_batch_result(table.rows, with_texts, result_type, "ids", chained=chained)
+    both = {"round_trip": F.col("result")} if chained else {}
+    return table.restore(decoded, decoded=F.col("result.decoded"), **both)
 
 
 def encode_batch(texts: pa.Array, vocabulary: Vocabulary) -> pa.Array:
@@ -72,8 +86,8 @@ def decode_batch(lists: pa.Array, vocabulary: Vocabulary) -> pa.Array:
     ids = lists.flatten().fill_null(_NONE).to_numpy()
     unknown = (ids < 0) | (ids >= len(vocabulary.spellings))
     data, token_edges = _concatenated(vocabulary.spellings.take(pa.array(ids, mask=unknown)))
-    list_edges = lists.offsets.to_numpy()
-    edges = token_edges[list_edges - list_edges[0]].tolist()
+    list_ends = np.cumsum(lists.value_lengths().fill_null(0).to_numpy())
+    edges = [0, *token_edges[list_ends].tolist()]
     return pa.array([str(data[a:b], "utf-8", "replace") for a, b in pairwise(edges)], pa.string())
 
 

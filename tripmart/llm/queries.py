@@ -6,6 +6,7 @@ import hashlib
 import os
 from pathlib import Path
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +18,7 @@ from tripmart.llm.hamming_search import nearest_neighbours
 from tripmart.llm.jaccard_join import jaccard_classes
 from tripmart.llm.main_text import extract_main_text
 from tripmart.llm.mixing import plan_mix, repeating_weights
-from tripmart.llm.rows import with_result
+from tripmart.llm.rows import tuples, with_batch_result
 from tripmart.llm.substring_dedup import remove_repeated_words
 from tripmart.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 from tripmart.llm.vocabulary import Vocabulary, read_vocabulary
@@ -81,17 +82,24 @@ def token_round_trip(
 ) -> DataFrame:
     """Each document's number of tokens, with digests of the ids and of the text they decode to."""
     vocabulary = production_vocabulary(tokenizer_dir)
-    encoded = encode(read_corpus_table(spark, data_dir, "documents"), vocabulary)
-    decoded = decode(encoded.select("doc_id", "ids"), vocabulary)
-    digested = with_result(
-        decoded, lambda ids: hashlib.sha256(ids.astype("<u4")).hexdigest(), "string", "ids"
-    )
-    return digested.selectExpr(
-        "doc_id",
-        "bigint(size(ids)) AS n_tokens",
-        "result AS ids_sha256",
-        "sha2(decoded, 256) AS decoded_sha256",
-    )
+    encoded = encode(read_corpus_table(spark, data_dir, "documents"), vocabulary, chained=True)
+    decoded = decode(encoded.select("doc_id", "ids"), vocabulary, chained=True)
+    # Only the digests leave the worker. One that must write ids or texts back while a whole
+    # partition of input waits for it can fill its socket both ways, and the task then stalls.
+    columns = "n_tokens long, ids_sha256 string, decoded_sha256 string"
+    digested = with_batch_result(decoded, _round_trip_digests, columns, "round_trip")
+    return digested.select("doc_id", "result.*")
+
+
+def _round_trip_digests(round_trips: pa.StructArray) -> pa.StructArray:
+    lists, texts = round_trips.flatten()
+    of_ids, of_texts = [], []
+    for ids, text in tuples([lists, texts.cast(pa.binary())]):
+        of_ids.append(hashlib.sha256(ids.astype("<u4")).hexdigest())
+        of_texts.append(hashlib.sha256(text).hexdigest())
+    digests = (pa.array(column, pa.string()) for column in (of_ids, of_texts))
+    names = ["n_tokens", "ids_sha256", "decoded_sha256"]
+    return pa.StructArray.from_arrays([lists.value_lengths().cast(pa.int64()), *digests], names)
 
 
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
