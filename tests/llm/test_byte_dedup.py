@@ -7,12 +7,13 @@ from os.path import commonprefix
 
 import numpy as np
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm import corpora
 from tests.llm.corpora import by_id, documents, prose
+from tripmart.llm import byte_dedup
 from tripmart.llm.byte_dedup import remove_repeated_bytes
 from tripmart.llm.passages import BYTES, candidate_passages
 from tripmart.llm.queries import repeated_bytes
@@ -46,6 +47,44 @@ def test_a_line_that_all_documents_share_is_spread_over_many_anchors(spark):
     assert sizes.agg(F.expr("sum(length(content)) size")).agg(F.max("size")).first()[0] <= 2000
 
 
+@settings(deadline=None)
+@given(st.lists(st.text("ab\0", max_size=60).map(str.encode)), st.integers(1, 20), st.data())
+def test_texts_cut_together_have_each_window_once_under_its_own_anchor(texts, window, data):
+    cutter = BYTES(window, data.draw(st.integers(1, window)))
+    counts, *passages = cutter.cut(texts)
+    found = [
+        (owner, start, anchor)
+        for owner, first, end, anchor in zip(np.arange(len(texts)).repeat(counts), *passages)
+        for start in range(first, end - window + 1)
+    ]
+    assert found == [
+        (owner, start, *next(cutter.anchors([text[start : start + window]])))
+        for owner, text in enumerate(texts)
+        for start in range(len(text) - window + 1)
+    ]
+
+
+def test_passages_that_share_only_a_short_line_are_not_indexed(spark, monkeypatch):
+    def refuse(text, length):
+        raise AssertionError("no index is needed")
+
+    monkeypatch.setattr(byte_dedup, "window_classes", refuse)
+    rng = random.Random(2)
+    line = prose(rng, 20)[:70]
+    texts = {n: f"{prose(rng, 20)} {line} {prose(rng, 20)}" for n in range(40)}
+    found = by_id(remove_repeated_bytes(documents(spark, texts.items())))
+    assert {key: row["kept"].decode() for key, row in found.items()} == texts
+
+
+def test_the_earliest_copy_stays_at_the_ends_of_the_id_range(spark):
+    rng = random.Random(3)
+    low, high = prose(rng, 60) * 3, prose(rng, 60) * 3
+    texts = {-(2**63): low, 1 - 2**63: low, 2**63 - 2: high, 2**63 - 1: high}
+    found = by_id(remove_repeated_bytes(documents(spark, reversed(texts.items()))))
+    outcomes = {key: (row["kept"], row["removed"]) for key, row in found.items()}
+    assert outcomes == corpora.without_repeated_bytes(texts, 100)
+
+
 def test_odd_rows_have_defined_results(spark):
     rng = random.Random(1)
     text, long = prose(rng, 40), prose(rng, 90_000)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterator, Sequence
 
 import numpy as np
 import xxhash
@@ -30,6 +30,14 @@ def gram_hashes(values: np.ndarray, width: int) -> np.ndarray:
     return scramble(values)
 
 
+def rough_hashes(data: np.ndarray, width: int) -> np.ndarray:
+    """A 32-bit hash of every run of ``width`` bytes, for uses where a collision only costs time."""
+    values = data.astype(np.uint32) + np.uint32(1)
+    for covered, step in _doublings(width):
+        values = values[:-step] * np.uint32(pow(0x2C9277B5, covered, 1 << 32)) + values[step:]
+    return (values ^ (values >> 15)) * np.uint32(0x85EBCA6B)
+
+
 def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     """The least of every run of ``width`` consecutive values."""
     for _, step in _doublings(width):
@@ -45,6 +53,16 @@ def _doublings(width: int) -> Iterator[tuple[int, int]]:
         covered += step
 
 
+def bundles(texts: Sequence[bytes], size: int = 1 << 18) -> Iterator[slice]:
+    """Consecutive texts of about ``size`` bytes in all, to share the cost of each NumPy call."""
+    first, held = 0, 0
+    for end, text in enumerate(texts, 1):
+        held += len(text)
+        if held >= size or end == len(texts):
+            yield slice(first, end)
+            first, held = end, 0
+
+
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The numbers of all the given ranges, one range after the other."""
     shifts = np.repeat(starts - (np.cumsum(lengths) - lengths), lengths)

@@ -7,13 +7,15 @@ Hashes only route the passages; all that is removed has been compared byte for b
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.llm.arrays import changes, covered, ranges, true_runs
+from tripmart.llm.arrays import changes, ranges, rough_hashes
 from tripmart.llm.passages import BYTES, candidate_passages
 from tripmart.llm.rows import (
     Shielded,
@@ -28,6 +30,7 @@ from tripmart.llm.suffix_array import window_classes
 _BYTES_PER_GROUP = 16 << 20
 # An index of about this size stays in the processor's cache.
 _BYTES_PER_INDEX = 1 << 17
+_RUNS = "doc_id long, start int, end int"
 
 
 def remove_repeated_bytes(
@@ -51,22 +54,22 @@ def remove_repeated_bytes(
     table = Shielded(docs, "doc_id", "text")
     with workspace(docs.sparkSession) as keep:
         passages, count = candidate_passages(table.rows, BYTES, min_length, max_anchor_bytes)
-        candidates = passages.selectExpr(
-            "doc_id", "start", f"start + length(content) - {min_length - 1} AS end", "0 AS is_first"
-        )
-        firsts = _first_windows(passages, count, min_length).withColumn("is_first", F.lit(1))
-        packed = F.flatten(F.collect_list(F.array("start", "end", "is_first"))).alias("windows")
-        windows = keep(candidates.unionByName(firsts).groupBy("doc_id").agg(packed))
-
-    def cut(text: bytes, runs: np.ndarray | None) -> tuple[bytes, list[tuple[int, int]]]:
-        if runs is None:
+        runs = _all_windows(passages, min_length).union(_first_windows(passages, count, min_length))
+        packed = F.flatten(F.collect_list(F.array("start", "end"))).alias("windows")
+        windows = keep(runs.groupBy("doc_id").agg(packed))
+
+    def cut(text: bytes, edges: np.ndarray | None) -> tuple[bytes, list[tuple[int, int]]]:
+        if edges is None:
             return text, []
-        starts, ends, is_first = runs.reshape(-1, 3).T
-        first = covered(starts[is_first == 1], ends[is_first == 1], len(text))
-        starts, ends = true_runs(covered(starts, ends, len(text)) & ~first)
-        removed = covered(starts, ends + min_length - 1, len(text))
-        spans = zip(*(edges.tolist() for edges in true_runs(removed)))
-        return np.frombuffer(text, np.uint8)[~removed].tobytes(), list(spans)
+        # First occurrences lie among the candidates, so a repeat follows an odd number of edges.
+        edges, spans = np.sort(edges).tolist(), []
+        for start, end in zip(edges[::2], edges[1::2]):
+            if start < end:
+                if spans and start <= spans[-1][1]:
+                    start = spans.pop()[0]
+                spans.append((start, end + min_length - 1))
+        bounds = [0, *(edge for span in spans for edge in span), len(text)]
+        return b"".join(text[a:b] for a, b in zip(bounds[::2], bounds[1::2])), spans
 
     judged = one_row_per_document(table.rows).join(windows, "doc_id", "left")
     result_type = "kept binary, removed array<struct<start: long, end: long>>"
@@ -78,23 +81,47 @@ def remove_repeated_bytes(
     )
 
 
+def _all_windows(passages: DataFrame, length: int) -> DataFrame:
+    """``(doc_id, start, end)``: disjoint runs of the positions where a passage's windows start."""
+
+    def join_adjacent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            doc_ids, starts, ends = (column.to_numpy() for column in batch.columns)
+            opens = changes(doc_ids) | (starts != np.roll(ends, 1))
+            runs = [doc_ids[opens], starts[opens], ends[np.roll(opens, -1)]]
+            yield pa.record_batch(runs, names=batch.schema.names)
+
+    each = passages.selectExpr("doc_id", "start", f"start + length(content) - {length - 1} AS end")
+    return each.mapInArrow(join_adjacent, _RUNS)
+
+
 def _first_windows(passages: DataFrame, count: int, length: int) -> DataFrame:
     """``(doc_id, start, end)``: runs of positions where a string of the passages starts first."""
     # Of equal passages only the earliest can hold a first occurrence.
-    earliest = passages.groupBy("anchor", "content").agg(F.expr("min(struct(doc_id, start)) at"))
+    # As one number a place is aggregated by hashing; as a struct it would take a sort.
+    start = F.min_by("start", F.col("doc_id").cast("decimal(19)") * (1 << 31) + F.col("start"))
+    earliest = passages.groupBy("anchor", "content").agg(
+        F.min("doc_id").alias("doc_id"), start.alias("start")
+    )
     groups = max(4 * shuffle_partitions(passages), count * 2 * length // _BYTES_PER_GROUP)
-    dealt = earliest.selectExpr("anchor", "content", "at.*", f"pmod(anchor, {groups}) AS part")
+    dealt = earliest.selectExpr("*", f"pmod(anchor, {groups}) AS part")
 
     def find(group: pa.Table) -> pa.Table:
         group = group.sort_by([(name, "ascending") for name in ("anchor", "doc_id", "start")])
         sizes = pc.binary_length(group["content"]).to_numpy().astype(np.int64)
-        opens = changes(group["anchor"].to_numpy())
-        # The windows of one passage all differ, so a passage alone on its anchor needs no index.
+        anchors, contents = group["anchor"].to_numpy(), group["content"]
+
+        def text_of(rows: np.ndarray) -> bytes:
+            return b"".join(contents.take(rows).to_numpy())
+
+        # The windows of one passage all differ, so a passage that shares none needs no index.
+        opens = changes(anchors)
         alone = opens & np.append(opens[1:], True)
+        for rows in _shards(np.flatnonzero(~alone), sizes, anchors):
+            alone[rows] = ~_may_share_a_window(text_of(rows), sizes[rows], length)
         found = [(np.flatnonzero(alone), np.zeros_like(sizes[alone]), sizes[alone] - length + 1)]
-        for rows in _shards(np.flatnonzero(~alone), sizes, opens):
-            text = b"".join(group["content"].take(rows).to_numpy())
-            owners, starts, ends = _first_in_shard(text, sizes[rows], length)
+        for rows in _shards(np.flatnonzero(~alone), sizes, anchors):
+            owners, starts, ends = _first_in_shard(text_of(rows), sizes[rows], length)
             found.append((rows[owners], starts, ends))
         rows, starts, ends = map(np.concatenate, zip(*found))
         offsets = group["start"].to_numpy()[rows]
@@ -102,16 +129,28 @@ def _first_windows(passages: DataFrame, count: int, length: int) -> DataFrame:
         return pa.table({"doc_id": group["doc_id"].take(rows), "start": starts, "end": ends})
 
     by_part = dealt.repartition(shuffle_partitions(passages), "part").groupBy("part")
-    return by_part.applyInArrow(find, "doc_id long, start int, end int")
+    return by_part.applyInArrow(find, _RUNS)
 
 
-def _shards(rows: np.ndarray, sizes: np.ndarray, opens_anchor: np.ndarray) -> list[np.ndarray]:
+def _shards(rows: np.ndarray, sizes: np.ndarray, anchors: np.ndarray) -> list[np.ndarray]:
     """Split sorted rows into shards of about one index each, without parting an anchor."""
     offsets = np.cumsum(sizes[rows]) - sizes[rows]
-    shard = np.maximum.accumulate(offsets * opens_anchor[rows]) // _BYTES_PER_INDEX
+    shard = np.maximum.accumulate(offsets * changes(anchors[rows])) // _BYTES_PER_INDEX
     return np.split(rows, np.flatnonzero(changes(shard)))[1:]
 
 
+def _may_share_a_window(text: bytes, sizes: np.ndarray, length: int) -> np.ndarray:
+    """Which passages have a window whose hash occurs twice; the others hold no repeat."""
+    counts = sizes - length + 1
+    hashes = rough_hashes(np.frombuffer(text, np.uint8), length)
+    hashes = hashes[ranges(np.cumsum(sizes) - sizes, counts)].astype(np.int64)
+    owned = np.sort(hashes << 32 | np.arange(len(sizes)).repeat(counts))
+    again = np.flatnonzero(~changes(owned >> 32))
+    shares = np.zeros(len(sizes), bool)
+    shares[owned[again] & 0xFFFFFFFF] = shares[owned[again - 1] & 0xFFFFFFFF] = True
+    return shares
+
+
 def _first_in_shard(text: bytes, sizes: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     """Passage, start and end of each run of windows that occur nowhere before in the shard."""
     offsets = np.cumsum(sizes) - sizes

@@ -8,53 +8,61 @@ the passages of some anchors sees all occurrences of their windows.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from itertools import repeat
+from collections.abc import Iterator, Sequence
+from itertools import pairwise, repeat
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.errors import ParameterError
-from tripmart.llm.arrays import changes, distinct, gram_hashes, sliding_minimum, word_hashes
+from tripmart.llm.arrays import (
+    bundles,
+    changes,
+    distinct,
+    gram_hashes,
+    ranges,
+    rough_hashes,
+    scramble,
+    sliding_minimum,
+    word_hashes,
+)
 from tripmart.llm.repeats import repeated_keys
-from tripmart.llm.rows import flat_map, one_row_per_document, text_bytes
+from tripmart.llm.rows import (
+    arrow_schema,
+    bound_batches,
+    flat_map,
+    one_row_per_document,
+    text_bytes,
+)
 from tripmart.operators.columns import union_all
 from tripmart.operators.joins import skew_join
 from tripmart.sources.scratch import materialize
 
 _SCHEMA = "anchor long, doc_id long, start int, content binary"
 _WINDOWS_AT_ONCE = 1 << 18
+# The hashes of this many bytes stay in the processor's cache.
+_BYTES_AT_ONCE = 1 << 15
+_PASSAGES_AT_ONCE = 10_000
 _PLACE_BITS = np.uint64((1 << 24) - 1)
 
 
-class Unit(NamedTuple):
-    """What windows are counted in."""
+class WordCutter(NamedTuple):
+    """Cuts into passages; each window of ``window`` words has ``choices`` grams to anchor on."""
 
-    split: Callable[[bytes], Sequence]
-    hashes: Callable[[Sequence], np.ndarray]
-    join: Callable[[Sequence], bytes]
-    usual_bytes: int
-
-
-BYTES = Unit(bytes, lambda text: np.frombuffer(text, np.uint8).astype(np.uint64), bytes, 1)
-WORDS = Unit(bytes.split, word_hashes, b" ".join, 6)
-
-
-class Cutter(NamedTuple):
-    """Cuts into passages; each window of ``window`` units has ``choices`` grams to anchor on."""
-
-    unit: Unit
     window: int
     choices: int
+    unit_bytes = 6
 
     def cut(self, units: Sequence) -> tuple[np.ndarray, np.ndarray]:
         """The start and the anchor of each passage."""
         starts, anchors = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
         for offset in range(0, len(units) - self.window + 1, _WINDOWS_AT_ONCE):
             stretch = units[offset : offset + _WINDOWS_AT_ONCE + self.window - 1]
-            grams = gram_hashes(self.unit.hashes(stretch), self.window - self.choices + 1)
+            grams = gram_hashes(word_hashes(stretch), self.window - self.choices + 1)
             ranked = grams & ~_PLACE_BITS | np.arange(len(grams), dtype=np.uint64)
             chosen = sliding_minimum(ranked, self.choices)
             firsts = np.flatnonzero(changes(chosen))
@@ -62,25 +70,123 @@ class Cutter(NamedTuple):
             anchors.append(grams[chosen[firsts] & _PLACE_BITS])
         return np.concatenate(starts), np.concatenate(anchors)
 
-    def anchors(self, text: bytes) -> np.ndarray:
-        """The anchor of each passage of a text."""
-        return self.cut(self.unit.split(text))[1]
+    def anchors(self, texts: list[bytes]) -> Iterator[np.ndarray]:
+        """For each text, the anchors of its passages."""
+        return (self.cut(text.split())[1] for text in texts)
+
+    def passages(self, rows: DataFrame) -> DataFrame:
+        """The passages of each row's ``content``, or those that its column ``wanted`` numbers."""
+        return flat_map(rows, self._passages, _SCHEMA)
 
-    def passages(
+    def _passages(
         self, outer_anchor: int, doc_id: int, offset: int, text: bytes, wanted=None
     ) -> Iterator[tuple]:
-        """Rows for the passages of a text, or for those whose numbers are ``wanted``."""
-        units = self.unit.split(text)
+        units = text.split()
         starts, anchors = self.cut(units)
         ends = np.append(starts[1:] + self.window - 1, len(units))
         if wanted is not None:
             wanted = distinct(wanted[wanted < len(starts)])
             starts, ends, anchors = starts[wanted], ends[wanted], anchors[wanted]
-        contents = (self.unit.join(units[a:b]) for a, b in zip(starts.tolist(), ends.tolist()))
+        contents = (b" ".join(units[a:b]) for a, b in zip(starts.tolist(), ends.tolist()))
         anchors = anchors.view(np.int64) ^ outer_anchor
         return zip(anchors.tolist(), repeat(doc_id), (starts + offset).tolist(), contents)
 
 
+class ByteCutter(NamedTuple):
+    """Cuts many texts at a time; each window of ``window`` bytes has ``choices`` grams."""
+
+    window: int
+    choices: int
+    unit_bytes = 1
+
+    def anchors(self, texts: list[bytes]) -> Iterator[np.ndarray]:
+        """For each text, the anchors of its passages."""
+        for bundle in bundles(texts):
+            counts, _, _, anchors = self.cut(texts[bundle])
+            yield from (anchors[a:b] for a, b in pairwise([0, *np.cumsum(counts).tolist()]))
+
+    def passages(self, rows: DataFrame) -> DataFrame:
+        """The passages of each row's ``content``, or those that its column ``wanted`` numbers."""
+        bound_batches(rows.sparkSession)
+        layout = arrow_schema(_SCHEMA)
+
+        def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                texts = batch["content"].to_pylist()
+                for bundle in bundles(texts):
+                    for columns in self._passages(batch[bundle], texts[bundle]):
+                        yield pa.record_batch(columns, schema=layout)
+
+        return rows.mapInArrow(apply, _SCHEMA)
+
+    def cut(self, texts: list[bytes]) -> tuple[np.ndarray, ...]:
+        """How many passages each text has, and the start, end and anchor of each of them.
+
+        The texts are cut as one, and each keeps the windows that lie wholly inside it. So its
+        passages do not depend on its neighbours.
+        """
+        sizes = np.fromiter(map(len, texts), np.int64, len(texts))
+        offsets = np.cumsum(sizes) - sizes
+        edges, anchors = self._runs(np.frombuffer(b"".join(texts), np.uint8))
+        firsts = edges.searchsorted(offsets, "right") - 1
+        counts = edges.searchsorted(offsets + sizes - self.window, "right") - firsts
+        counts[sizes < self.window] = 0
+        runs, offsets = ranges(firsts, counts), offsets.repeat(counts)
+        starts = np.maximum(edges[runs] - offsets, 0)
+        ends = np.minimum(edges[runs + 1] - offsets + self.window - 1, sizes.repeat(counts))
+        return counts, starts, ends, anchors[runs]
+
+    def _runs(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The edges of the runs of windows that choose the same gram, and those grams' hashes."""
+        windows, width = len(data) - self.window + 1, self.window - self.choices + 1
+        if windows < 1:
+            return np.zeros(1, np.int64), np.empty(0, np.uint64)
+        numbers = np.arange(min(windows, _BYTES_AT_ONCE) + self.choices - 1, dtype=np.uint64)
+        starts, places = [], []
+        for offset in range(0, windows, _BYTES_AT_ONCE):
+            ranks = rough_hashes(data[offset : offset + _BYTES_AT_ONCE + self.window - 1], width)
+            ranked = ranks.astype(np.uint64) << 32 | numbers[: len(ranks)]
+            chosen = sliding_minimum(ranked, self.choices)
+            firsts = np.flatnonzero(changes(chosen))
+            starts.append(firsts + offset)
+            places.append((chosen[firsts] & 0xFFFFFFFF).view(np.int64) + offset)
+        starts, places = np.concatenate(starts), np.concatenate(places)
+        opens = changes(places)
+        return np.append(starts[opens], windows), _hashes_at(data, places[opens], width)
+
+    def _passages(self, rows: pa.RecordBatch, texts: list[bytes]) -> Iterator[list]:
+        counts, starts, ends, anchors = self.cut(texts)
+        owners, taken = np.arange(len(texts)).repeat(counts), np.arange(len(starts))
+        if "wanted" in rows.schema.names:
+            wanted = rows["wanted"].flatten().to_numpy()
+            by = np.arange(len(texts)).repeat(rows["wanted"].value_lengths().to_numpy())
+            taken = distinct(((np.cumsum(counts) - counts)[by] + wanted)[wanted < counts[by]])
+        for first in range(0, len(taken), _PASSAGES_AT_ONCE):
+            some = taken[first : first + _PASSAGES_AT_ONCE]
+            own = owners[some]
+            spans = zip(own.tolist(), starts[some].tolist(), ends[some].tolist())
+            yield [
+                anchors[some].view(np.int64) ^ rows["anchor"].to_numpy()[own],
+                rows["doc_id"].take(own).cast(pa.int64()),
+                (starts[some] + rows["start"].to_numpy()[own]).astype(np.int32),
+                [texts[text][a:b] for text, a, b in spans],
+            ]
+
+
+def _hashes_at(data: np.ndarray, places: np.ndarray, width: int) -> np.ndarray:
+    """A 64-bit hash of the ``width`` bytes at each place."""
+    eights = sliding_window_view(np.append(data, np.zeros(7, np.uint8)), 8).view("<u8")[:, 0]
+    hashes = np.full(len(places), width, np.uint64)
+    for ahead in range(0, width, 8):
+        hashes = scramble(hashes ^ eights[places + ahead] << 8 * max(0, ahead + 8 - width))
+    return hashes
+
+
+# What windows are counted in.
+Unit = type[ByteCutter | WordCutter]
+BYTES, WORDS = ByteCutter, WordCutter
+
+
 def candidate_passages(
     docs: DataFrame, unit: Unit, window: int, max_anchor_bytes: int
 ) -> tuple[DataFrame, int]:
@@ -93,13 +199,14 @@ def candidate_passages(
     """
     if window < 1:
         raise ParameterError(f"a window needs a length of at least 1, not {window}")
-    cutter = Cutter(unit, window, choices=window - window // 3)
-    repeated = repeated_keys(docs, cutter.anchors, 2 / (cutter.choices + 1) / unit.usual_bytes)
+    cutter = unit(window, choices=window - window // 3)
+    anchors_per_byte = 2 / (cutter.choices + 1) / cutter.unit_bytes
+    repeated = repeated_keys(docs, np.asarray, anchors_per_byte, prepare=cutter.anchors)
     marked = one_row_per_document(docs).join(materialize(repeated).rows, "doc_id")
-    whole = marked.select(
-        F.lit(0).alias("anchor"), "doc_id", F.lit(0).alias("start"), text_bytes(), "repeated"
+    whole = marked.select("doc_id", text_bytes(), "repeated").selectExpr(
+        "0 AS anchor", "doc_id", "0 AS start", "text AS content", "repeated AS wanted"
     )
-    stored = materialize(flat_map(whole, cutter.passages, _SCHEMA))
+    stored = materialize(cutter.passages(whole))
     passages, settled = stored.rows, []
     while cutter.choices > 1:
         crowded = materialize(_crowded_anchors(passages, max_anchor_bytes))
@@ -108,7 +215,7 @@ def candidate_passages(
         settled.append(skew_join(passages, crowded.rows, ["anchor"], "left_anti"))
         cutter = cutter._replace(choices=max(1, cutter.choices // 4))
         to_cut = skew_join(passages, crowded.rows, ["anchor"], "left_semi")
-        passages = materialize(flat_map(to_cut, cutter.passages, _SCHEMA)).rows
+        passages = materialize(cutter.passages(to_cut)).rows
     return union_all([*settled, passages]), stored.row_count
 
 

@@ -7,7 +7,7 @@ corpus, so that a bucket stays near a million keys.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -15,20 +15,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.llm.arrays import changes, scramble
-from tripmart.llm.rows import arrow_schema, bound_batches, shuffle_partitions, text_bytes, tuples
+from tripmart.llm.rows import arrow_schema, bound_batches, shuffle_partitions, text_bytes
 
 _KEYS_AT_ONCE = 1 << 20
 _PACKED_TYPES = {"keys": np.uint32, "doc_ids": np.int64, "places": np.int32}
 
 
 def repeated_keys(
-    docs: DataFrame, keys_of: Callable[[bytes], np.ndarray], keys_per_byte: float
+    docs: DataFrame,
+    keys_of: Callable[..., np.ndarray],
+    keys_per_byte: float,
+    prepare: Callable[[list[bytes]], Iterable] = iter,
 ) -> DataFrame:
     """``(doc_id, repeated)``: the places in ``keys_of(text)`` whose key also occurs elsewhere.
 
     The keys are well-spread unsigned 64-bit hashes, usually about ``keys_per_byte`` of them.
     No repeat is missed, and about one lone key in 4,000 is reported too. Documents without a
-    repeated key have no row.
+    repeated key have no row. ``prepare`` sees many texts at once, and ``keys_of`` then gets what
+    it makes of each.
     """
     bound_batches(docs.sparkSession)
     texts = docs.where("doc_id IS NOT NULL").select("doc_id", text_bytes())
@@ -40,7 +44,8 @@ def repeated_keys(
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         doc_ids, keys, held = [], [], 0
         for batch in batches:
-            for doc_id, text in tuples(batch.columns):
+            prepared = prepare(batch["text"].to_pylist())
+            for doc_id, text in zip(batch["doc_id"].to_pylist(), prepared):
                 doc_ids.append(doc_id)
                 keys.append(keys_of(text))
                 held += max(len(keys[-1]), 16)
@@ -92,11 +97,16 @@ def _pack_by_key(doc_ids: list[int], key_lists: list[np.ndarray], buckets: int)
 
 def _repeats(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which keys occur more than once, and the positions of all but each key's first."""
-    order = np.argsort(keys, kind="stable")
-    again = np.flatnonzero(~changes(keys[order]))
+    order = np.argsort(keys)
+    opens = changes(keys[order])
+    shared = ~opens
+    shared[:-1] |= ~opens[1:]
+    positions = order[shared]
     repeated = np.zeros(len(keys), bool)
-    repeated[order[again]] = repeated[order[again - 1]] = True
-    return repeated, order[again]
+    repeated[positions] = True
+    further = repeated.copy()
+    further[np.minimum.reduceat(positions, np.flatnonzero(opens[shared]))] = False
+    return repeated, np.flatnonzero(further)
 
 
 def _pack(buckets: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
