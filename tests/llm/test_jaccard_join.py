@@ -6,6 +6,8 @@ from fractions import Fraction
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tests.llm import corpora
 from tests.llm.corpora import by_id, documents, edited, prose
@@ -31,6 +33,31 @@ def drifting_texts(seed: int, count: int) -> dict[int, str]:
     return dict(enumerate(texts))
 
 
+AWKWARD_PIECES = [*"a A b é É aaaaaaa aaaaaaaa".split(), *" \t\r\x0b\x08\x0e\x1c\0"]
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.lists(st.sampled_from(AWKWARD_PIECES)).map("".join)), st.integers(1, 5))
+def test_texts_hashed_together_share_tokens_as_they_share_shingles(texts, width):
+    texts += ["a" * size + last for size in range(20) for last in "ab\0"]
+    partitioning = Partitioning(width, Fraction(4, 5))
+    hashed = [set(own.tolist()) for own in partitioning.token_sets([t.encode() for t in texts])]
+    exact = [corpora.shingle_set(text, width) for text in texts]
+    shared = [[len(a & b) for a in sets for b in sets] for sets in (hashed, exact)]
+    assert shared[0] == shared[1]
+
+
+def test_a_text_that_searches_its_own_block_is_split_into_shingles_once(monkeypatch):
+    partitioning, split = Partitioning(4, Fraction(17, 20)), []
+    original, shingles = prose(random.Random(5), 200), partitioning.shingles
+    texts = [f"{original} copy{n}".encode() for n in range(5)]
+    monkeypatch.setattr(partitioning, "shingles", lambda text: split.append(text) or shingles(text))
+    band = partitioning.bands(len(partitioning.tokens(texts[0])))[-1]
+    index = SegmentIndex(partitioning, band, np.arange(5), texts)
+    assert [len(index.partners(n, text)) for n, text in enumerate(texts)] == [0, 1, 2, 3, 4]
+    assert split == texts
+
+
 @pytest.mark.parametrize("threshold", [0.5, 0.8, 0.85, 1])
 def test_the_segment_index_finds_every_similar_pair_once(threshold):
     texts, partitioning = drifting_texts(0, 300), Partitioning(1, Fraction(str(threshold)))

@@ -48,7 +48,7 @@ _PROFILE = """id long, size long, content binary, text binary,
 _BLOCK = ["band", "block"]
 _SEEDS_PER_GROUP = 32
 
-_Search = Callable[[SegmentIndex, int, bytes], np.ndarray]
+_Search = Callable[[SegmentIndex, int, bytes, np.ndarray], np.ndarray]
 _Verify = Callable[[DataFrame, DataFrame, _Search], DataFrame]
 
 
@@ -112,13 +112,11 @@ def drop_near_duplicates(
 def _profiles(docs: DataFrame, partitioning: Partitioning, threshold: float) -> DataFrame:
     """Every set's size and, if it can have a partner, its digest, text and shared signatures."""
 
-    def filled_signatures(text: bytes) -> np.ndarray:
-        tokens = partitioning.tokens(text)
+    def filled_signatures(tokens: np.ndarray) -> np.ndarray:
         parts = [partitioning.segments(tokens, band) for band in partitioning.bands(len(tokens))]
         return np.concatenate([signatures[sizes > 0] for signatures, sizes in parts])
 
-    def profile(doc_id: int, text: bytes, repeated: np.ndarray) -> Iterator[tuple]:
-        tokens = partitioning.tokens(text)
+    def profile(doc_id: int, text: bytes, repeated: np.ndarray, tokens: np.ndarray) -> Iterator:
         if len(tokens) and (bands := list(_open_bands(partitioning, tokens, repeated))):
             yield doc_id, len(tokens), hashlib.sha256(tokens).digest(), text, bands
         else:
@@ -126,10 +124,16 @@ def _profiles(docs: DataFrame, partitioning: Partitioning, threshold: float) ->
 
     # Two bands, each with a little over a segment per shingle that may differ; six bytes a word.
     signatures_per_byte = 2.5 * (1 - threshold) / threshold / 6
-    repeated = materialize(repeated_keys(docs, filled_signatures, signatures_per_byte)).rows
-    marked = one_row_per_document(docs).join(repeated, "doc_id", "left")
-    places = F.coalesce("repeated", F.array())
-    return flat_map(marked.select("doc_id", text_bytes(), places), profile, _PROFILE)
+    repeated = repeated_keys(docs, filled_signatures, signatures_per_byte, partitioning.token_sets)
+    marked = one_row_per_document(docs).join(materialize(repeated).rows, "doc_id", "left")
+    texts = marked.select("doc_id", text_bytes(), F.coalesce("repeated", F.array()))
+    return flat_map(texts, profile, _PROFILE, partial(_with_tokens, partitioning))
+
+
+def _with_tokens(partitioning: Partitioning, rows: pa.RecordBatch | pa.Table) -> Iterator[tuple]:
+    """Each row's values, followed by the set of its ``text``."""
+    token_sets = partitioning.token_sets(rows["text"].to_pylist())
+    return ((*row, tokens) for row, tokens in zip(tuples(rows.columns), token_sets))
 
 
 def _open_bands(
@@ -161,8 +165,10 @@ def _priced_lists(sets: DataFrame) -> DataFrame:
     )
     cost = F.expr("coalesce(members, 0) - int(is_home) AS cost")
     # Near copies are mostly in lists with the same head, so that head is what blocks are sorted by.
+    # A set's postings are strewn over all tasks, so they are brought together before aggregating.
     priced = (
         skew_join(postings, lists, ["signature"], "left")
+        .repartition("id")
         .groupBy("id", "size", "band", "is_home", "probes")
         .agg(
             F.sort_array(F.collect_list(F.struct(cost, "signature"))).alias("lists"),
@@ -252,8 +258,9 @@ def _verify(
         ids = block["id"].to_numpy()
         index = SegmentIndex(partitioning, block["band"][0].as_py(), ids, block["text"].to_pylist())
         tally = LinkTally(ids, block["copies"].to_numpy())
-        for visitor, copies, text in tuples(visitors.select(["id", "copies", "text"]).columns):
-            tally.add(visitor, copies, search(index, visitor, text))
+        visiting = _with_tokens(partitioning, visitors.select(["id", "copies", "text"]))
+        for visitor, copies, text, tokens in visiting:
+            tally.add(visitor, copies, search(index, visitor, text, tokens))
         return tally.rows()
 
     def with_texts(places: DataFrame) -> DataFrame:

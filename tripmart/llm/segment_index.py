@@ -9,12 +9,38 @@ shingles than it has probes. So it is equal in both sets, or equal after one del
 from __future__ import annotations
 
 from bisect import bisect_left
+from collections import defaultdict
+from collections.abc import Iterator
 from fractions import Fraction
-from itertools import repeat
+from itertools import count as count_up
+from itertools import pairwise, repeat
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
-from tripmart.llm.arrays import distinct, gram_hashes, ranges, scramble, word_hashes
+from tripmart.llm.arrays import bundles, distinct, gram_hashes, ranges, scramble, word_hashes
+
+_LOW_BYTES = np.array([(1 << 8 * size) - 1 for size in range(9)], np.uint64)
+
+
+def hashed_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of every whole word, in lower case, and the edges between the texts' words."""
+    joined = b" ".join([b"", *texts, b" " * 8]).lower()
+    data = np.frombuffer(joined, np.uint8)
+    blank = (data == 0x20) | (data >= 0x09) & (data <= 0x0D)
+    edges = np.flatnonzero(blank[1:] != blank[:-1])
+    starts, sizes = edges[::2] + 1, edges[1::2] - edges[::2]
+    eights = sliding_window_view(data, 8).view("<u8")[:, 0]
+    # No word holds a blank, so filling up with blanks keeps words of different sizes apart.
+    blanks = np.uint64(0x2020202020202020)
+    hashes = scramble((eights[starts] ^ blanks) & _LOW_BYTES.take(sizes, mode="clip"))
+    longer = np.flatnonzero(sizes > 8)
+    rest = (eights[starts[longer] + 8] ^ blanks) & _LOW_BYTES.take(sizes[longer] - 8, mode="clip")
+    hashes[longer] = scramble(hashes[longer] + rest)
+    longest = longer[sizes[longer] > 16]
+    spans = zip(starts[longest].tolist(), sizes[longest].tolist())
+    hashes[longest] = word_hashes([joined[start : start + size] for start, size in spans])
+    return hashes, starts.searchsorted(np.cumsum([0, *(len(text) + 1 for text in texts)]))
 
 
 class Partitioning:
@@ -23,19 +49,31 @@ class Partitioning:
     def __init__(self, shingle_words: int, threshold: Fraction):
         self._shingle_words = shingle_words
         self._part, self._whole = threshold.as_integer_ratio()
+        self._empty_signatures: dict[int, np.ndarray] = {}
         self._band_ends = [1]
         while (start := self._band_ends[-1] + 1) < 1 << 31:
             self._band_ends.append(max(start * self._whole // self._part, start + start // 16))
 
-    def shingles(self, text: bytes) -> set[tuple[bytes, ...]]:
-        """A text's set, word for word."""
+    def shingles(self, text: bytes) -> Iterator[tuple[bytes, ...]]:
+        """A text's shingles, word for word, repeats included."""
         words = text.lower().split()
-        return set(zip(*(words[skip:] for skip in range(min(self._shingle_words, len(words))))))
+        return zip(*(words[skip:] for skip in range(min(self._shingle_words, len(words)))))
+
+    def token_sets(self, texts: list[bytes]) -> Iterator[np.ndarray]:
+        """Each text's set as ascending 64-bit hashes."""
+        width = self._shingle_words
+        for bundle in bundles(texts):
+            words, edges = hashed_words(texts[bundle])
+            grams = gram_hashes(words, width)
+            for start, end in pairwise(edges.tolist()):
+                if end - start < width:
+                    yield gram_hashes(words[start:end], end - start)
+                else:
+                    yield distinct(grams[start : end - width + 1])
 
     def tokens(self, text: bytes) -> np.ndarray:
         """A text's set as ascending 64-bit hashes."""
-        words = text.lower().split()
-        return distinct(gram_hashes(word_hashes(words), min(self._shingle_words, len(words))))
+        return next(self.token_sets([text]))
 
     def is_link(self, shared: np.ndarray, size_sums: np.ndarray) -> np.ndarray:
         """Whether pairs of sets reach the threshold, in whole numbers."""
@@ -67,7 +105,10 @@ class Partitioning:
         """
         count = self.distance_up(self._band_ends[band]) * 5 // 4 + 5
         segment = ((tokens >> 32) * np.uint64(count) >> 32).view(np.int64)
-        signatures = scramble(np.arange(band << 40, (band << 40) + count, dtype=np.uint64))
+        if band not in self._empty_signatures:
+            numbers = np.arange(band << 40, (band << 40) + count, dtype=np.uint64)
+            self._empty_signatures[band] = scramble(numbers)
+        signatures = self._empty_signatures[band].copy()
         np.add.at(signatures, segment, tokens)
         return signatures, np.bincount(segment, minlength=count)
 
@@ -96,31 +137,31 @@ class SegmentIndex:
 
     def __init__(self, partitioning: Partitioning, band: int, ids: np.ndarray, texts: list[bytes]):
         self._partitioning, self._band, self._ids = partitioning, band, ids
-        whole, shortened, numbered, numbers = [], [], [], {}
-        for text in texts:
-            tokens = partitioning.tokens(text)
+        whole, shortened, numbered, numbers = [], [], [], defaultdict(count_up().__next__)
+        for text, tokens in zip(texts, partitioning.token_sets(texts)):
             signatures, sizes = partitioning.segments(tokens, band)
             whole.append(signatures)
             shortened.append(signatures.repeat(sizes) - tokens)
-            shingles = partitioning.shingles(text)
-            numbered.append([numbers.setdefault(shingle, len(numbers)) for shingle in shingles])
+            shingles = map(numbers.__getitem__, partitioning.shingles(text))
+            numbered.append(distinct(np.fromiter(shingles, np.int64)))
+        self._numbered = dict(zip(texts, numbered))
         self._whole, self._shortened = _Lists(whole), _Lists(shortened)
         self._numbers, self._shingles = numbers, np.concatenate(numbered)
         self._sizes = np.array(list(map(len, numbered)))
         self._starts = np.cumsum(self._sizes) - self._sizes
 
-    def partners(self, own_id: int, text: bytes) -> np.ndarray:
+    def partners(self, own_id: int, text: bytes, tokens: np.ndarray | None = None) -> np.ndarray:
         """The positions of the similar texts that come before this one by size and then by id."""
-        tokens = self._partitioning.tokens(text)
+        tokens = self._partitioning.tokens(text) if tokens is None else tokens
         found, size = self._candidates(tokens), len(tokens)
         sizes = self._sizes[found]
         earlier = (sizes < size) | (sizes == size) & (self._ids[found] < own_id)
         found = found[earlier & (sizes >= self._partitioning.smallest_partner(size))]
         return self._verified(found, text) if len(found) else found
 
-    def likely_partners(self, own_id: int, text: bytes) -> np.ndarray:
+    def likely_partners(self, own_id: int, text: bytes, tokens: np.ndarray) -> np.ndarray:
         """The positions of other similar texts, in either order; a larger one may be missed."""
-        found = self._candidates(self._partitioning.tokens(text))
+        found = self._candidates(tokens)
         found = found[self._ids[found] != own_id]
         return self._verified(found, text) if len(found) else found
 
@@ -144,9 +185,12 @@ class SegmentIndex:
         return distinct(np.concatenate(lists))
 
     def _verified(self, found: np.ndarray, text: bytes) -> np.ndarray:
-        shingles, sizes = self._partitioning.shingles(text), self._sizes[found]
-        held = np.zeros(len(self._numbers) + 1, bool)
-        held[list(map(self._numbers.get, shingles, repeat(-1)))] = True
+        # Most texts that search a block also live in it, and are numbered already.
+        if (shingles := self._numbered.get(text)) is None:
+            own = set(self._partitioning.shingles(text))
+            shingles = np.fromiter(map(self._numbers.get, own, repeat(-1)), np.int64, len(own))
+        held, sizes = np.zeros(len(self._numbers) + 1, bool), self._sizes[found]
+        held[shingles] = True
         hits = held[self._shingles[ranges(self._starts[found], sizes)]]
         shared = np.add.reduceat(hits, np.cumsum(sizes) - sizes, dtype=np.int64)
         return found[self._partitioning.is_link(shared, sizes + len(shingles))]
